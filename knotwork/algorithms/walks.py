@@ -1,0 +1,74 @@
+"""The two loops behind most algorithms here: breadth-first search and weighted walks.
+
+Both advance many searches at once over `links`, a table of `id` and `neighbor_id`. The columns
+in `search` say which search a row belongs to. Rows that meet at a node are merged before they
+go on, so the work follows the number of nodes reached and not the number of paths.
+"""
+
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from knotwork.plans.joins import skew_join, union_all
+from knotwork.plans.staging import staged
+
+# Visited levels are merged into one table when there are more, to keep deep searches' plans small.
+_MAX_VISITED_TABLES = 16
+
+
+def breadth_first(
+    start: DataFrame,
+    links: DataFrame,
+    search: Sequence[str],
+    merge: Sequence[Column] = (),
+    go_on: str = "true",
+    follow: str = "true",
+    symmetric: bool = False,
+) -> list[DataFrame]:
+    """The nodes that each search first reaches at `hop` 0 (its `start`), 1, 2 and so on.
+
+    `merge` has an aggregate for each further column of `start`. Only rows that meet the SQL
+    condition `go_on` are expanded, along the links that meet `follow` together with the row. A
+    `search` column that `links` has too must be equal in both. If links are `symmetric` and
+    never blocked, only the last two levels can be met again.
+    """
+    place = [*search, "id"]
+    join_keys = [name for name in place if name in links.columns]
+    levels, visited, reached = [], [], start
+    for hop in count():
+        level = staged(reached.withColumn("hop", F.lit(hop)))
+        levels.append(level)
+        frontier = level.where(go_on)
+        if frontier.isEmpty():
+            return levels
+        visited = [*(visited[-1:] if symmetric else visited), level]
+        if len(visited) > _MAX_VISITED_TABLES:
+            visited = [staged(union_all(visited))]
+        steps = skew_join(frontier, links, join_keys).where(follow)
+        arrivals = steps.withColumn("id", F.col("neighbor_id"))
+        merged = arrivals.groupBy(*place).agg(*merge) if merge else arrivals.select(*place).distinct()
+        reached = merged.join(union_all(visited), place, "left_anti")
+
+
+def weighted_walks(
+    start: DataFrame, links: DataFrame, search: Sequence[str], max_steps: int
+) -> DataFrame:
+    """The `weight` that arrives at each `id` after `step` 1 to `max_steps`.
+
+    A walk begins with the `weight` of a `start` row and is multiplied by the `factor` of each
+    link it follows. Walks may revisit nodes, and their weights add up.
+    """
+    levels, arrived = [], start
+    for step in range(1, max_steps + 1):
+        level = staged(
+            skew_join(arrived, links, "id")
+            .groupBy(*search, F.col("neighbor_id").alias("id"))
+            .agg(F.expr("sum(weight * factor) AS weight"))
+        )
+        levels.append(level.withColumn("step", F.lit(step)))
+        if level.isEmpty():
+            break
+        arrived = level
+    return union_all(levels)
