@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.components import compose_labels, name_groups, relabel
+from knotwork.algorithms.components import compose_labels, follow_picks, name_groups
 from knotwork.operators.topology import SimpleGraph, both_ways
 from knotwork.plans.joins import skew_join
 from knotwork.plans.staging import staged
@@ -20,7 +20,7 @@ def find_communities(simple: SimpleGraph, min_gain: float = 0.02) -> DataFrame:
     merges = [simple.ids.selectExpr("id", "id AS label")]
     volumes, total, modularity = _measure(links)
     while total:
-        merge = staged(_choose_partners(links, volumes, total))
+        merge = _choose_partners(links, volumes, total)
         links = staged(_contract(links, merge))
         volumes, _, new_modularity = _measure(links)
         gain, modularity = new_modularity - modularity, new_modularity
@@ -66,17 +66,8 @@ def _choose_partners(links: DataFrame, volumes: DataFrame, total: int) -> DataFr
     proposals = staged(volumes.join(choices, "id", "left"))
     suitors = proposals.groupBy("partner").agg(F.sum("volume").alias("suitor_volume"))
     worthwhile = f"weight / volume > (partner_volume + suitor_volume - volume) / {total:d}"
-    pointers = staged(
-        skew_join(proposals, suitors, "partner", "left").selectExpr(
-            "id", f"if({worthwhile}, partner, id) AS label"
-        )
-    )
-    # Of two that chose each other the lesser leads. Others follow the pointers towards such a pair.
-    rooted = skew_join(pointers, pointers.toDF("label", "next"), "label").selectExpr(
-        "id", "if(next = id, least(id, label), label) AS label"
-    )
-    shortened = staged(relabel(rooted, rooted))
-    return relabel(shortened, shortened)
+    decided = skew_join(proposals, suitors, "partner", "left")
+    return follow_picks(decided.selectExpr("id", f"if({worthwhile}, partner, id) AS pick"))
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:

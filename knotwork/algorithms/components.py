@@ -24,8 +24,9 @@ def component_labels(links: DataFrame) -> DataFrame:
     logarithmic in the number of nodes whatever the diameter, and no component is ever gathered.
     """
     merges = []
-    for seed in count():
-        merges.append(staged(_pick_leaders(links, seed)))
+    while True:
+        lowest = F.expr("min_by(neighbor_id, xxhash64(neighbor_id)) AS pick")
+        merges.append(follow_picks(both_ways(links).groupBy("id").agg(lowest)))
         labeled = links
         for end in ("low", "high"):
             labeled = skew_join(labeled, merges[-1].toDF(end, f"{end}_label"), end)
@@ -56,6 +57,19 @@ def strong_component_labels(arcs: DataFrame) -> DataFrame:
         arcs = arcs.where("source_firsts = target_firsts").select("source_id", "target_id")
 
 
+def follow_picks(picks: DataFrame) -> DataFrame:
+    """Label each `id` by the id that hashes lowest a few steps along the chain of `pick`s.
+
+    Two ids that picked each other get the same label, and so do all that picked one of them.
+    """
+    picks = staged(picks)
+    labels = skew_join(picks, picks.toDF("pick", "next"), "pick").selectExpr(
+        "id", "if(xxhash64(next) < xxhash64(pick), next, pick) AS label"
+    )
+    labels = labels.where("id IS NOT NULL")
+    return staged(relabel(labels, labels))
+
+
 def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
     """Replace each `label` that is an `id` of `merges` by the label it has there."""
     renamed = skew_join(labels, merges.selectExpr("id AS label", "label AS merged"), "label", "left")
@@ -76,19 +90,6 @@ def name_groups(labels: DataFrame, least_id: str, size: str) -> DataFrame:
     return skew_join(labels, groups, "label").drop("label")
 
 
-def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Point each id at whichever of itself and its neighbors hashes lowest, then at that one's pick."""
-    picks = (
-        both_ways(links)
-        .selectExpr(
-            "id", f"if(xxhash64({seed}, id) < xxhash64({seed}, neighbor_id), id, neighbor_id) pick"
-        )
-        .groupBy("id")
-        .agg(F.expr(f"min_by(pick, xxhash64({seed}, pick)) AS label"))
-    )
-    return relabel(picks, picks)
-
-
 def _trim(arcs: DataFrame) -> DataFrame:
     """Drop arcs at ids that nothing enters or nothing leaves, for as long as that halves them."""
     size = arcs.count()

@@ -7,7 +7,7 @@ from knotwork.algorithms.components import name_groups, strong_component_labels
 from knotwork.algorithms.walks import breadth_first, weighted_walks
 from knotwork.operators.topology import complete_edges
 from knotwork.plans.joins import skew_join, union_all
-from knotwork.plans.staging import staged
+from knotwork.plans.staging import staged, union_staged
 from knotwork.vocabulary import SHAREHOLDER_OF
 
 
@@ -18,7 +18,7 @@ def ultimate_owners(edges: DataFrame) -> DataFrame:
     """
     links = staged(_holdings(edges).toDF("id", "neighbor_id"))
     levels = breadth_first(_top_owners(links), links, ["owner_id"])
-    owned = union_all(levels).where("hop > 0").selectExpr("id AS entity_id", "owner_id", "hop layers")
+    owned = union_staged(levels).where("hop > 0").selectExpr("id AS entity_id", "owner_id", "hop layers")
     held = links.selectExpr("neighbor_id AS entity_id").distinct()
     unowned = held.join(owned.select("entity_id").distinct(), "entity_id", "left_anti")
     return union_all([owned, unowned])

@@ -1,12 +1,14 @@
 """Shortest paths between given pairs of nodes, through hubs but without expanding them."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.walks import breadth_first
 from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import among, skew_join, union_all
-from knotwork.plans.staging import staged
+from knotwork.plans.joins import among, flag_among, skew_join
+from knotwork.plans.staging import staged, union_staged
 
 
 def shortest_paths(simple: SimpleGraph, pairs: DataFrame, max_hops: int = 4) -> DataFrame:
@@ -39,19 +41,31 @@ def shortest_paths(simple: SimpleGraph, pairs: DataFrame, max_hops: int = 4) ->
 
 def _climbs(simple: SimpleGraph, end_ids: DataFrame, max_hops: int) -> DataFrame:
     """For each end `id`, a shortest `path` up to every `summit` that tops all nodes on the way."""
-    degrees = staged(simple.degrees)
-    links = staged(
-        skew_join(simple.adjacency, degrees.toDF("neighbor_id", "neighbor_degree"), "neighbor_id")
+    # From any node but an end, a path needs at least one more hop to get to one.
+    nodes = staged(
+        flag_among(simple.degrees, end_ids, is_end="id").selectExpr("id", "degree", "int(NOT is_end) gap")
+    )
+    far_nodes = nodes.toDF("neighbor_id", "neighbor_degree", "neighbor_gap")
+    links = staged(skew_join(simple.adjacency, far_nodes, "neighbor_id"))
+    # The way back to the summit is held in plain columns, which aggregate faster than an array.
+    way_back = [f"back_{step}" for step in range(1, max_hops + 1)]
+    start = nodes.selectExpr(
+        "id AS summit",
+        "degree AS height",
+        f"{max_hops:d} - gap AS budget",
+        "id",
+        *(f"bigint(NULL) AS {name}" for name in way_back),
     )
-    start = degrees.selectExpr("id AS summit", "id", "degree AS height", "array(id) AS path")
     levels = breadth_first(
         start,
         links,
-        ["summit", "height"],
-        [F.expr("min(array_prepend(path, neighbor_id)) AS path")],
-        go_on=f"hop < {max_hops:d}",
-        follow="neighbor_degree < height OR (neighbor_degree = height AND neighbor_id < summit)",
+        ["summit", "height", "budget"],
+        [F.expr(f"min_by({nearer}, id) AS {name}") for nearer, name in pairwise(["id", *way_back])],
+        go_on="hop < budget",
+        follow="hop + neighbor_gap < budget "
+        "AND (neighbor_degree < height OR (neighbor_degree = height AND neighbor_id < summit))",
+    )
+    climbing = among(union_staged(levels).where("hop > 0"), end_ids, "id").selectExpr(
+        "id", "summit", f"array_compact(array({', '.join(['id', *way_back])})) AS path"
     )
-    standing = end_ids.selectExpr("id", "id AS summit", "array(id) AS path")
-    climbing = union_all(levels).where("hop > 0").select(*standing.columns)
-    return staged(among(climbing, end_ids, "id").union(standing))
+    return staged(climbing.union(end_ids.selectExpr("id", "id", "array(id)")))

@@ -8,8 +8,8 @@ from knotwork.graph import Graph
 from knotwork.operators.lookup import node_ids
 from knotwork.operators.neighbors import Seeds, incidences, seed_table
 from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import among, flag_among, skew_join, union_all
-from knotwork.plans.staging import staged
+from knotwork.plans.joins import among, flag_among, skew_join
+from knotwork.plans.staging import staged, union_staged
 
 
 def reach(graph: Graph, seeds: Seeds, depth: int = 1, direction: str = "both") -> DataFrame:
@@ -30,12 +30,13 @@ def reach(graph: Graph, seeds: Seeds, depth: int = 1, direction: str = "both") -
     links = staged(steps.selectExpr("seed_id AS id", "side", "neighbor_id").distinct()).selectExpr(
         "id", "neighbor_id", "explode(array(side, 'both')) AS direction"
     )
-    origins, *levels = breadth_first(
+    levels = breadth_first(
         start, links, search, [F.max("depth").alias("depth")], go_on="hop < depth"
     )
     self_loops = links.where("id = neighbor_id")
-    own = origins.join(self_loops, ["id", "direction"], "left_semi").withColumn("hop", F.lit(1))
-    return union_all([own, *levels]).select(*search, F.col("id").alias("node_id"), "hop")
+    own = levels[0].join(self_loops, ["id", "direction"], "left_semi").withColumn("hop", F.lit(1))
+    others = union_staged(levels).where("hop > 0")
+    return own.unionByName(others).selectExpr(*search, "id AS node_id", "hop")
 
 
 def reach_avoiding_hubs(simple: SimpleGraph, seeds: DataFrame, hub_degree: int = 25) -> DataFrame:
@@ -53,7 +54,7 @@ def reach_avoiding_hubs(simple: SimpleGraph, seeds: DataFrame, hub_degree: int =
     )
     merge = [F.max("depth").alias("depth"), F.max("to_hub").alias("is_hub")]
     levels = breadth_first(start, links, ["seed_id"], merge, go_on="hop < depth AND NOT is_hub")
-    return union_all(levels).where("hop > 0").selectExpr("seed_id", "id AS node_id", "hop", "is_hub")
+    return union_staged(levels).where("hop > 0").selectExpr("seed_id", "id AS node_id", "hop", "is_hub")
 
 
 def distance_to_nearest(simple: SimpleGraph, targets: DataFrame) -> DataFrame:
@@ -64,7 +65,7 @@ def distance_to_nearest(simple: SimpleGraph, targets: DataFrame) -> DataFrame:
     start = targets.selectExpr("id", "id AS nearest_id")
     nearest = [F.min("nearest_id").alias("nearest_id")]
     levels = breadth_first(start, simple.adjacency, [], nearest, symmetric=True)
-    return simple.ids.join(union_all(levels), "id", "left").selectExpr("id", "hop hops", "nearest_id")
+    return simple.ids.join(union_staged(levels), "id", "left").selectExpr("id", "hop hops", "nearest_id")
 
 
 def estimate_reach_sizes(simple: SimpleGraph, max_hops: int = 3, precision: int = 10) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.joins import skew_join, union_all
-from knotwork.plans.staging import staged
+from knotwork.plans.staging import staged, union_staged
 
-# Visited levels are merged into one table when there are more, to keep deep searches' plans small.
-_MAX_VISITED_TABLES = 16
+# Steps of a walk that run as one query, sharing a single shuffle or broadcast of the links.
+_STEPS_PER_STAGE = 5
 
 
 def breadth_first(
@@ -27,7 +27,7 @@ def breadth_first(
     follow: str = "true",
     symmetric: bool = False,
 ) -> list[DataFrame]:
-    """The nodes that each search first reaches at `hop` 0 (its `start`), 1, 2 and so on.
+    """Staged tables of the nodes that each search first reaches at `hop` 0 (its `start`), 1, 2, ...
 
     `merge` has an aggregate for each further column of `start`. Only rows that meet the SQL
     condition `go_on` are expanded, along the links that meet `follow` together with the row. A
@@ -36,20 +36,16 @@ def breadth_first(
     """
     place = [*search, "id"]
     join_keys = [name for name in place if name in links.columns]
-    levels, visited, reached = [], [], start
+    arrival = [*search, F.expr("neighbor_id AS id")]
+    levels, reached = [], start.select(*place, *(name for name in start.columns if name not in place))
     for hop in count():
-        level = staged(reached.withColumn("hop", F.lit(hop)))
-        levels.append(level)
-        frontier = level.where(go_on)
+        levels.append(staged(reached.withColumn("hop", F.lit(hop))))
+        frontier = levels[-1].where(go_on)
         if frontier.isEmpty():
             return levels
-        visited = [*(visited[-1:] if symmetric else visited), level]
-        if len(visited) > _MAX_VISITED_TABLES:
-            visited = [staged(union_all(visited))]
         steps = skew_join(frontier, links, join_keys).where(follow)
-        arrivals = steps.withColumn("id", F.col("neighbor_id"))
-        merged = arrivals.groupBy(*place).agg(*merge) if merge else arrivals.select(*place).distinct()
-        reached = merged.join(union_all(visited), place, "left_anti")
+        merged = steps.groupBy(*arrival).agg(*merge) if merge else steps.select(*arrival).distinct()
+        reached = merged.join(union_staged(levels[-2:] if symmetric else levels), place, "left_anti")
 
 
 def weighted_walks(
@@ -60,15 +56,20 @@ def weighted_walks(
     A walk begins with the `weight` of a `start` row and is multiplied by the `factor` of each
     link it follows. Walks may revisit nodes, and their weights add up.
     """
-    levels, arrived = [], start
-    for step in range(1, max_steps + 1):
-        level = staged(
-            skew_join(arrived, links, "id")
-            .groupBy(*search, F.col("neighbor_id").alias("id"))
-            .agg(F.expr("sum(weight * factor) AS weight"))
-        )
-        levels.append(level.withColumn("step", F.lit(step)))
-        if level.isEmpty():
+    # With these filters stated, Spark infers none, so that all steps read identical, reusable plans.
+    links = links.where("id IS NOT NULL AND neighbor_id IS NOT NULL")
+    stages, arrived = [], start
+    for done in range(0, max_steps, _STEPS_PER_STAGE):
+        levels = []
+        for step in range(done + 1, min(done + _STEPS_PER_STAGE, max_steps) + 1):
+            arrived = (
+                skew_join(arrived, links, "id")
+                .groupBy(*search, F.expr("neighbor_id AS id"))
+                .agg(F.expr("sum(weight * factor) AS weight"))
+            )
+            levels.append(arrived.withColumn("step", F.lit(step)))
+        stages.append(staged(union_all(levels)))
+        arrived = stages[-1].where(f"step = {step}")
+        if step == max_steps or arrived.isEmpty():
             break
-        arrived = level
-    return union_all(levels)
+    return union_staged(stages)

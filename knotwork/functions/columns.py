@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def column(name: str) -> Column:
     """The top-level column of this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
 
 
 def ascending(*names: str) -> list[Column]:

@@ -82,7 +82,8 @@ def graph_from_tables(
     ]
     edge_tables = [EdgeTable(table(name), *edge) for name, *edge in foreign_keys]
     graph = relational.graph_from_tables(node_tables, edge_tables)
-    return triplets(write_graph(graph, out_dir or new_folder(spark, "graph"), overwrite)).selectExpr(
+    stored = write_graph(graph, out_dir or new_folder(spark, "graph"), overwrite, lay_out=False)
+    return triplets(stored).selectExpr(
         "edge.id AS edge_id",
         "edge.edge_type",
         "source.id AS source_id",

@@ -124,8 +124,8 @@ def search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows on each saved search's page, to spot those that show nothing."""
-    counts = search_pages(spark, data_dir).groupBy("search_id").agg(F.count("*").alias("page_count"))
-    return search_validation(spark, data_dir).join(counts, "search_id", "left").fillna(0)
+    searches = read_table(spark, data_dir, "saved_searches")
+    return saved_searches.count_searches(open_graph(spark, data_dir), searches)
 
 
 def search_batch(

@@ -67,7 +67,7 @@ def clean_graph(
     out_dir = out_dir or new_folder(spark, "graph")
     kept, set_aside = quality.clean_graph(open_graph(spark, data_dir))
     quarantine = {f"quarantine_{name}": rows for name, rows in set_aside.tables.items()}
-    write_graph(kept, out_dir, overwrite, **quarantine)
+    write_graph(kept, out_dir, overwrite, side_tables=quarantine)
     return set_aside.per_table(
         lambda name, _: read_table(spark, out_dir, f"quarantine_{name}").select("id", "reason")
     )

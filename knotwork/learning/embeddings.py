@@ -9,7 +9,7 @@ from knotwork.plans.staging import staged
 
 
 def node_embeddings(
-    simple: SimpleGraph, dimensions: int = 32, steps: int = 3, seed: int = 0
+    simple: SimpleGraph, dimensions: int = 32, steps: int = 2, seed: int = 0
 ) -> DataFrame:
     """For each id with neighbors, its `neighbor_count` and a unit-length `embedding` array.
 
@@ -19,23 +19,23 @@ def node_embeddings(
     make nodes alike.
     """
     axes = [f"x{index}" for index in range(dimensions)]
-    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
+    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
     degrees = staged(simple.degrees)
     closed = simple.adjacency.union(degrees.selectExpr("id", "id"))
-    vectors = degrees.selectExpr(
-        "id", "degree", *(f"double(hash({seed:d}, '{axis}', id)) AS {axis}" for axis in axes)
+    # The starting vectors are a function of the id, so they are made after the join, not moved.
+    received = skew_join(closed, degrees.toDF("neighbor_id", "degree"), "neighbor_id").selectExpr(
+        "id",
+        "pow(degree, -0.5D) AS scale",
+        *(f"hash({seed:d}, {index}, neighbor_id) AS {axis}" for index, axis in enumerate(axes)),
     )
     for _ in range(steps):
-        sent = vectors.selectExpr("*", length).selectExpr(
-            "id AS neighbor_id", *(f"float({axis} / length / sqrt(degree)) {axis}" for axis in axes)
-        )
-        vectors = (
-            skew_join(closed, sent, "neighbor_id")
-            .groupBy("id")
-            .agg(F.expr("count(1) - 1 AS degree"), *(F.expr(f"sum({axis}) {axis}") for axis in axes))
+        vectors = received.groupBy("id").agg(
+            F.expr("count(1) - 1 AS degree"), *(F.expr(f"sum({a} * scale) AS {a}") for a in axes)
         )
-    return vectors.selectExpr("*", length).selectExpr(
+        sent = vectors.selectExpr("id neighbor_id", f"1 / ({length} * sqrt(degree)) scale", *axes)
+        received = skew_join(closed, sent, "neighbor_id")
+    return vectors.selectExpr("*", f"1 / {length} AS scale").selectExpr(
         "id",
         "degree AS neighbor_count",
-        f"array({', '.join(f'float({axis} / length)' for axis in axes)}) AS embedding",
+        f"array({', '.join(f'float({axis} * scale)' for axis in axes)}) AS embedding",
     )

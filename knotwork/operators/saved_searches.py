@@ -8,7 +8,7 @@ to the graph, so a few scans answer any number of them and no value ever becomes
 from collections import defaultdict
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.columns import all_of, any_of, ascending, column, first_label
@@ -24,9 +24,9 @@ from knotwork.plans.text_joins import fuzzy_join
 
 _DEFAULTS = {"table_name": "nodes", "fuzzy": False, "page_limit": DEFAULT_PAGE_SIZE, "page_offset": 0}
 _PAGE = ("search_id", "page_offset", "page_end")
-_PAGES_SCHEMA = (
-    "search_id bigint, page_position int, id bigint, row_type string, display_name string, "
-    "page_count int"
+_MATCHES_SCHEMA = (
+    "search_id bigint, page_offset int, page_end bigint, id bigint, row_type string, "
+    "display_name string"
 )
 
 
@@ -71,51 +71,31 @@ def answer_searches(graph: Graph, searches: DataFrame) -> DataFrame:
     `page_count` is the number of rows on the page. Pages near the top are cut before the
     shuffle; only the searches with a deep offset have all their matches sorted.
     """
-    valid = staged(
-        validate_searches(graph, searches)
-        .where("status = 'ok' AND page_limit > 0")
-        .selectExpr(
-            "search_id",
-            "table_name",
-            "fuzzy",
-            "page_offset",
-            "bigint(page_offset) + page_limit AS page_end",
-            f"page_end > {MAX_TOP_K} AS deep",
-            "map_from_entries(criteria) AS wanted",
-            "sort_array(criteria.column_name) AS names",
-        )
+    runnable = _runnable(validate_searches(graph, searches))
+    order = ascending("id", "row_type", "display_name")
+    shallow = runnable.where(f"page_end <= {MAX_TOP_K}")
+    ranked = top_k(_matches(graph, shallow), ["search_id"], order, MAX_TOP_K, "rank")
+    deep = runnable.where(f"page_end > {MAX_TOP_K}")
+    if not deep.isEmpty():
+        matches = staged(_matches(graph, deep))
+        ranked = ranked.unionByName(number_within(matches, ["search_id"], order, "rank"))
+    return ranked.where("rank > page_offset AND rank <= page_end").selectExpr(
+        "search_id",
+        "int(rank - page_offset) AS page_position",
+        "id",
+        "row_type",
+        "display_name",
+        "int(count(1) OVER (PARTITION BY search_id)) AS page_count",
     )
-    # The kinds are combinations of columns: their number depends on the schemas, not the rows.
-    kinds, depth = valid.selectExpr(
-        "collect_set(struct(deep, table_name, fuzzy, names))", "max(if(deep, NULL, page_end))"
-    ).first()
-    column_sets = defaultdict(list)
-    for deep, table_name, fuzzy, names in sorted(kinds):
-        column_sets[deep, table_name, fuzzy].append(names)
-
-    matches = {False: [], True: []}
-    for (deep, table_name, fuzzy), sets in column_sets.items():
-        of_kind = valid.where(
-            (F.col("deep") == deep) & (F.col("table_name") == table_name) & (F.col("fuzzy") == fuzzy)
-        )
-        find = _fuzzy_matches if fuzzy else _exact_matches
-        matches[deep].append(find(graph, table_name, of_kind, sets).select(*_PAGE, "shown.*"))
 
-    order = ascending("id", "row_type", "display_name")
-    ranked = []
-    if matches[False]:
-        ranked.append(top_k(union_all(matches[False]), ["search_id"], order, depth, "rank"))
-    if matches[True]:
-        ranked.append(number_within(union_all(matches[True]), ["search_id"], order, "rank"))
-    if not ranked:
-        return graph.spark.createDataFrame([], _PAGES_SCHEMA)
-    return (
-        union_all(ranked)
-        .where("rank > page_offset AND rank <= page_end")
-        .selectExpr(
-            "search_id", "int(rank - page_offset) AS page_position", "id", "row_type", "display_name"
-        )
-        .withColumn("page_count", F.count("*").over(Window.partitionBy("search_id")).cast("int"))
+
+def count_searches(graph: Graph, searches: DataFrame) -> DataFrame:
+    """Every search's `status` and `page_count`, from its number of matches and without sorting."""
+    checked = validate_searches(graph, searches)
+    on_page = F.expr("greatest(least(count(1), page_end) - page_offset, 0) AS page_count")
+    counts = _matches(graph, _runnable(checked)).groupBy(*_PAGE).agg(on_page)
+    return checked.join(counts, "search_id", "left").selectExpr(
+        "search_id", "status", "int(coalesce(page_count, 0)) AS page_count"
     )
 
 
@@ -136,61 +116,95 @@ def _has_bad_value(table: DataFrame, criterion: Column) -> Column:
     return wanted.isNull() | (~F.col("fuzzy") & unreadable)
 
 
-def _exact_matches(
-    graph: Graph, table_name: str, searches: DataFrame, column_sets: list[list[str]]
-) -> DataFrame:
-    """An equi-join in which each row offers one key per combination of searched columns."""
-    table = graph.table(table_name)
-    names = sorted(set().union(*column_sets))
-    masks = ", ".join(
-        f"array({', '.join(str(name in used) for name in names)})" for used in column_sets
-    )
-    rows = table.select(
-        _shown(table_name),
-        *(column(name).alias(f"cell_{i}") for i, name in enumerate(names)),
-        F.expr(f"explode(array({masks})) AS mask"),
+def _runnable(checked: DataFrame) -> DataFrame:
+    """The searches that can have rows, with the map `wanted` and the columns to join on, `keys`.
+
+    An exact search is joined on all its columns, a fuzzy one on that with the longest value.
+    """
+    specificity = "length(translate(c.wanted, '%_', ''))"
+    longest = f"array_max(transform(criteria, c -> struct({specificity}, c.column_name AS name))).name"
+    return staged(
+        checked.where("status = 'ok' AND page_limit > 0").selectExpr(
+            "search_id",
+            "table_name",
+            "fuzzy",
+            "page_offset",
+            "bigint(page_offset) + page_limit AS page_end",
+            "map_from_entries(criteria) AS wanted",
+            f"if(fuzzy, array({longest}), sort_array(criteria.column_name)) AS keys",
+        )
     )
-    offered = [F.expr(f"if(mask[{i}], cell_{i}, NULL) AS cell_{i}") for i in range(len(names))]
-    wanted = [
-        parse_as(F.col("wanted")[name], table.schema[name].dataType).alias(f"cell_{i}")
-        for i, name in enumerate(names)
-    ]
-    mask = F.array(*(F.array_contains("names", name) for name in names))
-    return skew_join(
-        rows.select("shown", "mask", F.struct(*offered).alias("cells")),
-        searches.select(*_PAGE, mask.alias("mask"), F.struct(*wanted).alias("cells")),
-        ["mask", "cells"],
+
+
+def _matches(graph: Graph, searches: DataFrame) -> DataFrame:
+    """All matching rows of all `searches`, from one join per table and kind of search."""
+    # Only combinations of column names are gathered. The schemas bound them, not the row counts.
+    kinds = (
+        searches.selectExpr("table_name", "fuzzy", "keys", "explode(map_keys(wanted)) AS name")
+        .groupBy("table_name", "fuzzy")
+        .agg(F.expr("sort_array(collect_set(name))"), F.expr("sort_array(collect_set(keys))"))
+        .collect()
     )
+    found = []
+    for table_name, fuzzy, names, key_sets in sorted(kinds):
+        shown_name = "display_name" if table_name == "nodes" else "string(NULL) AS display_name"
+        rows = graph.table(table_name).select(
+            "id",
+            F.expr(f"{TYPE_COLUMN[table_name]} AS row_type"),
+            F.expr(shown_name),
+            *(column(name).alias(f"cell_{index}") for index, name in enumerate(names)),
+        )
+        of_kind = searches.where(f"table_name = '{table_name}' AND fuzzy = {fuzzy}")
+        matches = (_fuzzy_matches if fuzzy else _exact_matches)(rows, of_kind, names, key_sets)
+        found.append(matches.select(*_PAGE, "id", "row_type", "display_name"))
+    return union_all(found) if found else graph.spark.createDataFrame([], _MATCHES_SCHEMA)
 
 
-def _fuzzy_matches(
-    graph: Graph, table_name: str, searches: DataFrame, column_sets: list[list[str]]
+def _exact_matches(
+    rows: DataFrame, searches: DataFrame, names: list[str], key_sets: list[list[str]]
 ) -> DataFrame:
-    """A `fuzzy_join` on each search's most specific criterion, and then a test of the others."""
-    names = sorted(set().union(*column_sets))
-    rows = graph.table(table_name).select(
-        _shown(table_name),
-        *(searchable_text(column(name)).alias(f"text_{i}") for i, name in enumerate(names)),
-    )
-    cells = F.array(*(f"text_{i}" for i in range(len(names))))
-    texts = on_all_cores(rows).select("*", F.posexplode(cells).alias("lead", "text"))
-
-    wanted = F.array(*(F.col("wanted")[name] for name in names))
-    patterns = searches.select(*_PAGE, F.transform(wanted, fuzzy_pattern).alias("patterns")).selectExpr(
-        "*",
-        "array_max(transform(patterns, (p, i) -> struct(length(p.literal), i AS i))).i AS lead",
-        "patterns[lead] AS pattern",
+    """An equi-join in which each row offers one hash per combination of searched columns."""
+    indexes = range(len(names))
+    wanted = {
+        f"wanted_{i}": parse_as(F.col("wanted")[names[i]], rows.schema[f"cell_{i}"].dataType)
+        for i in indexes
+    }
+    asked = (
+        searches.withColumns({**wanted, "asked_set": F.array_position(F.lit(key_sets), F.col("keys"))})
+        .withColumn("digest", F.xxhash64("asked_set", *wanted))
+        .select(*_PAGE, "asked_set", "digest", *wanted)
     )
 
-    def holds(index: int) -> Column:
-        pattern = F.col("patterns")[index]
-        settled = (F.col("lead") == index) | pattern["literal"].isNull()
-        return settled | fuzzy_match(F.col(f"text_{index}"), pattern)
+    def offered_cell(index: int) -> Column:
+        using = [str(n) for n, keys in enumerate(key_sets, start=1) if names[index] in keys]
+        return F.expr(f"if(key_set IN ({', '.join(using)}), cell_{index}, NULL)")
 
-    return fuzzy_join(texts, patterns, on=["lead"]).where(all_of(map(holds, range(len(names)))))
+    offered = rows.selectExpr("*", f"explode(sequence(1L, {len(key_sets)})) AS key_set").withColumn(
+        "digest", F.xxhash64("key_set", *map(offered_cell, indexes))
+    )
+    equal = [f"(wanted_{i} IS NULL OR wanted_{i} = cell_{i})" for i in indexes]
+    return skew_join(offered, asked, "digest").where(" AND ".join(["key_set = asked_set", *equal]))
 
 
-def _shown(table_name: str) -> Column:
-    name = F.col("display_name") if table_name == "nodes" else F.lit(None).cast("string")
-    row_type = F.col(TYPE_COLUMN[table_name])
-    return F.struct("id", row_type.alias("row_type"), name.alias("display_name")).alias("shown")
+def _fuzzy_matches(
+    rows: DataFrame, searches: DataFrame, names: list[str], key_sets: list[list[str]]
+) -> DataFrame:
+    """A `fuzzy_join` on each search's key column, and then a test of its other criteria."""
+    indexes = range(len(names))
+    leads = ", ".join(f"{names.index(key)}, text_{names.index(key)}" for (key,) in key_sets)
+    texts = (
+        on_all_cores(rows)
+        .withColumns({f"text_{i}": searchable_text(F.col(f"cell_{i}")) for i in indexes})
+        .selectExpr("*", f"explode(map({leads})) AS (lead, text)")
+    )
+    patterns = searches.select(
+        *_PAGE,
+        F.transform(F.lit(names), lambda name: fuzzy_pattern(F.col("wanted")[name])).alias("patterns"),
+        (F.array_position(F.lit(names), F.col("keys")[0]) - 1).cast("int").alias("lead"),
+    ).selectExpr("*", "get(patterns, lead) AS pattern")
+    holds = [
+        F.expr(f"lead = {i} OR patterns[{i}].literal IS NULL")
+        | fuzzy_match(F.expr(f"text_{i}"), F.expr(f"patterns[{i}]"))
+        for i in indexes
+    ]
+    return fuzzy_join(texts, patterns, on=["lead"]).where(all_of(holds))

@@ -6,6 +6,7 @@ Spark the true size of the result, so the next join is planned on facts instead
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -26,6 +27,12 @@ def staged(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def union_staged(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of tables returned by `staged` with the same columns, in one scan however many."""
+    reader = frames[0].sparkSession.read.schema(frames[0].schema)
+    return reader.parquet(*(_STAGED_PATHS[frame] for frame in frames))
+
+
 def discard(*frames: DataFrame) -> None:
     """Free the files of tables returned by `staged`. Nothing may read them afterwards."""
     for frame in frames:

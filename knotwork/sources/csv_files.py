@@ -3,6 +3,9 @@
 Each source is one file or a folder of part files with the same header. A file whose quoted
 fields may hold line breaks cannot be split, so deliver large sources in parts, or pass
 `multiline=False` if every record is on one line.
+
+Text is read unchanged, with one exception that Spark's reader makes: in a file whose lines end
+in CR LF, a CR LF inside a quoted field becomes LF.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,7 +25,7 @@ from knotwork.sources.delivery import (
     RELATIONSHIPS_FILE,
     assign_edge_ids,
 )
-from knotwork.sources.store import write_graph
+from knotwork.sources.store import lay_out_nodes, write_graph
 
 # RFC 4180 with a header: quotes are doubled, backslashes and outer spaces are ordinary text.
 CSV_DIALECT = {
@@ -58,7 +61,8 @@ def build_graph(
         for source in NODE_SOURCES
     )
     edges = read_edges_csv(spark, files.join(source_folder, RELATIONSHIPS_FILE), multiline=multiline)
-    return write_graph(Graph(nodes, edges), graph_folder, overwrite)
+    # Numbering the edges has sorted them by source.
+    return write_graph(Graph(lay_out_nodes(nodes), edges), graph_folder, overwrite, lay_out=False)
 
 
 def read_nodes_csv(

@@ -37,7 +37,8 @@ def graph_from_tables(node_tables: Sequence[NodeTable], edge_tables: Sequence[Ed
     """A graph with dense node and edge ids. Nodes keep their key in the property `row_key`.
 
     Ids are assigned rather than computed from keys, so keys of any size cannot collide. An edge
-    with a null or unknown end is left out; repeated rows give parallel edges.
+    with a null or unknown end is left out; repeated rows give parallel edges. Nodes come
+    sorted by id and edges by source.
     """
     identity = ["node_type", "row_key"]
     keyed = first_per(union_all(map(_node_rows, node_tables)), identity, ascending("display_name"))

@@ -39,11 +39,19 @@ def open_graph(spark: SparkSession, folder: str | None = None) -> Graph:
 
 
 def write_graph(
-    graph: Graph, folder: str, overwrite: bool = False, **side_tables: DataFrame
+    graph: Graph,
+    folder: str,
+    overwrite: bool = False,
+    lay_out: bool = True,
+    side_tables: Mapping[str, DataFrame] | None = None,
 ) -> Graph:
-    """Store a graph, laid out for lookups, with any `side_tables`; return the reopened graph."""
-    tables = {"nodes": lay_out_nodes(graph.nodes), "edges": lay_out_edges(graph.edges)}
-    write_tables(folder, {**tables, **side_tables}, overwrite)
+    """Store a graph and any `side_tables` on the terms of `publish`; return the reopened graph.
+
+    The tables are first sorted for lookups. Turn `lay_out` off if they are in that order already.
+    """
+    if lay_out:
+        graph = Graph(lay_out_nodes(graph.nodes), lay_out_edges(graph.edges))
+    write_tables(folder, {**graph.tables, **(side_tables or {})}, overwrite)
     return open_graph(graph.spark, folder)
 
 
