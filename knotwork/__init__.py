@@ -16,6 +16,7 @@ from knotwork.operators.patterns import triplets
 from knotwork.operators.screening import search_many
 from knotwork.operators.search import search, search_page
 from knotwork.operators.topology import SimpleGraph
+from knotwork.plans.staging import scratch_scope
 from knotwork.session import get_session
 from knotwork.sources.csv_files import build_graph
 from knotwork.sources.json_lines import to_json_records
@@ -37,6 +38,7 @@ __all__ = [
     "neighbors",
     "open_graph",
     "reach",
+    "scratch_scope",
     "search",
     "search_many",
     "search_page",

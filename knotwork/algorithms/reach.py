@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from knotwork.algorithms.walks import breadth_first
 from knotwork.graph import Graph
-from knotwork.operators.lookup import node_ids
-from knotwork.operators.neighbors import Seeds, incidences, seed_table
+from knotwork.operators.lookup import flag_known_ends, node_ids
+from knotwork.operators.neighbors import DIRECTIONS, Seeds, seed_table
 from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import among, flag_among, skew_join
+from knotwork.plans.joins import flag_among, skew_join, union_all
+from knotwork.plans.partitions import side_by_side
 from knotwork.plans.staging import staged, union_staged
 
 
@@ -18,25 +19,29 @@ def reach(graph: Graph, seeds: Seeds, depth: int = 1, direction: str = "both") -
     A table of seeds may bring its own `depth` and `direction` columns. Every node after the seed
     must be known. The seed itself is listed only if it has a self-loop.
     """
-    search = ["seed_id", "direction"]
-    start = (
+    requests = staged(
         seed_table(graph, seeds, direction=direction, depth=depth)
-        .groupBy(*search)
+        .where(F.col("direction").isin(*DIRECTIONS) & (F.col("depth") >= 1))
+        .groupBy("seed_id", "direction")
         .agg(F.max("depth").alias("depth"))
-        .where("depth >= 1")
-        .withColumn("id", F.col("seed_id"))
-    )
-    steps = among(incidences(graph.edges), node_ids(graph.nodes), "neighbor_id")
-    links = staged(steps.selectExpr("seed_id AS id", "side", "neighbor_id").distinct()).selectExpr(
-        "id", "neighbor_id", "explode(array(side, 'both')) AS direction"
-    )
-    levels = breadth_first(
-        start, links, search, [F.max("depth").alias("depth")], go_on="hop < depth"
     )
-    self_loops = links.where("id = neighbor_id")
-    own = levels[0].join(self_loops, ["id", "direction"], "left_semi").withColumn("hop", F.lit(1))
-    others = union_staged(levels).where("hop > 0")
-    return own.unionByName(others).selectExpr(*search, "id AS node_id", "hop")
+    ends = graph.edges.select("source_id", "target_id").distinct()
+    arcs = staged(flag_known_ends(ends, node_ids(graph.nodes)))
+    forward = arcs.where("_target_known").selectExpr("source_id AS id", "target_id AS neighbor_id")
+    backward = arcs.where("_source_known").selectExpr("target_id AS id", "source_id AS neighbor_id")
+    links = {"out": forward, "in": backward, "both": forward.union(backward)}
+
+    def explore(way: str) -> DataFrame:
+        start = requests.where(F.col("direction") == way).selectExpr("seed_id", "seed_id id", "depth")
+        deepest = [F.max("depth").alias("depth")]
+        levels = breadth_first(start, links[way], ["seed_id"], deepest, go_on="hop < depth")
+        looping = links[way].where("id = neighbor_id")
+        own = start.join(looping, "id", "left_semi").withColumn("hop", F.lit(1))
+        found = union_staged(levels).where("hop > 0").unionByName(own)
+        return found.selectExpr("seed_id", f"'{way}' AS direction", "id AS node_id", "hop")
+
+    asked_ways = requests.agg(F.collect_set("direction")).first()[0]
+    return union_all(side_by_side(graph.spark, explore, asked_ways or ["both"]))
 
 
 def reach_avoiding_hubs(simple: SimpleGraph, seeds: DataFrame, hub_degree: int = 25) -> DataFrame:

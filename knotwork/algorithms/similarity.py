@@ -1,19 +1,26 @@
 """Finding texts that are spelled almost alike."""
 
 import math
+import sys
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.plans.joins import skew_join
 from knotwork.plans.pairs import tiled_pairs
-from knotwork.plans.partitions import task_count
 from knotwork.plans.staging import staged
 
+# Send the helpers to executors as code, so that they need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def near_duplicate_texts(
-    texts: DataFrame, threshold: float = 0.8, recall: float = 0.99, band_width: int = 6
+    texts: DataFrame, threshold: float = 0.8, recall: float = 0.99, band_width: int = 8
 ) -> DataFrame:
-    """Pairs `text_a` < `text_b` of the column `text` whose trigram `similarity` reaches `threshold`.
+    """Pairs `text_a` < `text_b` of `text` whose trigram `similarity` reaches `threshold`.
 
     Similarity is the Jaccard index of the sets of three-character substrings, and is exact.
     Candidates are the texts that agree in a band of `band_width` MinHash values; there are
@@ -22,32 +29,42 @@ def near_duplicate_texts(
     """
     miss = 1 - threshold**band_width
     bands = math.ceil(math.log(1 - recall) / math.log(miss)) if miss else 1
+    band_keys = F.pandas_udf(lambda batch: _band_keys(batch, bands, band_width), "array<bigint>")
+    # Otherwise Spark would compute the similarity once for the filter and again for the result.
+    similarity = F.pandas_udf(_similarities, "double").asNondeterministic()
+
     distinct = texts.select("text").where("length(text) >= 3").distinct()
-    grams = distinct.repartition(task_count(texts.sparkSession), "text").select(
-        "text", F.explode(_trigrams("text")).alias("gram")
-    )
-
-    def band_key(band: int) -> str:
-        seeds = range(band * band_width, (band + 1) * band_width)
-        return f"xxhash64({', '.join(f'min(xxhash64(gram, {seed}))' for seed in seeds)})"
-
-    buckets = staged(
-        grams.withColumn("gram", F.xxhash64("gram"))
-        .groupBy("text")
-        .agg(F.expr(f"array({', '.join(map(band_key, range(bands)))}) AS buckets"))
-        .select("text", F.explode("buckets").alias("bucket"))
-    )
-    candidates = tiled_pairs(buckets, "bucket", "text").select("first", "second").distinct()
-    return (
-        candidates.select("*", _trigrams("first").alias("a"), _trigrams("second").alias("b"))
-        .selectExpr(
-            "first AS text_a",
-            "second AS text_b",
-            "size(array_intersect(a, b)) / size(array_union(a, b)) AS similarity",
-        )
-        .where(F.col("similarity") >= threshold)
-    )
-
-
-def _trigrams(name: str) -> Column:
-    return F.expr(f"transform(sequence(1, length({name}) - 2), start -> substr({name}, start, 3))")
+    keyed = staged(distinct.select(F.xxhash64("text").alias("key"), "text"))
+    buckets = staged(keyed.select("key", F.explode_outer(band_keys("text")).alias("bucket")))
+    candidates = tiled_pairs(buckets, "bucket", "key").select("first", "second").distinct()
+    for key, text in (("first", "a"), ("second", "b")):
+        candidates = skew_join(candidates, keyed.toDF(key, text), key)
+    return candidates.select(
+        F.least("a", "b").alias("text_a"),
+        F.greatest("a", "b").alias("text_b"),
+        similarity("a", "b").alias("similarity"),
+    ).where(F.col("similarity") >= threshold)
+
+
+def _band_keys(texts: pd.Series, bands: int, band_width: int) -> pd.Series:
+    """A hash of each band of each text. With hundreds of minima, numpy beats SQL aggregates."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    ends = texts.str.len().cumsum().to_numpy()[:-1]
+    trigrams = points[:-2] << 42 | points[1:-1] << 21 | points[2:]
+    hashes = pd.util.hash_array(np.delete(trigrams, np.concatenate([ends - 2, ends - 1])))
+    starts = np.append(0, ends) - 2 * np.arange(len(texts))
+
+    multipliers = pd.util.hash_array(np.arange(1, bands * band_width + 1)) | 1
+    keys = np.zeros((bands, len(texts)), np.uint64)
+    for index, multiplier in enumerate(multipliers):
+        band = index // band_width
+        keys[band] = (keys[band] ^ np.minimum.reduceat(hashes * multiplier, starts)) * multiplier
+    return pd.Series(list(keys.T.astype(np.int64)))
+
+
+def _similarities(first: pd.Series, second: pd.Series) -> pd.Series:
+    def jaccard(*pair: str) -> float:
+        a, b = ({text[i : i + 3] for i in range(len(text) - 2)} for text in pair)
+        return len(a & b) / len(a | b)
+
+    return pd.Series(map(jaccard, first, second), dtype=float)

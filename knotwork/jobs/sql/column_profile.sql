@@ -10,8 +10,9 @@ WITH cells AS (
 frequencies AS (
     SELECT table_name, column_name, data_type,
            CASE WHEN data_type <> 'DOUBLE' OR cell NOT LIKE '%nan' THEN cell END AS filled,
-           count(*) AS n
-    FROM cells JOIN information_schema.columns USING (table_name, column_name)
+           count(cells.table_name) AS n
+    FROM cells RIGHT JOIN information_schema.columns USING (table_name, column_name)
+    WHERE table_name IN ('nodes', 'edges')
     GROUP BY ALL
 )
 SELECT table_name, column_name, sum(n)::BIGINT AS row_count,

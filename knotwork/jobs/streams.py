@@ -7,14 +7,14 @@ from knotwork.operators.screening import watched_ids
 from knotwork.plans.joins import union_all
 from knotwork.plans.staging import new_folder
 from knotwork.sources.store import read_table
-from knotwork.streaming import ingest, monitors, views
+from knotwork.streaming import ingest, monitors, schemas, views
 from knotwork.streaming.runner import read_stream
 
 
 def stream_edge_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store each arriving edge exactly once, accepted or quarantined, and list the outcomes."""
     stored = ingest.ingest_edge_stream(
-        read_stream(spark, data_dir, "edges"),
+        read_stream(spark, data_dir, "edges", schemas.EDGES),
         read_table(spark, data_dir, "nodes"),
         out_dir or new_folder(spark, "edges"),
     )
@@ -23,7 +23,7 @@ def stream_edge_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def stream_node_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the newest version of each node, in whatever order versions arrive."""
-    versions = read_stream(spark, data_dir, "nodes")
+    versions = read_stream(spark, data_dir, "nodes", schemas.NODES)
     current = ingest.upsert_node_stream(versions, out_dir or new_folder(spark, "nodes"))
     return current.select(*NODE_COLUMNS, "status", "updated_at")
 
@@ -33,7 +33,7 @@ def stream_neighbor_counts(
 ) -> DataFrame:
     """Keep every node's neighbor counts by type current while edges arrive."""
     return views.track_neighbor_counts(
-        read_stream(spark, data_dir, "edges"),
+        read_stream(spark, data_dir, "edges", schemas.EDGES),
         read_table(spark, data_dir, "nodes"),
         out_dir or new_folder(spark, "counts"),
     )
@@ -43,7 +43,7 @@ def stream_identity_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the canonical id of duplicate records current while `same_as` edges arrive."""
-    edges = read_stream(spark, data_dir, "edges")
+    edges = read_stream(spark, data_dir, "edges", schemas.EDGES)
     return views.track_identity_clusters(edges, out_dir or new_folder(spark, "clusters"))
 
 
@@ -52,7 +52,7 @@ def stream_request_audit(
 ) -> DataFrame:
     """Keep a daily count of the requests for found, unknown and invalid ids."""
     return monitors.audit_requests(
-        read_stream(spark, data_dir, "node_requests"),
+        read_stream(spark, data_dir, "node_requests", schemas.NODE_REQUESTS),
         read_table(spark, data_dir, "nodes"),
         out_dir or new_folder(spark, "audit"),
     )
@@ -64,7 +64,7 @@ def stream_watchlist_alerts(
     """Raise one alert for each new link that a node on the watchlist gains."""
     nodes, watchlist = (read_table(spark, data_dir, name) for name in ("nodes", "watchlist"))
     return monitors.alert_on_new_links(
-        read_stream(spark, data_dir, "edges"),
+        read_stream(spark, data_dir, "edges", schemas.EDGES),
         watched_ids(nodes, watchlist),
         out_dir or new_folder(spark, "alerts"),
     )
@@ -74,5 +74,5 @@ def stream_registration_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Detect the weeks in which an address suddenly gains many registrations."""
-    edges = read_stream(spark, data_dir, "edges")
+    edges = read_stream(spark, data_dir, "edges", schemas.EDGES)
     return monitors.detect_registration_bursts(edges, out_dir or new_folder(spark, "bursts"))

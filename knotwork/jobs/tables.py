@@ -73,6 +73,9 @@ def json_records(
 def write_graph(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
-    """Publish the graph laid out for lookups, and summarize the copy to show that it is whole."""
+    """Publish the graph laid out for lookups, confirm its size and summarize it."""
     graph = store.open_graph(spark, data_dir)
-    return store.summarize(store.write_graph(graph, out_dir or new_folder(spark, "graph"), overwrite))
+    copy = store.write_graph(graph, out_dir or new_folder(spark, "graph"), overwrite)
+    if set(copy.counts().collect()) != set(graph.counts().collect()):
+        raise RuntimeError("The published graph does not have the rows and columns of its source")
+    return store.summarize(copy)

@@ -1,13 +1,23 @@
 """Writing the next version of a graph: merged, cleaned, reduced or cut down."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from knotwork.algorithms import identity
+from knotwork.graph import EDGE_COLUMNS
 from knotwork.operators import maintenance, quality, topology
 from knotwork.operators.search import Criteria
 from knotwork.plans.staging import new_folder
 from knotwork.sources.delivery import read_delivered_links, read_delivered_nodes
-from knotwork.sources.store import lay_out_nodes, open_graph, read_table, write_graph, write_tables
+from knotwork.sources.store import (
+    append_rows,
+    has_table,
+    lay_out_nodes,
+    open_graph,
+    read_table,
+    write_graph,
+    write_tables,
+)
 from knotwork.vocabulary import ENTITY
 
 _ENTITIES_IN_XOS = {"node_type": ENTITY, "jurisdiction": "XOS"}
@@ -23,15 +33,21 @@ def upsert_nodes(
     return changes
 
 
-def append_edges(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
-) -> DataFrame:
-    """Add a delivery's unknown links to a copy of the edges, and list the added ones."""
-    stored = read_table(spark, data_dir, "edges")
-    result = maintenance.append_edges(stored, read_delivered_links(spark, data_dir))
-    tables = {"edges": result.edges, "quarantine": result.quarantine}
-    write_tables(out_dir or new_folder(spark, "edges"), tables, overwrite)
-    return result.added
+def append_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add a delivery's unknown links to a copy of the edges, and list what the copy has gained.
+
+    The copy is made only if `out_dir` has none yet. A later run, also one after a stop, appends
+    just the links and the quarantined rows that are still missing there.
+    """
+    out_dir = out_dir or new_folder(spark, "edges")
+    stored, delivered = read_table(spark, data_dir, "edges"), read_delivered_links(spark, data_dir)
+    if not has_table(spark, out_dir, "edges"):
+        write_tables(out_dir, {"edges": stored, "quarantine": delivered.limit(0)})
+    added, incomplete = maintenance.new_edges(read_table(spark, out_dir, "edges"), delivered)
+    append_rows(added, out_dir, "edges")
+    append_rows(incomplete.exceptAll(read_table(spark, out_dir, "quarantine")), out_dir, "quarantine")
+    is_added = F.col("id") > maintenance.last_edge_id(stored)
+    return read_table(spark, out_dir, "edges").where(is_added).select(*EDGE_COLUMNS)
 
 
 def retract_dataset(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from knotwork.operators.topology import SimpleGraph
 from knotwork.plans.joins import skew_join
-from knotwork.plans.staging import staged
 
 
 def node_embeddings(
@@ -13,29 +12,24 @@ def node_embeddings(
 ) -> DataFrame:
     """For each id with neighbors, its `neighbor_count` and a unit-length `embedding` array.
 
-    Each id starts from a hashed random vector and repeatedly adds up its own and its neighbors'
-    (Chen et al., FastRP, 2019). The result is a random projection of where short walks from the
-    id lead. A vector counts less the more neighbors its node has, so that sharing a hub does not
-    make nodes alike.
+    Each id starts from a hashed random vector and repeatedly adds up its own and its neighbors',
+    scaled to unit length (Chen et al., FastRP, 2019). The result is a random projection of where
+    short walks from the id lead. Each axis is a column, so sums are combined before the shuffle.
     """
     axes = [f"x{index}" for index in range(dimensions)]
-    length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"
-    degrees = staged(simple.degrees)
-    closed = simple.adjacency.union(degrees.selectExpr("id", "id"))
-    # The starting vectors are a function of the id, so they are made after the join, not moved.
-    received = skew_join(closed, degrees.toDF("neighbor_id", "degree"), "neighbor_id").selectExpr(
-        "id",
-        "pow(degree, -0.5D) AS scale",
-        *(f"hash({seed:d}, {index}, neighbor_id) AS {axis}" for index, axis in enumerate(axes)),
+    scale = f"1 / sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS scale"
+    closed = simple.adjacency.union(simple.ids.selectExpr("id", "id"))
+    # The starting vectors are a function of the id, so the first step needs no join.
+    received = closed.selectExpr(
+        "id", *(f"double(hash({seed:d}, {n}, neighbor_id)) AS {axis}" for n, axis in enumerate(axes))
     )
     for _ in range(steps):
-        vectors = received.groupBy("id").agg(
-            F.expr("count(1) - 1 AS degree"), *(F.expr(f"sum({a} * scale) AS {a}") for a in axes)
+        vectors = (
+            received.groupBy("id")
+            .agg(F.expr("count(1) - 1 AS neighbor_count"), *(F.expr(f"sum({a}) {a}") for a in axes))
+            .where("neighbor_count > 0")
+            .selectExpr("*", scale)
+            .selectExpr("id", "neighbor_count", *(f"float({a} * scale) AS {a}" for a in axes))
         )
-        sent = vectors.selectExpr("id neighbor_id", f"1 / ({length} * sqrt(degree)) scale", *axes)
-        received = skew_join(closed, sent, "neighbor_id")
-    return vectors.selectExpr("*", f"1 / {length} AS scale").selectExpr(
-        "id",
-        "degree AS neighbor_count",
-        f"array({', '.join(f'float({axis} * scale)' for axis in axes)}) AS embedding",
-    )
+        received = skew_join(closed, vectors.withColumnRenamed("id", "neighbor_id"), "neighbor_id")
+    return vectors.select("id", "neighbor_count", F.array(*axes).alias("embedding"))

@@ -8,11 +8,15 @@ from knotwork.functions.columns import ascending
 from knotwork.operators.officers import appointments
 from knotwork.operators.topology import both_ways, unordered_links
 from knotwork.plans.joins import among, skew_join
+from knotwork.plans.partitions import task_count
 from knotwork.plans.ranking import number_within, top_k
 from knotwork.plans.staging import staged
 
 _PAIR = ["officer_id", "entity_id"]
 
+# A hub's entities are handed to officers in lists of this many.
+_PAGE_SIZE = 16
+
 
 def suggest_appointments(edges: DataFrame, k: int = 10, hub_degree: int = 50) -> DataFrame:
     """Each officer's `k` likeliest further entities, with `score` and `suggestion_rank`.
@@ -60,20 +64,23 @@ def _past_hubs(visits: DataFrame, hub_links: DataFrame, posts: DataFrame, k: int
     All entities of a hub tie, and the lesser id wins a tie. So only the first `k` can matter,
     after allowing for the officer itself and the entities that it already has.
     """
-    clients = number_within(hub_links, ["id"], ascending("entity_id"), "position")
-    # Positions are joined by their number of binary digits, so a short list meets few of them.
-    clients = staged(clients.withColumn("digits", F.length(F.bin("position"))))
-    needs = posts.groupBy("officer_id").agg((F.count("*") + k + 1).alias("needed"))
+    pages = staged(
+        number_within(hub_links, ["id"], ascending("entity_id"), "position")
+        .groupBy("id", F.expr(f"(position - 1) div {_PAGE_SIZE} AS page"), "factor")
+        .agg(F.collect_list("entity_id").alias("entities"))
+    )
+    last_pages = pages.groupBy("id").agg(F.max("page").alias("last_page"))
     at_hubs = (
-        among(visits, clients.select("id").distinct(), "id")
-        .groupBy("officer_id", "id")
+        skew_join(visits, last_pages, "id")
+        .groupBy("officer_id", "id", "last_page")
         .agg(F.sum("weight").alias("weight"))
     )
-    wanted = skew_join(at_hubs, needs, "officer_id").selectExpr(
-        "*", "explode(sequence(1, length(bin(needed)))) AS digits"
+    wanted = skew_join(at_hubs, posts.groupBy("officer_id").count(), "officer_id").selectExpr(
+        "*", f"explode(sequence(0, least(last_page, (count + {k:d}) div {_PAGE_SIZE}))) AS page"
     )
+    # Most officers want the same few pages, so they are spread out before the pages are unpacked.
     return (
-        skew_join(wanted, clients, ["id", "digits"])
-        .where("position <= needed")
-        .selectExpr(*_PAIR, "weight * factor AS score")
+        skew_join(wanted, pages, ["id", "page"])
+        .repartition(task_count(posts.sparkSession), "officer_id", "page")
+        .selectExpr("officer_id", "explode(entities) AS entity_id", "weight * factor AS score")
     )

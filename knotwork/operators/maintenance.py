@@ -17,7 +17,7 @@ from knotwork.operators.topology import complete_edges
 from knotwork.plans.joins import among, flag_among, skew_join, union_all
 from knotwork.plans.ranking import first_per
 from knotwork.plans.staging import staged
-from knotwork.sources.delivery import assign_edge_ids
+from knotwork.sources.delivery import Ingested, assign_edge_ids
 
 
 class Upserted(NamedTuple):
@@ -27,14 +27,6 @@ class Upserted(NamedTuple):
     changes: DataFrame
 
 
-class Appended(NamedTuple):
-    """All edges old and new, the new ones alone, and the delivered rows that lack an end."""
-
-    edges: DataFrame
-    added: DataFrame
-    quarantine: DataFrame
-
-
 class Cut(NamedTuple):
     """The resulting graph, and a listing by `table_name` and `id` of what the cut concerned."""
 
@@ -74,17 +66,23 @@ def upsert_nodes(stored: DataFrame, delivered: DataFrame) -> Upserted:
     return Upserted(merged.select("node.*"), changes)
 
 
-def append_edges(stored: DataFrame, delivered: DataFrame) -> Appended:
-    """Add each delivered link that no stored edge has, numbering on from the greatest stored id."""
+def new_edges(stored: DataFrame, delivered: DataFrame) -> Ingested:
+    """The delivered links that no stored edge has, numbered on from the `last_edge_id`.
+
+    Delivered rows that lack an end are quarantined.
+    """
     # Links are compared as structs, in which a null type equals a null type.
     link = F.struct(*LINK_COLUMNS).alias("link")
     offered = complete_edges(delivered).select(link).distinct()
     known = skew_join(stored.select(link), offered, "link", "left_semi").distinct()
     fresh = offered.join(known, "link", "left_anti").select("link.*")
-    last_id = stored.agg(F.max("id")).first()[0] or 0
-    added = assign_edge_ids(fresh, start=last_id + 1)
     incomplete = delivered.where("source_id IS NULL OR target_id IS NULL")
-    return Appended(union_all([stored, added]), added, incomplete)
+    return Ingested(assign_edge_ids(fresh, start=last_edge_id(stored) + 1), incomplete)
+
+
+def last_edge_id(edges: DataFrame) -> int:
+    """The greatest edge id, or 0 if there are no edges."""
+    return edges.agg(F.max("id")).first()[0] or 0
 
 
 def retract_dataset(graph: Graph, dataset: str) -> Cut:

@@ -75,7 +75,7 @@ def neighborhood(
         .agg(F.collect_list(F.struct(*edge_fields("edge_id"))).alias("edges"))
     )
     ranked = number_within(reached, _RESPONSE, ascending("id"), "rank")
-    records = _packed_records(graph.nodes, reached).select("id", F.struct("*").alias("node"))
+    records = _packed_records(graph.nodes, ranked).select("id", F.struct("*").alias("node"))
     entries = skew_join(ranked, records, "id").selectExpr(
         *_RESPONSE, f"(rank - 1) div {piece_size:d} AS piece", "node", "edges"
     )

@@ -9,9 +9,9 @@ from knotwork.functions.columns import column, first_label
 from knotwork.functions.values import nan_to_null
 from knotwork.graph import LINK_COLUMNS, NODE_COLUMNS, Graph
 from knotwork.operators.degrees import end_counts
-from knotwork.operators.lookup import node_ids, record_order
+from knotwork.operators.lookup import flag_known_ends, node_ids, record_order
 from knotwork.operators.topology import complete_edges
-from knotwork.plans.joins import flag_among, union_all
+from knotwork.plans.joins import union_all
 from knotwork.plans.partitions import on_all_cores
 from knotwork.plans.ranking import first_per
 from knotwork.plans.staging import staged
@@ -81,11 +81,6 @@ def clean_graph(graph: Graph) -> Cleaned:
     )
 
 
-def flag_known_ends(edges: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add `_source_known` and `_target_known`: whether each end is one of the distinct `ids`."""
-    return flag_among(edges, ids, _source_known="source_id", _target_known="target_id")
-
-
 def profile_columns(table: DataFrame) -> DataFrame:
     """How filled and how selective each column is, exactly, from one scan of the table.
 

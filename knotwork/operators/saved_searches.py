@@ -6,7 +6,7 @@ to the graph, so a few scans answer any number of them and no value ever becomes
 """
 
 from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -171,8 +171,8 @@ def _exact_matches(
     }
     asked = (
         searches.withColumns({**wanted, "asked_set": F.array_position(F.lit(key_sets), F.col("keys"))})
-        .withColumn("digest", F.xxhash64("asked_set", *wanted))
-        .select(*_PAGE, "asked_set", "digest", *wanted)
+        .withColumn("digest", _digest("asked_set", wanted))
+        .select(*_PAGE, "digest", *wanted)
     )
 
     def offered_cell(index: int) -> Column:
@@ -180,10 +180,15 @@ def _exact_matches(
         return F.expr(f"if(key_set IN ({', '.join(using)}), cell_{index}, NULL)")
 
     offered = rows.selectExpr("*", f"explode(sequence(1L, {len(key_sets)})) AS key_set").withColumn(
-        "digest", F.xxhash64("key_set", *map(offered_cell, indexes))
+        "digest", _digest("key_set", map(offered_cell, indexes))
     )
     equal = [f"(wanted_{i} IS NULL OR wanted_{i} = cell_{i})" for i in indexes]
-    return skew_join(offered, asked, "digest").where(" AND ".join(["key_set = asked_set", *equal]))
+    return skew_join(offered, asked, "digest").where(" AND ".join(equal))
+
+
+def _digest(key_set: str, cells: Iterable[Column | str]) -> Column:
+    """One bigint holding the number of a combination of columns and a hash of their values."""
+    return F.shiftleft(key_set, 32) + F.hash(*cells)
 
 
 def _fuzzy_matches(
@@ -207,4 +212,4 @@ def _fuzzy_matches(
         | fuzzy_match(F.expr(f"text_{i}"), F.expr(f"patterns[{i}]"))
         for i in indexes
     ]
-    return fuzzy_join(texts, patterns, on=["lead"]).where(all_of(holds))
+    return fuzzy_join(texts, patterns, channel="lead").where(all_of(holds))

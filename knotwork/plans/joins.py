@@ -25,11 +25,11 @@ def skew_join(
     twins = [f"_right_{key}" for key in keys]
     types = dict(right.dtypes)
     mask = zlib.crc32(f"{how} {types}".encode())
-    if [types[key] for key in keys] == ["bigint"]:
-        # A single integer key keeps Spark's fastest hash table.
-        equal = [f"{keys[0]} ^ {mask}L = {twins[0]} ^ {mask}L"]
+    equal = [f"{key} = {twin}" for key, twin in zip(keys, twins)]
+    if types[keys[0]] == "bigint":
+        # Masking an id in place keeps Spark's fast hash table for single integer keys.
+        equal[0] = f"{keys[0]} ^ {mask}L = {twins[0]} ^ {mask}L"
     else:
-        equal = [f"{key} = {twin}" for key, twin in zip(keys, twins)]
         equal.append(f"hash({mask}, {keys[0]}) = hash({mask}, {twins[0]})")
     right = right.withColumnsRenamed(dict(zip(keys, twins)))
     joined = left.join(right, F.expr(" AND ".join(equal)), how)

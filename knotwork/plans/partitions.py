@@ -1,5 +1,10 @@
-"""Choosing how many tasks share work that costs far more than its input size suggests."""
+"""Keeping all cores busy when a step's input size alone would not."""
 
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,3 +18,11 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of a few small files over the cluster. A large scan is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    """`work(item)` for each item, with their Spark jobs running at the same time."""
+    inherit = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        started = [pool.submit(copy_context().run, inherit(work), item) for item in items]
+    return [finished.result() for finished in started]

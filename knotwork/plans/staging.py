@@ -6,7 +6,9 @@ Spark the true size of the result, so the next join is planned on facts instead
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from knotwork import files
 
 _STAGED_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SCOPE: ContextVar[list[DataFrame]] = ContextVar("staged in the innermost scratch_scope")
 
 
 def staged(frame: DataFrame) -> DataFrame:
@@ -24,6 +27,7 @@ def staged(frame: DataFrame) -> DataFrame:
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _STAGED_PATHS[stored] = path
+    _SCOPE.get([]).append(stored)
     return stored
 
 
@@ -39,6 +43,18 @@ def discard(*frames: DataFrame) -> None:
         files.remove_own(frame.sparkSession, _STAGED_PATHS.pop(frame))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard everything that is staged inside the block, so results must be used up inside it."""
+    frames = []
+    token = _SCOPE.set(frames)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        discard(*(frame for frame in frames if frame in _STAGED_PATHS))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder in `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext

@@ -1,7 +1,6 @@
 """Joining texts to search terms on shared substrings instead of comparing all with all."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,39 +8,53 @@ from pyspark.sql import functions as F
 from knotwork.functions.text import fuzzy_match
 from knotwork.plans.joins import skew_join, union_all
 
-# A pattern is looked up by the longest of these leading parts of its literal run.
-_ANCHOR_LENGTHS = (6, 3, 1, 0)
+# A pattern is looked up by its anchor: as many of these leading bytes as its literal run has.
+_ANCHOR_LENGTHS = (8, 3, 1, 0)
 
-# Taking a substring costs as much as its position, so long texts are read block by block.
-_BLOCK_LENGTH = 256
+# A slot packs a channel and an anchor length into one integer, in this base.
+_SLOT_BASE = 16
 
 
 def fuzzy_join(
     texts: DataFrame,
     patterns: DataFrame,
-    on: Sequence[str] = (),
+    channel: str | None = None,
     max_broadcast_bytes: int = 64 * 2**20,
 ) -> DataFrame:
     """One row per `text` (lower case) and `pattern` (a `fuzzy_pattern`) that matches it.
 
-    Every substring of a text probes a hash table of the patterns' anchors, and only hits are
+    Every position of a text probes a hash table of the patterns' anchors, and only hits are
     matched in full, so the cost of a text does not grow with the number of patterns. Texts are
     never shuffled: the patterns are measured, and broadcast in as many passes as keep each one
-    within `max_broadcast_bytes`. The columns `on` must be equal on both sides as well.
+    within `max_broadcast_bytes`. `channel` names a small integer that must be equal as well.
     """
     literal = F.col("pattern.literal")
-    length = F.coalesce(*(F.when(F.length(literal) >= n, n) for n in _ANCHOR_LENGTHS))
-    anchored = patterns.where(literal.isNotNull()).withColumn("_anchor", F.left(literal, length))
+    length = F.coalesce(*(F.when(F.octet_length(literal) >= n, n) for n in _ANCHOR_LENGTHS))
+    slot = F.expr(f"{channel or 0} * {_SLOT_BASE}") + length
+    slotted = patterns.where(literal.isNotNull()).withColumn("_slot", slot)
     as_json = F.to_json(F.struct(*patterns.columns))
-    size, lengths = anchored.agg(F.sum(F.octet_length(as_json)), F.collect_set(length)).first()
+    size, slots = slotted.agg(F.sum(F.octet_length(as_json)), F.collect_set("_slot")).first()
     passes = math.ceil((size or 1) / max_broadcast_bytes)
-    shares = [anchored.where(F.pmod(F.xxhash64(as_json), passes) == n) for n in range(passes)]
 
-    probes = _substrings(texts, lengths or [0])
-    hits = union_all(probes.join(F.broadcast(share), [*on, "_anchor"]) for share in shares)
-    first_occurrence = F.position("_anchor", "text") == F.col("_position")
+    def anchor(source: str, position: str) -> str:
+        return f"hash(substr({source}, {position}, _slot % {_SLOT_BASE})) AS _anchor"
+
+    def share(number: int) -> DataFrame:
+        chosen = slotted.where(F.pmod(F.xxhash64(as_json), passes) == number)
+        return chosen.selectExpr("*", anchor("binary(pattern.literal)", "1")).drop(channel or "")
+
+    last_position = f"if(_slot % {_SLOT_BASE} = 0, 1, greatest(length(_bytes), 1))"
+    probes = (
+        texts.withColumn("_bytes", F.expr("binary(text)"))
+        .withColumn("_slot", F.explode(F.lit(sorted(slots) or [0])))
+        .where(f"_bytes IS NOT NULL AND _slot div {_SLOT_BASE} = {channel or 0}")
+        .selectExpr("*", f"explode(sequence(1, {last_position})) AS _position")
+        .selectExpr("*", anchor("_bytes", "_position"))
+    )
+    hits = union_all(probes.join(F.broadcast(share(n)), ["_slot", "_anchor"]) for n in range(passes))
+    first_occurrence = F.expr("_position - 1 = octet_length(substring_index(text, pattern.literal, 1))")
     return hits.where(first_occurrence & fuzzy_match(F.col("text"), F.col("pattern"))).drop(
-        "_anchor", "_position"
+        "_bytes", "_slot", "_position", "_anchor"
     )
 
 
@@ -82,20 +95,3 @@ def edit_distance_join(texts: DataFrame, terms: DataFrame, max_distance: int) ->
         .where("distance >= 0")
         .drop(*keys, "_length", "_growth", "_shift")
     )
-
-
-def _substrings(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """Every substring of `text` with one of the `lengths`, as `_anchor` at `_position`."""
-    block_starts = f"sequence(1, greatest(length(text), 1), {_BLOCK_LENGTH})"
-    offsets = f"sequence(0, greatest(least(_block_length, {_BLOCK_LENGTH}) - 1, 0))"
-    return (
-        texts.where("text IS NOT NULL")
-        .selectExpr("*", f"explode({block_starts}) AS _start")
-        .selectExpr("*", f"substr(text, _start, {_BLOCK_LENGTH + max(lengths)}) AS _block")
-        .selectExpr("*", "length(_block) AS _block_length")
-        .selectExpr("*", f"explode({offsets}) AS _offset")
-        .selectExpr("*", f"explode(array({', '.join(map(str, sorted(lengths)))})) AS _length")
-        .where("_offset + _length <= _block_length AND (_length > 0 OR _start + _offset = 1)")
-        .selectExpr("*", "_start + _offset _position", "substr(_block, _offset + 1, _length) _anchor")
-        .drop("_start", "_block", "_block_length", "_offset", "_length")
-    )

@@ -1,11 +1,10 @@
 """Loading deliveries that arrive as a table of raw lines, quarantining the unreadable ones.
 
 The input has `batch_id`, `file_name`, `line_no` (1 is the header) and `line_text`. Every line
-is judged on its own, so a file of any size is spread over all tasks.
+is judged on its own, so a file of any size is spread over all tasks. A quarantined line keeps
+these columns and gains a `reason`.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,19 +16,13 @@ from knotwork.sources.delivery import (
     NODE_SOURCES,
     RELATIONSHIPS_FIELD_COUNT,
     RELATIONSHIPS_FILE,
+    Ingested,
     assign_edge_ids,
 )
 
 _LINE_CLASSES = ("empty", "malformed", "bad_id", "ragged", "clean")
 
 
-class Ingested(NamedTuple):
-    """The rows that were read, and the refused lines with their place and `reason`."""
-
-    accepted: DataFrame
-    quarantine: DataFrame
-
-
 def ingest_nodes(lines: DataFrame) -> Ingested:
     """Nodes from the lines of the four node files. A wrong number of fields does no harm."""
     accepted, quarantine = _screen(lines, [source.file_name for source in NODE_SOURCES])

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,13 @@ class NodeSource:
     name_position: int = 2
 
 
+class Ingested(NamedTuple):
+    """The incoming rows that were accepted, and those that were refused."""
+
+    accepted: DataFrame
+    quarantine: DataFrame
+
+
 # The files of a delivery and their layouts.
 NODE_SOURCES = (
     NodeSource(ENTITY, "nodes-entities.csv", "export_entities", 17),

@@ -2,15 +2,14 @@
 
 import os
 from collections.abc import Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlsplit
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork import files
 from knotwork.graph import TYPE_COLUMN, Graph
+from knotwork.plans.partitions import side_by_side
 from knotwork.plans.ranking import sort_in_ranges
 
 # Lies in a folder from the start of a write until its last table is complete.
@@ -30,6 +29,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the table, and no write to the folder was left unfinished."""
+    unfinished = files.exists(spark, files.join(folder, _UNFINISHED))
+    return files.exists(spark, table_path(folder, name)) and not unfinished
+
+
+def append_rows(rows: DataFrame, folder: str, name: str) -> None:
+    """Add rows to a stored table. Columns of the table that they lack are null."""
+    stored = read_table(rows.sparkSession, folder, name)
+    rows.to(stored.schema).write.mode("append").parquet(table_path(folder, name))
+
+
 def open_graph(spark: SparkSession, folder: str | None = None) -> Graph:
     """Open the graph in `folder`, else in $DATA_DIR, else in 'data'. No row is read or checked."""
     folder = folder or os.environ.get("DATA_DIR") or "data"
@@ -97,10 +108,7 @@ def publish(
 
     marker = files.join(folder, _UNFINISHED)
     files.touch(spark, marker)
-    with ThreadPoolExecutor(len(outputs)) as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), name) for name in outputs]
-    for finished in writes:
-        finished.result()
+    side_by_side(spark, write, list(outputs))
     files.remove_own(spark, marker)
 
 

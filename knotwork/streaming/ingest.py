@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork import files
 from knotwork.functions.columns import ascending, column, first_label
-from knotwork.operators.lookup import node_ids, record_order
-from knotwork.operators.quality import flag_known_ends
+from knotwork.operators.lookup import flag_known_ends, node_ids, record_order
 from knotwork.plans.ranking import first_per
-from knotwork.plans.staging import discard, staged
-from knotwork.sources.csv_lines import Ingested
+from knotwork.plans.staging import staged
+from knotwork.sources.delivery import Ingested
 from knotwork.sources.store import table_path
+from knotwork.streaming.append_table import AppendTable
 from knotwork.streaming.keyed_table import KeyedTable
 from knotwork.streaming.runner import run_batches
 
@@ -19,41 +18,31 @@ def ingest_edge_stream(edges: DataFrame, nodes: DataFrame, folder: str) -> Inges
     """Append sound edges to the folder's `edges` table, and the others to its `quarantine`.
 
     A quarantined edge has the `outcome` 'null_end', 'null_type' or 'unknown_end'. Both are plain
-    Parquet tables, so the folder may be a stored graph. Only the first batch after a start can
-    have been written before, wholly or in part; it is checked against the stored edge ids.
+    Parquet tables, so the folder may be that of a stored graph.
     """
-    spark = nodes.sparkSession
     ids = staged(node_ids(nodes))
     faults = {
         "null_end": F.expr("source_id IS NULL OR target_id IS NULL"),
         "null_type": F.expr("edge_type IS NULL"),
         "unknown_end": F.expr("NOT (_source_known AND _target_known)"),
     }
-    paths = Ingested(table_path(folder, "edges"), table_path(folder, "quarantine"))
-    unchecked = {path for path in paths if files.exists(spark, path)}
 
     def judge(batch: DataFrame) -> DataFrame:
         outcome = first_label(faults).alias("outcome")
         return flag_known_ends(batch, ids).select(*map(column, batch.columns), outcome)
 
-    def split(judged: DataFrame) -> Ingested:
-        accepted = F.isnull("outcome")
-        return Ingested(judged.where(accepted).drop("outcome"), judged.where(~accepted))
-
-    def stored(path: str, like: DataFrame) -> DataFrame:
-        return spark.read.schema(like.schema).parquet(*([path] if files.exists(spark, path) else []))
+    accepted, quarantine = (
+        AppendTable(nodes.sparkSession, table_path(folder, name), like.schema, key=["id"])
+        for name, like in (("edges", edges), ("quarantine", judge(edges)))
+    )
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         judged = staged(judge(batch))
-        for path, rows in zip(paths, split(judged)):
-            if path in unchecked:
-                rows = rows.join(stored(path, rows), "id", "left_anti").to(rows.schema)
-            rows.write.mode("append").parquet(path)
-        unchecked.clear()
-        discard(judged)
+        accepted.append(judged.where("outcome IS NULL").drop("outcome"))
+        quarantine.append(judged.where("outcome IS NOT NULL"))
 
     run_batches(edges, folder, append)
-    return Ingested(*map(stored, paths, split(judge(edges))))
+    return Ingested(accepted.read(), quarantine.read())
 
 
 def upsert_node_stream(versions: DataFrame, folder: str) -> DataFrame:
@@ -70,5 +59,5 @@ def upsert_node_stream(versions: DataFrame, folder: str) -> DataFrame:
     def newest(rows: DataFrame) -> DataFrame:
         return first_per(rows, ["id"], newest_first)
 
-    table = KeyedTable(versions.sparkSession, folder, versions.schema.toDDL(), newest)
+    table = KeyedTable(versions.sparkSession, folder, versions.schema, newest)
     return table.follow(versions, newest)

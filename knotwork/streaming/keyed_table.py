@@ -6,6 +6,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from knotwork import files
 from knotwork.streaming.runner import run_batches
@@ -33,7 +34,7 @@ class KeyedTable:
         self,
         spark: SparkSession,
         folder: str,
-        schema: str,
+        schema: StructType | str,
         combine: Callable[[DataFrame], DataFrame],
         max_parts: int = 32,
     ):

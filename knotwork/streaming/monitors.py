@@ -10,28 +10,29 @@ from knotwork.operators.lookup import node_ids
 from knotwork.operators.neighbors import incidences
 from knotwork.operators.topology import complete_edges
 from knotwork.plans.joins import flag_among, skew_join
-from knotwork.plans.staging import discard, staged
+from knotwork.plans.staging import staged
 from knotwork.sources.store import table_path
+from knotwork.streaming.append_table import AppendTable
 from knotwork.streaming.keyed_table import KeyedTable
-from knotwork.streaming.runner import run_batches, run_to_end
+from knotwork.streaming.runner import first_occurrences, run_batches
 from knotwork.vocabulary import REGISTERED_ADDRESS
 
 
 def audit_requests(requests: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     """Keep the `request_count` and `last_requested_at` per `request_day`, `endpoint` and `outcome`.
 
-    The outcome is 'bad_id', 'found' or 'not_found'. The stream's state remembers request ids,
+    The outcome is 'bad_id', 'found' or 'not_found'. The stream's state remembers requests,
     so a request counts once however much later it is logged again.
     """
     ids = staged(node_ids(nodes))
-    unique = requests.select(
+    parsed = requests.select(
         "request_id",
         F.to_date("requested_at").alias("request_day"),
         "endpoint",
         parse_node_ref(F.col("node_ref")).alias("id"),
-        F.lit(1).alias("request_count"),
         F.col("requested_at").alias("last_requested_at"),
-    ).dropDuplicates(["request_id"])
+    )
+    unique = first_occurrences(parsed).withColumn("request_count", F.lit(1))
 
     def add_up(rows: DataFrame, key: str = "outcome") -> DataFrame:
         return rows.groupBy("request_day", "endpoint", key).agg(
@@ -45,7 +46,7 @@ def audit_requests(requests: DataFrame, nodes: DataFrame, folder: str) -> DataFr
         outcome = first_label({"bad_id": F.isnull("id"), "found": F.col("found")}, "not_found")
         return add_up(resolved.withColumn("outcome", outcome))
 
-    schema = audit_of(unique).schema.toDDL()
+    schema = audit_of(unique).schema
     return KeyedTable(nodes.sparkSession, folder, schema, add_up).follow(unique, audit_of)
 
 
@@ -66,10 +67,10 @@ def alert_on_new_links(edges: DataFrame, watched: DataFrame, folder: str, salts:
         "edge_type",
         f"pmod(hash(edge_id), {salts:d}) AS salt",
     )
-    alerts = links.join(salted_ids, ["watched_id", "salt"]).drop("salt").dropDuplicates()
-    path = table_path(folder, "alerts")
-    run_to_end(spark, alerts.writeStream.format("parquet").option("path", path), folder)
-    return spark.read.schema(alerts.schema).parquet(path)
+    alerts = first_occurrences(links.join(salted_ids, ["watched_id", "salt"]).drop("salt"))
+    table = AppendTable(spark, table_path(folder, "alerts"), alerts.schema, key=alerts.columns)
+    run_batches(alerts, folder, lambda batch, _batch_id: table.append(batch))
+    return table.read()
 
 
 def detect_registration_bursts(
@@ -110,7 +111,6 @@ def detect_registration_bursts(
         first, last = arrived.agg(F.min("day") - days, F.max("day") + days).first()
         recent = daily.read().where(F.col("day").between(F.lit(first), F.lit(last)))
         bursts.apply(_recount(recent, arrived, days, min_sources), batch_id)
-        discard(arrived)
 
     registrations = (
         complete_edges(edges, REGISTERED_ADDRESS)

@@ -4,42 +4,62 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from knotwork import files
-from knotwork.sources.store import read_table, table_path
+from knotwork.plans.staging import scratch_scope
+from knotwork.sources.store import table_path
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    schema: str | None = None,
-    max_files_per_batch: int = 1000,
+    spark: SparkSession, folder: str, name: str, schema: str, max_files_per_batch: int = 1000
 ) -> DataFrame:
-    """The table `name` of a folder as a stream of its files, with the declared `schema`.
-
-    Without one, the columns that the files have now are declared for the whole stream.
-    """
+    """The table `name` of a folder as a stream of its files, with the declared `schema`."""
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema or read_table(spark, folder, name).schema)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"Table {name} is missing: there is nothing at {path}")
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
     # The file source accepts a single file only if the path is a pattern.
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def first_occurrences(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    Unlike `dropDuplicates`, which sends all copies of a row to one task, an aggregation merges
+    them before the shuffle. In a stream the current time is that of the batch, also on a replay.
+    """
+    batch_time = F.current_timestamp()
+    return (
+        stream.withColumn("_seen", batch_time)
+        .groupBy(*stream.columns)
+        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
 
 
 def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Call `handle(batch, batch_id)` for each new micro-batch. The last may come again after a crash."""
-    run_to_end(stream.sparkSession, stream.writeStream.foreachBatch(handle), folder)
+    """Call `handle(batch, batch_id)` for all that has arrived since the last run in `folder`.
+
+    After a crash, the last batch comes again with the same rows and the same id.
+    """
 
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            handle(batch, batch_id)
 
-def run_to_end(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    """Process all that has arrived, keeping the stream's progress and state under `folder`."""
-    writer = writer.option("checkpointLocation", files.join(folder, "_checkpoint"))
-    with _state_on_disk(spark):
-        query = writer.trigger(availableNow=True).start()
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(handle_and_tidy)
+        .option("checkpointLocation", files.join(folder, "_checkpoint"))
+        .trigger(availableNow=True)
+    )
+    with _state_on_disk(stream.sparkSession):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -30,7 +30,7 @@ def track_neighbor_counts(edges: DataFrame, nodes: DataFrame, folder: str) -> Da
     def counts_of(batch: DataFrame) -> DataFrame:
         return add_up(skew_join(batch, types, "neighbor_id"))
 
-    schema = counts_of(steps).schema.toDDL()
+    schema = counts_of(steps).schema
     return KeyedTable(nodes.sparkSession, folder, schema, add_up).follow(steps, counts_of)
 
 

@@ -10,7 +10,6 @@ SHAREHOLDER_OF = "shareholder_of"
 REGISTERED_ADDRESS = "registered_address"
 INTERMEDIARY_OF = "intermediary_of"
 SAME_AS = "same_as"
-CONNECTED_TO = "connected_to"
 
 # The edge types that describe how an entity is set up.
 STRUCTURAL_EDGE_TYPES = (OFFICER_OF, SHAREHOLDER_OF, REGISTERED_ADDRESS, INTERMEDIARY_OF)

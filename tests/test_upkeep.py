@@ -24,20 +24,19 @@ def test_upserted_nodes_keep_their_properties(spark, rough_folder, tmp_path):
 
 
 def test_appending_keeps_stored_edges_and_adds_nothing_twice(spark, rough_folder, tmp_path):
-    added = upkeep.append_edges(spark, rough_folder, str(tmp_path))
-    stored, extended = (read_table(spark, folder, "edges") for folder in (rough_folder, str(tmp_path)))
-    delivered = read_delivered_links(spark, rough_folder)
-    assert extended.count() == stored.count() + added.count()
-    assert rows(extended.exceptAll(stored), *added.columns) == rows(added)
-    quarantine = read_table(spark, str(tmp_path), "quarantine")
-    assert rows(quarantine) == [row for row in rows(delivered) if None in row[:2]]
-    assert maintenance.append_edges(extended, delivered).added.isEmpty()
+    added = rows(upkeep.append_edges(spark, rough_folder, str(tmp_path)))
+    assert rows(upkeep.append_edges(spark, rough_folder, str(tmp_path))) == added
+    stored, copy = (read_table(spark, folder, "edges") for folder in (rough_folder, str(tmp_path)))
+    assert copy.count() == stored.count() + len(added)
+    assert [row[:4] for row in rows(copy.exceptAll(stored))] == added
+    incomplete = [row for row in rows(read_delivered_links(spark, rough_folder)) if None in row[:2]]
+    assert rows(read_table(spark, str(tmp_path), "quarantine")) == incomplete
 
 
 def test_edges_of_an_empty_graph_are_numbered_from_one(spark):
     delivered = frame(spark, [(0, 2, 1, None), (0, 2, 1, None), (0, 2, 1, "")], EDGES).drop("id")
-    result = maintenance.append_edges(frame(spark, [], EDGES), delivered)
-    assert rows(result.edges) == [(1, 2, 1, ""), (2, 2, 1, None)]
+    added, _ = maintenance.new_edges(frame(spark, [], EDGES), delivered)
+    assert rows(added) == [(1, 2, 1, ""), (2, 2, 1, None)]
 
 
 def test_retracting_leaves_all_other_rows(spark, rough_folder, tmp_path):
