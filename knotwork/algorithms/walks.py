@@ -15,7 +15,7 @@ from knotwork.plans.joins import skew_join, union_all
 from knotwork.plans.staging import staged, union_staged
 
 # Steps of a walk that run as one query, sharing a single shuffle or broadcast of the links.
-_STEPS_PER_STAGE = 5
+_STEPS_PER_STAGE = 4
 
 
 def breadth_first(

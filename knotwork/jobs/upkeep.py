@@ -7,6 +7,7 @@ from knotwork.algorithms import identity
 from knotwork.graph import EDGE_COLUMNS
 from knotwork.operators import maintenance, quality, topology
 from knotwork.operators.search import Criteria
+from knotwork.plans.joins import missing_from
 from knotwork.plans.staging import new_folder
 from knotwork.sources.delivery import read_delivered_links, read_delivered_nodes
 from knotwork.sources.store import (
@@ -45,7 +46,8 @@ def append_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         write_tables(out_dir, {"edges": stored, "quarantine": delivered.limit(0)})
     added, incomplete = maintenance.new_edges(read_table(spark, out_dir, "edges"), delivered)
     append_rows(added, out_dir, "edges")
-    append_rows(incomplete.exceptAll(read_table(spark, out_dir, "quarantine")), out_dir, "quarantine")
+    quarantined = read_table(spark, out_dir, "quarantine")
+    append_rows(missing_from(quarantined, incomplete, incomplete.columns), out_dir, "quarantine")
     is_added = F.col("id") > maintenance.last_edge_id(stored)
     return read_table(spark, out_dir, "edges").where(is_added).select(*EDGE_COLUMNS)
 

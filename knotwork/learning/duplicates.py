@@ -11,7 +11,6 @@ from knotwork.operators.patterns import common_neighbors
 from knotwork.operators.topology import SimpleGraph
 from knotwork.plans.joins import skew_join
 from knotwork.plans.staging import staged
-from knotwork.vocabulary import SAME_AS
 
 # What is compared between the two records `a` and `b`. Each figure is the same in either order.
 _FEATURES = {
@@ -35,7 +34,8 @@ def score_duplicate_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
 
     `same_as` edges, however spelled, are left out: they are the answer, not evidence for it.
     """
-    evidence = graph.edges.where(~name_key("edge_type").eqNullSafe(SAME_AS))
+    is_same_as = F.regexp_replace(F.lower("edge_type"), r"(?U)[\s_]", "").eqNullSafe("sameas")
+    evidence = graph.edges.where(~is_same_as)
     compared = common_neighbors(SimpleGraph.of(Graph(graph.nodes, evidence)), pairs)
     profiles = staged(_profiles(graph.nodes))
     for end, record in (("from_id", "a"), ("to_id", "b")):

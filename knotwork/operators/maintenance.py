@@ -14,7 +14,7 @@ from knotwork.operators.lookup import node_ids, record_order
 from knotwork.operators.neighbors import followed_edges
 from knotwork.operators.search import Criteria, meets
 from knotwork.operators.topology import complete_edges
-from knotwork.plans.joins import among, flag_among, skew_join, union_all
+from knotwork.plans.joins import among, flag_among, missing_from, skew_join, union_all
 from knotwork.plans.ranking import first_per
 from knotwork.plans.staging import staged
 from knotwork.sources.delivery import Ingested, assign_edge_ids
@@ -71,11 +71,8 @@ def new_edges(stored: DataFrame, delivered: DataFrame) -> Ingested:
 
     Delivered rows that lack an end are quarantined.
     """
-    # Links are compared as structs, in which a null type equals a null type.
-    link = F.struct(*LINK_COLUMNS).alias("link")
-    offered = complete_edges(delivered).select(link).distinct()
-    known = skew_join(stored.select(link), offered, "link", "left_semi").distinct()
-    fresh = offered.join(known, "link", "left_anti").select("link.*")
+    offered = complete_edges(delivered).select(*LINK_COLUMNS).distinct()
+    fresh = missing_from(stored, offered, LINK_COLUMNS)
     incomplete = delivered.where("source_id IS NULL OR target_id IS NULL")
     return Ingested(assign_edge_ids(fresh, start=last_edge_id(stored) + 1), incomplete)
 

@@ -8,7 +8,7 @@ to the graph, so a few scans answer any number of them and no value ever becomes
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from knotwork.functions.columns import all_of, any_of, ascending, column, first_label
@@ -17,7 +17,7 @@ from knotwork.functions.values import parse_as
 from knotwork.graph import TYPE_COLUMN, Graph
 from knotwork.operators.search import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
 from knotwork.plans.joins import skew_join, union_all
-from knotwork.plans.partitions import on_all_cores
+from knotwork.plans.partitions import on_all_cores, side_by_side
 from knotwork.plans.ranking import MAX_TOP_K, number_within, top_k
 from knotwork.plans.staging import staged
 from knotwork.plans.text_joins import fuzzy_join
@@ -73,11 +73,11 @@ def answer_searches(graph: Graph, searches: DataFrame) -> DataFrame:
     """
     runnable = _runnable(validate_searches(graph, searches))
     order = ascending("id", "row_type", "display_name")
-    shallow = runnable.where(f"page_end <= {MAX_TOP_K}")
-    ranked = top_k(_matches(graph, shallow), ["search_id"], order, MAX_TOP_K, "rank")
-    deep = runnable.where(f"page_end > {MAX_TOP_K}")
-    if not deep.isEmpty():
-        matches = staged(_matches(graph, deep))
+    is_deep = F.col("page_end") > MAX_TOP_K
+    any_deep, depth = runnable.agg(F.bool_or(is_deep), F.max(F.when(~is_deep, F.col("page_end")))).first()
+    ranked = top_k(_matches(graph, runnable.where(~is_deep)), ["search_id"], order, depth or 1, "rank")
+    if any_deep:
+        matches = staged(_matches(graph, runnable.where(is_deep)))
         ranked = ranked.unionByName(number_within(matches, ["search_id"], order, "rank"))
     return ranked.where("rank > page_offset AND rank <= page_end").selectExpr(
         "search_id",
@@ -145,8 +145,9 @@ def _matches(graph: Graph, searches: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_set(name))"), F.expr("sort_array(collect_set(keys))"))
         .collect()
     )
-    found = []
-    for table_name, fuzzy, names, key_sets in sorted(kinds):
+
+    def find(kind: Row) -> DataFrame:
+        table_name, fuzzy, names, key_sets = kind
         shown_name = "display_name" if table_name == "nodes" else "string(NULL) AS display_name"
         rows = graph.table(table_name).select(
             "id",
@@ -156,7 +157,9 @@ def _matches(graph: Graph, searches: DataFrame) -> DataFrame:
         )
         of_kind = searches.where(f"table_name = '{table_name}' AND fuzzy = {fuzzy}")
         matches = (_fuzzy_matches if fuzzy else _exact_matches)(rows, of_kind, names, key_sets)
-        found.append(matches.select(*_PAGE, "id", "row_type", "display_name"))
+        return matches.select(*_PAGE, "id", "row_type", "display_name")
+
+    found = side_by_side(graph.spark, find, sorted(kinds))
     return union_all(found) if found else graph.spark.createDataFrame([], _MATCHES_SCHEMA)
 
 

@@ -18,11 +18,16 @@ from knotwork.plans.text_joins import edit_distance_join, fuzzy_join
 
 
 def search_many(
-    table: DataFrame, terms: DataFrame, column_name: str = "display_name", fuzzy: bool = False
+    table: DataFrame,
+    terms: DataFrame,
+    column_name: str = "display_name",
+    fuzzy: bool = False,
+    limit: int | None = None,
 ) -> DataFrame:
     """Search one column for every term: the term's columns beside those of each matching row.
 
     Each term finds what a single search for it would; a null or unreadable one finds nothing.
+    With a `limit`, each term keeps only its first page of that size.
     """
     if column_name not in table.columns:
         raise ValueError(f"Invalid column {column_name!r}")
@@ -39,7 +44,10 @@ def search_many(
             terms.select(listed, wanted.alias("value")),
             "value",
         )
-    return matches.select("listed.*", "row.*")
+    matches = matches.select("listed.*", "row.*")
+    if limit is None:
+        return matches
+    return top_k(matches, ["term_id"], record_order(table), limit, "page_position")
 
 
 def screen_exact(nodes: DataFrame, terms: DataFrame) -> DataFrame:

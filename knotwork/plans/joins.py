@@ -24,7 +24,8 @@ def skew_join(
     keys = [on] if isinstance(on, str) else list(on)
     twins = [f"_right_{key}" for key in keys]
     types = dict(right.dtypes)
-    mask = zlib.crc32(f"{how} {types}".encode())
+    # Joins of one table to both ends of an edge get the same mask, and so share its shuffle.
+    mask = zlib.crc32(f"{how} {list(types.values())}".encode())
     equal = [f"{key} = {twin}" for key, twin in zip(keys, twins)]
     if types[keys[0]] == "bigint":
         # Masking an id in place keeps Spark's fast hash table for single integer keys.
@@ -50,6 +51,17 @@ def flag_among(frame: DataFrame, ids: DataFrame, **flags: str) -> DataFrame:
     return frame.withColumns({flag: F.col(flag).isNotNull() for flag in flags})
 
 
+def missing_from(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The `rows` whose `key` no `stored` row has, null being equal to null.
+
+    The stored table is first narrowed to the keys in question. If those are few, it is only
+    scanned, whereas a direct anti join would shuffle all of it.
+    """
+    whole_key = F.struct(*key).alias("_key")
+    known = among(stored.select(whole_key), rows.select(whole_key).distinct(), "_key").distinct()
+    return skew_join(rows.select("*", whole_key), known, "_key", "left_anti").drop("_key")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -12,6 +12,10 @@ from knotwork.plans.staging import staged
 # The largest k that Spark applies before the shuffle (its window group limit threshold).
 MAX_TOP_K = 1000
 
+# Above this k, a group's rows from all map tasks are first reduced by this many tasks.
+_LARGE_K = 100
+_MERGERS = 256
+
 # monotonically_increasing_id() holds the partition above this many bits, and the row below.
 _ROW_BITS = 33
 
@@ -22,11 +26,19 @@ def top_k(
     """The first `k` rows of each group, numbered from 1 in the column `rank`.
 
     Each map task keeps only its own first `k` rows of a group, so a hot group arrives small.
+    For a large `k` even that adds up over many tasks, so their rows are merged in two steps.
     """
     if k > MAX_TOP_K:
         raise ValueError(f"top_k keeps at most {MAX_TOP_K} rows per group; use number_within")
-    position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    return frame.withColumn(rank, position).where(F.col(rank) <= k)
+
+    def cut(rows: DataFrame, *groups: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn(rank, position).where(F.col(rank) <= k)
+
+    if k > _LARGE_K:
+        merged = cut(frame.withColumn("_merger", F.spark_partition_id() % _MERGERS), *by, "_merger")
+        frame = merged.drop("_merger", rank)
+    return cut(frame, *by)
 
 
 def first_per(frame: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -1,7 +1,8 @@
 """Folders of Parquet tables. A graph folder holds `nodes.parquet` and `edges.parquet`."""
 
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Mapping
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,27 +13,42 @@ from knotwork.graph import TYPE_COLUMN, Graph
 from knotwork.plans.partitions import side_by_side
 from knotwork.plans.ranking import sort_in_ranges
 
-# Lies in a folder from the start of a write until its last table is complete.
+# Begins the name of a subfolder in which new tables are being written.
+_DRAFT = "_draft-"
+
+# Lies in a folder for as long as its tables are being overwritten.
 _UNFINISHED = "_UNFINISHED"
 
+# Edges are sorted by source. A Bloom filter lets a search by target skip row groups as well.
+_WRITE_OPTIONS = {
+    "parquet.bloom.filter.enabled#target_id": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table `name` of a folder is stored, as one file or as a folder of files."""
     return files.join(folder, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `name` of a folder, with whatever columns it has."""
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the folder holds the table `name`."""
+    return files.exists(spark, table_path(folder, name))
+
+
+def locate_table(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of a table that can be read; raises FileNotFoundError otherwise."""
     path = table_path(folder, name)
-    if not files.exists(spark, path):
+    if files.exists(spark, files.join(folder, _UNFINISHED)):
+        raise FileNotFoundError(f"The tables in {folder} are only partly written; write them again")
+    if not has_table(spark, folder, name):
         raise FileNotFoundError(f"Table {name} is missing: there is nothing at {path}")
-    return spark.read.parquet(path)
+    return path
 
 
-def has_table(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether the folder holds the table, and no write to the folder was left unfinished."""
-    unfinished = files.exists(spark, files.join(folder, _UNFINISHED))
-    return files.exists(spark, table_path(folder, name)) and not unfinished
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table `name` of a folder, with whatever columns it has."""
+    return spark.read.parquet(locate_table(spark, folder, name))
 
 
 def append_rows(rows: DataFrame, folder: str, name: str) -> None:
@@ -44,8 +60,6 @@ def append_rows(rows: DataFrame, folder: str, name: str) -> None:
 def open_graph(spark: SparkSession, folder: str | None = None) -> Graph:
     """Open the graph in `folder`, else in $DATA_DIR, else in 'data'. No row is read or checked."""
     folder = folder or os.environ.get("DATA_DIR") or "data"
-    if files.exists(spark, files.join(folder, _UNFINISHED)):
-        raise FileNotFoundError(f"The graph in {folder} is only partly written; write it again")
     return Graph(read_table(spark, folder, "nodes"), read_table(spark, folder, "edges"))
 
 
@@ -92,24 +106,35 @@ def publish(
 ) -> None:
     """Write each output to the subfolder of its name, side by side.
 
-    A folder that already holds something is refused unless `overwrite` is set. The exception
-    is a write that was stopped: running it again replaces what it left behind.
+    A folder that already holds something is refused unless `overwrite` is set. New outputs are
+    written out of sight and moved into place once all are complete, so a write that was stopped
+    can be run again. A folder whose overwriting was stopped cannot be opened until that is redone.
     """
     spark = next(iter(outputs.values())).sparkSession
-    present = files.child_names(spark, folder)
-    if present and not (overwrite or _UNFINISHED in present):
+    present = [name for name in files.child_names(spark, folder) if not name.startswith(_DRAFT)]
+    if present and not overwrite:
         raise FileExistsError(f"{folder} is not empty; pass overwrite=True to replace its tables")
-    replaced = [files.join(folder, name) for name in outputs if name in present]
-    _refuse_to_replace_inputs(spark, replaced, outputs.values())
 
-    def write(name: str) -> None:
-        mode = "overwrite" if name in present else "errorifexists"
-        outputs[name].write.mode(mode).format(file_format).save(files.join(folder, name))
+    def write_all(parent: str, mode: str) -> None:
+        def write(name: str) -> None:
+            outputs[name].write.save(files.join(parent, name), file_format, mode, **_WRITE_OPTIONS)
 
-    marker = files.join(folder, _UNFINISHED)
-    files.touch(spark, marker)
-    side_by_side(spark, write, list(outputs))
-    files.remove_own(spark, marker)
+        side_by_side(spark, write, list(outputs))
+
+    if present:
+        _refuse_to_replace_inputs(spark, folder, outputs)
+        marker = files.join(folder, _UNFINISHED)
+        files.touch(spark, marker)
+        write_all(folder, "overwrite")
+        files.remove_own(spark, marker)
+        return
+    draft = files.join(folder, f"{_DRAFT}{uuid.uuid4().hex}")
+    try:
+        write_all(draft, "errorifexists")
+        for name in outputs:
+            files.rename(spark, files.join(draft, name), files.join(folder, name))
+    finally:
+        files.remove_own(spark, draft)
 
 
 def summarize(graph: Graph) -> DataFrame:
@@ -125,13 +150,11 @@ def summarize(graph: Graph) -> DataFrame:
 
 
 def _refuse_to_replace_inputs(
-    spark: SparkSession, paths: list[str], outputs: Iterable[DataFrame]
+    spark: SparkSession, folder: str, outputs: Mapping[str, DataFrame]
 ) -> None:
-    """Spark empties a target before it reads the input, which would lose a table written in place."""
-    if not paths:
-        return
-    inputs = {_as_prefix(uri) for output in outputs for uri in output.inputFiles()}
-    for path in paths:
+    """Spark empties a target before reading the input, so a table written in place is lost."""
+    inputs = {_as_prefix(uri) for output in outputs.values() for uri in output.inputFiles()}
+    for path in (files.join(folder, name) for name in outputs):
         target = _as_prefix(files.absolute_uri(spark, path))
         if any(source.startswith(target) for source in inputs):
             raise ValueError(f"{path} cannot be replaced while it is being read; use a new folder")

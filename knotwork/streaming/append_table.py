@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from knotwork import files
+from knotwork.plans.joins import missing_from
+from knotwork.plans.staging import staged
 
 
 class AppendTable:
@@ -20,7 +21,7 @@ class AppendTable:
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._key = F.struct(*key).alias("_key")
+        self._key = key
         self._may_repeat = files.exists(spark, path)
 
     def read(self) -> DataFrame:
@@ -31,7 +32,6 @@ class AppendTable:
     def append(self, rows: DataFrame) -> None:
         """Add one batch."""
         if self._may_repeat:
-            stored_keys = self.read().select(self._key)
-            rows = rows.select("*", self._key).join(stored_keys, "_key", "left_anti").drop("_key")
+            rows = missing_from(self.read(), staged(rows), self._key)
         rows.write.mode("append").parquet(self._path)
         self._may_repeat = False

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from knotwork import files
 from knotwork.plans.staging import scratch_scope
-from knotwork.sources.store import table_path
+from knotwork.sources.store import locate_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -18,9 +18,7 @@ def read_stream(
     spark: SparkSession, folder: str, name: str, schema: str, max_files_per_batch: int = 1000
 ) -> DataFrame:
     """The table `name` of a folder as a stream of its files, with the declared `schema`."""
-    path = table_path(folder, name)
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"Table {name} is missing: there is nothing at {path}")
+    path = locate_table(spark, folder, name)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
     # The file source accepts a single file only if the path is a pattern.
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -15,8 +15,9 @@ from knotwork.functions.columns import ascending
 from knotwork.jobs import neighbors as neighbor_jobs
 from knotwork.plans.joins import skew_join
 from knotwork.plans.pairs import tiled_pairs
+from knotwork.plans.partitions import side_by_side
 from knotwork.plans.ranking import number_rows, number_within, sort_in_ranges, top_k
-from knotwork.plans.staging import discard, shared_folder, staged
+from knotwork.plans.staging import discard, scratch_scope, shared_folder, staged
 from tests.support import frame, rows
 
 # Settings under which a few thousand rows are planned as if they were terabytes.
@@ -66,11 +67,13 @@ def test_a_hot_key_is_split_between_two_groupings(large_scale, plan_of, lopsided
     assert "skew=true" in plan_of(result, "simple")
 
 
-def test_top_k_is_cut_before_the_shuffle(plan_of, lopsided):
-    best = top_k(lopsided, ["key"], [F.desc("n")], 2, "rank")
-    plan = plan_of(best, "simple")
-    assert "Partial" in plan[plan.index("Exchange") :]
-    assert rows(best.where("key = 0")) == [(0, 11_998, 2), (0, 11_999, 1)]
+@pytest.mark.parametrize("k", [2, 300])
+def test_top_k_is_cut_before_every_shuffle(plan_of, lopsided, k):
+    best = top_k(lopsided, ["key"], [F.desc("n")], k, "rank")
+    _, *below_shuffles = plan_of(best, "simple").split("Exchange")
+    assert below_shuffles and all("Partial" in part for part in below_shuffles)
+    greatest = [n for n in reversed(range(12_000)) if n % 4][:k]
+    assert rows(best.where("key = 0"), "rank", "n") == list(enumerate(greatest, start=1))
 
 
 def test_identical_rows_are_sorted_and_numbered_by_several_tasks(large_scale, lopsided):
@@ -101,6 +104,14 @@ def test_staged_tables_lie_in_the_shared_folder_until_discarded(spark):
     assert not any(path.exists() for path in paths)
 
 
+def test_a_scratch_scope_frees_only_what_was_staged_inside(spark):
+    outer = staged(spark.range(3))
+    with scratch_scope():
+        inner = side_by_side(spark, lambda table: staged(table).inputFiles()[0], [outer, outer])
+    assert not any(Path(urlsplit(uri).path).exists() for uri in inner)
+    assert outer.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -117,6 +117,12 @@ def test_many_terms_are_read_as_the_type_of_the_column(spark, awkward_graph):
     assert rows(search_many(awkward_graph.nodes, terms, "score"), "term_id", "id") == [(1, 1), (4, 4)]
 
 
+def test_each_term_can_be_limited_to_its_first_page(spark, awkward_graph):
+    terms = frame(spark, [(1, "OWN"), (2, "pays")], TERMS)
+    found = search_many(awkward_graph.edges, terms, "edge_type", fuzzy=True, limit=2)
+    assert rows(found, "term_id", "page_position", "id") == [(1, 1, 1), (1, 2, 5), (2, 1, 3)]
+
+
 def near_matches(nodes: list[tuple], terms: list[tuple]) -> list[tuple]:
     best = {}
     names = [(node, name_key(name)) for node, name in nodes if name is not None]

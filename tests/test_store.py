@@ -76,14 +76,22 @@ def test_an_existing_graph_is_replaced_only_on_request_and_never_by_itself(awkwa
     assert rows(counts) == [("edges", 0, 4), ("nodes", 1, 4)]
 
 
-def test_a_stopped_write_cannot_be_opened_but_can_be_run_again(spark, awkward_graph, tmp_path):
+@pytest.mark.parametrize(("overwrite", "complaint"), [(False, "missing"), (True, "partly written")])
+def test_a_stopped_write_cannot_be_opened_but_can_be_run_again(
+    spark, awkward_graph, tmp_path, overwrite, complaint
+):
+    left_by_a_killed_run = tmp_path / "_draft-0f" / "nodes.parquet"
+    left_by_a_killed_run.mkdir(parents=True)
+    if overwrite:
+        write_graph(awkward_graph, str(tmp_path))
     failing = spark.range(9).withColumn("source_id", F.expr("if(id = 5, raise_error('stop'), id)"))
     with pytest.raises(Exception, match="stop"):
-        write_graph(Graph(awkward_graph.nodes, failing), str(tmp_path))
-    with pytest.raises(FileNotFoundError, match="partly written"):
+        write_graph(Graph(awkward_graph.nodes, failing), str(tmp_path), overwrite)
+    with pytest.raises(FileNotFoundError, match=complaint):
         open_graph(spark, str(tmp_path))
-    counts = write_graph(awkward_graph, str(tmp_path)).counts()
+    counts = write_graph(awkward_graph, str(tmp_path), overwrite).counts()
     assert rows(counts) == [("edges", 10, 4), ("nodes", 8, 4)]
+    assert left_by_a_killed_run.exists()
 
 
 def test_json_lines_parse_back_to_the_stored_values(spark, tmp_path):
