@@ -1,77 +1,92 @@
 """Dividing the graph into densely connected communities by modularity."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import compose_labels, follow_picks, name_groups
 from knotwork.operators.topology import SimpleGraph, both_ways
-from knotwork.plans.joins import skew_join
+from knotwork.plans.joins import attach, skew_join
 from knotwork.plans.staging import staged
 
 
+class _Level(NamedTuple):
+    """A division into communities. The volume of one is the sum of its members' degrees."""
+
+    communities: DataFrame
+    total_volume: int | None
+    modularity: float | None
+
+
 def find_communities(simple: SimpleGraph, min_gain: float = 0.02) -> DataFrame:
     """Every `id` with its `community_id`, the least id in it, and its `community_size`.
 
-    Ids start alone. At each level all communities join their closest neighbor at once, and the
-    graph is contracted, until a level adds less than `min_gain` to the modularity. A level that
-    lowers it is undone. Nothing is random, so the same graph gives the same division.
+    Ids start alone. At each level all communities join their closest neighbor at once, and each
+    result becomes a single node, until a level adds no more than `min_gain` to the modularity. A
+    level that lowers it is undone. Nothing is random: the same graph gives the same division.
     """
     links = simple.links.withColumn("weight", F.lit(1))
     merges = [simple.ids.selectExpr("id", "id AS label")]
-    volumes, total, modularity = _measure(links)
-    while total:
-        merge = _choose_partners(links, volumes, total)
-        links = staged(_contract(links, merge))
-        volumes, _, new_modularity = _measure(links)
-        gain, modularity = new_modularity - modularity, new_modularity
+    level = _measure(links)
+    while level.total_volume:
+        merge = _choose_partners(level)
+        links = staged(_collapse(links, merge))
+        previous, level = level, _measure(links)
+        gain = level.modularity - previous.modularity
         if gain > 0:
             merges.append(merge)
-        if gain <= 0 or gain < min_gain:
+        if gain <= min_gain:
             break
-    return name_groups(staged(compose_labels(merges)), "community_id", "community_size")
+    return name_groups(compose_labels(merges), "community_id", "community_size")
+
 
+def _measure(links: DataFrame) -> _Level:
+    """Each community's `volume` and its `closest` neighbor, and the figures for all of them.
 
-def _measure(links: DataFrame) -> tuple[DataFrame, int, float]:
-    """Each community's `volume` (the sum of its degrees), their total, and the modularity."""
-    volumes = staged(
-        both_ways(links, "weight")
+    The closest neighbor has the most links to it per unit of volume, so it is rarely a hub.
+    """
+    ties = both_ways(links, "weight")
+    volumes = ties.groupBy("id").agg(F.sum("weight").alias("volume"))
+    closeness = F.struct(
+        F.expr("weight / neighbor_volume AS share"),
+        F.expr("xxhash64(id ^ neighbor_id) AS lot"),
+        "neighbor_id",
+        "neighbor_volume",
+        "weight",
+    )
+    communities = staged(
+        attach(ties, volumes, "neighbor_id")
         .groupBy("id")
-        .agg(F.expr("sum(weight) AS volume"), F.expr("sum(if(id = neighbor_id, weight, 0)) inside"))
+        .agg(
+            F.sum("weight").alias("volume"),
+            F.expr("sum(if(id = neighbor_id, weight, 0)) AS inside"),
+            F.max(F.when(F.col("id") != F.col("neighbor_id"), closeness)).alias("closest"),
+        )
     )
-    total, modularity = volumes.selectExpr(
-        "sum(volume)", "sum(inside) / sum(volume) - sum(pow(volume, 2)) / pow(sum(volume), 2)"
-    ).first()
-    return volumes.select("id", "volume"), total, modularity
+    modularity = "sum(inside) / sum(volume) - sum(pow(volume, 2)) / pow(sum(volume), 2)"
+    return _Level(communities, *communities.selectExpr("sum(volume)", modularity).first())
 
 
-def _choose_partners(links: DataFrame, volumes: DataFrame, total: int) -> DataFrame:
-    """The `label` that each community takes at this level.
+def _choose_partners(level: _Level) -> DataFrame:
+    """The labels that merge communities into their closest neighbors.
 
-    A community proposes to the neighbor with the most links to it per unit of volume, which is
-    rarely a hub. It goes ahead only if that raises the modularity even when every other suitor
-    joins too; so a hub cannot swallow all the circles that merely touch it.
+    One goes ahead only if that raises the modularity even when every other suitor of that
+    neighbor joins too. So a hub cannot swallow all the circles that merely touch it.
     """
-    ties = both_ways(links.where("low != high"), "weight")
-    preference = "struct(weight / partner_volume, xxhash64(id ^ partner), partner, weight, partner_volume)"
-    choices = (
-        skew_join(
-            ties.withColumnRenamed("neighbor_id", "partner"),
-            volumes.toDF("partner", "partner_volume"),
-            "partner",
-        )
-        .groupBy("id")
-        .agg(F.expr(f"max({preference}) AS best"))
-        .select("id", "best.partner", "best.weight", "best.partner_volume")
+    proposals = level.communities.select("id", "volume", "closest.*")
+    suitors = proposals.groupBy("neighbor_id").agg(F.sum("volume").alias("suitor_volume"))
+    joined_volume = F.expr("neighbor_volume + suitor_volume - volume")
+    worthwhile = F.col("weight") / F.col("volume") > joined_volume / level.total_volume
+    pick = F.when(worthwhile, F.col("neighbor_id")).otherwise(F.col("id"))
+    decided = skew_join(proposals, suitors, "neighbor_id", "left")
+    return follow_picks(decided.select("id", pick.alias("pick")))
+
+
+def _collapse(links: DataFrame, labels: DataFrame) -> DataFrame:
+    ends = ("low_label", "high_label")
+    return (
+        attach(links, labels, "low", "high")
+        .groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+        .agg(F.sum("weight").alias("weight"))
     )
-    proposals = staged(volumes.join(choices, "id", "left"))
-    suitors = proposals.groupBy("partner").agg(F.sum("volume").alias("suitor_volume"))
-    worthwhile = f"weight / volume > (partner_volume + suitor_volume - volume) / {total:d}"
-    decided = skew_join(proposals, suitors, "partner", "left")
-    return follow_picks(decided.selectExpr("id", f"if({worthwhile}, partner, id) AS pick"))
-
-
-def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    for end, label in (("low", "a"), ("high", "b")):
-        links = skew_join(links, merge.toDF(end, label), end)
-    merged = links.selectExpr("least(a, b) AS low", "greatest(a, b) AS high", "weight")
-    return merged.groupBy("low", "high").agg(F.sum("weight").alias("weight"))

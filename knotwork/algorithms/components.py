@@ -1,42 +1,46 @@
-"""Connected and strongly connected components."""
+"""Connected and strongly connected components.
+
+Groups are passed around as labels: a table of `id` and `label`, where the label is some id and
+equal labels mean the same group.
+"""
 
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.algorithms.loops import until_stable
 from knotwork.operators.topology import SimpleGraph, both_ways, unordered_links
-from knotwork.plans.joins import among, skew_join, union_all
-from knotwork.plans.staging import discard, staged
+from knotwork.plans.joins import among, attach, skew_join, union_all
+from knotwork.plans.staging import staged
 
 
 def connected_components(simple: SimpleGraph) -> DataFrame:
     """Every `id` with its `component_id`, the least id in it, and its `component_size`."""
-    labels = relabel(simple.ids.selectExpr("id", "id AS label"), component_labels(simple.links))
-    return name_groups(staged(labels), "component_id", "component_size")
+    alone = simple.ids.selectExpr("id", "id AS label")
+    labels = relabel(alone, component_labels(simple.links))
+    return name_groups(labels, "component_id", "component_size")
 
 
 def component_labels(links: DataFrame) -> DataFrame:
-    """A `label` for each `id` in `links` (low, high), equal exactly where a chain connects them.
+    """Labels for the ids in `links` (low, high), equal exactly where a chain connects them.
 
-    Each pass merges every node into the neighbor that a hash picks, and contracts the links
+    Each pass merges every node into the neighbor that a hash picks, and collapses the links
     (Boegeholz et al., 2020). The graph shrinks by a constant factor each time, so the passes are
     logarithmic in the number of nodes whatever the diameter, and no component is ever gathered.
     """
+    lowest_neighbor = F.expr("min_by(neighbor_id, xxhash64(neighbor_id)) AS pick")
     merges = []
     while True:
-        lowest = F.expr("min_by(neighbor_id, xxhash64(neighbor_id)) AS pick")
-        merges.append(follow_picks(both_ways(links).groupBy("id").agg(lowest)))
-        labeled = links
-        for end in ("low", "high"):
-            labeled = skew_join(labeled, merges[-1].toDF(end, f"{end}_label"), end)
+        merges.append(follow_picks(both_ways(links).groupBy("id").agg(lowest_neighbor)))
+        labeled = attach(links, merges[-1], "low", "high")
         links = staged(unordered_links(labeled, "low_label", "high_label"))
         if links.isEmpty():
             return compose_labels(merges)
 
 
 def strong_component_labels(arcs: DataFrame) -> DataFrame:
-    """A `label` for ids of `arcs` (source_id, target_id), equal where they reach each other.
+    """Labels for ids of `arcs` (source_id, target_id), equal where they reach each other.
 
     Every id on a cycle has a row; others may be left out. Each id learns the first of its
     ancestors and of its descendants in a hashed order. Where both are one id, that id's
@@ -45,39 +49,45 @@ def strong_component_labels(arcs: DataFrame) -> DataFrame:
     """
     found = [arcs.selectExpr("source_id AS id", "source_id AS label").limit(0)]
     for seed in count():
-        live = _trim(arcs)
-        if live.isEmpty():
+        arcs = _trim(arcs)
+        if arcs.isEmpty():
             return union_all(found)
-        firsts = _first_relatives(live, seed)
+        firsts = _first_relatives(arcs, seed)
         found.append(firsts.where("ancestor = descendant").selectExpr("id", "ancestor AS label"))
-        unsettled = firsts.where("ancestor != descendant").selectExpr("id", "(ancestor, descendant)")
-        arcs = live
-        for end in ("source", "target"):
-            arcs = skew_join(arcs, unsettled.toDF(f"{end}_id", f"{end}_firsts"), f"{end}_id")
-        arcs = arcs.where("source_firsts = target_firsts").select("source_id", "target_id")
+        unsettled = firsts.where("ancestor != descendant").select(
+            "id", F.struct("ancestor", "descendant").alias("firsts")
+        )
+        arcs = staged(
+            attach(arcs, unsettled, "source_id", "target_id")
+            .where("source_firsts = target_firsts")
+            .select("source_id", "target_id")
+        )
 
 
 def follow_picks(picks: DataFrame) -> DataFrame:
-    """Label each `id` by the id that hashes lowest a few steps along the chain of `pick`s.
+    """Labels that merge each `id` with the ids a few steps along its chain of `pick`s.
 
     Two ids that picked each other get the same label, and so do all that picked one of them.
     """
     picks = staged(picks)
-    labels = skew_join(picks, picks.toDF("pick", "next"), "pick").selectExpr(
-        "id", "if(xxhash64(next) < xxhash64(pick), next, pick) AS label"
+    lower = "if(xxhash64(next) < xxhash64(pick), next, pick) AS label"
+    labels = (
+        skew_join(picks, picks.toDF("pick", "next"), "pick")
+        .selectExpr("id", lower)
+        .where("id IS NOT NULL")
     )
-    labels = labels.where("id IS NOT NULL")
     return staged(relabel(labels, labels))
 
 
 def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
     """Replace each `label` that is an `id` of `merges` by the label it has there."""
-    renamed = skew_join(labels, merges.selectExpr("id AS label", "label AS merged"), "label", "left")
+    renames = merges.selectExpr("id AS label", "label AS merged")
+    renamed = skew_join(labels, renames, "label", "left")
     return renamed.selectExpr("id", "coalesce(merged, label) AS label")
 
 
 def compose_labels(merges: list[DataFrame]) -> DataFrame:
-    """Where each `id` of the first of successive merges ends up. The small ones are joined first."""
+    """The labels after successive merges. The later, smaller ones are joined first."""
     labels = merges[-1]
     for earlier in reversed(merges[:-1]):
         labels = relabel(earlier, labels)
@@ -86,44 +96,44 @@ def compose_labels(merges: list[DataFrame]) -> DataFrame:
 
 def name_groups(labels: DataFrame, least_id: str, size: str) -> DataFrame:
     """Replace each `label` by the least id and the number of the ids that carry it."""
+    labels = staged(labels)
     groups = labels.groupBy("label").agg(F.min("id").alias(least_id), F.count("*").alias(size))
     return skew_join(labels, groups, "label").drop("label")
 
 
 def _trim(arcs: DataFrame) -> DataFrame:
     """Drop arcs at ids that nothing enters or nothing leaves, for as long as that halves them."""
-    size = arcs.count()
-    while True:
-        sources = arcs.select("source_id").distinct()
-        passable = sources.intersect(arcs.select("target_id").distinct())
-        arcs = staged(among(arcs, passable, "source_id", "target_id"))
-        size_before, size = size, arcs.count()
-        if not size or 2 * size > size_before:
-            return arcs
+    size, size_before = arcs.count(), float("inf")
+    while 0 < size <= size_before / 2:
+        passable = (
+            arcs.selectExpr("stack(2, source_id, true, target_id, false) AS (id, leaves)")
+            .groupBy("id")
+            .agg((F.min("leaves") != F.max("leaves")).alias("passable"))
+            .where("passable")
+        )
+        arcs = staged(among(arcs, passable.select("id"), "source_id", "target_id"))
+        size, size_before = arcs.count(), size
+    return arcs
 
 
 def _first_relatives(arcs: DataFrame, seed: int) -> DataFrame:
     """Each `id` with the `ancestor` and the `descendant`, itself included, that hash lowest.
 
-    Besides hearing from its neighbors, an id adopts its label's label, which shortens long rings.
+    Labels travel `down` the arcs to give ancestors, and up to give descendants. Besides hearing
+    from its neighbors, an id adopts its label's label, which shortens long rings.
     """
-    links = arcs.selectExpr(
-        "stack(2, true, source_id, target_id, false, target_id, source_id) AS (down, id, neighbor_id)"
-    )
-    priority = f"xxhash64({seed}, label)"
-    ends = links.selectExpr("down", "explode(array(id, neighbor_id)) AS id").distinct()
-    labels, total = ends.withColumn("label", F.col("id")), None
-    while True:
-        listeners = links.union(labels.select("down", "label", "id"))
-        heard = skew_join(listeners, labels, ["down", "id"]).select("down", "neighbor_id", "label")
-        lowest = F.expr(f"min_by(label, {priority}) AS label")
-        previous, labels = labels, staged(labels.union(heard).groupBy("down", "id").agg(lowest))
-        if total is not None:
-            discard(previous)
-        # Priorities only fall, so an equal total means that no label changed.
-        total_before, total = total, labels.selectExpr(f"sum({priority}::DECIMAL(38))").first()
-        if total == total_before:
-            break
+    downward = arcs.selectExpr("source_id AS id", "true AS down", "target_id AS listener")
+    links = downward.union(arcs.selectExpr("target_id", "false", "source_id"))
+    priority = F.xxhash64(F.lit(seed), "label")
+
+    def spread(labels: DataFrame) -> DataFrame:
+        listeners = links.union(labels.select("label", "down", "id"))
+        heard = skew_join(listeners, labels, ["id", "down"]).select("listener", "down", "label")
+        lowest = F.min_by("label", priority).alias("label")
+        return labels.union(heard).groupBy("id", "down").agg(lowest)
+
+    ends = links.selectExpr("explode(array(id, listener)) AS id", "down").distinct()
+    labels = until_stable(ends.withColumn("label", F.col("id")), spread, falling=priority)
     return labels.groupBy("id").agg(
         F.expr("max(if(down, label, NULL)) AS ancestor"),
         F.expr("max(if(down, NULL, label)) AS descendant"),

@@ -9,11 +9,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.algorithms.loops import until_stable
 from knotwork.functions.columns import ascending
 from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import skew_join, union_all
+from knotwork.plans.joins import attach, union_all
 from knotwork.plans.ranking import number_rows
-from knotwork.plans.staging import discard, staged
+from knotwork.plans.staging import staged
 
 # Send `_peel_block` to executors as code, so that they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,8 +24,7 @@ _BUSY_DEGREE = 128
 
 
 def core_numbers(simple: SimpleGraph, block_size: int = 16_384) -> DataFrame:
-    """Each id's `core_number`: the greatest k for which it is in a set whose members all have k
-    neighbors in that set.
+    """Each id's `core_number`: the greatest k such that it is in a set where all have k neighbors.
 
     Estimates start at the degrees and only fall (Montresor et al., 2013). Ids are cut into
     blocks of `block_size`; in each pass a block is peeled as far as the estimates of its outside
@@ -32,26 +32,24 @@ def core_numbers(simple: SimpleGraph, block_size: int = 16_384) -> DataFrame:
     chain of removals within a block costs one pass instead of one for each link.
     """
     blocks = _assign_blocks(simple.degrees, block_size)
-    placed = simple.adjacency
-    for end, block in (("id", "block"), ("neighbor_id", "neighbor_block")):
-        placed = skew_join(placed, blocks.select("id", "block").toDF(end, block), end)
-    placed = staged(placed.selectExpr("block", "id", "neighbor_id", "block = neighbor_block AS inside"))
+    placed = staged(
+        attach(simple.adjacency, blocks.select("id", "block"), "id", "neighbor_id").selectExpr(
+            "id_block AS block", "id", "neighbor_id", "id_block = neighbor_block AS inside"
+        )
+    )
     inside, outside = placed.where("inside").drop("inside"), placed.where("NOT inside")
 
-    estimates, total = blocks.select("id", "degree"), None
-    while True:
+    def peel_blocks(estimates: DataFrame) -> DataFrame:
         support = (
-            skew_join(outside, estimates.toDF("neighbor_id", "level"), "neighbor_id")
-            .groupBy("block", "id", "level")
+            attach(outside, estimates, "neighbor_id")
+            .groupBy("block", "id", F.col("neighbor_core_number").alias("level"))
             .agg(F.count("*").alias("neighbors"))
         )
         by_block = union_all([inside, support]).groupBy("block")
-        peeled = staged(by_block.applyInArrow(_peel_block, "id bigint, core_number bigint"))
-        if total is not None:
-            discard(estimates)
-        estimates, total_before, total = peeled, total, peeled.agg(F.sum("core_number")).first()
-        if total == total_before:
-            break
+        return by_block.applyInArrow(_peel_block, "id bigint, core_number bigint")
+
+    degrees = blocks.selectExpr("id", "degree AS core_number")
+    estimates = until_stable(degrees, peel_blocks, falling=F.col("core_number"))
     return simple.ids.join(estimates, "id", "left").selectExpr(
         "id", "int(coalesce(core_number, 0)) AS core_number"
     )
@@ -61,9 +59,9 @@ def _assign_blocks(degrees: DataFrame, block_size: int) -> DataFrame:
     """Blocks of consecutive ids, since records that were entered together tend to be linked."""
     busy_block_size = int((block_size * _BUSY_DEGREE) ** 0.5)
     classed = degrees.withColumn("busy", F.col("degree") > _BUSY_DEGREE)
-    return number_rows(classed, ascending("busy", "id"), "index", start=0).selectExpr(
-        "id", "degree", f"if(busy, -1 - index div {busy_block_size}, index div {block_size:d}) block"
-    )
+    numbered = number_rows(classed, ascending("busy", "id"), "index", start=0)
+    block = f"if(busy, -1 - index div {busy_block_size}, index div {block_size:d}) AS block"
+    return numbered.selectExpr("id", "degree", block)
 
 
 def _peel_block(rows: pa.Table) -> pa.Table:
@@ -88,10 +86,14 @@ def _peel_block(rows: pa.Table) -> pa.Table:
         removed = np.flatnonzero((core < 0) & (degree <= k))
         while len(removed):
             core[removed] = k
-            counts = link_count[removed]
-            shifts = np.repeat(first_link[removed] - (counts.cumsum() - counts), counts)
-            touched, losses = np.unique(far_end[shifts + np.arange(len(shifts))], return_counts=True)
+            lost_links = _ranges(first_link[removed], link_count[removed])
+            touched, losses = np.unique(far_end[lost_links], return_counts=True)
             degree[touched] -= losses
             removed = touched[(core[touched] < 0) & (degree[touched] <= k)]
         k += 1
     return pa.table({"id": ids.astype(np.int64), "core_number": core})
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The integers of several ranges, one range after the other."""
+    return np.repeat(starts - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from knotwork.algorithms.components import component_labels, name_groups
 from knotwork.graph import LINK_COLUMNS
 from knotwork.operators.topology import complete_edges, unordered_links
-from knotwork.plans.joins import skew_join
+from knotwork.plans.joins import attach, skew_join
 from knotwork.plans.staging import staged
 from knotwork.vocabulary import SAME_AS
 
@@ -21,8 +21,8 @@ class Merged(NamedTuple):
 
 
 def identity_clusters(edges: DataFrame) -> DataFrame:
-    """Each `id` linked by `same_as`, its cluster's least id `canonical_id` and its `cluster_size`."""
-    labels = staged(component_labels(unordered_links(complete_edges(edges, SAME_AS))))
+    """Each `id` linked by `same_as`, with `canonical_id` (the least) and `cluster_size`."""
+    labels = component_labels(staged(unordered_links(complete_edges(edges, SAME_AS))))
     return name_groups(labels, "canonical_id", "cluster_size")
 
 
@@ -36,12 +36,13 @@ def extend_clusters(clusters: DataFrame, edges: DataFrame) -> DataFrame:
     followers = skew_join(
         clusters.where("id != canonical_id"), merged.toDF("canonical_id", "label"), "canonical_id"
     )
-    return name_groups(merged.union(followers.select("id", "label")), "canonical_id", "cluster_size")
+    members = merged.union(followers.select("id", "label"))
+    return name_groups(members, "canonical_id", "cluster_size")
 
 
 def merge_same_as(edges: DataFrame) -> Merged:
     """Rewire all complete edges but `same_as` to canonical ids, one row per resulting link."""
-    mapping = staged(identity_clusters(edges))
+    mapping = identity_clusters(edges)
     others = complete_edges(edges).where(~F.col("edge_type").eqNullSafe(SAME_AS))
     rewired = (
         _to_canonical(others, mapping)
@@ -57,12 +58,10 @@ def merge_same_as(edges: DataFrame) -> Merged:
 
 def _to_canonical(edges: DataFrame, clusters: DataFrame) -> DataFrame:
     moved = clusters.where("id != canonical_id").select("id", "canonical_id")
-    for end in ("source", "target"):
-        edges = skew_join(edges, moved.toDF(f"{end}_id", f"_new_{end}"), f"{end}_id", "left")
-    return edges.selectExpr(
+    return attach(edges, moved, "source_id", "target_id", how="left").selectExpr(
         "id",
-        "coalesce(_new_source, source_id) AS source_id",
-        "coalesce(_new_target, target_id) AS target_id",
+        "coalesce(source_canonical_id, source_id) AS source_id",
+        "coalesce(target_canonical_id, target_id) AS target_id",
         "edge_type",
-        "coalesce(_new_source, _new_target) IS NOT NULL AS rewired",
+        "coalesce(source_canonical_id, target_canonical_id) IS NOT NULL AS rewired",
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import name_groups, strong_component_labels
-from knotwork.algorithms.walks import breadth_first, weighted_walks
+from knotwork.algorithms.loops import breadth_first, weighted_walks
 from knotwork.operators.topology import complete_edges
 from knotwork.plans.joins import skew_join, union_all
 from knotwork.plans.staging import staged, union_staged
@@ -12,13 +12,15 @@ from knotwork.vocabulary import SHAREHOLDER_OF
 
 
 def ultimate_owners(edges: DataFrame) -> DataFrame:
-    """Each held `entity_id` with every `owner_id` above it that nobody holds, and the fewest `layers`.
+    """Each held `entity_id` with every `owner_id` above it that nobody holds.
 
-    An entity that no such owner reaches, as in a closed ring, has one row with both null.
+    `layers` is the number of holdings in the shortest chain between them. An entity that no such
+    owner reaches, as in a closed ring, has one row with both null.
     """
     links = staged(_holdings(edges).toDF("id", "neighbor_id"))
     levels = breadth_first(_top_owners(links), links, ["owner_id"])
-    owned = union_staged(levels).where("hop > 0").selectExpr("id AS entity_id", "owner_id", "hop layers")
+    reached = union_staged(levels).where("hop > 0")
+    owned = reached.selectExpr("id AS entity_id", "owner_id", "hop AS layers")
     held = links.selectExpr("neighbor_id AS entity_id").distinct()
     unowned = held.join(owned.select("entity_id").distinct(), "entity_id", "left_anti")
     return union_all([owned, unowned])
@@ -49,6 +51,17 @@ def effective_ownership(edges: DataFrame, max_layers: int = 10) -> DataFrame:
     )
 
 
+def ownership_depths(edges: DataFrame, max_layers: int = 12) -> DataFrame:
+    """Each held `id` with the number of `layers` in the longest chain of holdings above it.
+
+    A ring makes chains endless, so ids in or below one have `max_layers`, as do all deeper ones.
+    """
+    links = staged(_holdings(edges).toDF("id", "neighbor_id").withColumn("factor", F.lit(1.0)))
+    holders = links.selectExpr("id", "1D AS weight").distinct()
+    chains = weighted_walks(holders, links, [], max_layers)
+    return chains.groupBy("id").agg(F.max("step").alias("layers"))
+
+
 def ownership_cycles(edges: DataFrame) -> DataFrame:
     """The ids in rings of mutual ownership, with `ring_id`, `ring_size` and `outside_holders`."""
     holdings = staged(_holdings(edges))

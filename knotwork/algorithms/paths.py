@@ -5,9 +5,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.walks import breadth_first
+from knotwork.algorithms.loops import breadth_first
 from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import among, flag_among, skew_join
+from knotwork.plans.joins import among, attach, flag_among, skew_join
 from knotwork.plans.staging import staged, union_staged
 
 
@@ -42,11 +42,9 @@ def shortest_paths(simple: SimpleGraph, pairs: DataFrame, max_hops: int = 4) ->
 def _climbs(simple: SimpleGraph, end_ids: DataFrame, max_hops: int) -> DataFrame:
     """For each end `id`, a shortest `path` up to every `summit` that tops all nodes on the way."""
     # From any node but an end, a path needs at least one more hop to get to one.
-    nodes = staged(
-        flag_among(simple.degrees, end_ids, is_end="id").selectExpr("id", "degree", "int(NOT is_end) gap")
-    )
-    far_nodes = nodes.toDF("neighbor_id", "neighbor_degree", "neighbor_gap")
-    links = staged(skew_join(simple.adjacency, far_nodes, "neighbor_id"))
+    flagged = flag_among(simple.degrees, end_ids, is_end="id")
+    nodes = staged(flagged.selectExpr("id", "degree", "if(is_end, 0, 1) AS gap"))
+    links = staged(attach(simple.adjacency, nodes, "neighbor_id"))
     # The way back to the summit is held in plain columns, which aggregate faster than an array.
     way_back = [f"back_{step}" for step in range(1, max_hops + 1)]
     start = nodes.selectExpr(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.walks import breadth_first
+from knotwork.algorithms.loops import breadth_first
 from knotwork.graph import Graph
 from knotwork.operators.lookup import flag_known_ends, node_ids
 from knotwork.operators.neighbors import DIRECTIONS, Seeds, seed_table
@@ -32,7 +32,8 @@ def reach(graph: Graph, seeds: Seeds, depth: int = 1, direction: str = "both") -
     links = {"out": forward, "in": backward, "both": forward.union(backward)}
 
     def explore(way: str) -> DataFrame:
-        start = requests.where(F.col("direction") == way).selectExpr("seed_id", "seed_id id", "depth")
+        asked = requests.where(F.col("direction") == way)
+        start = asked.selectExpr("seed_id", "seed_id AS id", "depth")
         deepest = [F.max("depth").alias("depth")]
         levels = breadth_first(start, links[way], ["seed_id"], deepest, go_on="hop < depth")
         looping = links[way].where("id = neighbor_id")
@@ -59,7 +60,8 @@ def reach_avoiding_hubs(simple: SimpleGraph, seeds: DataFrame, hub_degree: int =
     )
     merge = [F.max("depth").alias("depth"), F.max("to_hub").alias("is_hub")]
     levels = breadth_first(start, links, ["seed_id"], merge, go_on="hop < depth AND NOT is_hub")
-    return union_staged(levels).where("hop > 0").selectExpr("seed_id", "id AS node_id", "hop", "is_hub")
+    found = union_staged(levels).where("hop > 0")
+    return found.selectExpr("seed_id", "id AS node_id", "hop", "is_hub")
 
 
 def distance_to_nearest(simple: SimpleGraph, targets: DataFrame) -> DataFrame:
@@ -70,7 +72,8 @@ def distance_to_nearest(simple: SimpleGraph, targets: DataFrame) -> DataFrame:
     start = targets.selectExpr("id", "id AS nearest_id")
     nearest = [F.min("nearest_id").alias("nearest_id")]
     levels = breadth_first(start, simple.adjacency, [], nearest, symmetric=True)
-    return simple.ids.join(union_staged(levels), "id", "left").selectExpr("id", "hop hops", "nearest_id")
+    found = union_staged(levels).selectExpr("id", "hop AS hops", "nearest_id")
+    return simple.ids.join(found, "id", "left")
 
 
 def estimate_reach_sizes(simple: SimpleGraph, max_hops: int = 3, precision: int = 10) -> DataFrame:
@@ -85,8 +88,10 @@ def estimate_reach_sizes(simple: SimpleGraph, max_hops: int = 3, precision: int
         F.count("*").alias("within_1"), F.hll_sketch_agg("neighbor_id", precision).alias("ball")
     )
     for hops in range(2, max_hops + 1):
+        # An id receives its own row too, which carries along the sizes found so far.
         own_sizes = [
-            F.expr(f"max(if(id = neighbor_id, within_{n}, NULL)) AS within_{n}") for n in range(1, hops)
+            F.expr(f"max(if(id = neighbor_id, within_{fewer}, NULL)) AS within_{fewer}")
+            for fewer in range(1, hops)
         ]
         size = F.greatest(F.hll_sketch_estimate("ball"), f"within_{hops - 1}")
         balls = (

@@ -9,7 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.plans.joins import skew_join
+from knotwork.plans.joins import attach
 from knotwork.plans.pairs import tiled_pairs
 from knotwork.plans.staging import staged
 
@@ -34,16 +34,16 @@ def near_duplicate_texts(
     similarity = F.pandas_udf(_similarities, "double").asNondeterministic()
 
     distinct = texts.select("text").where("length(text) >= 3").distinct()
-    keyed = staged(distinct.select(F.xxhash64("text").alias("key"), "text"))
-    buckets = staged(keyed.select("key", F.explode_outer(band_keys("text")).alias("bucket")))
-    candidates = tiled_pairs(buckets, "bucket", "key").select("first", "second").distinct()
-    for key, text in (("first", "a"), ("second", "b")):
-        candidates = skew_join(candidates, keyed.toDF(key, text), key)
-    return candidates.select(
-        F.least("a", "b").alias("text_a"),
-        F.greatest("a", "b").alias("text_b"),
-        similarity("a", "b").alias("similarity"),
-    ).where(F.col("similarity") >= threshold)
+    keyed = staged(distinct.select(F.xxhash64("text").alias("id"), "text"))
+    buckets = staged(keyed.select("id", F.explode_outer(band_keys("text")).alias("bucket")))
+    candidates = tiled_pairs(buckets, "bucket", "id").select("first", "second").distinct()
+    pair = ("first_text", "second_text")
+    compared = attach(candidates, keyed, "first", "second").select(
+        F.least(*pair).alias("text_a"),
+        F.greatest(*pair).alias("text_b"),
+        similarity(*pair).alias("similarity"),
+    )
+    return compared.where(F.col("similarity") >= threshold)
 
 
 def _band_keys(texts: pd.Series, bands: int, band_width: int) -> pd.Series:

@@ -21,14 +21,25 @@ from knotwork.jobs import (
 
 Job = Callable[..., DataFrame]
 
-AREAS = (tables, loading, searches, neighbors, quality, upkeep, companies, networks, models, streams)
+_AREAS = (
+    tables,
+    loading,
+    searches,
+    neighbors,
+    quality,
+    upkeep,
+    companies,
+    networks,
+    models,
+    streams,
+)
 
 
 def all_jobs() -> dict[str, Job]:
     """Every job by name, area by area."""
     return {
         name: job
-        for area in AREAS
+        for area in _AREAS
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
     }

@@ -1,7 +1,5 @@
 """Turning deliveries and relational tables into nodes and edges."""
 
-from functools import cache, partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.graph import LINK_COLUMNS
@@ -9,7 +7,7 @@ from knotwork.operators.patterns import triplets
 from knotwork.plans.staging import new_folder
 from knotwork.sources import csv_files, csv_lines, delivery, relational
 from knotwork.sources.relational import EdgeTable, NodeTable
-from knotwork.sources.store import read_table, write_graph, write_tables
+from knotwork.sources.store import read_table, read_tables, write_graph, write_tables
 
 
 def build_graph(
@@ -64,23 +62,23 @@ def graph_from_tables(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, overwrite: bool = False
 ) -> DataFrame:
     """Store an order database as a graph, and list each edge with the rows that it connects."""
-    table = cache(partial(read_table, spark, data_dir))
+    names = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem"]
+    region, nation, customer, supplier, part, orders, lineitem = read_tables(spark, data_dir, names)
     node_tables = [
-        NodeTable(table("region"), "region", "r_regionkey", "r_name"),
-        NodeTable(table("nation"), "nation", "n_nationkey", "n_name"),
-        NodeTable(table("customer"), "customer", "c_custkey", "c_name"),
-        NodeTable(table("supplier"), "supplier", "s_suppkey", "s_name"),
-        NodeTable(table("part"), "part", "p_partkey", "p_name"),
-        NodeTable(table("orders"), "order", "o_orderkey"),
+        NodeTable(region, "region", "r_regionkey", "r_name"),
+        NodeTable(nation, "nation", "n_nationkey", "n_name"),
+        NodeTable(customer, "customer", "c_custkey", "c_name"),
+        NodeTable(supplier, "supplier", "s_suppkey", "s_name"),
+        NodeTable(part, "part", "p_partkey", "p_name"),
+        NodeTable(orders, "order", "o_orderkey"),
     ]
-    foreign_keys = [
-        ("nation", "part_of", ("nation", "n_nationkey"), ("region", "n_regionkey")),
-        ("customer", "located_in", ("customer", "c_custkey"), ("nation", "c_nationkey")),
-        ("supplier", "located_in", ("supplier", "s_suppkey"), ("nation", "s_nationkey")),
-        ("orders", "placed", ("customer", "o_custkey"), ("order", "o_orderkey")),
-        ("lineitem", "contains", ("order", "l_orderkey"), ("part", "l_partkey")),
+    edge_tables = [
+        EdgeTable(nation, "part_of", ("nation", "n_nationkey"), ("region", "n_regionkey")),
+        EdgeTable(customer, "located_in", ("customer", "c_custkey"), ("nation", "c_nationkey")),
+        EdgeTable(supplier, "located_in", ("supplier", "s_suppkey"), ("nation", "s_nationkey")),
+        EdgeTable(orders, "placed", ("customer", "o_custkey"), ("order", "o_orderkey")),
+        EdgeTable(lineitem, "contains", ("order", "l_orderkey"), ("part", "l_partkey")),
     ]
-    edge_tables = [EdgeTable(table(name), *edge) for name, *edge in foreign_keys]
     graph = relational.graph_from_tables(node_tables, edge_tables)
     stored = write_graph(graph, out_dir or new_folder(spark, "graph"), overwrite, lay_out=False)
     return triplets(stored).selectExpr(

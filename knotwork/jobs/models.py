@@ -14,7 +14,7 @@ def predict_node_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_duplicate_parties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how likely each pair of records is one party, learning from the pairs with a verdict."""
+    """Score how likely each pair of records is one party, learning from those with a verdict."""
     pairs = read_table(spark, data_dir, "node_pairs")
     return duplicates.score_duplicate_pairs(open_graph(spark, data_dir), pairs)
 

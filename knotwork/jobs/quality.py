@@ -47,7 +47,9 @@ def delivery_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.match_new_names(read_table(spark, data_dir, "nodes"), parties)
 
 
-def near_duplicate_addresses(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+def near_duplicate_addresses(
+    spark: SparkSession, data_dir: str, threshold: float = 0.8
+) -> DataFrame:
     """Differently spelled addresses that are probably one place."""
     addresses = read_table(spark, data_dir, "nodes").where(F.col("node_type") == ADDRESS)
     return near_duplicate_texts(addresses.select(name_key("display_name").alias("text")), threshold)

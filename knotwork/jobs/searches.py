@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from knotwork.graph import NODE_COLUMNS
 from knotwork.operators import saved_searches, screening, search
 from knotwork.operators.search import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE, Criteria, search_table
-from knotwork.plans.joins import union_all
-from knotwork.sources.store import open_graph, read_table
+from knotwork.sources.store import open_graph, read_table, read_tables
 
 # The standing searches that the jobs run unless they are given others.
 _STRUCK_OFF_IN_XVM = {"jurisdiction": "XVM", "status": "struck off"}
@@ -50,13 +49,9 @@ def search_typed(
     spark: SparkSession, data_dir: str, searches: Sequence[tuple[str, str]] = _TYPED_VALUES
 ) -> DataFrame:
     """Search number and date columns for values given as text, one search per (column, value)."""
-    nodes = read_table(spark, data_dir, "nodes")
-    shown = ["id", "display_name", "incorporation_date", "share_capital"]
-    return union_all(
-        search_table(nodes, {name: wanted}).select(
-            F.lit(name).alias("column_name"), F.lit(wanted).alias("wanted"), *shown
-        )
-        for name, wanted in searches
+    matches = search.search_each(read_table(spark, data_dir, "nodes"), searches, fuzzy=False)
+    return matches.select(
+        "column_name", "wanted", "id", "display_name", "incorporation_date", "share_capital"
     )
 
 
@@ -64,13 +59,9 @@ def search_fuzzy(
     spark: SparkSession, data_dir: str, patterns: Sequence[str] = _NAME_PATTERNS
 ) -> DataFrame:
     """For each pattern, all nodes whose name contains it, ignoring case and honoring wildcards."""
-    nodes = read_table(spark, data_dir, "nodes").select("id", "display_name", "node_type")
-    return union_all(
-        search_table(nodes, {"display_name": wanted}, fuzzy=True).select(
-            F.lit(wanted).alias("wanted"), "*"
-        )
-        for wanted in patterns
-    )
+    searches = [("display_name", pattern) for pattern in patterns]
+    matches = search.search_each(read_table(spark, data_dir, "nodes"), searches, fuzzy=True)
+    return matches.select("wanted", "id", "display_name", "node_type")
 
 
 def search_limit(
@@ -131,13 +122,14 @@ def search_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_batch(
     spark: SparkSession, data_dir: str, column_name: str = "display_name", table: str = "nodes"
 ) -> DataFrame:
-    """How many rows each watchlist term finds exactly and fuzzily, to spot terms that are too wide."""
+    """How many rows each watchlist term finds exactly and fuzzily, to spot overly wide terms."""
     rows = read_table(spark, data_dir, table)
     terms = read_table(spark, data_dir, "watchlist").select("term_id", "term")
     counts = terms
     for name, fuzzy in (("exact_matches", False), ("fuzzy_matches", True)):
         matches = screening.search_many(rows, terms, column_name, fuzzy)
-        counts = counts.join(matches.groupBy("term_id").count().toDF("term_id", name), "term_id", "left")
+        per_term = matches.groupBy("term_id").agg(F.count("*").alias(name))
+        counts = counts.join(per_term, "term_id", "left")
     return counts.fillna(0)
 
 
@@ -166,5 +158,5 @@ def search_then_expand(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.expand_hits(open_graph(spark, data_dir), watchlist)
 
 
-def _nodes_and_watchlist(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "nodes"), read_table(spark, data_dir, "watchlist")
+def _nodes_and_watchlist(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return read_tables(spark, data_dir, ["nodes", "watchlist"])

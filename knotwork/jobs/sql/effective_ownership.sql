@@ -6,7 +6,8 @@ WITH RECURSIVE kept AS (
     GROUP BY ALL
 ),
 chains (owner_id, entity_id, stake, layers) AS (
-    SELECT source_id, target_id, pct, 1 FROM kept WHERE source_id NOT IN (SELECT target_id FROM kept)
+    SELECT source_id, target_id, pct, 1
+    FROM kept WHERE source_id NOT IN (SELECT target_id FROM kept)
     UNION ALL
     SELECT owner_id, target_id, stake * pct / 100, layers + 1
     FROM chains JOIN kept ON source_id = entity_id

@@ -1,5 +1,6 @@
 WITH RECURSIVE seeds AS (
-    SELECT CASE WHEN regexp_full_match(node_ref, '[0-9]+') THEN try(node_ref::BIGINT) END AS seed_id,
+    SELECT CASE WHEN regexp_full_match(node_ref, '[0-9]+') THEN try(node_ref::BIGINT) END
+               AS seed_id,
            coalesce(direction, 'both') AS direction, max(coalesce(max_depth, 1)) AS depth
     FROM node_requests
     WHERE endpoint = 'neighbors'

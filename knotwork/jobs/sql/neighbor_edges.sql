@@ -1,5 +1,6 @@
 WITH seeds AS (
-    SELECT CASE WHEN regexp_full_match(node_ref, '[0-9]+') THEN try(node_ref::BIGINT) END AS seed_id,
+    SELECT CASE WHEN regexp_full_match(node_ref, '[0-9]+') THEN try(node_ref::BIGINT) END
+               AS seed_id,
            coalesce(direction, 'both') AS direction, max(coalesce(max_depth, 1)) AS depth
     FROM node_requests
     WHERE endpoint = 'neighbors'
@@ -11,6 +12,7 @@ steps AS (
     UNION ALL
     SELECT target_id, 'in', source_id, * FROM edges
 )
-SELECT seed_id, direction, edge_id AS id, edge_type AS type, source_id AS source, target_id AS target
+SELECT seed_id, direction, edge_id AS id, edge_type AS type, source_id AS source,
+       target_id AS target
 FROM seeds JOIN steps USING (seed_id) JOIN nodes ON nodes.id = neighbor_id
 WHERE direction IN (side, 'both')

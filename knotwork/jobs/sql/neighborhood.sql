@@ -1,5 +1,6 @@
 WITH seeds AS (
-    SELECT CASE WHEN regexp_full_match(node_ref, '[0-9]+') THEN try(node_ref::BIGINT) END AS seed_id,
+    SELECT CASE WHEN regexp_full_match(node_ref, '[0-9]+') THEN try(node_ref::BIGINT) END
+               AS seed_id,
            coalesce(direction, 'both') AS direction, max(coalesce(max_depth, 1)) AS depth
     FROM node_requests
     WHERE endpoint = 'neighbors'
@@ -19,7 +20,8 @@ listed AS (
 )
 SELECT seed_id, direction, coalesce((place - 1) // 1000, 0) AS piece,
        count(DISTINCT neighbor_id) AS node_count, count(edge_id) AS edge_count,
-       coalesce(array_to_string(list(DISTINCT neighbor_id ORDER BY neighbor_id), ','), '') AS node_ids,
+       coalesce(array_to_string(list(DISTINCT neighbor_id ORDER BY neighbor_id), ','), '')
+           AS node_ids,
        coalesce(string_agg(edge_id, ',' ORDER BY edge_id), '') AS edge_ids
 FROM seeds LEFT JOIN listed USING (seed_id, direction)
 WHERE seed_id IS NOT NULL

@@ -3,7 +3,8 @@ WITH labels AS (
 ),
 seats AS (SELECT source_id, target_id FROM edges WHERE edge_type = 'registered_address')
 SELECT DISTINCT o.id AS officer_id, e.id AS entity_id, a.id AS address_id,
-       o.display_name AS officer_name, e.display_name AS entity_name, a.display_name AS address_name,
+       o.display_name AS officer_name, e.display_name AS entity_name,
+       a.display_name AS address_name,
        EXISTS (FROM seats home WHERE home.source_id = o.id AND home.target_id = a.id)
            AS officer_at_address
 FROM edges post

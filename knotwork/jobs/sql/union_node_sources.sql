@@ -2,7 +2,8 @@ WITH delivered AS (
     SELECT *, 'entity' AS node_type FROM export_entities
     UNION ALL BY NAME SELECT *, 'officer' AS node_type FROM export_officers
     UNION ALL BY NAME SELECT *, 'intermediary' AS node_type FROM export_intermediaries
-    UNION ALL BY NAME SELECT * REPLACE (address AS name), 'address' AS node_type FROM export_addresses
+    UNION ALL BY NAME SELECT * REPLACE (address AS name), 'address' AS node_type
+    FROM export_addresses
 )
 SELECT node_id AS id, nullif(name, '') AS display_name, node_type,
        nullif(country_codes, '') AS country_codes, nullif(sourceid, '') AS dataset,

@@ -9,7 +9,7 @@ from knotwork.learning.classifier import is_held_out, score_examples
 from knotwork.operators.lookup import node_records
 from knotwork.operators.patterns import common_neighbors
 from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import skew_join
+from knotwork.plans.joins import attach, skew_join
 from knotwork.plans.staging import staged
 
 # What is compared between the two records `a` and `b`. Each figure is the same in either order.
@@ -37,14 +37,12 @@ def score_duplicate_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     is_same_as = F.regexp_replace(F.lower("edge_type"), r"(?U)[\s_]", "").eqNullSafe("sameas")
     evidence = graph.edges.where(~is_same_as)
     compared = common_neighbors(SimpleGraph.of(Graph(graph.nodes, evidence)), pairs)
-    profiles = staged(_profiles(graph.nodes))
-    for end, record in (("from_id", "a"), ("to_id", "b")):
-        compared = skew_join(compared, profiles.toDF(end, record), end, "left")
-    examples = compared.withColumn("held_out", is_held_out("pair_id")).selectExpr(
+    described = attach(compared, staged(_profiles(graph.nodes)), "from_id", "to_id", how="left")
+    examples = described.withColumnsRenamed({"from_profile": "a", "to_profile": "b"}).select(
         "pair_id",
-        "held_out",
+        is_held_out("pair_id").alias("held_out"),
         "same_party",
-        *(f"{figure} AS {name}" for name, figure in _FEATURES.items()),
+        *(F.expr(figure).alias(name) for name, figure in _FEATURES.items()),
     )
     return score_examples(examples, "same_party", list(_FEATURES)).drop(*_FEATURES)
 
@@ -56,6 +54,5 @@ def _profiles(nodes: DataFrame) -> DataFrame:
     namesakes = records.groupBy("name").agg(F.count("*").alias("namesakes"))
     words = F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
     countries = country_list("country_codes").alias("countries")
-    return skew_join(records, namesakes, "name", "left").select(
-        "id", F.struct("node_type", "dataset", "name", "namesakes", words, countries).alias("profile")
-    )
+    profile = F.struct("node_type", "dataset", "name", "namesakes", words, countries)
+    return skew_join(records, namesakes, "name", "left").select("id", profile.alias("profile"))

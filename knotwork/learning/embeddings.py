@@ -20,9 +20,8 @@ def node_embeddings(
     scale = f"1 / sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS scale"
     closed = simple.adjacency.union(simple.ids.selectExpr("id", "id"))
     # The starting vectors are a function of the id, so the first step needs no join.
-    received = closed.selectExpr(
-        "id", *(f"double(hash({seed:d}, {n}, neighbor_id)) AS {axis}" for n, axis in enumerate(axes))
-    )
+    hashed = [f"double(hash({seed:d}, {n}, neighbor_id)) AS {axis}" for n, axis in enumerate(axes)]
+    received = closed.selectExpr("id", *hashed)
     for _ in range(steps):
         vectors = (
             received.groupBy("id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.walks import weighted_walks
+from knotwork.algorithms.loops import weighted_walks
 from knotwork.functions.columns import ascending
 from knotwork.operators.officers import appointments
 from knotwork.operators.topology import both_ways, unordered_links
@@ -54,7 +54,8 @@ def suggest_appointments(edges: DataFrame, k: int = 10, hub_degree: int = 50) ->
         .join(posts, _PAIR, "left_anti")
         .where("officer_id != entity_id")
     )
-    best = top_k(candidates, ["officer_id"], [F.desc("score"), F.asc("entity_id")], k, "suggestion_rank")
+    likeliest_first = [F.desc("score"), F.asc("entity_id")]
+    best = top_k(candidates, ["officer_id"], likeliest_first, k, "suggestion_rank")
     return best.select("officer_id", "suggestion_rank", "entity_id", "score")
 
 

@@ -59,5 +59,5 @@ def _clues(graph: Graph) -> DataFrame:
     from_edges = incidences(graph.edges).selectExpr(
         "seed_id", "concat_ws(' edge ', side, lower(trim(edge_type)))"
     )
-    slots = from_rows.union(from_edges).select("id", F.pmod(F.hash("clue"), _CLUE_SLOTS).alias("slot"))
-    return slots.groupBy("id").agg(F.collect_set("slot").alias("clues"))
+    slot = F.pmod(F.hash("clue"), _CLUE_SLOTS)
+    return from_rows.union(from_edges).groupBy("id").agg(F.collect_set(slot).alias("clues"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.ownership import ultimate_owners
+from knotwork.algorithms.ownership import ownership_depths
 from knotwork.functions.columns import ascending
 from knotwork.graph import Graph
 from knotwork.learning.entity_features import distinct_ties, party_features
@@ -17,7 +17,6 @@ MEASURES = (
     "officer_crowd",
     "shareholder_count",
     "ownership_layers",
-    "ownerless",
     "address_count",
     "address_crowd",
 )
@@ -28,13 +27,12 @@ def unusual_structures(graph: Graph) -> DataFrame:
 
     A measure's surprise is minus the logarithm of the share of the jurisdiction's entities that
     have at least the same value, and the score is the sum of the surprises (Li et al., ECOD,
-    2022). `ownership_layers` counts up to the farthest ultimate owner; `ownerless` is 1 for an
-    entity that is held, but only from within a closed ring.
+    2022). The measures are those of `party_features` and `ownership_depths`.
     """
     entities = staged(_measure(graph))
-    values = entities.unpivot(["id", "jurisdiction"], list(MEASURES), "measure", "value").selectExpr(
-        "id", "measure", "struct(jurisdiction) AS peers", "value"
-    )
+    # As a struct, a null jurisdiction is a group of peers like any other.
+    peers = F.struct("jurisdiction").alias("peers")
+    values = entities.unpivot(["id", peers], list(MEASURES), "measure", "value")
     # The windows run over one row per distinct value, not one per entity.
     peer_group = Window.partitionBy("peers", "measure")
     at_least = F.sum("count").over(peer_group.orderBy(F.desc("value")))
@@ -43,12 +41,14 @@ def unusual_structures(graph: Graph) -> DataFrame:
         .count()
         .withColumn("surprise", F.ln(F.sum("count").over(peer_group) / at_least))
     )
+    reason = F.struct("surprise", "measure")
     scores = (
         skew_join(values, surprises, ["peers", "measure", "value"])
         .groupBy("id")
         .agg(
-            F.expr("double(sum(CAST(surprise AS DECIMAL(8, 6)))) AS score"),
-            F.expr("if(max(surprise) > 0, max(struct(surprise, measure)).measure, NULL) main_reason"),
+            # Decimals add up alike in any order, so equal entities get equal scores.
+            F.sum(F.col("surprise").cast("decimal(8, 6)")).cast("double").alias("score"),
+            F.max(F.when(F.col("surprise") > 0, reason))["measure"].alias("main_reason"),
         )
     )
     ranked = number_rows(entities.join(scores, "id"), [F.desc("score"), F.asc("id")], "lead_rank")
@@ -60,14 +60,7 @@ def unusual_structures(graph: Graph) -> DataFrame:
 def _measure(graph: Graph) -> DataFrame:
     described = ["jurisdiction", "display_name"]
     rows = graph.nodes.where(F.col("node_type") == ENTITY).select("id", *described)
-    ownership = (
-        ultimate_owners(graph.edges)
-        .groupBy(F.col("entity_id").alias("id"))
-        .agg(
-            F.expr("bigint(max(layers)) AS ownership_layers"),
-            F.expr("count_if(owner_id IS NULL) AS ownerless"),
-        )
-    )
+    ownership = ownership_depths(graph.edges).selectExpr("id", "bigint(layers) AS ownership_layers")
     return (
         first_per(rows, ["id"], ascending(*described))
         .join(party_features(distinct_ties(graph.edges)), "id", "left")

@@ -26,10 +26,11 @@ def role_clusters(graph: Graph, roles: int = 8, seed: int = 0) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=roles, seed=seed, tol=1e-3, predictionCol="cluster_id").fit(points)
     assigned = model.transform(points)
+    axes = range(len(_KINDS))
     # The model's centers are one assignment old, so the means are taken again: `roles` rows.
-    mean = F.array(*(F.expr(f"avg(profile[{index}])") for index in range(len(_KINDS))))
+    mean = F.array(*(F.expr(f"avg(profile[{axis}])") for axis in axes))
     means = assigned.groupBy("cluster_id").agg(mean.alias("mean"))
-    squares = " + ".join(f"pow(profile[{index}] - mean[{index}], 2)" for index in range(len(_KINDS)))
+    squares = " + ".join(f"pow(profile[{axis}] - mean[{axis}], 2)" for axis in axes)
     return assigned.join(F.broadcast(means), "cluster_id").selectExpr(
         "id", "cluster_id", f"sqrt({squares}) AS distance"
     )

@@ -59,6 +59,9 @@ def _peer_fate(ties: DataFrame, entities: DataFrame) -> DataFrame:
     rate = entities.where("NOT held_out").selectExpr("avg(int(struck_off))").first()[0] or 0.0
     excess = F.when(~F.col("held_out"), F.col("struck_off").cast("double") - rate)
     labeled = skew_join(ties, entities.select("id", excess.alias("own")), "id")
-    records = labeled.groupBy(*PARTY).agg(F.sum("own").alias("excess"), F.count("own").alias("peers"))
+    records = labeled.groupBy(*PARTY).agg(
+        F.sum("own").alias("excess"), F.count("own").alias("peers")
+    )
     others = f"(excess - coalesce(own, 0)) / (peers - int(own IS NOT NULL) + {_PRIOR_PEERS})"
-    return skew_join(labeled, records, PARTY).groupBy("id").agg(F.expr(f"avg({others}) AS peer_fate"))
+    peer_fate = F.avg(F.expr(others)).alias("peer_fate")
+    return skew_join(labeled, records, PARTY).groupBy("id").agg(peer_fate)

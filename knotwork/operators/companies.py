@@ -39,7 +39,8 @@ def entity_dossiers(graph: Graph) -> DataFrame:
     start date as the earliest and the greater edge id deciding ties.
     """
     labels = staged(node_labels(graph.nodes))
-    ties = among(entity_ties(graph.edges, "start_date", "id AS edge_id"), labels.select("id"), "party_id")
+    all_ties = entity_ties(graph.edges, "start_date", "id AS edge_id")
+    ties = among(all_ties, labels.select("id"), "party_id")
     headcounts = (
         ties.where(F.col("edge_type").isin(OFFICER_OF, SHAREHOLDER_OF))
         .selectExpr("id", "party_id", f"edge_type = '{OFFICER_OF}' AS is_officer")

@@ -14,7 +14,7 @@ from knotwork.operators.lookup import node_ids, record_order
 from knotwork.operators.neighbors import followed_edges
 from knotwork.operators.search import Criteria, meets
 from knotwork.operators.topology import complete_edges
-from knotwork.plans.joins import among, flag_among, missing_from, skew_join, union_all
+from knotwork.plans.joins import among, attach, flag_among, missing_from, union_all
 from knotwork.plans.ranking import first_per
 from knotwork.plans.staging import staged
 from knotwork.sources.delivery import Ingested, assign_edge_ids
@@ -47,7 +47,8 @@ def upsert_nodes(stored: DataFrame, delivered: DataFrame) -> Upserted:
     aligned = union_all([stored.limit(0), delivered]).select(*map(column, stored.columns))
     old, new = F.col("old"), F.col("new")
     unchanged = F.expr("old.display_name <=> new.display_name AND old.node_type <=> new.node_type")
-    action = first_label({"insert": old.isNull(), "keep": new.isNull(), "same": unchanged}, "update")
+    cases = {"insert": old.isNull(), "keep": new.isNull(), "same": unchanged}
+    action = first_label(cases, otherwise="update")
     label_source, property_source = F.coalesce(new, old), F.coalesce(old, new)
     node = [
         (label_source if name in NODE_COLUMNS else property_source)[name].alias(name)
@@ -62,7 +63,9 @@ def upsert_nodes(stored: DataFrame, delivered: DataFrame) -> Upserted:
             F.when(action == "update", old["display_name"]).alias("previous_name"),
         )
     )
-    changes = merged.select("node.id", "node.display_name", "node.node_type", "action", "previous_name")
+    changes = merged.select(
+        "node.id", "node.display_name", "node.node_type", "action", "previous_name"
+    )
     return Upserted(merged.select("node.*"), changes)
 
 
@@ -88,9 +91,8 @@ def retract_dataset(graph: Graph, dataset: str) -> Cut:
     The listing has the node ids and edges that went, with the `reason` 'dataset' or 'lost_end'.
     """
     retracted = F.col("dataset").eqNullSafe(dataset)
-    gone = staged(
-        graph.nodes.groupBy("id").agg(F.bool_and(retracted).alias("gone")).where("gone").select("id")
-    )
+    fates = graph.nodes.groupBy("id").agg(F.bool_and(retracted).alias("gone"))
+    gone = staged(fates.where("gone").select("id"))
     edges = flag_among(graph.edges, gone, _source_gone="source_id", _target_gone="target_id")
     reason = first_label({"dataset": retracted, "lost_end": F.expr("_source_gone OR _target_gone")})
     remaining = Graph(
@@ -119,12 +121,10 @@ def extract_subgraph(graph: Graph, core: Criteria) -> Cut:
     )
     members = staged(candidates.join(node_ids(graph.nodes), "id"))
 
-    edges = graph.edges
-    for end in ("source", "target"):
-        edges = skew_join(edges, members.toDF(f"{end}_id", f"_{end}_core"), f"{end}_id")
+    edges = attach(graph.edges, members, "source_id", "target_id")
     subgraph = Graph(
         among(graph.nodes, members.select("id"), "id"),
         edges.select(*map(column, graph.edges.columns)),
     )
-    listed = Graph(members, edges.selectExpr("id", "_source_core OR _target_core AS is_core"))
+    listed = Graph(members, edges.selectExpr("id", "source_is_core OR target_is_core AS is_core"))
     return Cut(subgraph, listed.per_table(lambda _, rows: rows))

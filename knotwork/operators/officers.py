@@ -7,7 +7,7 @@ from knotwork.functions.text import country_list
 from knotwork.graph import Graph
 from knotwork.operators.companies import jurisdictions
 from knotwork.operators.topology import links_of_type
-from knotwork.plans.joins import skew_join
+from knotwork.plans.joins import attach, skew_join
 from knotwork.plans.pairs import tiled_pairs
 from knotwork.plans.staging import staged
 from knotwork.vocabulary import OFFICER_OF
@@ -24,21 +24,15 @@ def countries(nodes: DataFrame) -> DataFrame:
 
 
 def co_officers(edges: DataFrame) -> DataFrame:
-    """The pairs of officers who serve together: `shared_entities` and their portfolios' `jaccard`."""
+    """The pairs of officers who serve together: `shared_entities` and its `jaccard` index."""
     posts = staged(appointments(edges))
-    pairs = (
-        tiled_pairs(posts, "entity_id", "officer_id")
-        .groupBy(F.col("first").alias("officer_a"), F.col("second").alias("officer_b"))
-        .agg(F.count("*").alias("shared_entities"))
-    )
-    portfolios = posts.groupBy("officer_id").count()
-    for side in ("a", "b"):
-        pairs = skew_join(pairs, portfolios.toDF(f"officer_{side}", f"size_{side}"), f"officer_{side}")
-    return pairs.selectExpr(
-        "officer_a",
-        "officer_b",
-        "shared_entities",
-        "shared_entities / (size_a + size_b - shared_entities) AS jaccard",
+    pairs = tiled_pairs(posts, "entity_id", "officer_id").groupBy("first", "second").count()
+    portfolios = posts.groupBy(F.col("officer_id").alias("id")).agg(F.count("*").alias("size"))
+    return attach(pairs, portfolios, "first", "second").selectExpr(
+        "first AS officer_a",
+        "second AS officer_b",
+        "count AS shared_entities",
+        "count / (first_size + second_size - count) AS jaccard",
     )
 
 
@@ -62,7 +56,8 @@ def identical_boards(edges: DataFrame, min_board_size: int = 2) -> DataFrame:
         .agg(F.min("entity_id").alias("group_id"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    return skew_join(boards, groups, board).select("entity_id", "group_id", "group_size", "board_size")
+    grouped = skew_join(boards, groups, board)
+    return grouped.select("entity_id", "group_id", "group_size", "board_size")
 
 
 def cross_border_officers(graph: Graph) -> DataFrame:

@@ -7,7 +7,7 @@ from knotwork.graph import Graph
 from knotwork.operators.lookup import node_labels, with_names
 from knotwork.operators.search import Criteria, meets
 from knotwork.operators.topology import SimpleGraph, links_of_type
-from knotwork.plans.joins import skew_join
+from knotwork.plans.joins import attach, skew_join
 from knotwork.plans.staging import staged
 from knotwork.vocabulary import OFFICER_OF, REGISTERED_ADDRESS
 
@@ -67,10 +67,11 @@ def officer_address_paths(graph: Graph) -> DataFrame:
     seats = links_of_type(graph.edges, REGISTERED_ADDRESS, "entity_id", "address_id")
     posts = links_of_type(graph.edges, OFFICER_OF, "officer_id", "entity_id")
     homes = seats.toDF("officer_id", "address_id").withColumn("officer_at_address", F.lit(True))
-    paths = skew_join(skew_join(posts, seats, "entity_id"), homes, ["officer_id", "address_id"], "left")
+    paths = skew_join(posts, seats, "entity_id")
+    flagged = skew_join(paths, homes, ["officer_id", "address_id"], "left")
     names = {f"{role}_name": f"{role}_id" for role in ("officer", "entity", "address")}
     return (
-        with_names(paths, node_labels(graph.nodes), **names)
+        with_names(flagged, node_labels(graph.nodes), **names)
         .select(*names.values(), *names, "officer_at_address")
         .fillna({"officer_at_address": False})
     )
@@ -82,11 +83,10 @@ def common_neighbors(simple: SimpleGraph, pairs: DataFrame) -> DataFrame:
     Only the end with fewer neighbors is expanded, once per distinct pair, and each of its
     neighbors is looked up at the other end. A pair with a hub costs no more than any other.
     """
-    sized = pairs
-    for end in ("from", "to"):
-        sized = skew_join(sized, simple.degrees.toDF(f"{end}_id", f"{end}_degree"), f"{end}_id", "left")
     sized = staged(
-        sized.fillna({"from_degree": 0, "to_degree": 0}).selectExpr(
+        attach(pairs, simple.degrees, "from_id", "to_id", how="left")
+        .fillna({"from_degree": 0, "to_degree": 0})
+        .selectExpr(
             "*",
             "if(array(from_degree, from_id) < array(to_degree, to_id), from_id, to_id) AS lesser",
             "if(lesser <=> from_id, to_id, from_id) AS greater",
@@ -117,11 +117,9 @@ def triangle_counts(simple: SimpleGraph) -> DataFrame:
     such lists (Schank and Wagner, 2005).
     """
     degrees = staged(simple.degrees)
-    sized = simple.links
-    for end in ("low", "high"):
-        sized = skew_join(sized, degrees.toDF(end, f"{end}_degree"), end)
-    onward = (
-        sized.selectExpr(
+    onward = staged(
+        attach(simple.links, degrees, "low", "high")
+        .selectExpr(
             "if(low_degree <= high_degree, low, high) AS first",
             "if(low_degree <= high_degree, high, low) AS second",
         )

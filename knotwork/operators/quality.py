@@ -64,7 +64,7 @@ def clean_graph(graph: Graph) -> Cleaned:
     rows = staged(graph.nodes.withColumn("_row", F.monotonically_increasing_id()))
     kept = staged(first_per(rows.where("node_type IS NOT NULL"), ["id"], record_order(rows)))
     node_reason = first_label({"null_type": F.isnull("node_type")}, otherwise="repeated_id")
-    other_nodes = rows.join(kept.select("_row"), "_row", "left_anti").withColumn("reason", node_reason)
+    other_nodes = rows.join(kept, "_row", "left_anti").withColumn("reason", node_reason)
 
     edge_faults = {
         "null_type": F.isnull("edge_type"),
@@ -113,19 +113,23 @@ def estimate_edge_variety(edges: DataFrame, precision: int = 14) -> DataFrame:
     Edges are read once into HyperLogLog sketches of 2 ** `precision` buckets (a standard error
     of 0.8% by default). The subtotals, with `grain` 'dataset' and 'all', merge those sketches.
     """
-    counted = {"source": "source_id", "target": "target_id", "link": "xxhash64(source_id, target_id)"}
+    counted = {
+        "source_estimate": F.col("source_id"),
+        "target_estimate": F.col("target_id"),
+        "link_estimate": F.xxhash64("source_id", "target_id"),
+    }
     sketches = (
         complete_edges(edges)
         .groupBy("dataset", "edge_type")
         .agg(
             F.count("*").alias("edges"),
-            *(F.hll_sketch_agg(F.expr(v), precision).alias(name) for name, v in counted.items()),
+            *(F.hll_sketch_agg(value, precision).alias(name) for name, value in counted.items()),
         )
     )
     totals = sketches.rollup("dataset", "edge_type").agg(
         F.expr("decode(grouping_id(), 0, 'type', 1, 'dataset', 'all') AS grain"),
         F.sum("edges").alias("edge_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"{name}_estimate") for name in counted),
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
     )
     return totals.select("grain", *(name for name in totals.columns if name != "grain"))
 

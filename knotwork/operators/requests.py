@@ -53,10 +53,11 @@ def answer_counts(graph: Graph, requests: DataFrame) -> DataFrame:
 
 def check_node_refs(requests: DataFrame) -> DataFrame:
     """Each spelling of an id that users typed: the `id` it is read as, and how often it came."""
-    spellings = requests.groupBy("node_ref").agg(F.count_distinct("request_id").alias("request_count"))
     node_id = parse_node_ref(F.col("node_ref"))
-    return spellings.select(
-        "node_ref", node_id.alias("id"), node_id.isNotNull().alias("valid"), "request_count"
+    return (
+        requests.groupBy("node_ref")
+        .agg(F.count_distinct("request_id").alias("request_count"))
+        .withColumns({"id": node_id, "valid": node_id.isNotNull()})
     )
 
 

@@ -22,7 +22,12 @@ from knotwork.plans.ranking import MAX_TOP_K, number_within, top_k
 from knotwork.plans.staging import staged
 from knotwork.plans.text_joins import fuzzy_join
 
-_DEFAULTS = {"table_name": "nodes", "fuzzy": False, "page_limit": DEFAULT_PAGE_SIZE, "page_offset": 0}
+_DEFAULTS = {
+    "table_name": "nodes",
+    "fuzzy": False,
+    "page_limit": DEFAULT_PAGE_SIZE,
+    "page_offset": 0,
+}
 _PAGE = ("search_id", "page_offset", "page_end")
 _MATCHES_SCHEMA = (
     "search_id bigint, page_offset int, page_end bigint, id bigint, row_type string, "
@@ -74,11 +79,13 @@ def answer_searches(graph: Graph, searches: DataFrame) -> DataFrame:
     runnable = _runnable(validate_searches(graph, searches))
     order = ascending("id", "row_type", "display_name")
     is_deep = F.col("page_end") > MAX_TOP_K
-    any_deep, depth = runnable.agg(F.bool_or(is_deep), F.max(F.when(~is_deep, F.col("page_end")))).first()
-    ranked = top_k(_matches(graph, runnable.where(~is_deep)), ["search_id"], order, depth or 1, "rank")
+    shallow_end = F.max(F.when(~is_deep, F.col("page_end")))
+    any_deep, depth = runnable.agg(F.bool_or(is_deep), shallow_end).first()
+    shallow = _matches(graph, runnable.where(~is_deep))
+    ranked = top_k(shallow, ["search_id"], order, depth or 1, "rank")
     if any_deep:
-        matches = staged(_matches(graph, runnable.where(is_deep)))
-        ranked = ranked.unionByName(number_within(matches, ["search_id"], order, "rank"))
+        deep = staged(_matches(graph, runnable.where(is_deep)))
+        ranked = ranked.unionByName(number_within(deep, ["search_id"], order, "rank"))
     return ranked.where("rank > page_offset AND rank <= page_end").selectExpr(
         "search_id",
         "int(rank - page_offset) AS page_position",
@@ -121,8 +128,8 @@ def _runnable(checked: DataFrame) -> DataFrame:
 
     An exact search is joined on all its columns, a fuzzy one on that with the longest value.
     """
-    specificity = "length(translate(c.wanted, '%_', ''))"
-    longest = f"array_max(transform(criteria, c -> struct({specificity}, c.column_name AS name))).name"
+    by_length = "struct(length(translate(c.wanted, '%_', '')), c.column_name AS name)"
+    longest = f"array_max(transform(criteria, c -> {by_length})).name"
     return staged(
         checked.where("status = 'ok' AND page_limit > 0").selectExpr(
             "search_id",
@@ -173,7 +180,8 @@ def _exact_matches(
         for i in indexes
     }
     asked = (
-        searches.withColumns({**wanted, "asked_set": F.array_position(F.lit(key_sets), F.col("keys"))})
+        searches.withColumns(wanted)
+        .withColumn("asked_set", F.array_position(F.lit(key_sets), F.col("keys")))
         .withColumn("digest", _digest("asked_set", wanted))
         .select(*_PAGE, "digest", *wanted)
     )
@@ -205,9 +213,10 @@ def _fuzzy_matches(
         .withColumns({f"text_{i}": searchable_text(F.col(f"cell_{i}")) for i in indexes})
         .selectExpr("*", f"explode(map({leads})) AS (lead, text)")
     )
+    per_column = F.transform(F.lit(names), lambda name: fuzzy_pattern(F.col("wanted")[name]))
     patterns = searches.select(
         *_PAGE,
-        F.transform(F.lit(names), lambda name: fuzzy_pattern(F.col("wanted")[name])).alias("patterns"),
+        per_column.alias("patterns"),
         (F.array_position(F.lit(names), F.col("keys")[0]) - 1).cast("int").alias("lead"),
     ).selectExpr("*", "get(patterns, lead) AS pattern")
     holds = [

@@ -7,7 +7,7 @@ from knotwork.functions.columns import ascending, column
 from knotwork.functions.text import fuzzy_pattern, name_key, searchable_text
 from knotwork.functions.values import parse_as
 from knotwork.graph import NODE_COLUMNS, Graph
-from knotwork.operators.lookup import node_labels
+from knotwork.operators.lookup import node_labels, record_order
 from knotwork.operators.neighbors import followed_edges
 from knotwork.operators.search import DEFAULT_PAGE_SIZE
 from knotwork.plans.joins import skew_join

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.functions.columns import all_of, column
+from knotwork.functions.columns import all_of, any_of, column
 from knotwork.functions.text import fuzzy_regex, searchable_text
 from knotwork.functions.values import nan_to_null, parse_as
 from knotwork.graph import Graph
@@ -22,7 +22,9 @@ MAX_PAGE_SIZE = 100
 Criteria = Mapping[str, str]
 
 
-def search(graph: Graph, criteria: Criteria, table: str = "nodes", fuzzy: bool = False) -> DataFrame:
+def search(
+    graph: Graph, criteria: Criteria, table: str = "nodes", fuzzy: bool = False
+) -> DataFrame:
     """All rows of the table 'nodes' or 'edges' that meet the criteria; see `search_table`."""
     return search_table(graph.table(table), criteria, fuzzy)
 
@@ -48,6 +50,17 @@ def search_table(table: DataFrame, criteria: Criteria | None, fuzzy: bool = Fals
     return nan_to_null(table.where(found))
 
 
+def search_each(table: DataFrame, searches: Sequence[tuple[str, str]], fuzzy: bool) -> DataFrame:
+    """Separate searches for one (`column_name`, `wanted`) each, answered in a single scan."""
+    found = [meets(table, {name: wanted}, fuzzy) for name, wanted in searches]
+    labels = [
+        F.when(holds, F.struct(F.lit(name).alias("column_name"), F.lit(wanted).alias("wanted")))
+        for holds, (name, wanted) in zip(found, searches)
+    ]
+    matches = table.where(any_of(found)).select(F.inline(F.array_compact(F.array(*labels))), "*")
+    return nan_to_null(matches)
+
+
 def meets(table: DataFrame, criteria: Criteria, fuzzy: bool = False) -> Column:
     """The condition that a row of `table` meets all criteria.
 

@@ -37,6 +37,18 @@ def skew_join(
     return joined if how in ("left_semi", "left_anti") else joined.drop(*twins)
 
 
+def attach(frame: DataFrame, facts: DataFrame, *id_columns: str, how: str = "inner") -> DataFrame:
+    """Look up each of `id_columns` in `facts`, which has one row per `id`.
+
+    The added columns are named after the id column: `degree` for `from_id` is `from_degree`.
+    """
+    for id_column in id_columns:
+        prefix = id_column.removesuffix("_id")
+        names = [id_column if name == "id" else f"{prefix}_{name}" for name in facts.columns]
+        frame = skew_join(frame, facts.toDF(*names), id_column, how)
+    return frame
+
+
 def among(frame: DataFrame, ids: DataFrame, *columns: str) -> DataFrame:
     """The rows of `frame` whose `columns` are all in `ids`, a single column of distinct values."""
     for name in columns:

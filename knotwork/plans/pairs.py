@@ -23,16 +23,23 @@ def tiled_pairs(members: DataFrame, group: str, member: str, tile_side: int = 50
         "slice", F.pmod(F.xxhash64(member), "slices")
     )
     rows = sliced.selectExpr(
-        group, f"{member} AS a", "slice AS tile_row", "explode(sequence(slice, slices - 1)) tile_col"
+        group,
+        f"{member} AS a",
+        "slice AS tile_row",
+        "explode(sequence(slice, slices - 1)) AS tile_col",
     )
     columns = sliced.selectExpr(
-        group, f"{member} AS b", "slice AS tile_col", "explode(sequence(0L, slice)) tile_row"
+        group,
+        f"{member} AS b",
+        "explode(sequence(0L, slice)) AS tile_row",
+        "slice AS tile_col",
     )
     tile = [group, "tile_row", "tile_col"]
     # A fixed width stops Spark from merging tiles because their input, not output, is small.
+    width = task_count(members.sparkSession)
     return (
-        rows.repartition(task_count(members.sparkSession), *tile)
-        .join(columns, tile)
+        rows.repartition(width, *tile)
+        .join(columns.repartition(width, *tile), tile)
         .where("tile_row < tile_col OR a < b")
         .selectExpr(group, "least(a, b) AS first", "greatest(a, b) AS second")
     )

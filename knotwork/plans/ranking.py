@@ -66,8 +66,8 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str, start: int
     Each sorted range numbers its own rows and is shifted by the sizes of the ranges before it.
     The ranges are stored first, because their sampled bounds could differ in a second run.
     """
-    slots = staged(sort_in_ranges(frame, order).withColumn("_slot", F.monotonically_increasing_id()))
-    ranges = slots.withColumn("_range", F.shiftright("_slot", _ROW_BITS))
+    slots = sort_in_ranges(frame, order).withColumn("_slot", F.monotonically_increasing_id())
+    ranges = staged(slots).withColumn("_range", F.shiftright("_slot", _ROW_BITS))
     # One row for each shuffle partition, however large the table is.
     sizes = dict(ranges.groupBy("_range").count().collect())
     offsets = [start]

@@ -51,10 +51,13 @@ def fuzzy_join(
         .selectExpr("*", f"explode(sequence(1, {last_position})) AS _position")
         .selectExpr("*", anchor("_bytes", "_position"))
     )
-    hits = union_all(probes.join(F.broadcast(share(n)), ["_slot", "_anchor"]) for n in range(passes))
-    first_occurrence = F.expr("_position - 1 = octet_length(substring_index(text, pattern.literal, 1))")
-    return hits.where(first_occurrence & fuzzy_match(F.col("text"), F.col("pattern"))).drop(
-        "_bytes", "_slot", "_position", "_anchor"
+    keys = ["_slot", "_anchor"]
+    return (
+        union_all(probes.join(F.broadcast(share(number)), keys) for number in range(passes))
+        # Of several hits for one pattern, only that at the literal's first occurrence is kept.
+        .where("_position - 1 = octet_length(substring_index(text, pattern.literal, 1))")
+        .where(fuzzy_match(F.col("text"), F.col("pattern")))
+        .drop("_bytes", "_position", *keys)
     )
 
 

@@ -60,7 +60,8 @@ def build_graph(
         )
         for source in NODE_SOURCES
     )
-    edges = read_edges_csv(spark, files.join(source_folder, RELATIONSHIPS_FILE), multiline=multiline)
+    relationships = files.join(source_folder, RELATIONSHIPS_FILE)
+    edges = read_edges_csv(spark, relationships, multiline=multiline)
     # Numbering the edges has sorted them by source.
     return write_graph(Graph(lay_out_nodes(nodes), edges), graph_folder, overwrite, lay_out=False)
 

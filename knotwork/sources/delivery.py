@@ -12,7 +12,7 @@ from knotwork.functions.values import empty_to_null, parse_export_date
 from knotwork.graph import LINK_COLUMNS
 from knotwork.plans.joins import union_all
 from knotwork.plans.ranking import number_rows
-from knotwork.sources.store import read_table
+from knotwork.sources.store import read_table, read_tables
 from knotwork.vocabulary import ADDRESS, ENTITY, INTERMEDIARY, OFFICER
 
 
@@ -54,7 +54,8 @@ RELATIONSHIP_FIELDS = {
 
 def read_delivered_nodes(spark: SparkSession, folder: str) -> DataFrame:
     """The nodes in the four export tables of a folder; see `union_nodes`."""
-    return union_nodes({src: read_table(spark, folder, src.table_name) for src in NODE_SOURCES})
+    exports = read_tables(spark, folder, [source.table_name for source in NODE_SOURCES])
+    return union_nodes(dict(zip(NODE_SOURCES, exports)))
 
 
 def read_delivered_links(spark: SparkSession, folder: str) -> DataFrame:

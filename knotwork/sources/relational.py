@@ -47,7 +47,7 @@ def graph_from_tables(node_tables: Sequence[NodeTable], edge_tables: Sequence[Ed
     links = union_all(map(_edge_rows, edge_tables))
     for end in ("source", "target"):
         ids = nodes.select("id", *identity).toDF(f"{end}_id", f"{end}_type", f"{end}_key")
-        links = skew_join(links, ids, [f"{end}_type", f"{end}_key"])
+        links = skew_join(links, ids, [f"{end}_key", f"{end}_type"])
     return Graph(nodes, assign_edge_ids(links.select(*LINK_COLUMNS)))
 
 
@@ -63,5 +63,6 @@ def _node_rows(table: NodeTable) -> DataFrame:
 def _edge_rows(table: EdgeTable) -> DataFrame:
     ends = []
     for end, (node_type, key) in (("source", table.source), ("target", table.target)):
-        ends += [F.lit(node_type).alias(f"{end}_type"), column(key).cast("bigint").alias(f"{end}_key")]
+        ends.append(F.lit(node_type).alias(f"{end}_type"))
+        ends.append(column(key).cast("bigint").alias(f"{end}_key"))
     return table.rows.select(F.lit(table.edge_type).alias("edge_type"), *ends)

@@ -2,7 +2,7 @@
 
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +51,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(locate_table(spark, folder, name))
 
 
+def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
+    """Several tables, listed and inspected at the same time. The first missing one is reported."""
+    return side_by_side(spark, lambda name: read_table(spark, folder, name), names)
+
+
 def append_rows(rows: DataFrame, folder: str, name: str) -> None:
     """Add rows to a stored table. Columns of the table that they lack are null."""
     stored = read_table(rows.sparkSession, folder, name)
@@ -60,7 +65,7 @@ def append_rows(rows: DataFrame, folder: str, name: str) -> None:
 def open_graph(spark: SparkSession, folder: str | None = None) -> Graph:
     """Open the graph in `folder`, else in $DATA_DIR, else in 'data'. No row is read or checked."""
     folder = folder or os.environ.get("DATA_DIR") or "data"
-    return Graph(read_table(spark, folder, "nodes"), read_table(spark, folder, "edges"))
+    return Graph(*read_tables(spark, folder, ["nodes", "edges"]))
 
 
 def write_graph(
@@ -94,7 +99,8 @@ def write_tables(
     folder: str, tables: Mapping[str, DataFrame], overwrite: bool = False
 ) -> dict[str, DataFrame]:
     """Store `tables` as Parquet, on the terms of `publish`, and return them as stored."""
-    publish(folder, {f"{name}.parquet": rows for name, rows in tables.items()}, "parquet", overwrite)
+    outputs = {f"{name}.parquet": rows for name, rows in tables.items()}
+    publish(folder, outputs, "parquet", overwrite)
     return {
         name: rows.sparkSession.read.schema(rows.schema).parquet(table_path(folder, name))
         for name, rows in tables.items()

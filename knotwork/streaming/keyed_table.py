@@ -53,7 +53,7 @@ class KeyedTable:
 
     def follow(self, stream: DataFrame, changes_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply `changes_of(batch)` for each new batch of `stream`; return the current rows."""
-        run_batches(stream, self._folder, lambda batch, number: self.apply(changes_of(batch), number))
+        run_batches(stream, self._folder, lambda batch, n: self.apply(changes_of(batch), n))
         return self.read()
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
@@ -67,7 +67,8 @@ class KeyedTable:
         if not parts:
             self._commit(changes, batch_id, "snapshot")
         elif self._is_due_for_snapshot(paths):
-            self._commit(self._combine(self._read(paths).unionByName(changes)), batch_id, "snapshot")
+            current = self._combine(self._read(paths).unionByName(changes))
+            self._commit(current, batch_id, "snapshot")
             self._remove_superseded(keep=paths)
         else:
             self._commit(changes, batch_id, "changes")
@@ -97,7 +98,7 @@ class KeyedTable:
         self._written.append(path)
 
     def _remove_superseded(self, keep: list[str]) -> None:
-        """Remove what this object wrote earlier, but for the version that readers may still be on."""
+        """Remove what this object wrote earlier, except the version that may still be read."""
         for path in self._written[:-1]:
             if path not in keep:
                 files.remove_own(self._spark, path)

@@ -50,7 +50,9 @@ def audit_requests(requests: DataFrame, nodes: DataFrame, folder: str) -> DataFr
     return KeyedTable(nodes.sparkSession, folder, schema, add_up).follow(unique, audit_of)
 
 
-def alert_on_new_links(edges: DataFrame, watched: DataFrame, folder: str, salts: int = 32) -> DataFrame:
+def alert_on_new_links(
+    edges: DataFrame, watched: DataFrame, folder: str, salts: int = 32
+) -> DataFrame:
     """Append to `alerts` each (`watched_id`, `side`, `other_id`, `edge_type`) when first seen.
 
     `watched` holds distinct ids. Stateful streams run without adaptive execution, so the join is
@@ -76,7 +78,7 @@ def alert_on_new_links(edges: DataFrame, watched: DataFrame, folder: str, salts:
 def detect_registration_bursts(
     edges: DataFrame, folder: str, days: int = 7, min_sources: int = 10
 ) -> DataFrame:
-    """Keep the windows of `days` in which an address gained at least `min_sources` distinct parties.
+    """Keep the windows of `days` in which an address gained `min_sources` or more parties.
 
     A window starts at every midnight. Registrations are kept per day in a table instead of the
     stream's state, so an edge counts however late it is. Each batch recounts only the addresses
@@ -115,7 +117,8 @@ def detect_registration_bursts(
     registrations = (
         complete_edges(edges, REGISTERED_ADDRESS)
         .where("recorded_at IS NOT NULL")
-        .selectExpr("target_id AS address_id", "date(recorded_at) AS day", "source_id", "1 AS edges")
+        .selectExpr("target_id AS address_id", "date(recorded_at) AS day", "source_id")
+        .withColumn("edges", F.lit(1))
     )
     run_batches(registrations, folder, update)
     return bursts.read()
@@ -133,6 +136,9 @@ def _recount(daily: DataFrame, arrived: DataFrame, days: int, min_sources: int)
         .withColumn("window_start", F.explode(F.sequence(F.col("day") - (days - 1), "day")))
         .where("window_start BETWEEN first_start AND last_start")
         .groupBy("address_id", "window_start")
-        .agg(F.count_distinct("source_id").alias("source_count"), F.sum("edges").alias("edge_count"))
+        .agg(
+            F.count_distinct("source_id").alias("source_count"),
+            F.sum("edges").alias("edge_count"),
+        )
         .where(F.col("source_count") >= min_sources)
     )

@@ -66,7 +66,7 @@ def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows memory, so use RocksDB unless the session chose a store."""
+    """State without a watermark outgrows memory, so use RocksDB unless a store was chosen."""
     if spark.conf.get(_STATE_STORE, None):
         yield
         return

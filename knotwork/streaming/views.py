@@ -18,7 +18,8 @@ def track_neighbor_counts(edges: DataFrame, nodes: DataFrame, folder: str) -> Da
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("seed_id", "node_type").agg(
-            F.sum("edge_count").alias("edge_count"), F.max("last_recorded_at").alias("last_recorded_at")
+            F.sum("edge_count").alias("edge_count"),
+            F.max("last_recorded_at").alias("last_recorded_at"),
         )
 
     steps = (

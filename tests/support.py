@@ -36,7 +36,7 @@ def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
 def graph_of(spark: SparkSession, links: Iterable[tuple], edge_type: str = "connected_to") -> Graph:
     """A graph with one edge per (source, target), and a node for every end."""
     links = list(links)
-    nodes = [(node, f"Node {node}", "entity") for node in sorted({end for link in links for end in link})]
+    nodes = [(node, f"Node {node}", "entity") for node in sorted(set().union(*links))]
     edges = [(number, *link, edge_type) for number, link in enumerate(links, start=1)]
     return Graph(frame(spark, nodes, NODES), frame(spark, edges, EDGES))
 

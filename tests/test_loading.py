@@ -65,8 +65,8 @@ def test_a_built_graph_answers_every_kind_of_request(graph):
     directors = {"display_name": "director"}
     assert values(search_page(graph, directors, fuzzy=True)) == [31, 32]
     assert values(search_page(graph, directors, fuzzy=True, limit=1, offset=1)) == [32]
-    pattern = triplets(graph, {"display_name": "Director Ash"}, target={"display_name": "Alder Ltd"})
-    assert values(pattern, "edge.edge_type") == ["officer_of"]
+    ash, alder = {"display_name": "Director Ash"}, {"display_name": "Alder Ltd"}
+    assert values(triplets(graph, source=ash, target=alder), "edge.edge_type") == ["officer_of"]
 
 
 def test_an_empty_delivery_gives_an_empty_graph_but_a_missing_one_fails(spark, tmp_path):
@@ -123,7 +123,8 @@ def test_lines_are_split_like_a_strict_csv_reader(spark):
 def test_refused_lines_are_quarantined_with_their_place(spark):
     officers = ["node_id,name", '"7","Ash, ""A"""', "", '8,"cut off', "9.0,Elm", "-9"]
     links = ["node_id_start,node_id_end,rel_type", "1,x,owns", "1,1"]
-    files = {"nodes-officers.csv": officers, "relationships.csv": links, "nodes-entities.csv": ["id"]}
+    files = {"nodes-officers.csv": officers, "relationships.csv": links}
+    files["nodes-entities.csv"] = ["node_id,name"]
     numbered = [(1, name, n, text) for name in files for n, text in enumerate(files[name], start=1)]
     lines = frame(spark, [*numbered, (1, "readme.txt", 2, "1,2,3")], LINES)
 

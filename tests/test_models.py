@@ -72,7 +72,8 @@ def test_struck_off_entities_outscore_the_others(spark, medium_folder):
     nodes = records(medium_folder, "nodes")
     struck = {node["id"] for node in nodes if node["struck_off_date"]}
     entities = {node["id"] for node in nodes if node["node_type"] == "entity"}
-    assert sorted(row[:3] for row in scored) == sorted((n, n % 5 == 0, n in struck) for n in entities)
+    labels = [(node, node % 5 == 0, node in struck) for node in entities]
+    assert sorted(row[:3] for row in scored) == sorted(labels)
     assert all(0 <= row.score <= 1 for row in scored)
     assert held_out_separation(scored, "struck_off") > 0.7
 
@@ -101,7 +102,8 @@ def test_suggestions_foresee_later_appointments(spark, medium_folder):
             (later if recorded_at and recorded_at >= datetime(2025, 11, 1) else past).add(link)
     officers, entities = map(set, zip(*past))
     new = {(o, e) for o, e in later - past if o in officers and e in entities}
-    suggested = set(rows(models.predict_officer_links(spark, medium_folder), "officer_id", "entity_id"))
+    suggestions = models.predict_officer_links(spark, medium_folder)
+    suggested = set(rows(suggestions, "officer_id", "entity_id"))
     assert not suggested & past
     assert all(officer in officers and entity in entities for officer, entity in suggested)
     assert len(new & suggested) / len(new) > 0.5
@@ -122,7 +124,8 @@ def test_roles_are_tight_and_distances_are_to_their_means(spark, medium_folder):
         for end in ("source_id", "target_id")
     )
     kinds = [(end, kind) for end in ("source_id", "target_id") for kind in STRUCTURAL_EDGE_TYPES]
-    ids, clusters, distances = map(np.array, zip(*rows(models.node_role_clusters(spark, medium_folder))))
+    found = rows(models.node_role_clusters(spark, medium_folder))
+    ids, clusters, distances = map(np.array, zip(*found))
     assert list(ids) == sorted({node["id"] for node in records(medium_folder, "nodes")})
     points = np.log1p([[counts[node, *kind] for kind in kinds] for node in ids])
     used, own = np.unique(clusters, return_inverse=True)
@@ -135,12 +138,13 @@ def test_roles_are_tight_and_distances_are_to_their_means(spark, medium_folder):
 
 
 def test_embeddings_put_neighbors_close_together(spark, medium_folder):
-    neighbors = {n: others for n, others in brute_force.stored_neighbors(medium_folder).items() if others}
+    neighbors = brute_force.stored_neighbors(medium_folder)
+    degrees = {node: len(others) for node, others in neighbors.items() if others}
     found = models.node_embeddings(spark, medium_folder).collect()
-    assert {row.id: row.neighbor_count for row in found} == {n: len(o) for n, o in neighbors.items()}
+    assert {row.id: row.neighbor_count for row in found} == degrees
     vectors = {row.id: json.loads(row.embedding) for row in found}
     assert all(len(v) == 32 and abs(math.hypot(*v) - 1) < 1e-5 for v in vectors.values())
-    chance, ids = random.Random(5), list(neighbors)
+    chance, ids = random.Random(5), list(degrees)
     drawn = [chance.sample(ids, 2) for _ in range(20_000)]
     linked = [math.sumprod(vectors[a], vectors[b]) for a in ids for b in neighbors[a]]
     unlinked = [math.sumprod(vectors[a], vectors[b]) for a, b in drawn if b not in neighbors[a]]
@@ -154,7 +158,8 @@ def test_structures_are_unusual_only_against_their_own_jurisdiction(spark):
     posts = [(100 * e + seat, e) for e, (_, size) in boards.items() for seat in range(size)]
     edges = [(officer, officer, entity, "officer_of") for officer, entity in posts]
     graph = Graph(frame(spark, nodes, f"{NODES}, jurisdiction string"), frame(spark, edges, EDGES))
-    first, *rest = rows(outliers.unusual_structures(graph), "lead_rank", "id", "score", "main_reason")
+    leads = outliers.unusual_structures(graph)
+    first, *rest = rows(leads, "lead_rank", "id", "score", "main_reason")
     assert first == (1, 10, pytest.approx(math.log(10)), "officer_count")
     others = sorted(boards.keys() - {10})
     assert rest == [(rank, entity, 0.0, None) for rank, entity in enumerate(others, start=2)]

@@ -74,7 +74,8 @@ def test_a_neighborhood_comes_in_pieces_of_whole_records(spark, awkward_graph):
 
 def test_properties_may_be_named_like_working_columns(spark, awkward_graph):
     schema = f"{NODES}, side string, direction string, edge_type string"
-    graph = Graph(frame(spark, [(4, "Dock", "address", "a", "b", "c")], schema), awkward_graph.edges)
+    nodes = frame(spark, [(4, "Dock", "address", "a", "b", "c")], schema)
+    graph = Graph(nodes, awkward_graph.edges)
     assert rows(neighbor_nodes(graph, 6), "direction", "properties") == [("both", ("a", "b", "c"))]
 
 
@@ -88,11 +89,13 @@ def test_reach_gives_least_hops_and_returns_to_the_seed_only_by_a_self_loop(spar
 
 
 def test_reach_of_depth_one_is_the_neighbors(awkward_graph):
-    assert values(reach(awkward_graph, "1"), "node_id") == values(neighbor_nodes(awkward_graph, "1"))
+    reached = values(reach(awkward_graph, "1"), "node_id")
+    assert reached == values(neighbor_nodes(awkward_graph, "1"))
 
 
 def test_triplets_take_criteria_on_all_three_parts(awkward_graph):
-    found = triplets(awkward_graph, {"score": "1.5"}, {"edge_type": "owns"}, {"node_type": "company"})
+    source, edge, target = {"score": "1.5"}, {"edge_type": "owns"}, {"node_type": "company"}
+    found = triplets(awkward_graph, source, edge, target)
     assert rows(found, "source.id", "edge.id", "target.display_name") == [(1, 1, "A_b")]
     assert values(triplets(awkward_graph), "edge.id") == [1, 2, 3, 4, 7, 8, 9]
 

@@ -45,6 +45,12 @@ def test_owners_are_found_through_rings_but_closed_rings_have_none(spark):
     assert rows(owners) == [(2, 1, 1), (3, 1, 2), (4, 1, 1), (7, None, None), (8, None, None)]
 
 
+def test_ownership_depth_is_the_longest_chain_and_endless_below_a_ring(spark):
+    links = [(1, 2), (2, 3), (1, 3), *ring([7, 8]), (8, 9)]
+    depths = ownership.ownership_depths(graph_of(spark, links, "shareholder_of").edges, 4)
+    assert rows(depths) == [(2, 1), (3, 2), (7, 4), (8, 4), (9, 4)]
+
+
 def test_core_numbers_across_many_small_blocks(spark):
     chance, ids = random.Random(3), list(range(200))
     links = [(chance.choice(ids), chance.choice(ids)) for _ in range(60)]
@@ -61,7 +67,8 @@ def test_core_numbers_of_the_sample(spark, rough_folder):
 def test_pagerank_equals_power_iteration(spark, rough_folder):
     ids = {node["id"] for node in records(rough_folder, "nodes")}
     expected = brute_force.pagerank(ids, brute_force.stored_links(rough_folder), 20)
-    assert dict(networks.pagerank(spark, rough_folder).collect()) == pytest.approx(expected, rel=1e-10)
+    scores = dict(networks.pagerank(spark, rough_folder).collect())
+    assert scores == pytest.approx(expected, rel=1e-10)
 
 
 def test_shortest_paths_are_real_and_shortest(spark, medium_folder):

@@ -48,9 +48,10 @@ def test_distinct_counts_are_estimated_within_five_percent(spark, medium_folder)
     links = defaultdict(list)
     for edge in records(medium_folder, "edges"):
         link, dataset = (edge["source_id"], edge["target_id"]), edge["dataset"]
-        groups = [("type", dataset, edge["edge_type"]), ("dataset", dataset, None), ("all", None, None)]
-        for group in groups if None not in link else []:
-            links[group].append(link)
+        if None not in link:
+            links["type", dataset, edge["edge_type"]].append(link)
+            links["dataset", dataset, None].append(link)
+            links["all", None, None].append(link)
     summary = rows(quality.approx_graph_summary(spark, medium_folder))
     assert len(summary) == len(links)
     for row in summary:

@@ -35,7 +35,9 @@ def read_value(column: str, text: str):
 
 def answer(tables: dict, search: dict) -> tuple[str, list[tuple]]:
     defaults = {"table_name": "nodes", "page_limit": 25, "page_offset": 0, "criteria": []}
-    name, limit, offset, criteria = (d if search[k] is None else search[k] for k, d in defaults.items())
+    name, limit, offset, criteria = (
+        default if search[field] is None else search[field] for field, default in defaults.items()
+    )
     wanted = {c and c["column_name"]: c and c["wanted"] for c in criteria}
     if not 0 <= limit <= 100 or offset < 0:
         return "bad_page", []
@@ -54,7 +56,9 @@ def answer(tables: dict, search: dict) -> tuple[str, list[tuple]]:
             return "bad_value", []
 
     def holds(cell, value) -> bool:
-        return cell is not None and contains_fuzzily(str(cell), value) if search["fuzzy"] else cell == value
+        if search["fuzzy"]:
+            return cell is not None and contains_fuzzily(str(cell), value)
+        return cell == value
 
     matches = [
         (row["id"], row[f"{name[:-1]}_type"], row.get("display_name"))
@@ -78,7 +82,8 @@ def test_the_sample_searches(spark, rough_folder, tables):
     sizes = Counter(row[0] for row in pages)
     assert rows(searches.search_validation(spark, rough_folder)) == statuses
     assert rows(searches.search_pages(spark, rough_folder)) == pages
-    assert rows(searches.search_count(spark, rough_folder)) == [(n, s, sizes[n]) for n, s in statuses]
+    counts = [(number, status, sizes[number]) for number, status in statuses]
+    assert rows(searches.search_count(spark, rough_folder)) == counts
 
 
 def test_pages_far_down_a_result(spark, rough_folder, tables):
@@ -100,7 +105,7 @@ def test_values_must_be_plainly_spelled(spark, rough_folder):
         "id": ["9223372036854775808", "+1", " 1", "1\n", ""],
         "share_capital": ["1e3", "NaN", ".5", "5.", "1d"],
         "incorporation_date": ["2023-02-29", "2023-2-1", "2023", "2023-02-01 00:00:00"],
-        "updated_at": ["2025-01-31", "2025-01-31T10:00:00", "2025-01-31 24:00:00", "2025-01-31 10:00:60"],
+        "updated_at": [f"2025-01-31{time}" for time in ("", "T10:00:00", " 24:00:00", " 10:00:60")],
     }
     cases = [
         ({"column_name": column, "wanted": text}, status)
@@ -108,9 +113,10 @@ def test_values_must_be_plainly_spelled(spark, rough_folder):
         for column, texts in examples.items()
         for text in texts
     ] + [(None, "bad_column")]
-    saved = frame(spark, [(n, None, None, None, None, [c]) for n, (c, _) in enumerate(cases)], SEARCHES)
-    checked = validate_searches(open_graph(spark, rough_folder), saved)
-    assert rows(checked, "search_id", "status") == [(n, status) for n, (_, status) in enumerate(cases)]
+    criteria, statuses = zip(*cases)
+    saved = [(number, None, None, None, None, [only]) for number, only in enumerate(criteria)]
+    checked = validate_searches(open_graph(spark, rough_folder), frame(spark, saved, SEARCHES))
+    assert rows(checked, "search_id", "status") == list(enumerate(statuses))
 
 
 def test_a_table_of_refused_searches_has_no_pages(spark, awkward_graph):

@@ -114,7 +114,8 @@ def test_fuzzy_join_equals_matching_every_pair_even_in_several_passes(spark):
 
 def test_many_terms_are_read_as_the_type_of_the_column(spark, awkward_graph):
     terms = frame(spark, [(1, "01.5"), (2, "plenty"), (3, None), (4, "-0")], TERMS)
-    assert rows(search_many(awkward_graph.nodes, terms, "score"), "term_id", "id") == [(1, 1), (4, 4)]
+    found = search_many(awkward_graph.nodes, terms, "score")
+    assert rows(found, "term_id", "id") == [(1, 1), (4, 4)]
 
 
 def test_each_term_can_be_limited_to_its_first_page(spark, awkward_graph):
@@ -139,8 +140,8 @@ def test_no_near_match_is_missed_among_similar_short_names(spark):
     spellings = ["".join(chance.choices("aaAb 𠀋", k=chance.randint(3, 10))) for _ in range(500)]
     names = [(number % 350, name) for number, name in enumerate([*spellings[:400], None, ""])]
     terms = list(enumerate([*spellings[380:], None]))
-    found = screen_near(frame(spark, names, "id bigint, display_name string"), frame(spark, terms, TERMS))
-    assert rows(found) == near_matches(names, terms)
+    nodes = frame(spark, names, "id bigint, display_name string")
+    assert rows(screen_near(nodes, frame(spark, terms, TERMS))) == near_matches(names, terms)
 
 
 def test_near_matches_of_the_sample_watchlist(spark, rough_folder):

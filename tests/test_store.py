@@ -60,7 +60,7 @@ def test_a_written_graph_is_whole_and_sorted(spark, rough_folder, tmp_path):
         assert copy.table(name).schema == graph.table(name).schema
         assert_same_rows(rows(copy.table(name)), rows(graph.table(name)))
         parts = sorted((tmp_path / f"{name}.parquet").glob("part-*"))
-        keys = [value for part in parts for value in pq.read_table(part)[key].drop_null().to_pylist()]
+        keys = pq.read_table(parts)[key].drop_null().to_pylist()
         assert all(a <= b for a, b in pairwise(keys))
 
 
@@ -116,7 +116,8 @@ def test_every_sample_row_is_exported_with_its_properties(spark, rough_folder):
     packed = [row.asDict(True) for row in tables.node_properties(spark, rough_folder).collect()]
     stored = [(n["id"], n["display_name"], n["note"]) for n in records(rough_folder, "nodes")]
     for shaped in (nodes, packed):
-        assert_same_rows([(n["id"], n["display_name"], n["properties"]["note"]) for n in shaped], stored)
+        carried = [(n["id"], n["display_name"], n["properties"]["note"]) for n in shaped]
+        assert_same_rows(carried, stored)
     assert exported.count() == len(stored) + len(records(rough_folder, "edges"))
 
 

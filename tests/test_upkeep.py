@@ -12,11 +12,13 @@ from tests.support import EDGES, assert_same_rows, frame, rows, values
 
 def test_upserted_nodes_keep_their_properties(spark, rough_folder, tmp_path):
     changes = upkeep.upsert_nodes(spark, rough_folder, str(tmp_path))
-    stored, merged = (read_table(spark, folder, "nodes") for folder in (rough_folder, str(tmp_path)))
+    stored = read_table(spark, rough_folder, "nodes")
+    merged = read_table(spark, str(tmp_path), "nodes")
     assert merged.schema == stored.schema
     assert rows(merged, "id", "display_name", "node_type") == [row[:3] for row in rows(changes)]
     old_properties, new_properties = (t.drop("display_name", "node_type") for t in (stored, merged))
-    assert values(new_properties.subtract(old_properties)) == values(changes.where("action = 'insert'"))
+    inserted = values(changes.where("action = 'insert'"))
+    assert values(new_properties.subtract(old_properties)) == inserted
 
     again = maintenance.upsert_nodes(merged, read_delivered_nodes(spark, rough_folder))
     assert_same_rows(rows(again.nodes), rows(merged))
