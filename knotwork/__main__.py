@@ -14,8 +14,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     jobs = all_jobs()
     if options.command == "list":
-        for name, job in jobs.items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        lines = [f"{name:30}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs.items()]
+        print("".join(lines), end="")
         return
 
     if options.job not in jobs:

@@ -58,7 +58,7 @@ def strong_component_labels(arcs: DataFrame) -> DataFrame:
             "id", F.struct("ancestor", "descendant").alias("firsts")
         )
         arcs = staged(
-            attach(arcs, unsettled, "source_id", "target_id")
+            attach(arcs, unsettled, "source_id", "target_id", how="inner")
             .where("source_firsts = target_firsts")
             .select("source_id", "target_id")
         )
@@ -72,7 +72,7 @@ def follow_picks(picks: DataFrame) -> DataFrame:
     picks = staged(picks)
     lower = "if(xxhash64(next) < xxhash64(pick), next, pick) AS label"
     labels = (
-        skew_join(picks, picks.toDF("pick", "next"), "pick")
+        skew_join(picks, picks.toDF("pick", "next"), "pick", "left")
         .selectExpr("id", lower)
         .where("id IS NOT NULL")
     )
@@ -98,7 +98,7 @@ def name_groups(labels: DataFrame, least_id: str, size: str) -> DataFrame:
     """Replace each `label` by the least id and the number of the ids that carry it."""
     labels = staged(labels)
     groups = labels.groupBy("label").agg(F.min("id").alias(least_id), F.count("*").alias(size))
-    return skew_join(labels, groups, "label").drop("label")
+    return skew_join(labels, groups, "label", "left").drop("label")
 
 
 def _trim(arcs: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def merge_same_as(edges: DataFrame) -> Merged:
 
 def _to_canonical(edges: DataFrame, clusters: DataFrame) -> DataFrame:
     moved = clusters.where("id != canonical_id").select("id", "canonical_id")
-    return attach(edges, moved, "source_id", "target_id", how="left").selectExpr(
+    return attach(edges, moved, "source_id", "target_id").selectExpr(
         "id",
         "coalesce(source_canonical_id, source_id) AS source_id",
         "coalesce(target_canonical_id, target_id) AS target_id",

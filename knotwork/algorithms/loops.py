@@ -17,6 +17,9 @@ from knotwork.plans.staging import discard, staged, union_staged
 # Steps of a walk that run as one query, sharing a single shuffle or broadcast of the links.
 _STEPS_PER_QUERY = 4
 
+# More visited levels are merged into one table, so that a deep search does not keep slowing down.
+_MAX_VISITED_TABLES = 16
+
 
 def breadth_first(
     start: DataFrame,
@@ -39,7 +42,7 @@ def breadth_first(
     """
     place = [*search, "id"]
     arrival = [*search, F.col("neighbor_id").alias("id")]
-    levels, reached = [], start
+    levels, visited, reached = [], [], start
     for hop in count():
         levels.append(staged(reached.withColumn("hop", F.lit(hop))))
         frontier = levels[-1].where(go_on)
@@ -47,8 +50,10 @@ def breadth_first(
             return levels
         steps = skew_join(frontier, links, "id").where(follow)
         merged = steps.groupBy(*arrival).agg(*merge) if merge else steps.select(*arrival).distinct()
-        visited = union_staged(levels[-2:] if symmetric else levels)
-        reached = merged.join(visited, place, "left_anti")
+        visited = levels[-2:] if symmetric else [*visited, levels[-1]]
+        if len(visited) > _MAX_VISITED_TABLES:
+            visited = [staged(union_staged(visited))]
+        reached = merged.join(union_staged(visited), place, "left_anti")
 
 
 def weighted_walks(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.loops import breadth_first
-from knotwork.operators.topology import SimpleGraph
+from knotwork.operators.topology import SimpleGraph, pair_ends
 from knotwork.plans.joins import among, attach, flag_among, skew_join
 from knotwork.plans.staging import staged, union_staged
 
@@ -24,8 +24,7 @@ def shortest_paths(simple: SimpleGraph, pairs: DataFrame, max_hops: int = 4) ->
     """
     ends = ["from_id", "to_id"]
     asked = staged(among(pairs.select(*ends).distinct(), simple.ids, *ends))
-    end_ids = asked.select(F.explode(F.array(*ends)).alias("id")).distinct()
-    climbs = _climbs(simple, end_ids, max_hops)
+    climbs = _climbs(simple, pair_ends(asked), max_hops)
 
     ascents = climbs.selectExpr("id AS from_id", "summit", "path AS ascent")
     descents = climbs.selectExpr("id AS to_id", "summit", "reverse(path) AS descent")

@@ -8,7 +8,7 @@ from knotwork.graph import Graph
 from knotwork.operators.lookup import flag_known_ends, node_ids
 from knotwork.operators.neighbors import DIRECTIONS, Seeds, seed_table
 from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import flag_among, skew_join, union_all
+from knotwork.plans.joins import attach, flag_among, union_all
 from knotwork.plans.partitions import side_by_side
 from knotwork.plans.staging import staged, union_staged
 
@@ -90,14 +90,14 @@ def estimate_reach_sizes(simple: SimpleGraph, max_hops: int = 3, precision: int
     for hops in range(2, max_hops + 1):
         # An id receives its own row too, which carries along the sizes found so far.
         own_sizes = [
-            F.expr(f"max(if(id = neighbor_id, within_{fewer}, NULL)) AS within_{fewer}")
+            F.expr(f"max(if(id = neighbor_id, neighbor_within_{fewer}, NULL)) AS within_{fewer}")
             for fewer in range(1, hops)
         ]
         size = F.greatest(F.hll_sketch_estimate("ball"), f"within_{hops - 1}")
         balls = (
-            skew_join(closed, staged(balls).withColumnRenamed("id", "neighbor_id"), "neighbor_id")
+            attach(closed, staged(balls), "neighbor_id")
             .groupBy("id")
-            .agg(*own_sizes, F.hll_union_agg("ball").alias("ball"))
+            .agg(*own_sizes, F.hll_union_agg("neighbor_ball").alias("ball"))
             .withColumn(f"within_{hops}", size)
         )
     return balls.drop("ball")

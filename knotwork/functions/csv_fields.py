@@ -28,3 +28,9 @@ def field(line: Column, position: int) -> Column:
     """The unquoted field at `position` (from 1) of a well-formed line; null if empty or absent."""
     pattern = rf'\A(?:{_FIELD},){{{position - 1}}}"?+((?<="){_QUOTED_TEXT}|[^",]*+)'
     return empty_to_null(F.replace(F.regexp_extract(line, pattern, 1), F.lit('""'), F.lit('"')))
+
+
+def integer_field(line: Column, position: int) -> Column:
+    """The `field` as a bigint if it is an optional minus and ASCII digits in range; else null."""
+    pattern = rf'\A(?:{_FIELD},){{{position - 1}}}("?+)(-?[0-9]++)\1(?:,|\z)'
+    return F.regexp_extract(line, pattern, 2).try_cast("bigint")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 def name_key(name: Column | str) -> Column:
     """A name in lower case with white space collapsed and trimmed. Accents and marks stay."""
-    return F.trim(F.regexp_replace(F.lower(name), r"\s+", " "))
+    # A single space needs no replacing, so most names pass through untouched.
+    return F.trim(F.regexp_replace(F.lower(name), r"\s(?:\s++|(?<! ))", " "))
 
 
 def country_list(codes: Column | str) -> Column:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.text import country_list, name_key
+from knotwork.functions.values import empty_to_null
 from knotwork.graph import NODE_COLUMNS, Graph
 from knotwork.learning.classifier import is_held_out, score_examples
 from knotwork.operators.lookup import node_records
 from knotwork.operators.patterns import common_neighbors
-from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import attach, skew_join
+from knotwork.operators.topology import pair_ends
+from knotwork.plans.joins import among, attach, skew_join
 from knotwork.plans.staging import staged
 
 # What is compared between the two records `a` and `b`. Each figure is the same in either order.
@@ -36,8 +37,9 @@ def score_duplicate_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     """
     is_same_as = F.regexp_replace(F.lower("edge_type"), r"(?U)[\s_]", "").eqNullSafe("sameas")
     evidence = graph.edges.where(~is_same_as)
-    compared = common_neighbors(SimpleGraph.of(Graph(graph.nodes, evidence)), pairs)
-    described = attach(compared, staged(_profiles(graph.nodes)), "from_id", "to_id", how="left")
+    compared = common_neighbors(Graph(graph.nodes, evidence), pairs)
+    profiles = staged(_profiles(graph.nodes, pair_ends(pairs)))
+    described = attach(compared, profiles, "from_id", "to_id")
     examples = described.withColumnsRenamed({"from_profile": "a", "to_profile": "b"}).select(
         "pair_id",
         is_held_out("pair_id").alias("held_out"),
@@ -47,11 +49,12 @@ def score_duplicate_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     return score_examples(examples, "same_party", list(_FEATURES)).drop(*_FEATURES)
 
 
-def _profiles(nodes: DataFrame) -> DataFrame:
-    records = node_records(nodes.select(*NODE_COLUMNS, "country_codes", "dataset")).withColumn(
-        "name", F.nullif(name_key("display_name"), F.lit(""))
-    )
-    namesakes = records.groupBy("name").agg(F.count("*").alias("namesakes"))
+def _profiles(nodes: DataFrame, ids: DataFrame) -> DataFrame:
+    """What is compared about each of the `ids`. `namesakes` counts all rows with its name."""
+    name = empty_to_null(name_key("display_name")).alias("name")
+    rows = among(nodes.select(*NODE_COLUMNS, "country_codes", "dataset"), ids, "id")
+    records = node_records(rows).select("*", name)
+    namesakes = nodes.groupBy(name).agg(F.count("*").alias("namesakes"))
     words = F.regexp_extract_all("name", F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
     countries = country_list("country_codes").alias("countries")
     profile = F.struct("node_type", "dataset", "name", "namesakes", words, countries)

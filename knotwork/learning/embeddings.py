@@ -19,9 +19,9 @@ def node_embeddings(
     axes = [f"x{index}" for index in range(dimensions)]
     scale = f"1 / sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS scale"
     closed = simple.adjacency.union(simple.ids.selectExpr("id", "id"))
-    # The starting vectors are a function of the id, so the first step needs no join.
+    # Starting vectors are a function of the id, so the first step moves ids instead of vectors.
     hashed = [f"double(hash({seed:d}, {n}, neighbor_id)) AS {axis}" for n, axis in enumerate(axes)]
-    received = closed.selectExpr("id", *hashed)
+    received = closed.hint("rebalance", "id").selectExpr("id", *hashed)
     for _ in range(steps):
         vectors = (
             received.groupBy("id")
@@ -30,5 +30,6 @@ def node_embeddings(
             .selectExpr("*", scale)
             .selectExpr("id", "neighbor_count", *(f"float({a} * scale) AS {a}" for a in axes))
         )
-        received = skew_join(closed, vectors.withColumnRenamed("id", "neighbor_id"), "neighbor_id")
+        sent = vectors.withColumnRenamed("id", "neighbor_id")
+        received = skew_join(closed, sent, "neighbor_id", "left")
     return vectors.select("id", "neighbor_count", F.array(*axes).alias("embedding"))

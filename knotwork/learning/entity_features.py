@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from knotwork.operators.companies import entity_ties
 from knotwork.operators.topology import complete_edges
 from knotwork.plans.joins import skew_join
+from knotwork.plans.staging import staged
 from knotwork.vocabulary import INTERMEDIARY_OF, OFFICER_OF, REGISTERED_ADDRESS, SHAREHOLDER_OF
 
 # What the party at the other end of each structural edge is to an entity.
@@ -15,12 +16,12 @@ ROLES = {
     "intermediary": INTERMEDIARY_OF,
     "address": REGISTERED_ADDRESS,
 }
-PARTY = ["edge_type", "party_id"]
+PARTY = ["party_id", "edge_type"]
 
 
 def distinct_ties(edges: DataFrame) -> DataFrame:
-    """The distinct `entity_ties` that have both ends."""
-    return entity_ties(complete_edges(edges)).distinct()
+    """The distinct `entity_ties` that have both ends, staged."""
+    return staged(entity_ties(complete_edges(edges)).distinct())
 
 
 def party_features(ties: DataFrame) -> DataFrame:
@@ -33,4 +34,4 @@ def party_features(ties: DataFrame) -> DataFrame:
     for role, edge_type in ROLES.items():
         figures.append(F.expr(f"count_if(edge_type = '{edge_type}') AS {role}_count"))
         figures.append(F.expr(f"max(if(edge_type = '{edge_type}', crowd, 0)) AS {role}_crowd"))
-    return skew_join(ties, crowds, PARTY).groupBy("id").agg(*figures)
+    return skew_join(ties, crowds, PARTY, "left").groupBy("id").agg(*figures)

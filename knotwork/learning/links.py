@@ -30,7 +30,8 @@ def suggest_appointments(edges: DataFrame, k: int = 10, hub_degree: int = 50) ->
     entities = posts.select("entity_id").distinct()
     adjacency = both_ways(staged(unordered_links(edges)))
     degrees = adjacency.groupBy("id").agg(F.count("*").alias("degree"))
-    links = staged(skew_join(adjacency, degrees, "id").withColumn("factor", 1 / F.col("degree")))
+    shares = degrees.withColumn("factor", 1 / F.col("degree"))
+    links = staged(skew_join(adjacency, shares, "id", "left"))
     from_hub = F.col("degree") > hub_degree
 
     first_steps = among(links, posts.select("officer_id").distinct(), "id").selectExpr(

@@ -43,7 +43,7 @@ def unusual_structures(graph: Graph) -> DataFrame:
     )
     reason = F.struct("surprise", "measure")
     scores = (
-        skew_join(values, surprises, ["peers", "measure", "value"])
+        skew_join(values, surprises, ["peers", "measure", "value"], "left")
         .groupBy("id")
         .agg(
             # Decimals add up alike in any order, so equal entities get equal scores.

@@ -24,7 +24,7 @@ def strike_off_risk(graph: Graph) -> DataFrame:
     entities of those parties. `status` and `note` would give the answer away and are not read.
     """
     entities = staged(_properties(graph.nodes))
-    ties = staged(distinct_ties(graph.edges))
+    ties = distinct_ties(graph.edges)
     parties = party_features(ties)
     sizes = parties.select("id", *(F.log1p(name).alias(name) for name in parties.columns[1:]))
     examples = entities.join(sizes, "id", "left").join(_peer_fate(ties, entities), "id", "left")
@@ -58,10 +58,10 @@ def _peer_fate(ties: DataFrame, entities: DataFrame) -> DataFrame:
     """
     rate = entities.where("NOT held_out").selectExpr("avg(int(struck_off))").first()[0] or 0.0
     excess = F.when(~F.col("held_out"), F.col("struck_off").cast("double") - rate)
-    labeled = skew_join(ties, entities.select("id", excess.alias("own")), "id")
+    labeled = skew_join(ties, entities.select("id", excess.alias("own")), "id", "left")
     records = labeled.groupBy(*PARTY).agg(
         F.sum("own").alias("excess"), F.count("own").alias("peers")
     )
     others = f"(excess - coalesce(own, 0)) / (peers - int(own IS NOT NULL) + {_PRIOR_PEERS})"
     peer_fate = F.avg(F.expr(others)).alias("peer_fate")
-    return skew_join(labeled, records, PARTY).groupBy("id").agg(peer_fate)
+    return skew_join(labeled, records, PARTY, "left").groupBy("id").agg(peer_fate)

@@ -71,4 +71,4 @@ def sample_neighbors(simple: SimpleGraph, size: int = 25, seed: int = 0) -> Data
     counts = simple.degrees.withColumnRenamed("degree", "neighbor_count")
     lot = F.xxhash64(F.lit(seed), "id", "neighbor_id")
     drawn = top_k(simple.adjacency, ["id"], [lot, F.col("neighbor_id")], size, "draw")
-    return skew_join(drawn.drop("draw"), counts, "id")
+    return skew_join(drawn.drop("draw"), counts, "id", "left")

@@ -121,7 +121,7 @@ def extract_subgraph(graph: Graph, core: Criteria) -> Cut:
     )
     members = staged(candidates.join(node_ids(graph.nodes), "id"))
 
-    edges = attach(graph.edges, members, "source_id", "target_id")
+    edges = attach(graph.edges, members, "source_id", "target_id", how="inner")
     subgraph = Graph(
         among(graph.nodes, members.select("id"), "id"),
         edges.select(*map(column, graph.edges.columns)),

@@ -1,7 +1,8 @@
 """One-hop expansion and neighbor counts.
 
-`seeds` is a single id (a number, or text as a user typed it), a DataFrame with `seed_id` and
-perhaps its own `direction` column, or `EVERY_NODE`. The direction is 'out', 'in' or 'both'.
+`seeds` is a single id (a number, or text as a user typed it), a DataFrame of such ids as
+`seed_id`, perhaps with its own `direction` column, or `EVERY_NODE`. The direction is 'out', 'in'
+or 'both'.
 
 Only an edge's far end has to be a known node. Parallel edges each count, a self-loop is
 followed twice under 'both', and a far end with several rows repeats the edge for each.
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.columns import any_of, ascending
-from knotwork.functions.ids import read_node_ref
+from knotwork.functions.ids import parse_node_ref, read_node_ref
 from knotwork.graph import NODE_COLUMNS, Graph
 from knotwork.operators.lookup import node_records
 from knotwork.operators.shapes import edge_fields, pack_properties
@@ -76,7 +77,7 @@ def neighborhood(
     )
     ranked = number_within(reached, _RESPONSE, ascending("id"), "rank")
     records = _packed_records(graph.nodes, ranked).select("id", F.struct("*").alias("node"))
-    entries = skew_join(ranked, records, "id").selectExpr(
+    entries = skew_join(ranked, records, "id", "left").selectExpr(
         *_RESPONSE, f"(rank - 1) div {piece_size:d} AS piece", "node", "edges"
     )
     first_pieces = _responses(graph, seeds, direction).selectExpr("*", "0L AS piece")
@@ -123,13 +124,14 @@ def degree_by_type(graph: Graph) -> DataFrame:
     """The `neighbor_counts` of every id for all three directions, side by side."""
     steps = incidences(graph.edges).where("seed_id IS NOT NULL")
     return (
-        skew_join(steps, far_end_types(graph.nodes), "neighbor_id")
+        skew_join(steps, far_end_types(graph.nodes), "neighbor_id", "left")
         .groupBy("seed_id", "node_type")
         .agg(
             F.expr("sum(if(side = 'out', copies, 0)) AS out_count"),
             F.expr("sum(if(side = 'in', copies, 0)) AS in_count"),
             F.expr("sum(copies) AS both_count"),
         )
+        .where("both_count > 0")
     )
 
 
@@ -171,6 +173,8 @@ def seed_table(graph: Graph, seeds: Seeds, **defaults: str | int) -> DataFrame:
     elif not isinstance(seeds, DataFrame):
         seed = F.lit(read_node_ref(seeds)).cast("bigint")
         seeds = graph.spark.range(1).select(seed.alias("seed_id"))
+    elif dict(seeds.dtypes)["seed_id"] == "string":
+        seeds = seeds.withColumn("seed_id", parse_node_ref(F.col("seed_id")))
     missing = {name: F.lit(value) for name, value in defaults.items() if name not in seeds.columns}
     return seeds.withColumns(missing).select("seed_id", *defaults)
 

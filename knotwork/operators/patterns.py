@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from knotwork.graph import Graph
 from knotwork.operators.lookup import node_labels, with_names
 from knotwork.operators.search import Criteria, meets
-from knotwork.operators.topology import SimpleGraph, links_of_type
+from knotwork.operators.topology import SimpleGraph, adjacency_of, links_of_type, pair_ends
 from knotwork.plans.joins import attach, skew_join
 from knotwork.plans.staging import staged
 from knotwork.vocabulary import OFFICER_OF, REGISTERED_ADDRESS
@@ -77,14 +77,16 @@ def officer_address_paths(graph: Graph) -> DataFrame:
     )
 
 
-def common_neighbors(simple: SimpleGraph, pairs: DataFrame) -> DataFrame:
+def common_neighbors(graph: Graph, pairs: DataFrame) -> DataFrame:
     """Add `from_degree`, `to_degree`, `common_count` and `jaccard` to (`from_id`, `to_id`) rows.
 
     Only the end with fewer neighbors is expanded, once per distinct pair, and each of its
     neighbors is looked up at the other end. A pair with a hub costs no more than any other.
     """
+    adjacency = staged(adjacency_of(graph, pair_ends(pairs)))
+    degrees = adjacency.groupBy("id").agg(F.count("*").alias("degree"))
     sized = staged(
-        attach(pairs, simple.degrees, "from_id", "to_id", how="left")
+        attach(pairs, degrees, "from_id", "to_id")
         .fillna({"from_degree": 0, "to_degree": 0})
         .selectExpr(
             "*",
@@ -95,8 +97,8 @@ def common_neighbors(simple: SimpleGraph, pairs: DataFrame) -> DataFrame:
     ends = ["lesser", "greater"]
     distinct_pairs = sized.select(*ends).where("lesser != greater").distinct()
     shared = (
-        skew_join(distinct_pairs, simple.adjacency.toDF("lesser", "via"), "lesser")
-        .join(simple.adjacency.toDF("greater", "via"), ["greater", "via"], "left_semi")
+        skew_join(distinct_pairs, adjacency.toDF("lesser", "via"), "lesser")
+        .join(adjacency.toDF("greater", "via"), ["greater", "via"], "left_semi")
         .groupBy(*ends)
         .agg(F.count("*").alias("shared"))
     )
@@ -128,7 +130,7 @@ def triangle_counts(simple: SimpleGraph) -> DataFrame:
     )
     steps = onward.withColumn("second", F.explode("after_first"))
     triangles = (
-        skew_join(steps, onward.toDF("second", "after_second"), "second")
+        skew_join(steps, onward.toDF("second", "after_second"), "second", "left")
         .selectExpr("first", "second", "explode(array_intersect(after_first, after_second)) third")
         .selectExpr("explode(array(first, second, third)) AS id")
         .groupBy("id")

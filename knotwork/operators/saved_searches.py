@@ -81,12 +81,17 @@ def answer_searches(graph: Graph, searches: DataFrame) -> DataFrame:
     is_deep = F.col("page_end") > MAX_TOP_K
     shallow_end = F.max(F.when(~is_deep, F.col("page_end")))
     any_deep, depth = runnable.agg(F.bool_or(is_deep), shallow_end).first()
-    shallow = _matches(graph, runnable.where(~is_deep))
-    ranked = top_k(shallow, ["search_id"], order, depth or 1, "rank")
-    if any_deep:
-        deep = staged(_matches(graph, runnable.where(is_deep)))
-        ranked = ranked.unionByName(number_within(deep, ["search_id"], order, "rank"))
-    return ranked.where("rank > page_offset AND rank <= page_end").selectExpr(
+
+    def pages(deep: bool) -> DataFrame:
+        matches = _matches(graph, runnable.where(is_deep == deep))
+        if deep:
+            ranked = number_within(staged(matches), ["search_id"], order, "rank")
+        else:
+            ranked = top_k(matches, ["search_id"], order, depth or 1, "rank")
+        return staged(ranked.where("rank > page_offset AND rank <= page_end"))
+
+    kinds = [False, True] if any_deep else [False]
+    return union_all(side_by_side(graph.spark, pages, kinds)).selectExpr(
         "search_id",
         "int(rank - page_offset) AS page_position",
         "id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from knotwork.graph import Graph
 from knotwork.operators.lookup import node_ids
+from knotwork.operators.neighbors import followed_edges
 from knotwork.plans.joins import among
 from knotwork.plans.staging import staged
 
@@ -35,6 +36,19 @@ class SimpleGraph:
         return self.adjacency.groupBy("id").agg(F.count("*").alias("degree"))
 
 
+def adjacency_of(graph: Graph, ids: DataFrame) -> DataFrame:
+    """The rows of `SimpleGraph.adjacency` for some distinct `ids`, without deriving all others."""
+    known = node_ids(graph.nodes)
+    steps = followed_edges(graph, among(ids, known, "id").toDF("seed_id"))
+    pairs = steps.where("seed_id != neighbor_id").selectExpr("seed_id AS id", "neighbor_id")
+    return among(pairs.distinct(), known, "neighbor_id")
+
+
+def pair_ends(pairs: DataFrame) -> DataFrame:
+    """The distinct ids that occur as `from_id` or `to_id`."""
+    return pairs.selectExpr("explode(array(from_id, to_id)) AS id").distinct()
+
+
 def unordered_links(pairs: DataFrame, a: str = "source_id", b: str = "target_id") -> DataFrame:
     """The distinct pairs of two different non-null ids, as `low` and `high`."""
     ends = pairs.where(f"{a} != {b}").selectExpr(f"least({a}, {b}) low", f"greatest({a}, {b}) high")

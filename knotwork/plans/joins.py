@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
+
 
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -21,26 +23,22 @@ def skew_join(
     Hot keys of `left` are always split, those of `right` in inner joins. Nothing is hinted:
     Spark broadcasts a side only if its size is under the session's threshold.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    twins = [f"_right_{key}" for key in keys]
-    types = dict(right.dtypes)
+    twins = {key: f"_right_{key}" for key in ([on] if isinstance(on, str) else on)}
+    right = right.withColumnsRenamed(twins)
+    first, *others = twins.items()
     # Joins of one table to both ends of an edge get the same mask, and so share its shuffle.
-    mask = zlib.crc32(f"{how} {list(types.values())}".encode())
-    equal = [f"{key} = {twin}" for key, twin in zip(keys, twins)]
-    if types[keys[0]] == "bigint":
-        # Masking an id in place keeps Spark's fast hash table for single integer keys.
-        equal[0] = f"{keys[0]} ^ {mask}L = {twins[0]} ^ {mask}L"
-    else:
-        equal.append(f"hash({mask}, {keys[0]}) = hash({mask}, {twins[0]})")
-    right = right.withColumnsRenamed(dict(zip(keys, twins)))
+    mask = zlib.crc32(f"{how} {[kind for _, kind in right.dtypes]}".encode())
+    equal = [_masked_equality(left, right, *first, mask), *(f"{a} = {b}" for a, b in others)]
     joined = left.join(right, F.expr(" AND ".join(equal)), how)
-    return joined if how in ("left_semi", "left_anti") else joined.drop(*twins)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(*twins.values())
 
 
-def attach(frame: DataFrame, facts: DataFrame, *id_columns: str, how: str = "inner") -> DataFrame:
+def attach(frame: DataFrame, facts: DataFrame, *id_columns: str, how: str = "left") -> DataFrame:
     """Look up each of `id_columns` in `facts`, which has one row per `id`.
 
     The added columns are named after the id column: `degree` for `from_id` is `from_degree`.
+    Prefer the left join even if every id is known. In an inner join Spark may broadcast a modest
+    `frame` instead of `facts`, and then one task gets all the rows of a hub.
     """
     for id_column in id_columns:
         prefix = id_column.removesuffix("_id")
@@ -77,3 +75,13 @@ def missing_from(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> Data
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def _masked_equality(left: DataFrame, right: DataFrame, key: str, twin: str, mask: int) -> str:
+    """SQL that is true exactly where `key = twin`, but partitions rows differently."""
+    key_type, twin_type = dict(left.dtypes)[key], dict(right.dtypes)[twin]
+    if {key_type, twin_type} <= _INTEGER_TYPES:
+        # Masking an id in place keeps Spark's fast hash table for single integer keys.
+        return f"{key} ^ {mask}L = {twin} ^ {mask}L"
+    comparable = key if key_type == twin_type else f"try_cast({key} AS {twin_type})"
+    return f"{key} = {twin} AND hash({mask}, {comparable}) = hash({mask}, {twin})"

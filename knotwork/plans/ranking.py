@@ -50,7 +50,8 @@ def sort_in_ranges(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Sort across partitions, letting rows that tie in `order` span several of them.
 
     The tie-breaker is the partition that a row came from. Unlike a random salt it is the same
-    when a lost task runs again.
+    when a lost task runs again. Spark reads `frame` twice, first to sample the bounds, so stage
+    an input that is costly to compute.
     """
     return (
         frame.withColumn("_origin", F.spark_partition_id())
@@ -88,7 +89,7 @@ def number_within(
     numbered = number_rows(frame, [*ascending(*by), *order], name)
     starts = numbered.groupBy(*by).agg(F.min(name).alias("_start"))
     return (
-        skew_join(numbered, starts, by)
+        skew_join(numbered, starts, by, "left")
         .withColumn(name, F.col(name) - F.col("_start") + 1)
         .drop("_start")
     )

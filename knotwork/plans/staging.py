@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 Writing a result and reading it back cuts its lineage, survives the loss of executors and gives
-Spark the true size of the result, so the next join is planned on facts instead of estimates.
+Spark its size on disk, so the next join is not planned on estimates that compound in a loop.
 """
 
 import tempfile

@@ -19,6 +19,7 @@ from knotwork.functions.columns import column
 from knotwork.functions.values import empty_to_null, parse_as
 from knotwork.graph import Graph
 from knotwork.plans.joins import union_all
+from knotwork.plans.staging import staged
 from knotwork.sources.delivery import (
     NODE_SOURCES,
     RELATIONSHIP_FIELDS,
@@ -63,7 +64,8 @@ def build_graph(
     relationships = files.join(source_folder, RELATIONSHIPS_FILE)
     edges = read_edges_csv(spark, relationships, multiline=multiline)
     # Numbering the edges has sorted them by source.
-    return write_graph(Graph(lay_out_nodes(nodes), edges), graph_folder, overwrite, lay_out=False)
+    graph = Graph(lay_out_nodes(staged(nodes)), edges)
+    return write_graph(graph, graph_folder, overwrite, lay_out=False)
 
 
 def read_nodes_csv(
@@ -92,7 +94,7 @@ def read_edges_csv(
     multiline: bool = True,
 ) -> DataFrame:
     """Edges numbered from 1. `fields` maps header names to source_id, target_id and edge_type."""
-    links = (
+    links = staged(
         _read_fields(spark, path, [*fields, *keep], multiline)
         .withColumnsRenamed(dict(fields))
         .withColumns({end: _as_id(end) for end in ("source_id", "target_id")})

@@ -7,11 +7,10 @@ these columns and gains a `reason`.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from knotwork.functions import csv_fields
 from knotwork.functions.columns import first_label
-from knotwork.functions.values import parse_as
+from knotwork.plans.staging import staged
 from knotwork.sources.delivery import (
     NODE_SOURCES,
     RELATIONSHIPS_FIELD_COUNT,
@@ -49,7 +48,7 @@ def ingest_edges(lines: DataFrame) -> Ingested:
         "batch_id",
         "line_no",
     )
-    return Ingested(assign_edge_ids(links, order_by=("batch_id", "line_no")), quarantine)
+    return Ingested(assign_edge_ids(staged(links), order_by=("batch_id", "line_no")), quarantine)
 
 
 def load_report(lines: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def _field(position: int) -> Column:
 
 
 def _id_field(position: int) -> Column:
-    return parse_as(_field(position), T.LongType())
+    return csv_fields.integer_field(F.col("line_text"), position)
 
 
 def _by_file(values: dict[str, Column]) -> Column:

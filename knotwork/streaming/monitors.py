@@ -132,7 +132,7 @@ def _recount(daily: DataFrame, arrived: DataFrame, days: int, min_sources: int)
     # Nearly all addresses have too few rows for a burst, and need not be laid out in windows.
     busy = daily.groupBy("address_id").count().where(F.col("count") >= min_sources)
     return (
-        skew_join(daily, spans.join(busy, "address_id"), "address_id")
+        skew_join(daily, staged(spans.join(busy, "address_id")), "address_id")
         .withColumn("window_start", F.explode(F.sequence(F.col("day") - (days - 1), "day")))
         .where("window_start BETWEEN first_start AND last_start")
         .groupBy("address_id", "window_start")

@@ -120,6 +120,13 @@ def test_lines_are_split_like_a_strict_csv_reader(spark):
             assert first_three == [field or None for field in [*fields, "", ""][:3]]
 
 
+def test_only_plain_integers_in_range_are_ids(spark):
+    ids = {"7": 7, '"-007"': -7, "-9223372036854775808": -(2**63), '7,"x"': 7}
+    ids |= dict.fromkeys(["", " 7", "+7", "7.0", "７", "7\n", '"7,8"', '"7"",8"', str(2**63)])
+    lines = frame(spark, [(text, f'"a,""b",{text}') for text in ids], "text string, line string")
+    assert dict(lines.select("text", csv_fields.integer_field(F.col("line"), 2)).collect()) == ids
+
+
 def test_refused_lines_are_quarantined_with_their_place(spark):
     officers = ["node_id,name", '"7","Ash, ""A"""', "", '8,"cut off', "9.0,Elm", "-9"]
     links = ["node_id_start,node_id_end,rel_type", "1,x,owns", "1,1"]

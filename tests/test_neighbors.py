@@ -43,6 +43,12 @@ def test_edges_keep_their_stored_orientation(awkward_graph):
     assert edges == [(8, "owns", 2, 6), (9, "located_at", 6, 4)]
 
 
+@pytest.mark.parametrize("id_type", ["int", "decimal(20,0)", "string"])
+def test_seeds_need_not_have_the_type_of_the_stored_ids(spark, awkward_graph, id_type):
+    seeds = spark.sql(f"SELECT CAST('006' AS {id_type}) AS seed_id")
+    assert values(neighbors(awkward_graph, seeds), "neighbor_id") == [2, 4]
+
+
 def test_an_unknown_direction_has_no_neighbors_and_no_count(awkward_graph):
     assert neighbors(awkward_graph, 1, "OUT").isEmpty()
     with pytest.raises(ValueError, match="Invalid direction"):

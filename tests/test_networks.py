@@ -45,6 +45,11 @@ def test_owners_are_found_through_rings_but_closed_rings_have_none(spark):
     assert rows(owners) == [(2, 1, 1), (3, 1, 2), (4, 1, 1), (7, None, None), (8, None, None)]
 
 
+def test_owners_are_followed_down_a_deep_chain_that_loops_back(spark):
+    chain = graph_of(spark, [*pairwise(range(19)), (18, 1)], "shareholder_of")
+    assert rows(ownership.ultimate_owners(chain.edges)) == [(n, 0, n) for n in range(1, 19)]
+
+
 def test_ownership_depth_is_the_longest_chain_and_endless_below_a_ring(spark):
     links = [(1, 2), (2, 3), (1, 3), *ring([7, 8]), (8, 9)]
     depths = ownership.ownership_depths(graph_of(spark, links, "shareholder_of").edges, 4)

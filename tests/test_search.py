@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from knotwork import search, search_many, search_page
 from knotwork.functions.text import fuzzy_pattern
+from knotwork.functions.text import name_key as key_of
 from knotwork.jobs import searches
 from knotwork.operators.screening import screen_near
 from knotwork.operators.search import all_pages, facets, search_table
@@ -124,6 +125,12 @@ def test_each_term_can_be_limited_to_its_first_page(spark, awkward_graph):
     assert rows(found, "term_id", "page_position", "id") == [(1, 1, 1), (1, 2, 5), (2, 1, 3)]
 
 
+def test_name_keys_collapse_ascii_white_space_only(spark):
+    names = ["A B", "a\tb", " A \r\n B\f", "a\vb", "a\t b", "a  b", "a\u00a0b", "É.", " ", ""]
+    keys = frame(spark, [(name,) for name in names], "name string").select("name", key_of("name"))
+    assert dict(keys.collect()) == {name: name_key(name) for name in names}
+
+
 def near_matches(nodes: list[tuple], terms: list[tuple]) -> list[tuple]:
     best = {}
     names = [(node, name_key(name)) for node, name in nodes if name is not None]
