@@ -1,5 +1,6 @@
 """The plan shapes hold up when one key has most of the rows, and filters reach the scans."""
 
+import re
 from collections import Counter
 from itertools import combinations
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from knotwork import lookup_node, neighbors, open_graph, search
 from knotwork.functions.columns import ascending
-from knotwork.jobs import neighbors as neighbor_jobs
+from knotwork.jobs.catalog import all_jobs
 from knotwork.plans.joins import skew_join
 from knotwork.plans.pairs import tiled_pairs
 from knotwork.plans.partitions import side_by_side
@@ -67,6 +68,31 @@ def test_a_hot_key_is_split_between_two_groupings(large_scale, plan_of, lopsided
     assert "skew=true" in plan_of(result, "simple")
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "lookup_batch",
+        "neighbors_batch",
+        "neighbor_count_total",
+        "neighbor_nodes",
+        "degree_by_type",
+        "triplets",
+        "sql_type_matrix",
+        "watchlist_near_matches",
+        "same_name_groups",
+        "officer_entity_address_paths",
+        "cross_border_officers",
+        "identical_boards",
+        "links_in_force_by_year",
+    ],
+)
+def test_jobs_force_no_broadcast_cross_join_or_single_task(
+    spark, small_folder, large_scale, plan_of, name
+):
+    plan = plan_of(all_jobs()[name](spark, small_folder))
+    assert not re.search("Broadcast|Cartesian|SinglePartition|Python", plan)
+
+
 @pytest.mark.parametrize("k", [2, 300])
 def test_top_k_is_cut_before_every_shuffle(plan_of, lopsided, k):
     best = top_k(lopsided, ["key"], [F.desc("n")], k, "rank")
@@ -127,6 +153,6 @@ def test_point_queries_push_their_ids_and_values_to_the_scans(spark, small_folde
 
 
 def test_triplets_read_only_the_columns_that_are_used(spark, small_folder, plan_of):
-    plan = plan_of(neighbor_jobs.triplets(spark, small_folder))
+    plan = plan_of(all_jobs()["triplets"](spark, small_folder))
     assert "EqualTo(jurisdiction,XVM)" in plan
     assert "note" not in plan and "share_pct" not in plan
