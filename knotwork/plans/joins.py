@@ -72,6 +72,15 @@ def missing_from(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> Data
     return skew_join(rows.select("*", whole_key), known, "_key", "left_anti").drop("_key")
 
 
+def broadcast_if_small(frame: DataFrame, max_bytes: int = 32 * 2**20) -> DataFrame:
+    """`frame`, marked for broadcast if its rows take at most `max_bytes` as JSON.
+
+    Measuring reads the rows once, so pass a stored or staged table. A larger one is shuffled.
+    """
+    (size,) = frame.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(frame) if (size or 0) <= max_bytes else frame
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,6 +1,7 @@
 """Ranking and numbering rows without moving a whole group, or a whole table, to one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,9 +28,11 @@ def top_k(
 
     Each map task keeps only its own first `k` rows of a group, so a hot group arrives small.
     For a large `k` even that adds up over many tasks, so their rows are merged in two steps.
+    Beyond `MAX_TOP_K` the groups are sorted across tasks instead.
     """
     if k > MAX_TOP_K:
-        raise ValueError(f"top_k keeps at most {MAX_TOP_K} rows per group; use number_within")
+        first = number_within(frame, by, order, rank).where(F.col(rank) <= k)
+        return first.withColumn(rank, F.col(rank).cast("int"))
 
     def cut(rows: DataFrame, *groups: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
@@ -65,31 +68,46 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str, start: int
     """Add the bigint column `name`, counting all rows from `start` in `order`, without gaps.
 
     Each sorted range numbers its own rows and is shifted by the sizes of the ranges before it.
-    The ranges are stored first, because their sampled bounds could differ in a second run.
     """
-    slots = sort_in_ranges(frame, order).withColumn("_slot", F.monotonically_increasing_id())
-    ranges = staged(slots).withColumn("_range", F.shiftright("_slot", _ROW_BITS))
-    # One row for each shuffle partition, however large the table is.
-    sizes = dict(ranges.groupBy("_range").count().collect())
-    offsets = [start]
-    for index in range(max(sizes, default=0)):
-        offsets.append(offsets[-1] + sizes.get(index, 0))
-    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[int(_range)]")
+    ranges, rows_before = _sorted_ranges(frame, order, F.lit(1))
     position = F.col("_slot").bitwiseAND(2**_ROW_BITS - 1)
-    return ranges.withColumn(name, offset + position).drop("_slot", "_range")
+    return ranges.withColumn(name, start + rows_before + position).drop("_slot", "_range")
+
+
+def total_before(frame: DataFrame, order: Sequence[Column], weight: str, name: str) -> DataFrame:
+    """Add the bigint column `name`: the sum of the integer `weight` over all earlier rows."""
+    ranges, earlier_ranges = _sorted_ranges(frame, order, F.col(weight))
+    in_range = Window.partitionBy("_range").orderBy("_slot")
+    earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
+    within_range = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+    return ranges.withColumn(name, earlier_ranges + within_range).drop("_slot", "_range")
 
 
 def number_within(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column], name: str
 ) -> DataFrame:
-    """Add the bigint column `name`, counting from 1 within groups of any size.
-
-    The columns `by` must not be null.
-    """
+    """Add the bigint column `name`, counting from 1 within groups of any size. Null is a group."""
     numbered = number_rows(frame, [*ascending(*by), *order], name)
-    starts = numbered.groupBy(*by).agg(F.min(name).alias("_start"))
+    numbered = numbered.withColumn("_group", F.struct(*by))
+    starts = numbered.groupBy("_group").agg(F.min(name).alias("_start"))
     return (
-        skew_join(numbered, starts, by, "left")
+        skew_join(numbered, starts, "_group", "left")
         .withColumn(name, F.col(name) - F.col("_start") + 1)
-        .drop("_start")
+        .drop("_group", "_start")
     )
+
+
+def _sorted_ranges(
+    frame: DataFrame, order: Sequence[Column], weight: Column
+) -> tuple[DataFrame, Column]:
+    """The sorted rows with their `_range` and `_slot`, and the weight of the ranges before a row's.
+
+    The ranges are stored first, because their sampled bounds could differ in a second run.
+    """
+    slots = sort_in_ranges(frame, order).withColumn("_slot", F.monotonically_increasing_id())
+    ranges = staged(slots).withColumn("_range", F.shiftright("_slot", _ROW_BITS))
+    # One row for each shuffle partition, however large the table is.
+    weights = dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
+    in_order = (weights.get(index) or 0 for index in range(max(weights, default=0)))
+    offsets = ", ".join(f"{value}L" for value in accumulate(in_order, initial=0))
+    return ranges, F.expr(f"array({offsets})[int(_range)]")
