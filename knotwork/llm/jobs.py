@@ -5,12 +5,17 @@ They read `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_i
 folder under `spark.checkpoint.dir`. Tokenizer files are in `tokenizer_dir` or $TOKENIZER_DIR.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.llm.decontamination import find_contamination
 from knotwork.llm.documents import or_empty
+from knotwork.llm.mentions import BASE_KINDS
+from knotwork.llm.near_duplicates import near_duplicate_classes
 from knotwork.llm.packing import Capacity, cut_pieces, pack_pieces
+from knotwork.llm.page_templates import extract_main_text
+from knotwork.llm.passages import find_passages
+from knotwork.llm.personal_data import find_personal_data, spans_by_document
 from knotwork.llm.quality import assess_documents
 from knotwork.llm.sharding import hilbert_shards, write_shards
 from knotwork.llm.token_planes import read_documents, write_token_planes
@@ -51,6 +56,41 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the least id among its exact and near copies as its class."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the passages of 50 words or more that a document shares with an earlier one."""
+    return find_passages(read_table(spark, data_dir, "documents")).drop("text_id")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's addresses, cards and phone numbers, and list all its private spans."""
+
+    def joined(spans: Column) -> Column:
+        listed = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(listed, ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    docs = read_table(spark, data_dir, "documents")
+    return spans_by_document(docs, find_personal_data(docs)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(joined(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+    )
+
+
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place every piece of every document in a sequence of 2,048 tokens, with its checksum."""
     pieces = training_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)

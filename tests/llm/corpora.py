@@ -1,6 +1,7 @@
 """Small corpora for the tests. All texts are made up."""
 
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,11 @@ def prose(seed, n_words: int) -> str:
     return " ".join("".join(rng.choices("abcdefghij", k=rng.randint(3, 7))) for _ in range(n_words))
 
 
+def words_of(text: str | None) -> list[str]:
+    """The words by which texts are compared for copies."""
+    return re.findall(r"[0-9a-z\x80-\U0010ffff]+", (text or "").lower())
+
+
 def odd_rows() -> list[tuple]:
     """Nulls in every column, empty and very long texts, tied ids and repeated rows."""
     return [
