@@ -20,11 +20,11 @@ def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: pa
     return frame.mapInArrow(work, from_arrow_schema(schema))
 
 
-def slices(batches: Batches, column: str) -> Batches:
-    """The same rows in batches that hold about 2 MB of `column`, plus at most one longer value."""
+def slices(batches: Batches, column: str, max_bytes: int = _SLICE_BYTES) -> Batches:
+    """The same rows in batches that hold `max_bytes` of `column`, plus at most one more value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64)
-        _, firsts = np.unique(bounds_of(sizes)[:-1] // _SLICE_BYTES, return_index=True)
+        _, firsts = np.unique(bounds_of(sizes)[:-1] // max_bytes, return_index=True)
         for start, stop in pairwise([*firsts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 

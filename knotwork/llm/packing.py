@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from knotwork.llm.batches import Batches, bounds_of, cut_bytes, map_batches, slices
 from knotwork.llm.documents import doc_id, or_empty, whole_row
-from knotwork.llm.tokenizing import shared_encoder
+from knotwork.llm.tokenizing import BYTES_PER_CALL, shared_encoder
 from knotwork.plans.partitions import on_all_cores, task_count
 from knotwork.plans.staging import staged
 
@@ -64,7 +64,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: in
     encode = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def cut(batches: Batches) -> Batches:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", BYTES_PER_CALL):
             ids, bounds = encode(batch["text"])
             sizes = np.diff(bounds)
             counts = -(-sizes // max_tokens)

@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from knotwork import files
 from knotwork.llm.batches import Batches, map_batches, rows_to_batches, slices
 from knotwork.llm.documents import doc_id, or_empty
-from knotwork.llm.tokenizing import ID_TYPE, shared_encoder
+from knotwork.llm.tokenizing import BYTES_PER_CALL, ID_TYPE, shared_encoder
 from knotwork.plans.partitions import task_count
 from knotwork.plans.ranking import sort_in_ranges, total_before
 from knotwork.plans.staging import staged
@@ -163,7 +163,7 @@ def _blocks(batches: Batches, encode: Callable, size: int) -> Iterator[tuple[np.
         written += size
         return block, begun
 
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", BYTES_PER_CALL):
         ids, bounds = encode(batch["text"])
         starts = bounds[:-1] + written + len(waiting)
         documents.extend(zip(batch["doc_id"].to_pylist(), starts, np.diff(bounds), strict=True))

@@ -4,27 +4,36 @@ Most of a tokenizer's time goes into words that it has seen before. So texts are
 that no token spans, each distinct word is encoded once, and Arrow copies its ids into place.
 """
 
-import json
 import os
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from knotwork.llm.batches import cut_bytes, raw_bytes
+from knotwork.llm.batches import bounds_of, cut_bytes, raw_bytes
 
 # Ids travel between operators as binaries of little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 
-_MAX_CACHED_WORDS = 400_000
-_MAX_CACHED_LENGTH = 40
-_WORDS_PER_CALL = 4096
+# Each call hashes the known words again, so it should bring about this much text.
+BYTES_PER_CALL = 12 * 2**20
+
+_MAX_KNOWN_BYTES = 80 * 2**20
+_AT_ONCE = 128
+
+# A space or line feed, and letters whose length in bytes does not depend on their case.
+_PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+$"
+
+# How byte-level vocabularies spell a space and a line feed.
+_SPACE_SYMBOLS = "ĠĊ"
 
 # A text with every kind of cut, on which a tokenizer must give the same ids whole and in words.
-_PROBE = "It's one, two.  Of the 1,024.50...\n\nété à\tB. c,\n d\u00a0 e \u0301f.g (h).\r\n'll x.\n"
+_PROBE = "It's one, two.  Of the 1,024.50...\n\nété, à\tB. c,\n d\u00a0 e \u0301f.g (h).\r\n'll x.\n"
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -63,44 +72,68 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self.by_word = "ByteLevel" in json.dumps(json.loads(definition).get("pre_tokenizer"))
+        self._letter_bytes = _letter_bytes(self._tokenizer)
+        self._words = self._ids = pa.array([], pa.binary())
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = " x ".join([*added, _PROBE])
-        if [self.encode(pa.array([probe]))[0].tobytes()] != self._encode_each([probe.encode()]):
-            self.by_word = False
+        probe = pa.array([" x ".join([*added, _PROBE])])
+        self.by_word = "ByteLevel" in str(self._tokenizer.pre_tokenizer) and np.array_equal(
+            self._encode_by_word(probe)[0], self._encode_each(probe)[0]
+        )
 
     def encode(self, texts: pa.Array) -> Encoded:
         """The ids of all `texts`, end to end, and the bounds of each text's ids."""
+        return self._encode_by_word(texts) if self.by_word else self._encode_each(texts)
+
+    def _encode_by_word(self, texts: pa.Array) -> Encoded:
         data, text_bounds = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self.by_word:
-            is_cut[1:-1] = _ends_word(data)
+        is_cut[1:-1] = _ends_word(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_bounds = raw_bytes(distinct.take(words.indices))
+        ids, word_bounds = raw_bytes(self._look_up(cut_bytes(data, cuts)))
         bounds = word_bounds[np.searchsorted(cuts, text_bounds)] // ID_TYPE.itemsize
         return ids.view(ID_TYPE), bounds
 
-    def _look_up(self, words: np.ndarray) -> pa.Array:
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            some = missing[start : start + _WORDS_PER_CALL]
-            for index, ids in zip(some, self._encode_each(words[some]), strict=True):
-                found[index] = ids
-                if len(words[index]) <= _MAX_CACHED_LENGTH:
-                    self._known[words[index]] = ids
-        return pa.array(found, pa.large_binary())
-
-    def _encode_each(self, words) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each word. Listed first, the known words keep their places in a dictionary."""
+        if self._words.nbytes + self._ids.nbytes > _MAX_KNOWN_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        n_known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        new = coded.dictionary[n_known:].cast(pa.string())
+        is_plain = pc.match_substring_regex(new, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        kinds = self._encode_plain(new.filter(is_plain)), self._encode_each(new.filter(~is_plain))
+        places = np.argsort(np.argsort(~is_plain, kind="stable"))
+        new_ids = pa.concat_arrays([cut_bytes(*encoded) for encoded in kinds]).take(places)
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(coded.indices[n_known:])
+
+    def _encode_plain(self, words: pa.Array) -> Encoded:
+        """Encode many plain words as one text, and find each one's ids by counting letters."""
+        data, bounds = raw_bytes(words)
+        ids, _ = self._encode_each(cut_bytes(data, np.append(bounds[:-1:_AT_ONCE], len(data))))
+        token_ends, word_ends = bounds_of(self._letter_bytes[ids]), bounds - np.arange(len(bounds))
+        if token_ends[-1] != word_ends[-1]:
+            return self._encode_each(words)
+        return ids, np.searchsorted(token_ends, word_ends)
+
+    def _encode_each(self, texts: pa.Array) -> Encoded:
+        ids, bounds = array("I"), [0]
+        for text in texts.cast(pa.string()).to_pylist():
+            (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids.extend(encoding.ids)
+            bounds.append(len(ids))
+        return np.array(ids, ID_TYPE), np.array(bounds)
+
+
+def _letter_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """By id, the bytes that a byte-level token stands for, other than spaces and line feeds."""
+    vocabulary = tokenizer.get_vocab()
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None) or ""
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    for token, token_id in vocabulary.items():
+        sizes[token_id] = len(token.removesuffix(suffix).lstrip(_SPACE_SYMBOLS))
+    return sizes
 
 
 def _ends_word(data: np.ndarray) -> np.ndarray:
@@ -113,6 +146,8 @@ def _ends_word(data: np.ndarray) -> np.ndarray:
     # These lead bytes begin U+00C0 to U+07FF, among which there is no white space.
     visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
     letter = (before >= ord("a")) & (before <= ord("z"))
+    # Of U+00C0 to U+00FF, all but the signs for times and divided by are letters.
+    letter[1:] |= (data[:-2] == 0xC3) & (before[1:] != 0x97) & (before[1:] != 0xB7)
     space = (byte == ord(" ")) | (byte == ord("\n"))
     mark = (byte == ord(",")) | (byte == ord("."))
     return visible & space | letter & mark
