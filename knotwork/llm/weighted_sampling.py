@@ -109,8 +109,12 @@ class Similarity:
 
 
 def inverse_frequency(holders: np.ndarray, n_texts: int) -> np.ndarray:
-    """The weight of a shingle that `holders` of `n_texts` distinct texts have."""
-    return 1 + np.log(n_texts / holders)
+    """The weight of a shingle that `holders` of `n_texts` distinct texts have.
+
+    The usual logarithm is damped by a second one. Near copies raise the frequency of their own
+    shingles, so undamped, the more often a text is copied the less alike its copies would seem.
+    """
+    return 1 + np.log1p(np.log(n_texts / holders))
 
 
 def consistent_samples(keys: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
