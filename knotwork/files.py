@@ -50,6 +50,19 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot move {path} to {new_path}")
 
 
+def move_contents(spark: SparkSession, folder: str, target: str) -> None:
+    """Move the files of `folder` to `target`, except those whose names are there already.
+
+    A move that was stopped at any point is completed by calling this again.
+    """
+    present = set(child_names(spark, target))
+    if not exists(spark, target):
+        rename(spark, folder, target)
+    for name in child_names(spark, folder):
+        if name not in present:
+            rename(spark, join(folder, name), join(target, name))
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the application ends."""
     file_system, location = _resolve(spark, path)

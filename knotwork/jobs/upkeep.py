@@ -11,7 +11,8 @@ from knotwork.plans.joins import missing_from
 from knotwork.plans.staging import new_folder
 from knotwork.sources.delivery import read_delivered_links, read_delivered_nodes
 from knotwork.sources.store import (
-    append_rows,
+    append_tables,
+    finish_write,
     has_table,
     lay_out_nodes,
     open_graph,
@@ -37,17 +38,17 @@ def upsert_nodes(
 def append_edges(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add a delivery's unknown links to a copy of the edges, and list what the copy has gained.
 
-    The copy is made only if `out_dir` has none yet. A later run, also one after a stop, appends
-    just the links and the quarantined rows that are still missing there.
+    The copy is made only if `out_dir` has none yet. A later run first completes what a stopped one
+    had begun to add, and then appends the links and quarantined rows that are still missing.
     """
     out_dir = out_dir or new_folder(spark, "edges")
     stored, delivered = read_table(spark, data_dir, "edges"), read_delivered_links(spark, data_dir)
+    finish_write(spark, out_dir)
     if not has_table(spark, out_dir, "edges"):
         write_tables(out_dir, {"edges": stored, "quarantine": delivered.limit(0)})
     added, incomplete = maintenance.new_edges(read_table(spark, out_dir, "edges"), delivered)
-    append_rows(added, out_dir, "edges")
-    quarantined = read_table(spark, out_dir, "quarantine")
-    append_rows(missing_from(quarantined, incomplete, incomplete.columns), out_dir, "quarantine")
+    refused = missing_from(read_table(spark, out_dir, "quarantine"), incomplete, incomplete.columns)
+    append_tables(out_dir, {"edges": added, "quarantine": refused})
     is_added = F.col("id") > maintenance.last_edge_id(stored)
     return read_table(spark, out_dir, "edges").where(is_added).select(*EDGE_COLUMNS)
 

@@ -16,6 +16,9 @@ from knotwork.plans.ranking import sort_in_ranges
 # Begins the name of a subfolder in which new tables are being written.
 _DRAFT = "_draft-"
 
+# Names a draft that is complete, for as long as its files are being moved into place.
+_PENDING = "_PENDING"
+
 # Lies in a folder for as long as its tables are being overwritten.
 _UNFINISHED = "_UNFINISHED"
 
@@ -39,7 +42,7 @@ def has_table(spark: SparkSession, folder: str, name: str) -> bool:
 def locate_table(spark: SparkSession, folder: str, name: str) -> str:
     """The path of a table that can be read; raises FileNotFoundError otherwise."""
     path = table_path(folder, name)
-    if files.exists(spark, files.join(folder, _UNFINISHED)):
+    if _pending_drafts(spark, folder) or files.exists(spark, files.join(folder, _UNFINISHED)):
         raise FileNotFoundError(f"The tables in {folder} are only partly written; write them again")
     if not has_table(spark, folder, name):
         raise FileNotFoundError(f"Table {name} is missing: there is nothing at {path}")
@@ -56,10 +59,25 @@ def read_tables(spark: SparkSession, folder: str, names: Sequence[str]) -> list[
     return side_by_side(spark, lambda name: read_table(spark, folder, name), names)
 
 
-def append_rows(rows: DataFrame, folder: str, name: str) -> None:
-    """Add rows to a stored table. Columns of the table that they lack are null."""
-    stored = read_table(rows.sparkSession, folder, name)
-    rows.to(stored.schema).write.mode("append").parquet(table_path(folder, name))
+def append_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Add rows to stored tables. Columns of a table that its rows lack are null.
+
+    A stop adds either nothing, or all rows once `finish_write` has been called.
+    """
+    outputs = {
+        f"{name}.parquet": rows.to(read_table(rows.sparkSession, folder, name).schema)
+        for name, rows in tables.items()
+    }
+    _write_through_draft(folder, outputs, "parquet")
+
+
+def finish_write(spark: SparkSession, folder: str) -> bool:
+    """Complete a write that was stopped while its files were being moved; say if there was one."""
+    drafts = _pending_drafts(spark, folder)
+    for draft in drafts:
+        _move_into_place(spark, draft, folder)
+        files.rename(spark, files.join(folder, _PENDING), files.join(draft, _PENDING))
+    return bool(drafts)
 
 
 def open_graph(spark: SparkSession, folder: str | None = None) -> Graph:
@@ -113,34 +131,23 @@ def publish(
     """Write each output to the subfolder of its name, side by side.
 
     A folder that already holds something is refused unless `overwrite` is set. New outputs are
-    written out of sight and moved into place once all are complete, so a write that was stopped
-    can be run again. A folder whose overwriting was stopped cannot be opened until that is redone.
+    written out of sight and moved into place once all are complete. A write that was stopped can
+    be run again: it starts afresh, or only finishes the moves if it had come that far. Until then
+    the folder cannot be opened, and neither can one whose overwriting was stopped.
     """
     spark = next(iter(outputs.values())).sparkSession
-    present = [name for name in files.child_names(spark, folder) if not name.startswith(_DRAFT)]
-    if present and not overwrite:
-        raise FileExistsError(f"{folder} is not empty; pass overwrite=True to replace its tables")
-
-    def write_all(parent: str, mode: str) -> None:
-        def write(name: str) -> None:
-            outputs[name].write.save(files.join(parent, name), file_format, mode, **_WRITE_OPTIONS)
-
-        side_by_side(spark, write, list(outputs))
-
-    if present:
+    resumed = finish_write(spark, folder)
+    present = {name for name in files.child_names(spark, folder) if not name.startswith(_DRAFT)}
+    if not present - {_PENDING}:
+        _write_through_draft(folder, outputs, file_format)
+    elif overwrite:
         _refuse_to_replace_inputs(spark, folder, outputs)
         marker = files.join(folder, _UNFINISHED)
         files.touch(spark, marker)
-        write_all(folder, "overwrite")
+        _write_all(folder, outputs, file_format, "overwrite")
         files.remove_own(spark, marker)
-        return
-    draft = files.join(folder, f"{_DRAFT}{uuid.uuid4().hex}")
-    try:
-        write_all(draft, "errorifexists")
-        for name in outputs:
-            files.rename(spark, files.join(draft, name), files.join(folder, name))
-    finally:
-        files.remove_own(spark, draft)
+    elif not resumed or present != set(outputs):
+        raise FileExistsError(f"{folder} is not empty; pass overwrite=True to replace its tables")
 
 
 def summarize(graph: Graph) -> DataFrame:
@@ -155,6 +162,38 @@ def summarize(graph: Graph) -> DataFrame:
     )
 
 
+def _write_all(parent: str, outputs: Mapping[str, DataFrame], file_format: str, mode: str) -> None:
+    def write(name: str) -> None:
+        outputs[name].write.save(files.join(parent, name), file_format, mode, **_WRITE_OPTIONS)
+
+    side_by_side(next(iter(outputs.values())).sparkSession, write, list(outputs))
+
+
+def _write_through_draft(folder: str, outputs: Mapping[str, DataFrame], file_format: str) -> None:
+    spark = next(iter(outputs.values())).sparkSession
+    name = f"{_DRAFT}{uuid.uuid4().hex}"
+    draft, pending = files.join(folder, name), files.join(folder, _PENDING)
+    try:
+        _write_all(draft, outputs, file_format, "errorifexists")
+    except Exception:
+        files.remove_own(spark, draft)
+        raise
+    files.touch(spark, files.join(pending, name))
+    _move_into_place(spark, draft, folder)
+    files.remove_own(spark, pending)
+    files.remove_own(spark, draft)
+
+
+def _pending_drafts(spark: SparkSession, folder: str) -> list[str]:
+    names = files.child_names(spark, files.join(folder, _PENDING))
+    return [files.join(folder, name) for name in names]
+
+
+def _move_into_place(spark: SparkSession, draft: str, folder: str) -> None:
+    for name in files.child_names(spark, draft):
+        files.move_contents(spark, files.join(draft, name), files.join(folder, name))
+
+
 def _refuse_to_replace_inputs(
     spark: SparkSession, folder: str, outputs: Mapping[str, DataFrame]
 ) -> None:

@@ -1,6 +1,9 @@
+from contextlib import contextmanager
+from itertools import count
+
 import pytest
 
-from knotwork import Graph, get_session
+from knotwork import Graph, files, get_session
 from tests.rough_tables import roughen
 from tests.support import EDGES, NODES, frame, sample_folder
 
@@ -22,6 +25,26 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def stopped_after_renames(monkeypatch):
+    """A context whose work must be cut short right after it has renamed so many paths."""
+
+    @contextmanager
+    def stopped(renames: int):
+        rename, done = files.rename, count(1)
+
+        def rename_and_stop(*arguments):
+            rename(*arguments)
+            if next(done) == renames:
+                raise InterruptedError
+
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "rename", rename_and_stop)
+            yield
+
+    return stopped
+
+
 @pytest.fixture(scope="session")
 def small_folder():
     """Sample tables with about a thousand nodes."""

@@ -94,6 +94,20 @@ def test_a_stopped_write_cannot_be_opened_but_can_be_run_again(
     assert left_by_a_killed_run.exists()
 
 
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_write_stopped_between_its_renames_is_finished_by_the_same_call(
+    spark, awkward_graph, tmp_path, stopped_after_renames, renames
+):
+    with stopped_after_renames(renames):
+        write_graph(awkward_graph, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="partly written"):
+        open_graph(spark, str(tmp_path))
+    for name, table in write_graph(awkward_graph, str(tmp_path)).tables.items():
+        assert_same_rows(rows(table), rows(awkward_graph.table(name)))
+    with pytest.raises(FileExistsError):
+        write_graph(awkward_graph, str(tmp_path))
+
+
 def test_json_lines_parse_back_to_the_stored_values(spark, tmp_path):
     name, moment = 'Two\r\nlines "quoted" \\ 𠀋', datetime(2025, 3, 30, 2, 30, 0, 123456)
     node = (2**63 - 1, name, None, -math.inf, date(1999, 12, 31), moment)

@@ -1,13 +1,15 @@
 """What the upkeep jobs store, and that applying them twice changes nothing more."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from knotwork import open_graph
 from knotwork.jobs import upkeep
+from knotwork.jobs.catalog import result_sql
 from knotwork.operators import maintenance, quality
 from knotwork.sources.delivery import read_delivered_links, read_delivered_nodes
 from knotwork.sources.store import read_table
-from tests.support import EDGES, assert_same_rows, frame, rows, values
+from tests.support import EDGES, assert_matches_sql, assert_same_rows, frame, rows, values
 
 
 def test_upserted_nodes_keep_their_properties(spark, rough_folder, tmp_path):
@@ -35,6 +37,22 @@ def test_appending_keeps_stored_edges_and_adds_nothing_twice(spark, rough_folder
     assert rows(read_table(spark, str(tmp_path), "quarantine")) == incomplete
 
 
+@pytest.mark.parametrize("renames", [1, 2, 4])
+def test_appending_can_be_stopped_while_copying_or_between_its_files(
+    spark, rough_folder, tmp_path, stopped_after_renames, renames
+):
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 60)
+    try:
+        with stopped_after_renames(renames):
+            upkeep.append_edges(spark, rough_folder, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    added = upkeep.append_edges(spark, rough_folder, str(tmp_path))
+    assert_matches_sql(added, rough_folder, result_sql()["append_edges"])
+    incomplete = [row for row in rows(read_delivered_links(spark, rough_folder)) if None in row[:2]]
+    assert rows(read_table(spark, str(tmp_path), "quarantine")) == incomplete
+
+
 def test_edges_of_an_empty_graph_are_numbered_from_one(spark):
     delivered = frame(spark, [(0, 2, 1, None), (0, 2, 1, None), (0, 2, 1, "")], EDGES).drop("id")
     added, _ = maintenance.new_edges(frame(spark, [], EDGES), delivered)
