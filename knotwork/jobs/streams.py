@@ -8,6 +8,7 @@ from knotwork.plans.joins import union_all
 from knotwork.plans.staging import new_folder
 from knotwork.sources.store import read_table
 from knotwork.streaming import ingest, monitors, schemas, views
+from knotwork.streaming.keyed_table import DEFAULT_BUCKETS
 from knotwork.streaming.runner import read_stream
 
 
@@ -21,30 +22,33 @@ def stream_edge_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return union_all(stored).select(*EDGE_COLUMNS, "outcome").fillna({"outcome": "accepted"})
 
 
-def stream_node_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_node_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep the newest version of each node, in whatever order versions arrive."""
     versions = read_stream(spark, data_dir, "nodes", schemas.NODES)
-    current = ingest.upsert_node_stream(versions, out_dir or new_folder(spark, "nodes"))
+    current = ingest.upsert_node_stream(versions, out_dir or new_folder(spark, "nodes"), buckets)
     return current.select(*NODE_COLUMNS, "status", "updated_at")
 
 
 def stream_neighbor_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Keep every node's neighbor counts by type current while edges arrive."""
     return views.track_neighbor_counts(
         read_stream(spark, data_dir, "edges", schemas.EDGES),
         read_table(spark, data_dir, "nodes"),
         out_dir or new_folder(spark, "counts"),
+        buckets,
     )
 
 
 def stream_identity_clusters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Keep the canonical id of duplicate records current while `same_as` edges arrive."""
     edges = read_stream(spark, data_dir, "edges", schemas.EDGES)
-    return views.track_identity_clusters(edges, out_dir or new_folder(spark, "clusters"))
+    return views.track_identity_clusters(edges, out_dir or new_folder(spark, "clusters"), buckets)
 
 
 def stream_request_audit(

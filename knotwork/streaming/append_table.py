@@ -1,6 +1,7 @@
 """A plain Parquet table to which micro-batches append each row exactly once."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,29 +10,35 @@ from knotwork import files
 from knotwork.plans.joins import missing_from
 from knotwork.plans.staging import staged
 
+# Begins the name of the file that tells which batch was started last.
+_STARTED = "_started-"
 
+
+@dataclass(frozen=True)
 class AppendTable:
-    """Rows that are unique in `key`, appended by one run of a stream.
+    """Rows that are unique in `key`, appended by one stream. Any tool can read the table.
 
-    Only the first batch of a run can have been written before, wholly or in part. That batch
-    alone is checked against the stored keys, so no log is needed and any tool can read the table.
+    Stored keys are scanned only for a batch that was started before, and for the first batch into
+    a table that something else has filled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        self._spark = spark
-        self._path = path
-        self._schema = schema
-        self._key = key
-        self._may_repeat = files.exists(spark, path)
+    spark: SparkSession
+    path: str
+    schema: StructType
+    key: Sequence[str]
 
     def read(self) -> DataFrame:
         """The rows stored so far."""
-        paths = [self._path] if files.exists(self._spark, self._path) else []
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        paths = [self.path] if files.exists(self.spark, self.path) else []
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch."""
-        if self._may_repeat:
-            rows = missing_from(self.read(), staged(rows), self._key)
-        rows.write.mode("append").parquet(self._path)
-        self._may_repeat = False
+        previous, own = (files.join(self.path, f"{_STARTED}{n}") for n in (batch_id - 1, batch_id))
+        if files.exists(self.spark, previous) and not files.exists(self.spark, own):
+            files.rename(self.spark, previous, own)
+        else:
+            if files.exists(self.spark, self.path):
+                rows = missing_from(self.read(), staged(rows), self.key)
+            files.touch(self.spark, own)
+        rows.write.mode("append").parquet(self.path)

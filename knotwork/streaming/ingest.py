@@ -10,7 +10,7 @@ from knotwork.plans.staging import staged
 from knotwork.sources.delivery import Ingested
 from knotwork.sources.store import table_path
 from knotwork.streaming.append_table import AppendTable
-from knotwork.streaming.keyed_table import KeyedTable
+from knotwork.streaming.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_bucket
 from knotwork.streaming.runner import run_batches
 
 
@@ -36,16 +36,18 @@ def ingest_edge_stream(edges: DataFrame, nodes: DataFrame, folder: str) -> Inges
         for name, like in (("edges", edges), ("quarantine", judge(edges)))
     )
 
-    def append(batch: DataFrame, _batch_id: int) -> None:
+    def append(batch: DataFrame, batch_id: int) -> None:
         judged = staged(judge(batch))
-        accepted.append(judged.where("outcome IS NULL").drop("outcome"))
-        quarantine.append(judged.where("outcome IS NOT NULL"))
+        accepted.append(judged.where("outcome IS NULL").drop("outcome"), batch_id)
+        quarantine.append(judged.where("outcome IS NOT NULL"), batch_id)
 
     run_batches(edges, folder, append)
     return Ingested(accepted.read(), quarantine.read())
 
 
-def upsert_node_stream(versions: DataFrame, folder: str) -> DataFrame:
+def upsert_node_stream(
+    versions: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep one whole row per id: the version with the greatest `updated_at`, whenever it arrives.
 
     No time counts as oldest. Ties go to the least type, name, status and remaining columns.
@@ -59,5 +61,6 @@ def upsert_node_stream(versions: DataFrame, folder: str) -> DataFrame:
     def newest(rows: DataFrame) -> DataFrame:
         return first_per(rows, ["id"], newest_first)
 
-    table = KeyedTable(versions.sparkSession, folder, versions.schema, newest)
+    by_id = hash_bucket("id", buckets)
+    table = KeyedTable(versions.sparkSession, folder, versions.schema, newest, by_id)
     return table.follow(versions, newest)

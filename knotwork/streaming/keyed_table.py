@@ -1,105 +1,111 @@
-"""A stored table with one row per key, which micro-batches update exactly once."""
+"""A plain Parquet table with one row per key, which micro-batches update exactly once."""
 
-import re
-import uuid
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from knotwork import files
+from knotwork.plans.staging import staged
 from knotwork.streaming.runner import run_batches
 
-_PART_NAME = re.compile(r"([0-9]+)-(snapshot|changes)-[0-9a-f]+")
-_COMMITTED = "_COMMITTED"
+DEFAULT_BUCKETS = 16
 
+_PART = "table_part"
 
-class _Part(NamedTuple):
-    batch_id: int
-    is_snapshot: bool
-    path: str
+# Holds the new rows of the partitions that the latest batch touched, and a marker with its id.
+_LATEST = "_latest"
+_BATCH = "_batch-"
 
 
+@dataclass(frozen=True)
 class KeyedTable:
-    """Parquet folders holding a snapshot and the changes of the batches since.
+    """A partitioned table in `folder`, which any Parquet reader can open.
 
-    A batch writes only its own changes, and `combine` reduces the rows of each key to one when
-    the table is read. Once the changes are as large as the snapshot, or more than `max_parts`,
-    a batch writes a new snapshot instead. A folder counts only when it is marked as committed,
-    so a batch that was stopped leaves no trace and a batch that is repeated is skipped.
+    A batch reads and rewrites only the partitions that it touches. Their new rows are stored aside
+    before they replace the old ones, so a batch that was stopped or is repeated copies the same
+    rows again instead of adding its changes twice.
+
+    Attributes:
+        combine: Reduces the rows of each key to one.
+        partition: A SQL integer that depends on the key alone, such as `hash_bucket` or `period`.
+            It cannot be changed once the table has rows.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 32,
-    ):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-        self._combine = combine
-        self._max_parts = max_parts
-        self._written: list[str] = []
+    spark: SparkSession
+    folder: str
+    schema: StructType
+    combine: Callable[[DataFrame], DataFrame]
+    partition: str
 
     def read(self) -> DataFrame:
         """The current rows."""
-        paths = [part.path for part in self._live_parts()]
-        rows = self._read(paths)
-        return self._combine(rows) if len(paths) > 1 else rows
+        return self._open(self.folder).drop(_PART)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The current rows of the partitions in which the rows of `keys` belong."""
+        # At most one value for each partition.
+        (touched,) = keys.agg(F.collect_set(self._part)).first()
+        return self._open(self.folder).where(F.col(_PART).isin(touched)).drop(_PART)
 
     def follow(self, stream: DataFrame, changes_of: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Apply `changes_of(batch)` for each new batch of `stream`; return the current rows."""
-        run_batches(stream, self._folder, lambda batch, n: self.apply(changes_of(batch), n))
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if not self.apply(lambda: changes_of(batch), batch_id):
+                # Stateful steps upstream save their state only if the batch is read to its end.
+                batch.write.format("noop").mode("append").save()
+
+        run_batches(stream, self.folder, handle)
         return self.read()
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge in one batch's `changes`, which have one row per key."""
-        parts = self._live_parts()
-        if parts and batch_id <= parts[-1].batch_id:
-            # Stateful steps upstream save their state only if the batch is read to its end.
-            changes.write.format("noop").mode("append").save()
-            return
-        paths = [part.path for part in parts]
-        if not parts:
-            self._commit(changes, batch_id, "snapshot")
-        elif self._is_due_for_snapshot(paths):
-            current = self._combine(self._read(paths).unionByName(changes))
-            self._commit(current, batch_id, "snapshot")
-            self._remove_superseded(keep=paths)
-        else:
-            self._commit(changes, batch_id, "changes")
-
-    def _live_parts(self) -> list[_Part]:
-        """The latest committed snapshot and the committed changes after it, oldest first."""
-        live = []
-        for name in reversed(files.child_names(self._spark, self._folder)):
-            match, path = _PART_NAME.fullmatch(name), files.join(self._folder, name)
-            if match and files.exists(self._spark, files.join(path, _COMMITTED)):
-                live.insert(0, _Part(int(match[1]), match[2] == "snapshot", path))
-                if live[0].is_snapshot:
-                    break
-        return live
-
-    def _read(self, paths: list[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def _is_due_for_snapshot(self, paths: list[str]) -> bool:
-        snapshot, *changes = (files.size_in_bytes(self._spark, path) for path in paths)
-        return len(paths) >= self._max_parts or sum(changes) >= snapshot
-
-    def _commit(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        path = files.join(self._folder, f"{batch_id:012d}-{kind}-{uuid.uuid4().hex}")
-        rows.write.parquet(path)
-        files.touch(self._spark, files.join(path, _COMMITTED))
-        self._written.append(path)
-
-    def _remove_superseded(self, keep: list[str]) -> None:
-        """Remove what this object wrote earlier, except the version that may still be read."""
-        for path in self._written[:-1]:
-            if path not in keep:
-                files.remove_own(self._spark, path)
-                self._written.remove(path)
+    def apply(self, make_changes: Callable[[], DataFrame], batch_id: int) -> bool:
+        """Merge in a batch's changes, and say whether it was new. Only then are they made."""
+        if self.redo(batch_id):
+            return False
+        self._keep_partitioning()
+        changes = staged(make_changes())
+        rows = self.combine(self.read_around(changes).unionByName(changes))
+        parts = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
+        _overwrite(parts, files.join(self.folder, _LATEST), "static")
+        files.touch(self.spark, files.join(self.folder, _LATEST, f"{_BATCH}{batch_id}"))
+        return self.redo(batch_id)
+
+    def redo(self, batch_id: int) -> bool:
+        """Put a batch's rows in place if they are stored aside, and say whether they were."""
+        latest = files.join(self.folder, _LATEST)
+        is_stored = files.exists(self.spark, files.join(latest, f"{_BATCH}{batch_id}"))
+        if is_stored:
+            _overwrite(self._open(latest), self.folder, "dynamic")
+        return is_stored
+
+    @property
+    def _part(self) -> Column:
+        return F.expr(f"int(coalesce({self.partition}, 0))")
+
+    def _open(self, path: str) -> DataFrame:
+        paths = [path] if files.exists(self.spark, path) else []
+        return self.spark.read.schema(StructType([*self.schema]).add(_PART, "integer")).parquet(*paths)
+
+    def _keep_partitioning(self) -> None:
+        marker = "_by-" + "".join(c if c.isalnum() else "-" for c in self.partition)
+        known = [name for name in files.child_names(self.spark, self.folder) if name.startswith("_by-")]
+        if known and known != [marker]:
+            raise ValueError(f"The table in {self.folder} is not partitioned by {self.partition}")
+        files.touch(self.spark, files.join(self.folder, marker))
+
+
+def hash_bucket(key: str, buckets: int) -> str:
+    """Partitions by the hash of a column. Choose enough that a batch leaves most untouched."""
+    return f"pmod(hash({key}), {buckets:d})"
+
+
+def period(date: str, days: int) -> str:
+    """Partitions by stretches of `days` of a date column."""
+    return f"floor(unix_date({date}) / {days:d})"
+
+
+def _overwrite(parts: DataFrame, path: str, mode: str) -> None:
+    parts.write.option("partitionOverwriteMode", mode).parquet(path, "overwrite", _PART)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from knotwork import files
 from knotwork.functions.columns import first_label
@@ -9,14 +10,17 @@ from knotwork.functions.ids import parse_node_ref
 from knotwork.operators.lookup import node_ids
 from knotwork.operators.neighbors import incidences
 from knotwork.operators.topology import complete_edges
-from knotwork.plans.joins import flag_among, skew_join
+from knotwork.plans.joins import among, flag_among, skew_join
 from knotwork.plans.staging import staged
 from knotwork.sources.store import table_path
 from knotwork.streaming.append_table import AppendTable
-from knotwork.streaming.keyed_table import KeyedTable
+from knotwork.streaming.keyed_table import KeyedTable, period
 from knotwork.streaming.runner import first_occurrences, run_batches
 from knotwork.vocabulary import REGISTERED_ADDRESS
 
+# Tables of days are partitioned into stretches of this many.
+_PERIOD_DAYS = 14
+
 
 def audit_requests(requests: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
     """Keep the `request_count` and `last_requested_at` per `request_day`, `endpoint` and `outcome`.
@@ -46,8 +50,8 @@ def audit_requests(requests: DataFrame, nodes: DataFrame, folder: str) -> DataFr
         outcome = first_label({"bad_id": F.isnull("id"), "found": F.col("found")}, "not_found")
         return add_up(resolved.withColumn("outcome", outcome))
 
-    schema = audit_of(unique).schema
-    return KeyedTable(nodes.sparkSession, folder, schema, add_up).follow(unique, audit_of)
+    schema, by_day = audit_of(unique).schema, period("request_day", _PERIOD_DAYS)
+    return KeyedTable(nodes.sparkSession, folder, schema, add_up, by_day).follow(unique, audit_of)
 
 
 def alert_on_new_links(
@@ -71,7 +75,7 @@ def alert_on_new_links(
     )
     alerts = first_occurrences(links.join(salted_ids, ["watched_id", "salt"]).drop("salt"))
     table = AppendTable(spark, table_path(folder, "alerts"), alerts.schema, key=alerts.columns)
-    run_batches(alerts, folder, lambda batch, _batch_id: table.append(batch))
+    run_batches(alerts, folder, table.append)
     return table.read()
 
 
@@ -97,22 +101,24 @@ def detect_registration_bursts(
     daily = KeyedTable(
         edges.sparkSession,
         files.join(folder, "registrations"),
-        "address_id bigint, day date, source_id bigint, edges bigint",
+        StructType.fromDDL("address_id bigint, day date, source_id bigint, edges bigint"),
         add_up,
+        period("day", _PERIOD_DAYS),
     )
     bursts = KeyedTable(
         edges.sparkSession,
         files.join(folder, "bursts"),
-        "address_id bigint, window_start date, source_count bigint, edge_count bigint",
+        StructType.fromDDL("address_id long, window_start date, source_count long, edge_count long"),
         newest,
+        period("window_start", _PERIOD_DAYS),
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         arrived = staged(add_up(batch))
-        daily.apply(arrived, batch_id)
-        first, last = arrived.agg(F.min("day") - days, F.max("day") + days).first()
-        recent = daily.read().where(F.col("day").between(F.lit(first), F.lit(last)))
-        bursts.apply(_recount(recent, arrived, days, min_sources), batch_id)
+        daily.apply(lambda: arrived, batch_id)
+        nearby = F.explode(F.sequence(F.col("day") - (days - 1), F.col("day") + (days - 1)))
+        recent = daily.read_around(arrived.select("day").distinct().select(nearby.alias("day")))
+        bursts.apply(lambda: _recount(recent, arrived, days, min_sources), batch_id)
 
     registrations = (
         complete_edges(edges, REGISTERED_ADDRESS)
@@ -125,16 +131,15 @@ def detect_registration_bursts(
 
 
 def _recount(daily: DataFrame, arrived: DataFrame, days: int, min_sources: int) -> DataFrame:
-    """The bursts among the windows from an address's first to its last `arrived` day."""
-    spans = arrived.groupBy("address_id").agg(
-        (F.min("day") - (days - 1)).alias("first_start"), F.max("day").alias("last_start")
-    )
+    """The bursts among the windows in which something `arrived`."""
+    starts = F.explode(F.sequence(F.col("day") - (days - 1), "day")).alias("window_start")
     # Nearly all addresses have too few rows for a burst, and need not be laid out in windows.
-    busy = daily.groupBy("address_id").count().where(F.col("count") >= min_sources)
+    sizes = daily.groupBy("address_id").count()
+    busy = staged(sizes.where(F.col("count") >= min_sources).select("address_id"))
+    touched = among(arrived, busy, "address_id").select("address_id", starts).distinct()
+    windows = among(daily, busy, "address_id").select("*", starts)
     return (
-        skew_join(daily, staged(spans.join(busy, "address_id")), "address_id")
-        .withColumn("window_start", F.explode(F.sequence(F.col("day") - (days - 1), "day")))
-        .where("window_start BETWEEN first_start AND last_start")
+        skew_join(windows, touched, ["address_id", "window_start"], "left_semi")
         .groupBy("address_id", "window_start")
         .agg(
             F.count_distinct("source_id").alias("source_count"),

@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from knotwork import files
 from knotwork.algorithms.identity import extend_clusters
 from knotwork.operators.neighbors import far_end_types, incidences
 from knotwork.operators.topology import complete_edges
-from knotwork.plans.joins import skew_join
+from knotwork.plans.joins import among, skew_join
 from knotwork.plans.staging import staged
-from knotwork.streaming.keyed_table import KeyedTable
+from knotwork.streaming.keyed_table import DEFAULT_BUCKETS, KeyedTable, hash_bucket
+from knotwork.streaming.runner import run_batches
 from knotwork.vocabulary import SAME_AS
 
 
-def track_neighbor_counts(edges: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
+def track_neighbor_counts(
+    edges: DataFrame, nodes: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
     """Keep every id's `edge_count` per `node_type` at the far end, and its `last_recorded_at`."""
     types = staged(far_end_types(nodes).withColumnRenamed("copies", "edge_count"))
 
@@ -31,12 +36,18 @@ def track_neighbor_counts(edges: DataFrame, nodes: DataFrame, folder: str) -> Da
     def counts_of(batch: DataFrame) -> DataFrame:
         return add_up(skew_join(batch, types, "neighbor_id"))
 
-    schema = counts_of(steps).schema
-    return KeyedTable(nodes.sparkSession, folder, schema, add_up).follow(steps, counts_of)
+    schema, by_seed = counts_of(steps).schema, hash_bucket("seed_id", buckets)
+    return KeyedTable(nodes.sparkSession, folder, schema, add_up, by_seed).follow(steps, counts_of)
 
 
-def track_identity_clusters(edges: DataFrame, folder: str) -> DataFrame:
-    """Keep the `canonical_id` and `cluster_size` of every `id` that `same_as` edges link."""
+def track_identity_clusters(
+    edges: DataFrame, folder: str, buckets: int = DEFAULT_BUCKETS
+) -> DataFrame:
+    """Keep the `canonical_id` and `cluster_size` of every `id` that `same_as` edges link.
+
+    A second, hidden table lists the members by canonical id, so a batch reads only the clusters
+    that it touches. Members of an id that is no longer canonical are never asked for again.
+    """
 
     def newest(rows: DataFrame) -> DataFrame:
         # Clusters only grow, so their least id only falls.
@@ -44,7 +55,31 @@ def track_identity_clusters(edges: DataFrame, folder: str) -> DataFrame:
             F.min("canonical_id").alias("canonical_id"), F.max("cluster_size").alias("cluster_size")
         )
 
-    schema = "id bigint, canonical_id bigint, cluster_size bigint"
-    table = KeyedTable(edges.sparkSession, folder, schema, newest)
+    mapping = KeyedTable(
+        edges.sparkSession,
+        folder,
+        StructType.fromDDL("id bigint, canonical_id bigint, cluster_size bigint"),
+        newest,
+        hash_bucket("id", buckets),
+    )
+    members = KeyedTable(
+        edges.sparkSession,
+        files.join(folder, "_members"),
+        StructType.fromDDL("id bigint, canonical_id bigint"),
+        lambda rows: rows.distinct(),
+        hash_bucket("canonical_id", buckets),
+    )
+
+    def changes_of(batch: DataFrame, batch_id: int) -> DataFrame:
+        members.redo(batch_id)
+        ends = staged(batch.selectExpr("explode(array(source_id, target_id)) AS id").distinct())
+        known = among(mapping.read_around(ends), ends, "id")
+        touched = staged(known.select("canonical_id").distinct())
+        clusters = among(members.read_around(touched), touched, "canonical_id")
+        changes = staged(extend_clusters(clusters, batch))
+        members.apply(lambda: changes.drop("cluster_size"), batch_id)
+        return changes
+
     links = complete_edges(edges, SAME_AS).select("id", "source_id", "target_id", "edge_type")
-    return table.follow(links, lambda batch: extend_clusters(table.read(), batch))
+    run_batches(links, folder, lambda batch, n: mapping.apply(lambda: changes_of(batch, n), n))
+    return mapping.read()

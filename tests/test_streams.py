@@ -5,8 +5,10 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from knotwork.jobs.catalog import all_jobs, result_sql
+from knotwork.streaming.append_table import AppendTable
 from knotwork.streaming.keyed_table import KeyedTable
 from tests.support import assert_matches_sql, frame, rows
 
@@ -20,6 +22,9 @@ STREAMED_TABLES = {
     "stream_registration_bursts": "edges",
 }
 
+# The jobs whose folder is itself the resulting table.
+KEYED = {"node_upsert", "neighbor_counts", "identity_clusters", "request_audit"}
+
 
 def forget_last_batch(out_dir: Path) -> None:
     """Leave the checkpoint as a crash would, after a batch was written but before it was noted."""
@@ -37,31 +42,50 @@ def test_a_stream_resumes_after_a_crash(spark, rough_folder, tmp_path, name):
     for fixed in {"nodes.parquet", "watchlist.parquet"} - {streamed}:
         (data_dir / fixed).write_bytes(Path(rough_folder, fixed).read_bytes())
     shuffled = pq.read_table(Path(rough_folder, streamed))
-    half = len(shuffled) // 2
-
-    pq.write_table(shuffled[:half], data_dir / streamed / "first.parquet")
-    job(spark, str(data_dir), str(out_dir))
-    forget_last_batch(out_dir)
-    pq.write_table(shuffled[half:], data_dir / streamed / "second.parquet")
-    assert_matches_sql(job(spark, str(data_dir), str(out_dir)), rough_folder, result_sql()[name])
+    most = len(shuffled) - 40
+    for number, part in enumerate([shuffled[: most // 2], shuffled[most // 2 : most], shuffled[most:]]):
+        if number == 2:
+            forget_last_batch(out_dir)
+        pq.write_table(part, data_dir / streamed / f"{number}.parquet")
+        result = job(spark, str(data_dir), str(out_dir))
+    assert_matches_sql(result, rough_folder, result_sql()[name])
+    if name.removeprefix("stream_") in KEYED:
+        assert rows(spark.read.parquet(str(out_dir)), *result.columns) == rows(result)
 
 
-def test_a_keyed_table_ignores_unfinished_and_repeated_batches(spark, tmp_path):
-    schema = "key string, total bigint"
+def test_a_keyed_table_touches_only_a_batchs_partitions_and_repairs_a_stopped_one(spark, tmp_path):
+    schema = "key int, total bigint"
 
-    def open_table() -> KeyedTable:
-        def add_up(changes):
-            return changes.groupBy("key").agg(F.sum("total").alias("total"))
+    def add_up(changes):
+        return changes.groupBy("key").agg(F.sum("total").alias("total"))
 
-        return KeyedTable(spark, str(tmp_path), schema, add_up, max_parts=2)
+    def files_of(key: int) -> list[Path]:
+        return list(tmp_path.glob(f"table_part={key}/part-*"))
 
-    table, changes = open_table(), frame(spark, [("a", 1), (None, 10)], schema)
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(schema), add_up, "key")
     assert rows(table.read()) == []
-    unfinished = tmp_path / "000000000003-changes-0f"
-    changes.write.parquet(str(unfinished))
-    for batch_id in (0, 1, 1, 2, 3, 4, 4):
-        table.apply(changes, batch_id)
-    assert rows(open_table().read()) == [("a", 5), (None, 50)]
-    kept = sorted(path.name[11:-33] for path in tmp_path.iterdir() if path != unfinished)
-    assert kept == ["2-snapshot", "3-changes", "4-snapshot"]
-    assert unfinished.exists()
+    table.apply(lambda: frame(spark, [(1, 1), (2, 2), (None, 10)], schema), 0)
+    change, untouched = frame(spark, [(1, 5)], schema), files_of(2)
+    content = untouched[0].read_bytes()
+    # This file is corrupted on purpose, so that reading it would fail.
+    untouched[0].write_bytes(b"unreadable")
+    assert table.apply(lambda: change, 1)
+    untouched[0].write_bytes(content)
+
+    files_of(1)[0].unlink()
+    assert not table.apply(lambda: change, 1)
+    assert table.apply(lambda: change.limit(0), 2)
+    assert rows(table.read()) == [(1, 6), (2, 2), (None, 10)]
+    assert files_of(2) == untouched
+    with pytest.raises(ValueError, match="not partitioned by"):
+        KeyedTable(spark, str(tmp_path), table.schema, add_up, "key % 2").apply(lambda: change, 3)
+
+
+def test_an_append_table_reads_its_history_only_on_a_replay(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path / "ids"), spark.range(0).schema, ["id"])
+    for batch_id in (0, 1, 1):
+        table.append(spark.range(2 * batch_id, 2 * batch_id + 2), batch_id)
+    assert rows(table.read()) == [(0,), (1,), (2,), (3,)]
+    # This file is corrupted on purpose, so that reading it would fail.
+    (tmp_path / "ids" / "part-unreadable.parquet").write_bytes(b"unreadable")
+    table.append(spark.range(4, 6), 2)
