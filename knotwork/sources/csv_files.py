@@ -1,11 +1,9 @@
 """Building a graph from the CSV files of a delivery.
 
-Each source is one file or a folder of part files with the same header. A file whose quoted
-fields may hold line breaks cannot be split, so deliver large sources in parts, or pass
-`multiline=False` if every record is on one line.
-
-Text is read unchanged, with one exception that Spark's reader makes: in a file whose lines end
-in CR LF, a CR LF inside a quoted field becomes LF.
+Each source is one file or a folder of part files with the same header. Files of any size are read
+by many tasks, and their text is unchanged. Pass `multiline=False` to save some work if every record
+is on one line. A source with a stray quote in an unquoted field has no sure record boundaries; it
+is left to Spark's forgiving reader, which takes a file per task and reads a quoted CR LF as LF.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,6 +18,7 @@ from knotwork.functions.values import empty_to_null, parse_as
 from knotwork.graph import Graph
 from knotwork.plans.joins import union_all
 from knotwork.plans.staging import staged
+from knotwork.sources.csv_records import read_records
 from knotwork.sources.delivery import (
     NODE_SOURCES,
     RELATIONSHIP_FIELDS,
@@ -108,8 +107,17 @@ def _read_fields(spark: SparkSession, path: str, names: list[str], multiline: bo
     if not files.exists(spark, path):
         return spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in names))
     options = {**CSV_DIALECT, "multiLine": multiline, "mode": "PERMISSIVE", "enforceSchema": False}
-    records = spark.read.options(**options).csv(path)
-    return records.select(*(empty_to_null(column(name)).alias(name) for name in names))
+    table = spark.read.options(**options).csv(path)
+    if multiline and (records := read_records(spark, path)) is not None:
+        table = _parse(records, table.schema)
+    return table.select(*(empty_to_null(column(name)).alias(name) for name in names))
+
+
+def _parse(records: DataFrame, schema: T.StructType) -> DataFrame:
+    fields = F.from_csv("record", schema.toDDL(), {**CSV_DIALECT, "header": False}).alias("fields")
+    if records.where("is_header").select(fields).distinct().count() > 1:
+        raise ValueError("The part files of a source must have the same header")
+    return records.where("NOT is_header").select(F.inline(F.array(fields)))
 
 
 def _as_id(name: str) -> Column:

@@ -77,7 +77,7 @@ def test_an_empty_delivery_gives_an_empty_graph_but_a_missing_one_fails(spark, t
 
 
 @pytest.mark.parametrize(("line_end", "encoding"), [("\n", "utf-8"), ("\r\n", "utf-8-sig")])
-def test_awkward_text_survives_but_for_the_files_own_line_end(spark, tmp_path, line_end, encoding):
+def test_awkward_text_survives(spark, tmp_path, line_end, encoding):
     names = [" padded ", " ", 'say "hi"', '"', '""', "a,b", "back\\", '\\"', "#1", "null", "\\N"]
     names += ["one\ntwo", "one\r\ntwo", "one\rtwo", "\n", "\t", "nul\0", "Ærø 𠀋", "x" * 50_000]
     path = tmp_path / "officers.csv"
@@ -85,8 +85,30 @@ def test_awkward_text_survives_but_for_the_files_own_line_end(spark, tmp_path, l
         writer = csv.writer(file, lineterminator=line_end)
         writer.writerows([("node_id", "name"), *enumerate([*names, ""])])
     nodes = read_nodes_csv(spark, str(path), "officer")
-    expected = [name.replace(line_end, "\n") for name in names]
-    assert rows(nodes, "id", "display_name") == list(enumerate([*expected, None]))
+    assert rows(nodes, "id", "display_name") == list(enumerate([*names, None]))
+
+
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    chance, path = random.Random(4), tmp_path / "officers.csv"
+    names = ["".join(chance.choices(["a", '"', ",", "\r\n", "\n\n"], k=9)) for _ in range(1500)]
+    names += ["plain"] * 2000 + ["longer than a split\n" * 2000, "last"]
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([("node_id", "name"), *enumerate(names)])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 8000)
+    try:
+        nodes = read_nodes_csv(spark, str(path), "officer")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(nodes.inputFiles()) > 10
+    assert rows(nodes, "id", "display_name") == list(enumerate(names))
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r"])
+def test_stray_quotes_do_not_join_records(spark, tmp_path, line_end):
+    path = tmp_path / "officers.csv"
+    path.write_text(line_end.join(["node_id,name", '1,5" Disks', "2,Elm", '3,6" Pipes']))
+    nodes = read_nodes_csv(spark, str(path), "officer")
+    assert rows(nodes, "id", "display_name") == [(1, '5" Disks'), (2, "Elm"), (3, '6" Pipes')]
 
 
 def test_edge_fields_can_be_mapped_and_kept(spark, tmp_path):
