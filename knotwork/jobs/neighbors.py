@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.algorithms import reach
+from knotwork.functions.ids import parse_node_ref
+from knotwork.graph import NODE_COLUMNS
 from knotwork.operators import degrees, lookup, neighbors, patterns, requests
 from knotwork.operators.search import Criteria
 from knotwork.operators.topology import SimpleGraph
@@ -19,11 +21,13 @@ def lookup_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.answer_lookups(read_table(spark, data_dir, "nodes"), _log(spark, data_dir))
 
 
-def node_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every node that some request names, once: what a cache in front of the graph should hold."""
-    refs = _log(spark, data_dir).select("node_ref").distinct()
-    answers = lookup.lookup_nodes(read_table(spark, data_dir, "nodes"), refs)
-    return answers.where("found").drop("found").distinct()
+def node_lookup(spark: SparkSession, data_dir: str, node: int | str | None = None) -> DataFrame:
+    """One node, or by default every node that some request names: what a cache should hold."""
+    nodes = read_table(spark, data_dir, "nodes")
+    if node is not None:
+        return lookup.lookup_node(nodes, node).select(*NODE_COLUMNS, "properties.*")
+    named = _log(spark, data_dir).select(parse_node_ref(F.col("node_ref")).alias("id"))
+    return lookup.records_of(nodes, named)
 
 
 def node_id_guard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +59,12 @@ def neighborhood(spark: SparkSession, data_dir: str, piece_size: int = 1000) ->
     )
 
 
-def neighbor_count_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every node and direction that a count was requested for, its edges by neighbor type."""
-    return neighbors.neighbor_counts(open_graph(spark, data_dir), _seeds(spark, data_dir, "count"))
+def neighbor_count_by_type(
+    spark: SparkSession, data_dir: str, node: int | str | None = None, direction: str = "both"
+) -> DataFrame:
+    """A node's edges by neighbor type; by default for every node and direction that was asked."""
+    seeds = _seeds(spark, data_dir, "count") if node is None else node
+    return neighbors.neighbor_counts(open_graph(spark, data_dir), seeds, direction)
 
 
 def neighbor_count_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,20 +65,29 @@ def search_fuzzy(
 
 
 def search_limit(
-    spark: SparkSession, data_dir: str, criteria: Criteria = _HOLDINGS, limit: int = MAX_PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    criteria: Criteria = _HOLDINGS,
+    table: str = "nodes",
+    fuzzy: bool = True,
+    limit: int = MAX_PAGE_SIZE,
+    offset: int = 0,
 ) -> DataFrame:
-    """The first page of a fuzzy search of nodes, with all columns."""
-    return search.search_page(open_graph(spark, data_dir), criteria, fuzzy=True, limit=limit)
+    """One page of a search, with all columns; by default the largest first page."""
+    return search.search_page(open_graph(spark, data_dir), criteria, table, fuzzy, limit, offset)
 
 
 def search_offset(
     spark: SparkSession,
     data_dir: str,
     criteria: Criteria = _HOLDINGS,
+    table: str = "nodes",
+    fuzzy: bool = True,
+    limit: int = DEFAULT_PAGE_SIZE,
     offset: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
-    """A later page of a fuzzy search of nodes; by default the second."""
-    return search.search_page(open_graph(spark, data_dir), criteria, fuzzy=True, offset=offset)
+    """One page of a search, with all columns; by default the second."""
+    return search_limit(spark, data_dir, criteria, table, fuzzy, limit, offset)
 
 
 def search_all_pages(

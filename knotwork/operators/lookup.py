@@ -6,13 +6,14 @@ then name, then the remaining columns in stored order, with nulls last.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from knotwork.functions.columns import ascending, column
 from knotwork.functions.ids import parse_node_ref, read_node_ref
 from knotwork.functions.values import nan_to_null
 from knotwork.graph import NODE_COLUMNS
 from knotwork.operators.shapes import pack_properties
-from knotwork.plans.joins import among, flag_among, skew_join
+from knotwork.plans.joins import flag_among, skew_join
 from knotwork.plans.ranking import first_per
 
 
@@ -25,10 +26,13 @@ def lookup_node(nodes: DataFrame, ref: int | str | None) -> DataFrame:
 def lookup_nodes(nodes: DataFrame, refs: DataFrame, ref_column: str = "node_ref") -> DataFrame:
     """Replace the typed id in each row of `refs` by `id`, `found` and the node's columns.
 
-    Invalid and unknown ids keep their row, with `found` false.
+    Invalid and unknown ids keep their row, with `found` false. Integers are taken as they are.
     """
-    asked = refs.withColumn("id", parse_node_ref(F.col(ref_column))).drop(ref_column)
-    records = node_records(among(nodes, asked.select("id").distinct(), "id"))
+    ref = column(ref_column)
+    is_integer = isinstance(refs.schema[ref_column].dataType, IntegralType)
+    node_id = ref.cast("bigint") if is_integer else parse_node_ref(ref.cast("string"))
+    asked = refs.withColumn("_id", node_id).drop(ref_column, "id").withColumnRenamed("_id", "id")
+    records = records_of(nodes, asked.select("id"))
     answers = skew_join(asked, records.withColumn("found", F.lit(True)), "id", "left")
     return answers.select(
         *map(column, asked.columns),
@@ -37,6 +41,11 @@ def lookup_nodes(nodes: DataFrame, refs: DataFrame, ref_column: str = "node_ref"
     )
 
 
+def records_of(nodes: DataFrame, ids: DataFrame) -> DataFrame:
+    """The `node_records` of the ids in the column `id`. The join and the choice share one shuffle."""
+    return node_records(nodes.join(ids.distinct(), "id", "left_semi"))
+
+
 def node_ids(nodes: DataFrame, node_type: str | None = None) -> DataFrame:
     """The distinct ids, or only those that have a row of `node_type`."""
     rows = nodes if node_type is None else nodes.where(F.col("node_type") == node_type)
@@ -73,9 +82,14 @@ def flag_known_ends(edges: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def record_order(table: DataFrame) -> list[Column]:
-    """A reproducible order of a table's rows: core columns, then all others that can be sorted."""
+    """A reproducible order of a table's rows, by its `sortable_columns`."""
+    return ascending(*sortable_columns(table))
+
+
+def sortable_columns(table: DataFrame) -> list[str]:
+    """The core columns, then all others that can be sorted."""
     sortable = [name for name, kind in table.dtypes if "map<" not in kind and "variant" not in kind]
-    return ascending(*_core_first(sortable))
+    return _core_first(sortable)
 
 
 def _core_first(names: list[str]) -> list[str]:

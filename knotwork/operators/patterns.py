@@ -49,6 +49,9 @@ def triplets(
 
     matched = part("edge", graph.edges, edge, "source_id", "target_id")
     for end, criteria in (("target", target), ("source", source)):
+        if criteria and "id" in criteria:
+            # Spark does not carry a filter across a `skew_join`, so the edges get their own.
+            matched = matched.where(meets(matched, {f"{end}_id": criteria["id"]}, fuzzy))
         matched = skew_join(matched, part(end, graph.nodes, criteria, f"id {end}_id"), f"{end}_id")
     return matched.select("source", "edge", "target")
 

@@ -17,8 +17,9 @@ from knotwork.functions.values import parse_as
 from knotwork.graph import TYPE_COLUMN, Graph
 from knotwork.operators.search import DEFAULT_PAGE_SIZE, MAX_PAGE_SIZE
 from knotwork.plans.joins import skew_join, union_all
+from knotwork.plans.paging import deep_pages
 from knotwork.plans.partitions import on_all_cores, side_by_side
-from knotwork.plans.ranking import MAX_TOP_K, number_within, top_k
+from knotwork.plans.ranking import MAX_TOP_K, top_k
 from knotwork.plans.staging import staged
 from knotwork.plans.text_joins import fuzzy_join
 
@@ -74,24 +75,18 @@ def answer_searches(graph: Graph, searches: DataFrame) -> DataFrame:
 
     Matches are ordered by `id`, `row_type` and `display_name`. `page_position` counts from 1 and
     `page_count` is the number of rows on the page. Pages near the top are cut before the
-    shuffle; only the searches with a deep offset have all their matches sorted.
+    shuffle, and of a deep page only the range of ids around it is sorted.
     """
     runnable = _runnable(validate_searches(graph, searches))
     order = ascending("id", "row_type", "display_name")
-    is_deep = F.col("page_end") > MAX_TOP_K
-    shallow_end = F.max(F.when(~is_deep, F.col("page_end")))
-    any_deep, depth = runnable.agg(F.bool_or(is_deep), shallow_end).first()
-
-    def pages(deep: bool) -> DataFrame:
-        matches = _matches(graph, runnable.where(is_deep == deep))
-        if deep:
-            ranked = number_within(staged(matches), ["search_id"], order, "rank")
-        else:
-            ranked = top_k(matches, ["search_id"], order, depth or 1, "rank")
-        return staged(ranked.where("rank > page_offset AND rank <= page_end"))
-
-    kinds = [False, True] if any_deep else [False]
-    return union_all(side_by_side(graph.spark, pages, kinds)).selectExpr(
+
+    def pages(matches: DataFrame, depth: int) -> DataFrame:
+        if depth > MAX_TOP_K:
+            return deep_pages(matches, order)
+        ranked = top_k(matches, ["search_id"], order, depth, "rank")
+        return ranked.where("rank > page_offset AND rank <= page_end")
+
+    return _from_matches(graph, runnable, pages, f"page_end > {MAX_TOP_K}").selectExpr(
         "search_id",
         "int(rank - page_offset) AS page_position",
         "id",
@@ -105,7 +100,9 @@ def count_searches(graph: Graph, searches: DataFrame) -> DataFrame:
     """Every search's `status` and `page_count`, from its number of matches and without sorting."""
     checked = validate_searches(graph, searches)
     on_page = F.expr("greatest(least(count(1), page_end) - page_offset, 0) AS page_count")
-    counts = _matches(graph, _runnable(checked)).groupBy(*_PAGE).agg(on_page)
+    counts = _from_matches(
+        graph, _runnable(checked), lambda matches, _: matches.groupBy(*_PAGE).agg(on_page)
+    )
     return checked.join(counts, "search_id", "left").selectExpr(
         "search_id", "status", "int(coalesce(page_count, 0)) AS page_count"
     )
@@ -148,18 +145,27 @@ def _runnable(checked: DataFrame) -> DataFrame:
     )
 
 
-def _matches(graph: Graph, searches: DataFrame) -> DataFrame:
-    """All matching rows of all `searches`, from one join per table and kind of search."""
+def _from_matches(
+    graph: Graph,
+    searches: DataFrame,
+    finish: Callable[[DataFrame, int], DataFrame],
+    apart: str = "false",
+) -> DataFrame:
+    """All of `finish(matches, greatest page_end)`, with one join per table and kind of search.
+
+    Searches that meet the SQL condition `apart` are kinds of their own.
+    """
+    searches = searches.withColumn("apart", F.expr(apart))
     # Only combinations of column names are gathered. The schemas bound them, not the row counts.
     kinds = (
-        searches.selectExpr("table_name", "fuzzy", "keys", "explode(map_keys(wanted)) AS name")
-        .groupBy("table_name", "fuzzy")
-        .agg(F.expr("sort_array(collect_set(name))"), F.expr("sort_array(collect_set(keys))"))
+        searches.selectExpr("*", "explode(map_keys(wanted)) AS name")
+        .groupBy("table_name", "fuzzy", "apart")
+        .agg(F.max("page_end"), *(F.sort_array(F.collect_set(name)) for name in ("name", "keys")))
         .collect()
     )
 
     def find(kind: Row) -> DataFrame:
-        table_name, fuzzy, names, key_sets = kind
+        table_name, fuzzy, is_apart, depth, names, key_sets = kind
         shown_name = "display_name" if table_name == "nodes" else "string(NULL) AS display_name"
         rows = graph.table(table_name).select(
             "id",
@@ -168,11 +174,12 @@ def _matches(graph: Graph, searches: DataFrame) -> DataFrame:
             *(column(name).alias(f"cell_{index}") for index, name in enumerate(names)),
         )
         of_kind = searches.where(f"table_name = '{table_name}' AND fuzzy = {fuzzy}")
-        matches = (_fuzzy_matches if fuzzy else _exact_matches)(rows, of_kind, names, key_sets)
-        return matches.select(*_PAGE, "id", "row_type", "display_name")
+        join = _fuzzy_matches if fuzzy else _exact_matches
+        matches = join(rows, of_kind.where(F.col("apart") == is_apart), names, key_sets)
+        return finish(matches.select(*_PAGE, "id", "row_type", "display_name"), depth)
 
     found = side_by_side(graph.spark, find, sorted(kinds))
-    return union_all(found) if found else graph.spark.createDataFrame([], _MATCHES_SCHEMA)
+    return union_all(found or [finish(graph.spark.createDataFrame([], _MATCHES_SCHEMA), 1)])
 
 
 def _exact_matches(

@@ -59,12 +59,17 @@ def screen_exact(nodes: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def screen_fuzzy(nodes: DataFrame, terms: DataFrame, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """Each term's first page of fuzzy name matches, with its `total_matches`."""
-    found = search_many(nodes.select(*NODE_COLUMNS), terms.select("term_id", "term"), fuzzy=True)
-    matches = staged(found.drop("term"))
-    totals = matches.groupBy("term_id").agg(F.count("*").alias("total_matches"))
-    pages = top_k(matches, ["term_id"], ascending(*NODE_COLUMNS), limit, "page_position")
-    return pages.join(totals, "term_id").select(
+    """Each term's first page of fuzzy name matches, with its `total_matches`.
+
+    Terms that are the same pattern are matched once. Matches are counted and cut in the tasks that
+    find them, so even a term that matches every name stores and shuffles next to nothing.
+    """
+    pattern = F.regexp_replace(F.lower("term"), r"\A%+|%+\z|(?<=%)%+", "").alias("term")
+    patterns = terms.select(pattern).distinct()
+    matches = search_many(nodes.select(*NODE_COLUMNS), patterns, fuzzy=True)
+    totals = matches.groupBy("term").agg(F.count("*").alias("total_matches"))
+    pages = top_k(matches, ["term"], ascending(*NODE_COLUMNS), limit, "page_position")
+    return skew_join(terms.select("term_id", pattern), pages.join(totals, "term"), "term").select(
         "term_id", "page_position", *NODE_COLUMNS, "total_matches"
     )
 

@@ -13,8 +13,9 @@ from knotwork.functions.columns import all_of, any_of, column
 from knotwork.functions.text import fuzzy_regex, searchable_text
 from knotwork.functions.values import nan_to_null, parse_as
 from knotwork.graph import Graph
-from knotwork.operators.lookup import record_order
-from knotwork.plans.ranking import number_rows
+from knotwork.operators.lookup import record_order, sortable_columns
+from knotwork.plans.paging import deep_pages
+from knotwork.plans.ranking import MAX_TOP_K, number_rows
 
 DEFAULT_PAGE_SIZE = 25
 MAX_PAGE_SIZE = 100
@@ -41,7 +42,16 @@ def search_page(
     if not 0 <= limit <= MAX_PAGE_SIZE or offset < 0:
         raise ValueError(f"Invalid page: limit must be 0 to {MAX_PAGE_SIZE} and offset at least 0")
     matches = search(graph, criteria, table, fuzzy)
-    return matches.orderBy(*record_order(matches)).offset(offset).limit(limit)
+    if offset + limit <= MAX_TOP_K:
+        return matches.orderBy(*record_order(matches)).offset(offset).limit(limit)
+    request = {"search_id": 0, "page_offset": offset, "page_end": offset + limit}
+    packed = matches.select(
+        "id",
+        F.struct("*").alias("row"),
+        *(F.lit(min(value, 2**63 - 1)).alias(name) for name, value in request.items()),
+    )
+    by_row = [F.col("row")[name].asc_nulls_last() for name in sortable_columns(matches)]
+    return deep_pages(packed, by_row).orderBy("rank").limit(limit).select("row.*")
 
 
 def search_table(table: DataFrame, criteria: Criteria | None, fuzzy: bool = False) -> DataFrame:

@@ -59,3 +59,9 @@ def test_a_repeated_id_is_answered_by_its_least_row(spark):
     assert rows(lookup_node(nodes, 1)) == [(1, "entity", "B", (5.0, {"k": 3}))]
     batch = lookup_nodes(nodes, frame(spark, [("1",)], "node_ref string"))
     assert rows(batch) == [(1, True, "entity", "B", 5.0, {"k": 3})]
+
+
+def test_a_batch_takes_integer_ids_as_they_are_in_a_column_of_any_name(spark, awkward_graph):
+    answers = lookup_nodes(awkward_graph.nodes, frame(spark, [(-8,), (9,)], "id int"), "id")
+    assert rows(answers, "id", "found", "display_name") == [(-8, True, "Negative"), (9, False, None)]
+    assert rows(lookup_node(awkward_graph.nodes, -8), "display_name") == [("Negative",)]

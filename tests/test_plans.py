@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork import lookup_node, neighbors, open_graph, search
+from knotwork import lookup_node, neighbors, open_graph, search, triplets
 from knotwork.functions.columns import ascending
 from knotwork.jobs.catalog import all_jobs
-from knotwork.plans.joins import skew_join
+from knotwork.plans.joins import broadcast_if_small, skew_join
 from knotwork.plans.pairs import tiled_pairs
 from knotwork.plans.partitions import side_by_side
-from knotwork.plans.ranking import number_rows, number_within, sort_in_ranges, top_k
+from knotwork.plans.ranking import number_rows, number_within, sort_in_ranges, top_k, total_before
 from knotwork.plans.staging import discard, scratch_scope, shared_folder, staged
 from tests.support import frame, rows
 
@@ -116,6 +116,20 @@ def test_a_hot_group_is_numbered_across_partitions(large_scale, lopsided):
     assert rows(numbered) == rows(expected)
 
 
+def test_a_long_top_list_and_running_totals_span_partitions(large_scale, lopsided):
+    grouped = lopsided.selectExpr("nullif(key, 0) AS key", "n")
+    best = top_k(grouped, ["key"], [F.asc("n")], 2000, "rank").where("key IS NULL")
+    assert rows(best, "rank", "n") == list(enumerate([n for n in range(2667) if n % 4], start=1))
+    totals = total_before(grouped, [F.asc("n")], "n", "before")
+    assert rows(totals, "n", "before") == [(n, n * (n - 1) // 2) for n in range(12_000)]
+
+
+def test_only_a_table_within_its_bound_is_broadcast(large_scale, plan_of, lopsided):
+    for max_bytes, expected in ((10**6, True), (10**4, False)):
+        keys = broadcast_if_small(lopsided.select("n"), max_bytes)
+        assert ("Broadcast" in plan_of(skew_join(lopsided, keys, "n"))) == expected
+
+
 def test_tiles_give_every_pair_once(spark):
     members = [("big", n) for n in range(40)] + [("pair", 1), ("pair", 2), ("alone", 1)]
     pairs = tiled_pairs(frame(spark, members, "team string, n int"), "team", "n", tile_side=7)
@@ -150,6 +164,7 @@ def test_point_queries_push_their_ids_and_values_to_the_scans(spark, small_folde
     assert "EqualTo(share_capital,1000.0)" in plan_of(search(graph, {"share_capital": "01000.00"}))
     expansion = plan_of(neighbors(graph, 2001, "out"))
     assert "EqualTo(source_id,2001)" in expansion and "In(id, [" in expansion
+    assert "EqualTo(source_id,2001)" in plan_of(triplets(graph, source={"id": "2001"}))
 
 
 def test_triplets_read_only_the_columns_that_are_used(spark, small_folder, plan_of):

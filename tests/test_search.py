@@ -5,11 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from knotwork import search, search_many, search_page
+from knotwork import Graph, search, search_many, search_page
 from knotwork.functions.text import fuzzy_pattern
 from knotwork.functions.text import name_key as key_of
 from knotwork.jobs import searches
-from knotwork.operators.screening import screen_near
+from knotwork.operators.screening import screen_fuzzy, screen_near
 from knotwork.operators.search import all_pages, facets, search_table
 from knotwork.plans.text_joins import fuzzy_join
 from tests.brute_force import contains_fuzzily, edit_distance, name_key
@@ -155,3 +155,22 @@ def test_near_matches_of_the_sample_watchlist(spark, rough_folder):
     names = [(node["id"], node["display_name"]) for node in records(rough_folder, "nodes")]
     terms = [(entry["term_id"], entry["term"]) for entry in records(rough_folder, "watchlist")]
     assert rows(searches.watchlist_near_matches(spark, rough_folder)) == near_matches(names, terms)
+
+
+@pytest.mark.parametrize("offset", [1500, 30_000, 59_950, 2**31 - 1])
+def test_a_deep_page_stores_only_the_matches_around_it(spark, awkward_graph, offset):
+    nodes = spark.range(0, 60_000, 1, 4).selectExpr(
+        "if(id < 30, NULL, id * 7919 % 20000) AS id", "string(id) display_name", "'a' node_type"
+    )
+    page = search_page(Graph(nodes, awkward_graph.edges), {"node_type": "a"}, limit=100, offset=offset)
+    assert list(map(tuple, page.collect())) == rows(nodes)[offset : offset + 100]
+    assert spark.read.parquet(*page.inputFiles()).count() < 500
+
+
+def test_a_fuzzy_batch_takes_any_limit_and_equal_patterns(spark):
+    nodes = spark.range(2500).selectExpr("id", "concat('n', id) display_name", "'a' node_type")
+    terms = frame(spark, [(1, "N"), (2, "%n%%"), (3, "n%%499")], TERMS)
+    assert rows(screen_fuzzy(nodes, terms, 2000), "term_id", "page_position", "id", "total_matches") == [
+        *((term, n + 1, n, 2500) for term in (1, 2) for n in range(2000)),
+        *((3, n + 1, 1000 * n + 499, 3) for n in range(3)),
+    ]
