@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from knotwork.algorithms.components import compose_labels, follow_picks, name_groups
 from knotwork.operators.topology import SimpleGraph, both_ways
 from knotwork.plans.joins import attach, skew_join
-from knotwork.plans.staging import staged
+from knotwork.plans.staging import discard, restaged, staged
 
 
 class _Level(NamedTuple):
@@ -31,8 +31,10 @@ def find_communities(simple: SimpleGraph, min_gain: float = 0.02) -> DataFrame:
     level = _measure(links)
     while level.total_volume:
         merge = _choose_partners(level)
-        links = staged(_collapse(links, merge))
+        collapsed = _collapse(links, merge)
+        links = restaged(links, collapsed) if len(merges) > 1 else staged(collapsed)
         previous, level = level, _measure(links)
+        discard(previous.communities)
         gain = level.modularity - previous.modularity
         if gain > 0:
             merges.append(merge)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from knotwork.algorithms.loops import until_stable
 from knotwork.operators.topology import SimpleGraph, both_ways, unordered_links
 from knotwork.plans.joins import among, attach, skew_join, union_all
-from knotwork.plans.staging import staged
+from knotwork.plans.staging import discard, restaged, staged
 
 
 def connected_components(simple: SimpleGraph) -> DataFrame:
@@ -34,8 +34,11 @@ def component_labels(links: DataFrame) -> DataFrame:
     while True:
         merges.append(follow_picks(both_ways(links).groupBy("id").agg(lowest_neighbor)))
         labeled = attach(links, merges[-1], "low", "high")
-        links = staged(unordered_links(labeled, "low_label", "high_label"))
+        links, superseded = staged(unordered_links(labeled, "low_label", "high_label")), links
+        if len(merges) > 1:
+            discard(superseded)
         if links.isEmpty():
+            discard(links)
             return compose_labels(merges)
 
 
@@ -48,20 +51,19 @@ def strong_component_labels(arcs: DataFrame) -> DataFrame:
     cycle, so it is cut before the next pass.
     """
     found = [arcs.selectExpr("source_id AS id", "source_id AS label").limit(0)]
+    arcs = staged(arcs)
     for seed in count():
         arcs = _trim(arcs)
         if arcs.isEmpty():
+            discard(arcs)
             return union_all(found)
         firsts = _first_relatives(arcs, seed)
         found.append(firsts.where("ancestor = descendant").selectExpr("id", "ancestor AS label"))
         unsettled = firsts.where("ancestor != descendant").select(
             "id", F.struct("ancestor", "descendant").alias("firsts")
         )
-        arcs = staged(
-            attach(arcs, unsettled, "source_id", "target_id", how="inner")
-            .where("source_firsts = target_firsts")
-            .select("source_id", "target_id")
-        )
+        alike = attach(arcs, unsettled, "source_id", "target_id", how="inner")
+        arcs = restaged(arcs, alike.where("source_firsts = target_firsts").select(*arcs.columns))
 
 
 def follow_picks(picks: DataFrame) -> DataFrame:
@@ -76,7 +78,9 @@ def follow_picks(picks: DataFrame) -> DataFrame:
         .selectExpr("id", lower)
         .where("id IS NOT NULL")
     )
-    return staged(relabel(labels, labels))
+    followed = staged(relabel(labels, labels))
+    discard(picks)
+    return followed
 
 
 def relabel(labels: DataFrame, merges: DataFrame) -> DataFrame:
@@ -111,7 +115,7 @@ def _trim(arcs: DataFrame) -> DataFrame:
             .agg((F.min("leaves") != F.max("leaves")).alias("passable"))
             .where("passable")
         )
-        arcs = staged(among(arcs, passable.select("id"), "source_id", "target_id"))
+        arcs = restaged(arcs, among(arcs, passable.select("id"), "source_id", "target_id"))
         size, size_before = arcs.count(), size
     return arcs
 

@@ -9,12 +9,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.loops import until_stable
+from knotwork.algorithms.components import component_labels
 from knotwork.functions.columns import ascending
 from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import attach, union_all
+from knotwork.plans.joins import among, attach, skew_join, union_all
 from knotwork.plans.ranking import number_rows
-from knotwork.plans.staging import staged
+from knotwork.plans.staging import discard, restaged, staged
 
 # Send `_peel_block` to executors as code, so that they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,33 +26,56 @@ _BUSY_DEGREE = 128
 def core_numbers(simple: SimpleGraph, block_size: int = 16_384) -> DataFrame:
     """Each id's `core_number`: the greatest k such that it is in a set where all have k neighbors.
 
+    A chain of ids with two neighbors stands or falls as a whole, so each is first contracted to one
+    id, in a logarithmic number of passes however long it is. A closed ring has the core number 2.
+    """
+    degrees = staged(simple.degrees)
+    in_chains = degrees.where("degree = 2").select("id")
+    chains = staged(component_labels(staged(among(simple.links, in_chains, "low", "high"))))
+    links = attach(simple.links, chains, "low", "high").selectExpr(
+        "coalesce(low_label, low) AS low", "coalesce(high_label, high) AS high"
+    )
+    contracted = SimpleGraph(simple.ids, staged(links.where("low != high")))
+    cores = _settle(contracted, block_size).withColumnRenamed("id", "unit")
+    units = simple.ids.join(chains, "id", "left").withColumn("unit", F.coalesce("label", "id"))
+    return skew_join(units, cores, "unit", "left").selectExpr(
+        "id", "int(coalesce(core_number, nvl2(label, 2, 0))) AS core_number"
+    )
+
+
+def _settle(graph: SimpleGraph, block_size: int) -> DataFrame:
+    """The core numbers of the linked ids; a repeated link counts each time.
+
     Estimates start at the degrees and only fall (Montresor et al., 2013). Ids are cut into
-    blocks of `block_size`; in each pass a block is peeled as far as the estimates of its outside
-    neighbors allow. Those arrive as counts per estimate, so a hub takes up few rows, and a long
-    chain of removals within a block costs one pass instead of one for each link.
+    blocks of `block_size`, and a block is peeled as far as the estimates of its outside neighbors
+    allow, again only when one of those has fallen. They arrive as counts per estimate, so a hub
+    takes up few rows, and a long run of removals within a block costs one pass.
     """
-    blocks = _assign_blocks(simple.degrees, block_size)
+    blocks = _assign_blocks(graph.degrees, block_size)
     placed = staged(
-        attach(simple.adjacency, blocks.select("id", "block"), "id", "neighbor_id").selectExpr(
+        attach(graph.adjacency, blocks.select("id", "block"), "id", "neighbor_id").selectExpr(
             "id_block AS block", "id", "neighbor_id", "id_block = neighbor_block AS inside"
         )
     )
-    inside, outside = placed.where("inside").drop("inside"), placed.where("NOT inside")
-
-    def peel_blocks(estimates: DataFrame) -> DataFrame:
+    estimates, active = staged(blocks.selectExpr("id", "degree AS core_number")), placed
+    while True:
         support = (
-            attach(outside, estimates, "neighbor_id")
+            attach(active.where("NOT inside"), estimates, "neighbor_id")
             .groupBy("block", "id", F.col("neighbor_core_number").alias("level"))
             .agg(F.count("*").alias("neighbors"))
         )
-        by_block = union_all([inside, support]).groupBy("block")
-        return by_block.applyInArrow(_peel_block, "id bigint, core_number bigint")
-
-    degrees = blocks.selectExpr("id", "degree AS core_number")
-    estimates = until_stable(degrees, peel_blocks, falling=F.col("core_number"))
-    return simple.ids.join(estimates, "id", "left").selectExpr(
-        "id", "int(coalesce(core_number, 0)) AS core_number"
-    )
+        by_block = union_all([active.where("inside").drop("inside"), support]).groupBy("block")
+        peeled = by_block.applyInArrow(_peel_block, "id bigint, peeled bigint")
+        lowered = estimates.join(peeled, "id", "left").selectExpr(
+            "id", "least(core_number, peeled) AS core_number", "peeled < core_number AS fell"
+        )
+        estimates = restaged(estimates, lowered)
+        fallen = estimates.where("fell").select("id")
+        if fallen.isEmpty():
+            discard(placed)
+            return estimates.drop("fell")
+        disturbed = among(placed.where("NOT inside"), fallen, "neighbor_id").select("block")
+        active = among(placed, disturbed.distinct(), "block")
 
 
 def _assign_blocks(degrees: DataFrame, block_size: int) -> DataFrame:
@@ -91,7 +114,7 @@ def _peel_block(rows: pa.Table) -> pa.Table:
             degree[touched] -= losses
             removed = touched[(core[touched] < 0) & (degree[touched] <= k)]
         k += 1
-    return pa.table({"id": ids.astype(np.int64), "core_number": core})
+    return pa.table({"id": ids.astype(np.int64), "peeled": core})
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

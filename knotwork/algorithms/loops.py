@@ -6,7 +6,7 @@ they go on, so the work follows the number of nodes reached and not the number o
 """
 
 from collections.abc import Callable, Sequence
-from itertools import batched, count
+from itertools import batched, count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ def breadth_first(
     go_on: str = "true",
     follow: str = "true",
     symmetric: bool = False,
+    within: DataFrame | None = None,
 ) -> list[DataFrame]:
     """Staged tables of the nodes that each search first reaches at `hop` 0 (its start), 1, 2, ...
 
@@ -39,6 +40,7 @@ def breadth_first(
         follow: A SQL condition on a row and a link together; other links are not followed.
         symmetric: Whether each link also runs the other way and is never blocked. If so, only
             the last two levels can be met again, and no earlier one is read.
+        within: The distinct ids that may be reached, if `links` also lead to others.
     """
     place = [*search, "id"]
     arrival = [*search, F.col("neighbor_id").alias("id")]
@@ -46,30 +48,36 @@ def breadth_first(
     for hop in count():
         levels.append(staged(reached.withColumn("hop", F.lit(hop))))
         frontier = levels[-1].where(go_on)
+        merged_levels = [table for table in visited if table not in levels]
         if frontier.isEmpty():
+            discard(*merged_levels)
             return levels
         steps = skew_join(frontier, links, "id").where(follow)
         merged = steps.groupBy(*arrival).agg(*merge) if merge else steps.select(*arrival).distinct()
         visited = levels[-2:] if symmetric else [*visited, levels[-1]]
         if len(visited) > _MAX_VISITED_TABLES:
             visited = [staged(union_staged(visited))]
+            discard(*merged_levels)
         reached = merged.join(union_staged(visited), place, "left_anti")
+        if within is not None:
+            reached = skew_join(reached, within, "id")
 
 
 def weighted_walks(
-    start: DataFrame, links: DataFrame, search: Sequence[str], max_steps: int
+    start: DataFrame, links: DataFrame, search: Sequence[str], max_steps: int | None
 ) -> DataFrame:
     """The `weight` that arrives at each `id` after `step` 1 to `max_steps`.
 
     A walk begins with the `weight` of a `start` row and is multiplied by the `factor` of each
-    link it follows. Walks may revisit nodes, and their weights add up.
+    link it follows. Walks may revisit nodes, and their weights add up. Without `max_steps`
+    they go on to their ends, so the links must then have no cycle.
     """
-    if max_steps < 1:
+    if max_steps is not None and max_steps < 1:
         raise ValueError("A walk takes at least one step")
     # Spark would infer these filters for some steps only, and then could not share the links.
     links = links.where("id IS NOT NULL AND neighbor_id IS NOT NULL")
     tables, arrived = [], start
-    for steps in batched(range(1, max_steps + 1), _STEPS_PER_QUERY):
+    for steps in batched(islice(count(1), max_steps), _STEPS_PER_QUERY):
         if tables and arrived.isEmpty():
             break
         levels = []

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from knotwork.algorithms.components import name_groups, strong_component_labels
 from knotwork.algorithms.loops import breadth_first, weighted_walks
 from knotwork.operators.topology import complete_edges
-from knotwork.plans.joins import skew_join, union_all
+from knotwork.plans.joins import attach, skew_join, union_all
 from knotwork.plans.staging import staged, union_staged
 from knotwork.vocabulary import SHAREHOLDER_OF
 
@@ -51,22 +51,33 @@ def effective_ownership(edges: DataFrame, max_layers: int = 10) -> DataFrame:
     )
 
 
-def ownership_depths(edges: DataFrame, max_layers: int = 12) -> DataFrame:
-    """Each held `id` with the number of `layers` in the longest chain of holdings above it.
+def ownership_depths(edges: DataFrame) -> DataFrame:
+    """Each held `id` with the `layers` in the longest chain of holdings above it, however many.
 
-    A ring makes chains endless, so ids in or below one have `max_layers`, as do all deeper ones.
+    A ring of mutual ownership counts as a single holder, whose members all have its layers. Their
+    number is the `ring_size`, which is 0 for an id in no ring.
     """
-    links = staged(_holdings(edges).toDF("id", "neighbor_id").withColumn("factor", F.lit(1.0)))
-    holders = links.selectExpr("id", "1D AS weight").distinct()
-    chains = weighted_walks(holders, links, [], max_layers)
-    return chains.groupBy("id").agg(F.max("step").alias("layers"))
+    holdings = staged(_holdings(edges))
+    rings = _ring_members(holdings)
+    ends = staged(attach(holdings, rings, "source_id", "target_id"))
+    holder, held = (F.coalesce(f"{end}_ring_id", f"{end}_id") for end in ("source", "target"))
+    links = staged(
+        ends.where(holder != held)
+        .select(holder.alias("id"), held.alias("neighbor_id"), F.lit(1.0).alias("factor"))
+        .distinct()
+    )
+    chains = weighted_walks(_top_owners(links).selectExpr("id", "1D AS weight"), links, [], None)
+    depths = chains.groupBy(F.col("id").alias("unit")).agg(F.max("step").alias("layers"))
+    units = ends.select("target_id", held.alias("unit"), "target_ring_size").distinct()
+    return skew_join(units, depths, "unit", "left").selectExpr(
+        "target_id AS id", "nvl(layers, 0) AS layers", "nvl(target_ring_size, 0) AS ring_size"
+    )
 
 
 def ownership_cycles(edges: DataFrame) -> DataFrame:
     """The ids in rings of mutual ownership, with `ring_id`, `ring_size` and `outside_holders`."""
     holdings = staged(_holdings(edges))
-    labels = strong_component_labels(holdings)
-    members = staged(name_groups(labels, "ring_id", "ring_size").where("ring_size > 1"))
+    members = _ring_members(holdings)
     into_rings = skew_join(holdings, members.selectExpr("id AS target_id", "ring_id"), "target_id")
     outsiders = (
         into_rings.selectExpr("source_id AS id", "ring_id")
@@ -80,6 +91,11 @@ def ownership_cycles(edges: DataFrame) -> DataFrame:
     )
 
 
+def _ring_members(holdings: DataFrame) -> DataFrame:
+    labels = strong_component_labels(holdings)
+    return staged(name_groups(labels, "ring_id", "ring_size").where("ring_size > 1"))
+
+
 def _shareholdings(edges: DataFrame) -> DataFrame:
     return complete_edges(edges, SHAREHOLDER_OF).where("source_id != target_id")
 

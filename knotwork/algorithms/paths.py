@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from knotwork.algorithms.loops import breadth_first
 from knotwork.operators.topology import SimpleGraph, pair_ends
-from knotwork.plans.joins import among, attach, flag_among, skew_join
-from knotwork.plans.staging import staged, union_staged
+from knotwork.plans.joins import among, attach, skew_join
+from knotwork.plans.staging import discard, staged, union_staged
 
 
 def shortest_paths(simple: SimpleGraph, pairs: DataFrame, max_hops: int = 4) -> DataFrame:
@@ -20,11 +20,12 @@ def shortest_paths(simple: SimpleGraph, pairs: DataFrame, max_hops: int = 4) ->
     note that each path has a summit, its node of highest degree. Every node searches only
     downhill, through nodes of lower degree, so a hub is expanded only by the few that are
     larger still. Two ends are then joined on the summits that reached them both. This is the
-    ordering of pruned landmark labeling (Akiba et al., 2013), and it is exact.
+    ordering of pruned landmark labeling (Akiba et al., 2013), and it is exact. Only the nodes
+    that lie close enough to both a start and a goal take part.
     """
     ends = ["from_id", "to_id"]
     asked = staged(among(pairs.select(*ends).distinct(), simple.ids, *ends))
-    climbs = _climbs(simple, pair_ends(asked), max_hops)
+    climbs = _climbs(simple, asked, max_hops)
 
     ascents = climbs.selectExpr("id AS from_id", "summit", "path AS ascent")
     descents = climbs.selectExpr("id AS to_id", "summit", "reverse(path) AS descent")
@@ -38,12 +39,29 @@ def shortest_paths(simple: SimpleGraph, pairs: DataFrame, max_hops: int = 4) ->
     return skew_join(pairs, best, ends, "left").select(*pairs.columns, "best.hops", "best.path")
 
 
-def _climbs(simple: SimpleGraph, end_ids: DataFrame, max_hops: int) -> DataFrame:
+def _corridor(simple: SimpleGraph, asked: DataFrame, max_hops: int) -> DataFrame:
+    """Each `id` that can lie on a path from some start to some goal, and its `gap` to the nearest.
+
+    All starts share one search, and all goals another, so no node is expanded more than twice.
+    """
+    start = asked.selectExpr("stack(2, true, from_id, false, to_id) AS (forward, id)").distinct()
+    go_on = f"hop < {max_hops - 1:d}"
+    levels = breadth_first(start, simple.adjacency, ["forward"], go_on=go_on, symmetric=True)
+    # A node that one search has not reached is at least `max_hops` away.
+    shortest = F.expr(f"sum(hop) + (2 - count(1)) * {max_hops:d} AS shortest")
+    nodes = union_staged(levels).groupBy("id").agg(F.min("hop").alias("gap"), shortest)
+    corridor = staged(nodes.where(F.col("shortest") <= max_hops).drop("shortest"))
+    discard(*levels)
+    return corridor
+
+
+def _climbs(simple: SimpleGraph, asked: DataFrame, max_hops: int) -> DataFrame:
     """For each end `id`, a shortest `path` up to every `summit` that tops all nodes on the way."""
-    # From any node but an end, a path needs at least one more hop to get to one.
-    flagged = flag_among(simple.degrees, end_ids, is_end="id")
-    nodes = staged(flagged.selectExpr("id", "degree", "if(is_end, 0, 1) AS gap"))
-    links = staged(attach(simple.adjacency, nodes, "neighbor_id"))
+    end_ids, corridor = pair_ends(asked), _corridor(simple, asked, max_hops)
+    ids = corridor.select("id")
+    inner = SimpleGraph(ids, staged(among(simple.links, ids, "low", "high")))
+    nodes = staged(inner.degrees.join(corridor, "id"))
+    links = staged(attach(inner.adjacency, nodes, "neighbor_id"))
     # The way back to the summit is held in plain columns, which aggregate faster than an array.
     way_back = [f"back_{step}" for step in range(1, max_hops + 1)]
     start = nodes.selectExpr(
@@ -65,4 +83,6 @@ def _climbs(simple: SimpleGraph, end_ids: DataFrame, max_hops: int) -> DataFrame
     climbing = among(union_staged(levels).where("hop > 0"), end_ids, "id").selectExpr(
         "id", "summit", f"array_compact(array({', '.join(['id', *way_back])})) AS path"
     )
-    return staged(climbing.union(end_ids.selectExpr("id", "id", "array(id)")))
+    climbs = staged(climbing.union(end_ids.selectExpr("id", "id", "array(id)")))
+    discard(corridor, inner.links, nodes, links, *levels)
+    return climbs

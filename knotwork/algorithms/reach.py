@@ -25,8 +25,14 @@ def reach(graph: Graph, seeds: Seeds, depth: int = 1, direction: str = "both") -
         .groupBy("seed_id", "direction")
         .agg(F.max("depth").alias("depth"))
     )
-    ends = graph.edges.select("source_id", "target_id").distinct()
-    arcs = staged(flag_known_ends(ends, node_ids(graph.nodes)))
+    known = node_ids(graph.nodes)
+    arcs = graph.edges.select("source_id", "target_id")
+    # One search meets few edges, so it scans for them and checks only the ids that it reaches.
+    is_single = isinstance(seeds, int | str)
+    if is_single:
+        arcs = arcs.withColumns(dict.fromkeys(["_source_known", "_target_known"], F.lit(True)))
+    else:
+        arcs = staged(flag_known_ends(arcs.distinct(), known))
     forward = arcs.where("_target_known").selectExpr("source_id AS id", "target_id AS neighbor_id")
     backward = arcs.where("_source_known").selectExpr("target_id AS id", "source_id AS neighbor_id")
     links = {"out": forward, "in": backward, "both": forward.union(backward)}
@@ -35,8 +41,11 @@ def reach(graph: Graph, seeds: Seeds, depth: int = 1, direction: str = "both") -
         asked = requests.where(F.col("direction") == way)
         start = asked.selectExpr("seed_id", "seed_id AS id", "depth")
         deepest = [F.max("depth").alias("depth")]
-        levels = breadth_first(start, links[way], ["seed_id"], deepest, go_on="hop < depth")
+        within = known if is_single else None
+        levels = breadth_first(start, links[way], ["seed_id"], deepest, "hop < depth", within=within)
         looping = links[way].where("id = neighbor_id")
+        if is_single:
+            looping = looping.join(known, "id", "left_semi")
         own = start.join(looping, "id", "left_semi").withColumn("hop", F.lit(1))
         found = union_staged(levels).where("hop > 0").unionByName(own)
         return found.selectExpr("seed_id", f"'{way}' AS direction", "id AS node_id", "hop")

@@ -18,32 +18,52 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def near_duplicate_texts(
-    texts: DataFrame, threshold: float = 0.8, recall: float = 0.99, band_width: int = 8
+    texts: DataFrame, threshold: float = 0.8, recall: float = 0.99, background: float = 0.45
 ) -> DataFrame:
     """Pairs `text_a` < `text_b` of `text` whose trigram `similarity` reaches `threshold`.
 
     Similarity is the Jaccard index of the sets of three-character substrings, and is exact.
-    Candidates are the texts that agree in a band of `band_width` MinHash values; there are
-    enough bands to find a pair right at the threshold with probability `recall`. Wider bands
-    cost more hashing and give fewer false candidates.
+    Candidates are found by `candidate_pairs`.
     """
+    distinct = texts.select("text").where("length(text) >= 3").distinct()
+    trigrams = "transform(sequence(1, size(c) - 2), i -> concat(c[i - 1], c[i], c[i + 1]))"
+    keyed = staged(
+        distinct.selectExpr(
+            "xxhash64(text) AS id",
+            "text",
+            f"transform(array(split(text, '')), c -> array_distinct({trigrams}))[0] AS trigrams",
+        )
+    )
+    pair, sets = ("first_text", "second_text"), ("first_trigrams", "second_trigrams")
+    sizes = [F.size(name) for name in sets]
+    candidates = candidate_pairs(keyed, threshold, recall, background)
+    return (
+        attach(candidates, keyed, "first", "second")
+        .where(F.least(*sizes) / F.greatest(*sizes) >= threshold)
+        # As a generator's output, the intersection is not computed again for the filter.
+        .withColumn("shared", F.explode(F.array(F.size(F.array_intersect(*sets)))))
+        .select(
+            F.least(*pair).alias("text_a"),
+            F.greatest(*pair).alias("text_b"),
+            (F.col("shared") / (sum(sizes) - F.col("shared"))).alias("similarity"),
+        )
+        .where(F.col("similarity") >= threshold)
+    )
+
+
+def candidate_pairs(texts: DataFrame, threshold: float, recall: float, background: float) -> DataFrame:
+    """The pairs `first` < `second` of `id`s whose `text`s agree in a band of MinHash values.
+
+    Bands widen with the number of texts, so that a text has about one partner per band among
+    those that are only as similar as `background`, however many there are. There are enough bands
+    to find a pair right at the threshold with probability `recall`.
+    """
+    band_width = math.ceil(math.log(max(texts.count(), 2), 1 / background))
     miss = 1 - threshold**band_width
     bands = math.ceil(math.log(1 - recall) / math.log(miss)) if miss else 1
     band_keys = F.pandas_udf(lambda batch: _band_keys(batch, bands, band_width), "array<bigint>")
-    # Otherwise Spark would compute the similarity once for the filter and again for the result.
-    similarity = F.pandas_udf(_similarities, "double").asNondeterministic()
-
-    distinct = texts.select("text").where("length(text) >= 3").distinct()
-    keyed = staged(distinct.select(F.xxhash64("text").alias("id"), "text"))
-    buckets = staged(keyed.select("id", F.explode_outer(band_keys("text")).alias("bucket")))
-    candidates = tiled_pairs(buckets, "bucket", "id").select("first", "second").distinct()
-    pair = ("first_text", "second_text")
-    compared = attach(candidates, keyed, "first", "second").select(
-        F.least(*pair).alias("text_a"),
-        F.greatest(*pair).alias("text_b"),
-        similarity(*pair).alias("similarity"),
-    )
-    return compared.where(F.col("similarity") >= threshold)
+    buckets = staged(texts.select("id", F.explode_outer(band_keys("text")).alias("bucket")))
+    return tiled_pairs(buckets, "bucket", "id").select("first", "second").distinct()
 
 
 def _band_keys(texts: pd.Series, bands: int, band_width: int) -> pd.Series:
@@ -60,11 +80,3 @@ def _band_keys(texts: pd.Series, bands: int, band_width: int) -> pd.Series:
         band = index // band_width
         keys[band] = (keys[band] ^ np.minimum.reduceat(hashes * multiplier, starts)) * multiplier
     return pd.Series(list(keys.T.astype(np.int64)))
-
-
-def _similarities(first: pd.Series, second: pd.Series) -> pd.Series:
-    def jaccard(*pair: str) -> float:
-        a, b = ({text[i : i + 3] for i in range(len(text) - 2)} for text in pair)
-        return len(a & b) / len(a | b)
-
-    return pd.Series(map(jaccard, first, second), dtype=float)

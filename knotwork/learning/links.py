@@ -3,86 +3,95 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.loops import weighted_walks
 from knotwork.functions.columns import ascending
 from knotwork.operators.officers import appointments
 from knotwork.operators.topology import both_ways, unordered_links
-from knotwork.plans.joins import among, skew_join
+from knotwork.plans.joins import among, attach, skew_join
 from knotwork.plans.partitions import task_count
 from knotwork.plans.ranking import number_within, top_k
 from knotwork.plans.staging import staged
 
-_PAIR = ["officer_id", "entity_id"]
-
-# A hub's entities are handed to officers in lists of this many.
+# A node's ranked entities are handed on in lists of this many.
 _PAGE_SIZE = 16
 
 
 def suggest_appointments(edges: DataFrame, k: int = 10, hub_degree: int = 50) -> DataFrame:
     """Each officer's `k` likeliest further entities, with `score` and `suggestion_rank`.
 
-    The score is how often a random walk of three steps from the officer, over edges of any type,
-    is expected to visit the entity. Sharing a node with more than `hub_degree` neighbors is weak
-    evidence: such a walk ends one step past the hub, and counts only if it alone beats all the
-    others together. The `k` best by this score are found exactly.
+    The score is the chance that a random walk from the officer, over edges of any type, takes the
+    likeliest path of up to three steps to the entity. Its `odds` are the product of the degrees of
+    the nodes in between. The `k` best are found exactly, at any degree.
+
+    `hub_degree` only chooses the plan. Officers walk through smaller nodes themselves, whereas a
+    larger one ranks what lies beyond it once, and each of its officers reads the head of that list.
     """
     posts = staged(appointments(edges))
-    entities = posts.select("entity_id").distinct()
     adjacency = both_ways(staged(unordered_links(edges)))
-    degrees = adjacency.groupBy("id").agg(F.count("*").alias("degree"))
-    shares = degrees.withColumn("factor", 1 / F.col("degree"))
-    links = staged(skew_join(adjacency, shares, "id", "left"))
-    from_hub = F.col("degree") > hub_degree
+    degrees = staged(adjacency.groupBy("id").agg(F.expr("double(count(1)) AS degree")))
+    links = staged(attach(adjacency, degrees, "id", "neighbor_id"))
+    entities = posts.select("entity_id").distinct()
+    one_step = among(links, entities, "neighbor_id")
+    beside = _ranked_pages(one_step.selectExpr("id", "neighbor_id entity_id", "id_degree odds"))
 
-    first_steps = among(links, posts.select("officer_id").distinct(), "id").selectExpr(
-        "id AS officer_id", "neighbor_id AS id", "factor AS weight", "0 AS step"
+    # An officer may have to pass over itself and all the entities that it already has.
+    needs = posts.groupBy(F.col("officer_id").alias("id")).agg((F.count("*") + k + 1).alias("need"))
+    first = staged(
+        skew_join(links, needs, "id").selectExpr(
+            "id AS seeker", "need", "neighbor_id AS id", "1D AS odds", "neighbor_degree AS degree"
+        )
     )
-    visits = first_steps.unionByName(
-        weighted_walks(first_steps, links.where(~from_hub), ["officer_id"], max_steps=2)
-    )
-    nearby = (
-        among(visits.withColumnRenamed("id", "entity_id"), entities, "entity_id")
-        .groupBy(*_PAIR)
-        .agg(F.sum("weight").alias("score"))
+    at_hub = F.col("degree") > hub_degree
+    hubs = first.where(at_hub).groupBy("id").agg(F.max("need").alias("need"))
+
+    def step_on(visits: DataFrame) -> DataFrame:
+        onward = skew_join(visits, links, "id")
+        return onward.selectExpr("seeker", "need", "neighbor_id AS id", "id_degree AS odds")
+
+    past_hubs = _read_heads(step_on(hubs.withColumn("seeker", F.col("id"))), beside)
+    beyond = _ranked_pages(_least_odds(past_hubs).withColumnRenamed("seeker", "id"))
+    reached = (
+        among(first.selectExpr("seeker", "id AS entity_id", "odds"), entities, "entity_id")
+        .union(_read_heads(first.drop("degree").union(step_on(first.where(~at_hub))), beside))
+        .union(_read_heads(first.where(at_hub), beyond))
     )
-    hub_links = links.where(from_hub).selectExpr("id", "neighbor_id AS entity_id", "factor")
-    beyond = _past_hubs(visits.where("step < 2"), among(hub_links, entities, "entity_id"), posts, k)
     candidates = (
-        nearby.unionByName(beyond)
-        .groupBy(*_PAIR)
-        # Single precision hides the last digits of the sums, which depend on their order.
-        .agg(F.expr("double(float(max(score))) AS score"))
-        .join(posts, _PAIR, "left_anti")
+        _least_odds(reached)
+        .withColumnRenamed("seeker", "officer_id")
+        .join(posts, ["officer_id", "entity_id"], "left_anti")
         .where("officer_id != entity_id")
     )
-    likeliest_first = [F.desc("score"), F.asc("entity_id")]
-    best = top_k(candidates, ["officer_id"], likeliest_first, k, "suggestion_rank")
-    return best.select("officer_id", "suggestion_rank", "entity_id", "score")
+    best = top_k(candidates, ["officer_id"], ascending("odds", "entity_id"), k, "suggestion_rank")
+    return attach(best, degrees, "officer_id").selectExpr(
+        "officer_id", "suggestion_rank", "entity_id", "1 / (officer_degree * odds) AS score"
+    )
 
 
-def _past_hubs(visits: DataFrame, hub_links: DataFrame, posts: DataFrame, k: int) -> DataFrame:
-    """The entities one step past a hub that can be among an officer's `k` best, with that `score`.
+def _least_odds(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("seeker", "entity_id").agg(F.min("odds").alias("odds"))
 
-    All entities of a hub tie, and the lesser id wins a tie. So only the first `k` can matter,
-    after allowing for the officer itself and the entities that it already has.
-    """
-    pages = staged(
-        number_within(hub_links, ["id"], ascending("entity_id"), "position")
-        .groupBy("id", F.expr(f"(position - 1) div {_PAGE_SIZE} AS page"), "factor")
-        .agg(F.collect_list("entity_id").alias("entities"))
+
+def _ranked_pages(lists: DataFrame) -> DataFrame:
+    """Each `id`'s entities, likeliest and then least first, as numbered pages of `entries`."""
+    return staged(
+        number_within(staged(lists), ["id"], ascending("odds", "entity_id"), "position")
+        .groupBy("id", F.expr(f"(position - 1) div {_PAGE_SIZE} AS page"))
+        .agg(F.expr("collect_list(struct(entity_id, odds AS further_odds)) AS entries"))
     )
+
+
+def _read_heads(visits: DataFrame, pages: DataFrame) -> DataFrame:
+    """Continue each visit of a `seeker` to at least the first `need` entities of the node's list."""
     last_pages = pages.groupBy("id").agg(F.max("page").alias("last_page"))
-    at_hubs = (
+    wanted = (
         skew_join(visits, last_pages, "id")
-        .groupBy("officer_id", "id", "last_page")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    wanted = skew_join(at_hubs, posts.groupBy("officer_id").count(), "officer_id").selectExpr(
-        "*", f"explode(sequence(0, least(last_page, (count + {k:d}) div {_PAGE_SIZE}))) AS page"
+        .groupBy("seeker", "need", "id", "last_page")
+        .agg(F.min("odds").alias("odds"))
+        .selectExpr("*", f"explode(sequence(0, least(last_page, (need - 1) div {_PAGE_SIZE}))) page")
     )
-    # Most officers want the same few pages, so they are spread out before the pages are unpacked.
+    # Most seekers want the same few pages, so they are spread out before the pages are unpacked.
     return (
         skew_join(wanted, pages, ["id", "page"])
-        .repartition(task_count(posts.sparkSession), "officer_id", "page")
-        .selectExpr("officer_id", "explode(entities) AS entity_id", "weight * factor AS score")
+        .repartition(task_count(pages.sparkSession), "seeker", "id", "page")
+        .selectExpr("seeker", "odds", "inline(entries)")
+        .selectExpr("seeker", "entity_id", "odds * further_odds AS odds")
     )

@@ -17,6 +17,7 @@ MEASURES = (
     "officer_crowd",
     "shareholder_count",
     "ownership_layers",
+    "ownership_ring_size",
     "address_count",
     "address_crowd",
 )
@@ -60,7 +61,9 @@ def unusual_structures(graph: Graph) -> DataFrame:
 def _measure(graph: Graph) -> DataFrame:
     described = ["jurisdiction", "display_name"]
     rows = graph.nodes.where(F.col("node_type") == ENTITY).select("id", *described)
-    ownership = ownership_depths(graph.edges).selectExpr("id", "bigint(layers) AS ownership_layers")
+    ownership = ownership_depths(graph.edges).selectExpr(
+        "id", "bigint(layers) AS ownership_layers", "ring_size AS ownership_ring_size"
+    )
     return (
         first_per(rows, ["id"], ascending(*described))
         .join(party_features(distinct_ties(graph.edges)), "id", "left")

@@ -31,6 +31,13 @@ def staged(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def restaged(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Stage `new`, which may be computed from the staged table `old`, and then discard `old`."""
+    stored = staged(new)
+    discard(old)
+    return stored
+
+
 def union_staged(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of tables returned by `staged` with the same columns, in one scan however many."""
     reader = frames[0].sparkSession.read.schema(frames[0].schema)

@@ -5,6 +5,8 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable
 
+import numpy as np
+
 from tests.support import records
 
 Neighbors = dict[int, set[int]]
@@ -63,19 +65,28 @@ def pagerank(ids: set[int], links: Iterable[tuple], iterations: int) -> dict[int
 
 
 def betweenness(neighbors: Neighbors) -> dict[int, float]:
-    totals = dict.fromkeys(neighbors, 0.0)
-    for source in neighbors:
-        hops = distances(neighbors, source)
-        parents = {n: [p for p in neighbors[n] if hops[p] == hops[n] - 1] for n in hops}
-        paths, through = {}, defaultdict(float)
-        for node in hops:
-            paths[node] = sum(paths[parent] for parent in parents[node]) or 1
-        for node in reversed(hops):
-            for parent in parents[node]:
-                through[parent] += paths[parent] / paths[node] * (1 + through[node])
-            if node != source:
-                totals[node] += through[node] / 2
-    return totals
+    """Brandes's algorithm from every node, a whole level at a time."""
+    index = {node: number for number, node in enumerate(neighbors)}
+    degrees = np.array([len(others) for others in neighbors.values()])
+    firsts = degrees.cumsum() - degrees
+    far_ends = np.array([index[other] for others in neighbors.values() for other in others], int)
+    totals = np.zeros(len(index))
+    for source in range(len(index)):
+        paths, dependency = np.zeros((2, len(index)))
+        paths[source], frontier, levels = 1, np.array([source]), []
+        while len(frontier):
+            sizes = degrees[frontier]
+            arcs = np.repeat(firsts[frontier] - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+            parents, children = np.repeat(frontier, sizes), far_ends[arcs]
+            is_new = paths[children] == 0
+            levels.append((parents[is_new], children[is_new]))
+            arriving = np.bincount(children[is_new], paths[parents[is_new]], len(index))
+            paths, frontier = paths + arriving, np.flatnonzero(arriving > 0)
+        for parents, children in reversed(levels[1:]):
+            shares = paths[parents] / paths[children] * (1 + dependency[children])
+            np.add.at(dependency, parents, shares)
+        totals += dependency / 2
+    return dict(zip(neighbors, totals.tolist(), strict=True))
 
 
 def modularity(neighbors: Neighbors, community: dict[int, int]) -> float:

@@ -109,12 +109,32 @@ def test_suggestions_foresee_later_appointments(spark, medium_folder):
     assert len(new & suggested) / len(new) > 0.5
 
 
+@pytest.mark.parametrize("hub_degree", [3, 1000])
+def test_suggestions_follow_one_rule_at_every_degree(spark, hub_degree):
+    chance = random.Random(2)
+    posts = {(chance.randrange(30), chance.randrange(20, 160)) for _ in range(150)}
+    posts |= {(1, entity) for entity in range(100, 150)} | {(n, 25) for n in range(0, 24, 2)}
+    neighbors, (officers, entities) = brute_force.neighbors_of(posts), map(set, zip(*posts))
+    expected = []
+    for officer in sorted(officers):
+        odds, walks = {}, [(node, len(neighbors[officer])) for node in neighbors[officer]]
+        for _ in range(3):
+            for node, against in walks:
+                if node in entities and node != officer and (officer, node) not in posts:
+                    odds[node] = min(against, odds.get(node, against))
+            walks = [(far, n * len(neighbors[node])) for node, n in walks for far in neighbors[node]]
+        best = sorted(odds, key=lambda node: (odds[node], node))[:10]
+        expected += [(officer, rank, node, 1 / odds[node]) for rank, node in enumerate(best, 1)]
+    edges = graph_of(spark, posts, "officer_of").edges
+    assert rows(links.suggest_appointments(edges, hub_degree=hub_degree)) == expected
+
+
 def test_suggestions_past_a_hub_are_its_least_ids(spark):
     nominee_posts = [(1, entity) for entity in range(100, 120)]
     edges = graph_of(spark, [*nominee_posts, (2, 100), (2, 102)], "officer_of").edges
     suggestions = rows(links.suggest_appointments(edges, k=3, hub_degree=5))
     assert [row[:3] for row in suggestions] == [(2, 1, 101), (2, 2, 103), (2, 3, 104)]
-    assert [row[3] for row in suggestions] == pytest.approx([1 / 2 / 20] * 3)
+    assert [row[3] for row in suggestions] == pytest.approx([1 / 2 / 2 / 20] * 3)
 
 
 def test_roles_are_tight_and_distances_are_to_their_means(spark, medium_folder):

@@ -4,12 +4,14 @@ import random
 from collections import defaultdict
 from itertools import combinations, pairwise
 from statistics import correlation, fmean
+from unittest.mock import Mock
 
 import pytest
 
 from knotwork import Graph, SimpleGraph
-from knotwork.algorithms import centrality, components, cores, ownership
+from knotwork.algorithms import centrality, components, cores, ownership, paths
 from knotwork.algorithms.communities import find_communities
+from knotwork.algorithms.loops import breadth_first
 from knotwork.jobs import networks
 from tests import brute_force
 from tests.support import EDGES, NODES, frame, graph_of, records, rows, simple_graph_of
@@ -50,10 +52,21 @@ def test_owners_are_followed_down_a_deep_chain_that_loops_back(spark):
     assert rows(ownership.ultimate_owners(chain.edges)) == [(n, 0, n) for n in range(1, 19)]
 
 
-def test_ownership_depth_is_the_longest_chain_and_endless_below_a_ring(spark):
-    links = [(1, 2), (2, 3), (1, 3), *ring([7, 8]), (8, 9)]
-    depths = ownership.ownership_depths(graph_of(spark, links, "shareholder_of").edges, 4)
-    assert rows(depths) == [(2, 1), (3, 2), (7, 4), (8, 4), (9, 4)]
+def test_ownership_depth_is_the_longest_chain_with_each_ring_as_one_holder(spark):
+    links = [*pairwise(range(21)), (0, 20), (1, 30), *ring([30, 31, 32]), (32, 33), *ring([40, 41])]
+    depths = ownership.ownership_depths(graph_of(spark, links, "shareholder_of").edges)
+    in_rings = [(30, 2, 3), (31, 2, 3), (32, 2, 3), (33, 3, 0), (40, 0, 2), (41, 0, 2)]
+    assert rows(depths) == [*((n, n, 0) for n in range(1, 21)), *in_rings]
+
+
+def test_core_numbers_of_long_shuffled_chains_take_few_passes(spark, monkeypatch):
+    tail, loop, circle, bridge = (shuffled_ids(150, seed) for seed in range(4))
+    links = [*pairwise([1, *tail]), *ring([1, *loop]), *ring(circle), *pairwise([1, *bridge, 2])]
+    links += combinations(range(2, 6), 2)
+    monkeypatch.setattr(cores, "restaged", passes := Mock(wraps=cores.restaged))
+    found = cores.core_numbers(simple_graph_of(spark, links), block_size=8)
+    assert dict(found.collect()) == brute_force.core_numbers(brute_force.neighbors_of(links))
+    assert passes.call_count <= 4
 
 
 def test_core_numbers_across_many_small_blocks(spark):
@@ -94,9 +107,24 @@ def test_shortest_paths_are_real_and_shortest(spark, medium_folder):
     assert {row.hops for row in found.values()} == {None, 0, 1, 2, 3, 4}
 
 
-def test_betweenness_is_exact_in_small_components(spark):
+def test_a_pair_in_a_small_component_searches_only_there(spark, monkeypatch):
+    def recorded_search(*arguments, **options):
+        levels = breadth_first(*arguments, **options)
+        searched.append({row.id for level in levels for row in level.collect()})
+        return levels
+
+    searched = []
+    monkeypatch.setattr(paths, "breadth_first", recorded_search)
+    simple = simple_graph_of(spark, [*pairwise(range(9)), *combinations(range(100, 120), 2)])
+    found = paths.shortest_paths(simple, frame(spark, [(1, 5)], "from_id long, to_id long"))
+    assert rows(found) == [(1, 5, 4, [1, 2, 3, 4, 5])]
+    assert searched == [set(range(9)), {1, 2, 3, 4, 5}]
+
+
+@pytest.mark.parametrize("sampling", [{}, {"max_error": 0, "batch_size": 4}])
+def test_betweenness_is_exact_in_small_components(spark, sampling):
     links = [*combinations([1, 2, 3], 2), (3, 4), *ring([4, 5, 6, 7]), (10, 11), (11, 12), (20, 21)]
-    scores = centrality.betweenness(simple_graph_of(spark, links))
+    scores = centrality.betweenness(simple_graph_of(spark, links), **sampling)
     expected = brute_force.betweenness(brute_force.neighbors_of(links))
     assert dict(rows(scores, "id", "betweenness")) == pytest.approx(expected)
 
@@ -111,6 +139,14 @@ def test_sampled_betweenness_finds_the_brokers(spark, small_folder):
     assert sum(both[1]) == pytest.approx(sum(both[0]), rel=0.15)
 
 
+def test_the_estimated_leaders_are_the_true_ones(spark, medium_folder):
+    exact = brute_force.betweenness(brute_force.stored_neighbors(medium_folder))
+    estimated = dict(rows(networks.broker_scores(spark, medium_folder), "id", "betweenness"))
+    true, found = (sorted(scores, key=scores.get, reverse=True) for scores in (exact, estimated))
+    assert len({*true[:10]} & {*found[:10]}) >= 8
+    assert len({*true[:100]} & {*found[:100]}) >= 80
+
+
 def test_communities_are_modular_and_stay_within_components(spark, medium_folder):
     neighbors = brute_force.stored_neighbors(medium_folder)
     found = networks.communities(spark, medium_folder).collect()
