@@ -15,6 +15,10 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork import files
+from knotwork.session import default_setting
+
+# Has Spark drop a query's shuffle files when it ends, and not at some later garbage collection.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _STAGED_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPE: ContextVar[list[DataFrame]] = ContextVar("staged in the innermost scratch_scope")
@@ -24,7 +28,8 @@ def staged(frame: DataFrame) -> DataFrame:
     """`frame`, computed once now and kept until it is discarded or the application ends."""
     spark = frame.sparkSession
     path = files.join(_scratch_folder(spark, shared_folder(spark)), uuid.uuid4().hex)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    with default_setting(spark, _FREE_SHUFFLES, "true"):
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _STAGED_PATHS[stored] = path
     _SCOPE.get([]).append(stored)

@@ -1,13 +1,13 @@
 """Reading a table's files as a stream, and running a stream to the end of what has arrived."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork import files
 from knotwork.plans.staging import scratch_scope
+from knotwork.session import default_setting
 from knotwork.sources.store import locate_table
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -56,22 +56,10 @@ def run_batches(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int
         .option("checkpointLocation", files.join(folder, "_checkpoint"))
         .trigger(availableNow=True)
     )
-    with _state_on_disk(stream.sparkSession):
+    # State without a watermark outgrows memory, so it is kept on disk.
+    with default_setting(stream.sparkSession, _STATE_STORE, _ROCKSDB):
         query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State without a watermark outgrows memory, so use RocksDB unless a store was chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
