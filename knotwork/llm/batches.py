@@ -15,7 +15,9 @@ Batches = Iterator[pa.RecordBatch]
 _SLICE_BYTES = 2 * 2**20
 
 
-def map_batches(frame: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema) -> DataFrame:
+def map_batches(
+    frame: DataFrame, work: Callable[[Batches], Batches], schema: pa.Schema
+) -> DataFrame:
     """`mapInArrow` with an Arrow schema, the same that `work` builds its batches with."""
     return frame.mapInArrow(work, from_arrow_schema(schema))
 
@@ -51,4 +53,5 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def cut_bytes(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The runs of `values` between `bounds` as binaries, without copying them."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

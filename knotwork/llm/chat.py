@@ -71,7 +71,7 @@ _DIGESTS = pa.schema(
 
 
 def format_chats(turns: DataFrame, max_part_bytes: int = 8 * 2**20) -> DataFrame:
-    """Format rows of `conv_id`, `turn`, `role` and `text` as `conv_id`, `part`, `text`, `loss_spans`.
+    """Turn rows of `conv_id`, `turn`, `role`, `text` into `conv_id`, `part`, `text`, `loss_spans`.
 
     The spans are the code point ranges of the assistant's texts. A conversation is one row, with
     `part` 0. One over `max_part_bytes` is cut between turns into rows with ascending `part`, which

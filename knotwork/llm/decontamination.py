@@ -39,7 +39,7 @@ def find_contamination(
         .agg(F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("item_ids"))
     )
     n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long").alias("n_words")
-    places = F.flatten(F.transform("spans", lambda span: F.sequence(span["start"], span["end"] - 1)))
+    places = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))
     return skew_join(docs.select(doc_key(), n_words), hits, "key", "left").select(
         "key.doc_id",
         "n_words",
@@ -132,7 +132,7 @@ def _words() -> Column:
 
 
 def _surroundings(window: int, gram: int) -> Column:
-    """The `words` from `place` on and those before it, nearest first, as far as a window reaches."""
+    """The `words` from `place` on and those before it, nearest first, as far as a window goes."""
     first = F.greatest(F.col("place") - (window - gram), F.lit(1))
     return F.struct(
         F.reverse(F.slice("words", first, F.col("place") - first)).alias("behind"),

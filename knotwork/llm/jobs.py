@@ -34,7 +34,10 @@ def token_planes(
     tokenizer = tokenizer_path("word_bpe_49k.json", tokenizer_dir)
     write_token_planes(read_table(spark, data_dir, "documents"), out_dir, tokenizer, end_id=2)
     return read_documents(spark, out_dir).selectExpr(
-        "doc_id", "start", f"length(ids) div {ID_TYPE.itemsize} AS n_tokens", "crc32(ids) AS ids_crc32"
+        "doc_id",
+        "start",
+        f"length(ids) div {ID_TYPE.itemsize} AS n_tokens",
+        "crc32(ids) AS ids_crc32",
     )
 
 

@@ -91,20 +91,22 @@ def _bucket_members(vectors: DataFrame, similarity: Similarity) -> DataFrame:
 
     Any partner adds at least that weight to a member's union, which rules some members out.
     """
-    members = vectors.select("id", "total", "private", "n_shared", F.explode("buckets").alias("bucket"))
+    members = vectors.selectExpr("id", "total", "private", "n_shared", "explode(buckets) AS bucket")
+    least_union = F.expr("total + coalesce(pivot.private, 0)")
     pivots = members.groupBy("bucket").agg(F.min(F.struct("private", "total", "id")).alias("pivot"))
     return (
         skew_join(members, pivots, "bucket", "left")
         .where(~F.col("id").eqNullSafe(F.col("pivot.id")))
-        .where(similarity.reached(F.expr("total - private"), F.expr("total + nvl(pivot.private, 0)")))
-        .selectExpr("bucket", "id", "pivot.id AS pivot_id", f"n_shared + {_MEMBER_SHINGLES} AS load")
+        .where(similarity.reached(F.col("total") - F.col("private"), least_union))
+        .withColumn("load", F.col("n_shared") + _MEMBER_SHINGLES)
+        .selectExpr("bucket", "id", "pivot.id AS pivot_id", "load")
     )
 
 
 def _pivot_links(buckets: DataFrame, vectors: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(batches: Batches) -> Batches:
         pairs = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        similar = (pair for pair in pairs if similarity.holds(pair["low_vector"], pair["high_vector"]))
+        similar = (p for p in pairs if similarity.holds(p["low_vector"], p["high_vector"]))
         return rows_to_batches(similar, _LINKS)
 
     by_id = vectors.select("id", F.struct("total", "shingles", "weights").alias("vector"))

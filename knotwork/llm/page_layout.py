@@ -31,7 +31,9 @@ class Template:
             for rank, key in enumerate(one["tokens"])
         }
         self._slots = {
-            (one["class_id"], slot["gap"]): slot for one in classes for slot in one.get("slots") or ()
+            (one["class_id"], slot["gap"]): slot
+            for one in classes
+            for slot in one.get("slots") or ()
         }
 
     def fit(self, tokens: Sequence[Token]) -> Fit:
@@ -105,7 +107,8 @@ def _main_element(blocks: Sequence[Token], weights: Sequence[float]) -> Element
         siblings = children[element]
         element = max(siblings, key=held.get)
         # Paragraphs or twins beside an element are more of the same text, however short.
-        goes_on = any(s is not element and (s.tag == "p" or s.path == element.path) for s in siblings)
+        others = (sibling for sibling in siblings if sibling is not element)
+        goes_on = any(other.tag == "p" or other.path == element.path for other in others)
         if held[element] < _MAIN_SHARE * total or goes_on and element.parent.parent:
             break
         if element.tag in CONTAINERS or not element.parent:

@@ -73,7 +73,8 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
     """Each row's `page_id`, `url` and the main `text` of its `html`, a line for each block.
 
     Left out are the template's own text, slots with stock content, what the markup itself calls a
-    menu, header, footer, sidebar, notice, advert, form or comment, and all outside the main element.
+    menu, header, footer, sidebar, notice, advert, form or comment, and everything outside the main
+    element.
 
     A null or empty page has the empty text, and a page of any length is read whole. A page whose
     URL is null, or whose host has few pages, is judged by its own markup and text alone. Repeated
@@ -130,9 +131,10 @@ def _distinct_pages(pages: DataFrame) -> DataFrame:
 
 
 def _equivalence_classes(occurrences: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The frequent classes that hold a tag, with their `support` and their `tokens` in page order."""
+    """The frequent classes that hold a tag, with their `support` and `tokens` in page order."""
+    described = F.arrays_zip("token", "times", "is_tag")
     tokens = occurrences.select(
-        "host", "content", F.posexplode(F.arrays_zip("token", "times", "is_tag")).alias("place", "one")
+        "host", "content", F.posexplode(described).alias("place", "one")
     ).select("host", "content", "place", "one.*")
     vectors = tokens.groupBy("host", "token", "is_tag").agg(
         F.bit_xor(F.xxhash64("content", "times")).alias("class_id"),
@@ -187,7 +189,8 @@ def _pages(batch: pa.RecordBatch) -> Iterator[tuple[int, list[Token], Template]]
 
 def _content(tokens: list[Token]) -> int:
     """A hash that tells pages apart by their blocks, whatever adverts and menus surround them."""
-    return sum(token.key for token in tokens if token.text and not token.element.is_furniture) % 2**63
+    keys = (token.key for token in tokens if token.text and not token.element.is_furniture)
+    return sum(keys) % 2**63
 
 
 def _may_be_template(token: Token) -> bool:
@@ -221,7 +224,8 @@ def _fit_pages(batches: Batches) -> Batches:
             for block, slot in blocks
             if slot and not block.element.is_furniture
         ]
-        return {"host": host, "content": _content(tokens), "broken": sorted(broken), "filled": filled}
+        page = {"host": host, "content": _content(tokens)}
+        return page | {"broken": sorted(broken), "filled": filled}
 
     pages = (page for batch in slices(batches, "html") for page in _pages(batch))
     return rows_to_batches((fitted(*page) for page in pages), _FITS)

@@ -69,7 +69,8 @@ def spans_by_document(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Each row's `doc_id` and its `spans` (start, kind, end) among `found`, by start and kind."""
     rank = F.array_position(F.lit(list(PATTERNS)), F.col("kind")).alias("rank")
     listed = F.sort_array(F.collect_list(F.struct("start", rank, "kind", "end")))
-    spans = found.groupBy("key").agg(F.transform(listed, lambda s: s.dropFields("rank")).alias("spans"))
+    in_order = F.transform(listed, lambda span: span.dropFields("rank"))
+    spans = found.groupBy("key").agg(in_order.alias("spans"))
     return skew_join(docs.select(doc_key()), spans, "key", "left").select(
         "key.doc_id", F.coalesce("spans", F.array()).alias("spans")
     )
@@ -100,17 +101,20 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
             tag = F.concat(F.lit("["), F.upper(edit["kind"]), F.lit("]"))
             return F.concat(kept(edit["resume"], edit["start"]), tag)
 
-        return F.concat_ws("", F.transform("edits", tagged), kept(F.col("last_end"), F.length(text)))
+        rest = kept(F.col("last_end"), F.length(text))
+        return F.concat_ws("", F.transform("edits", tagged), rest)
 
     # In UTF-32 a position is found without counting from the start, which keeps many spans linear.
     redacted = F.when(F.isnull("edits"), text).otherwise(let(F.encode(text, "UTF-32"), rewritten))
-    return rows_with_text(skew_join(docs.select(doc_key(), whole_row()), edits, "key", "left"), redacted)
+    rows = docs.select(doc_key(), whole_row())
+    return rows_with_text(skew_join(rows, edits, "key", "left"), redacted)
 
 
 def _bootstrap(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The `kind` and `score` of every `value` that is a seed or was discovered."""
     edges = staged(mentions.select("value", F.explode(_patterns()).alias("pattern")).distinct())
-    scores = staged(seeds.groupBy("value").agg(F.max("kind").alias("kind"), F.lit(1.0).alias("score")))
+    certain = F.lit(1.0).alias("score")
+    scores = staged(seeds.groupBy("value").agg(F.max("kind").alias("kind"), certain))
     for _ in range(bootstrap.generations):
         discovered = staged(_discover(edges, scores, bootstrap))
         if discovered.isEmpty():
@@ -155,7 +159,10 @@ def _patterns() -> Column:
     word, gap, blank = r"\p{L}++", r"[^\p{L}\p{N}\n]*+", F.lit("\n")
     before, after = (
         {n: words(side, shape % n) for n in (1, 2)}
-        for side, shape in (("before", rf"(?:{word}{gap}){{%d}}\z"), ("after", f"^(?:{gap}{word}){{%d}}"))
+        for side, shape in [
+            ("before", rf"(?:{word}{gap}){{%d}}\z"),
+            ("after", rf"\A(?:{gap}{word}){{%d}}"),
+        ]
     )
     return F.array_compact(
         F.array(

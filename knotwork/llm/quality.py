@@ -11,7 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.columns import column
-from knotwork.llm.documents import doc_key, let, matches, one_to, or_empty, rows_with_text, whole_row
+from knotwork.llm.documents import (
+    doc_key,
+    let,
+    matches,
+    one_to,
+    or_empty,
+    rows_with_text,
+    whole_row,
+)
 from knotwork.plans.joins import broadcast_if_small, skew_join
 from knotwork.plans.partitions import on_all_cores
 from knotwork.plans.staging import staged
@@ -61,7 +69,7 @@ def assess_documents(
 def filter_documents(
     docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
-    """The rows that `assess_documents` keeps, with all their columns, less the boilerplate lines."""
+    """The rows that `assess_documents` keeps, with all columns, less the boilerplate lines."""
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(one_to(F.size(lines)), "removed_lines")
@@ -74,7 +82,10 @@ def filter_documents(
 
 def _judge(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     rows = on_all_cores(docs).select(
-        doc_key(), F.xxhash64(column(host)).alias("host"), or_empty("text").alias("text"), whole_row()
+        doc_key(),
+        F.xxhash64(column(host)).alias("host"),
+        or_empty("text").alias("text"),
+        whole_row(),
     )
     # Through a generator the measures are computed once, however many filters refer to them.
     measured = rows.select("key", "host", "row", F.inline(F.array(_measures(F.col("text")))))

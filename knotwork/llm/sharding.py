@@ -40,7 +40,7 @@ def hilbert_shards(
     With fewer rows than shards, some shards stay empty.
     """
     if n_shards < 1 or not 1 <= bits <= 16 or not 1 <= bits * len(dimensions) <= 63:
-        raise ValueError("There must be a shard, a dimension, 1 to 16 bits each and 63 at most in all")
+        raise ValueError("Use a shard and a dimension at least, of 1 to 16 bits and 63 in all")
 
     def cell(name: str) -> Column:
         return _cell(column(name), _cell_starts(rows, name, 2**bits), bits)
@@ -74,7 +74,8 @@ def write_shards(sharded: DataFrame, folder: str, dimensions: Sequence[str]) ->
     path = table_path(folder, "shards")
     ordered = sharded.sortWithinPartitions("shard", "slot")
     # Without rows a partitioned table would have no file to keep its schema in.
-    ordered.write.parquet(path, partitionBy=[] if sharded.isEmpty() else "shard", compression="zstd")
+    subfolders = [] if sharded.isEmpty() else ["shard"]
+    ordered.write.parquet(path, partitionBy=subfolders, compression="zstd")
     stored = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
     file_name = F.concat_ws("/", F.format_string("shard=%d", "shard"), _file_name(stored))
     stored.groupBy(file_name.alias("file")).agg(

@@ -1,4 +1,4 @@
-"""TF-IDF shingle vectors, their consistent weighted samples and their weighted Jaccard similarity."""
+"""TF-IDF shingle vectors, their consistent weighted samples and weighted Jaccard similarity."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -84,7 +84,9 @@ class Similarity:
         totals = np.array([one["total"] for one in vectors])
         _, places = np.unique(keys, return_inverse=True)
         first_with_label = {}
-        labels = np.array([first_with_label.setdefault(v["label"], i) for i, v in enumerate(vectors)])
+        labels = np.array(
+            [first_with_label.setdefault(one["label"], index) for index, one in enumerate(vectors)]
+        )
         dense = np.zeros(len(keys), np.float32)
         for probe in (index for index, one in enumerate(vectors) if one["probe"]):
             if (labels == labels[probe]).all():

@@ -11,7 +11,7 @@ from tests.llm.corpora import bag, prose, with_clashing_columns
 from tests.support import frame
 
 TURNS = "conv_id long, turn long, role string, text string"
-FRAGMENTS = ["<s>", "</s>", "[INST]", "[/INST]", "[ROLE]", "[/ROLE]", "[/TURN]", "[SYS]", *"[<\\é😀\n"]
+FRAGMENTS = [*"<s> </s> [INST] [/INST] [ROLE] [/ROLE] [/TURN] [SYS]".split(), *"[<\\é😀\n"]
 FRAGMENTS += ["INST]", "/s>", "[\\INST]", "<\\\\/s>"]
 
 

@@ -24,7 +24,8 @@ def compare_every_window(docs, items, window=10) -> Counter:
     for item_id, text in items:
         words = words_of(text)
         for start in range(max(len(words) - window, 0) + 1 if words else 0):
-            owners[tuple(words[start : start + window])].add("" if item_id is None else str(item_id))
+            name = "" if item_id is None else str(item_id)
+            owners[tuple(words[start : start + window])].add(name)
     results, sizes = Counter(), set(map(len, owners))
     for doc_id, text, *_ in docs:
         words, hit, named = words_of(text), set(), set()
@@ -75,9 +76,13 @@ def test_empty_tables(spark):
 
 
 def test_the_job_reports_the_hits_of_the_sample_corpus(spark, medium_folder):
-    docs, items = (read_table(spark, medium_folder, t).collect() for t in ("documents", "benchmark"))
+    def sha(ids) -> str:
+        return hashlib.sha256(",".join(ids).encode()).hexdigest()
+
+    docs = read_table(spark, medium_folder, "documents").collect()
+    items = read_table(spark, medium_folder, "benchmark").collect()
     expected = Counter(
-        (doc_id, n, len(hit), len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), bool(hit))
+        (doc_id, n, len(hit), len(ids), sha(ids), bool(hit))
         for doc_id, n, hit, ids in compare_every_window(docs, items)
     )
     assert any(row[-1] for row in expected)

@@ -23,14 +23,14 @@ def compare_all_pairs(rows) -> Counter:
         counts[text] = Counter(tuple(words[start : start + 5]) for start in starts)
     holders = Counter(shingle for own in counts.values() for shingle in own)
     weights = {
-        text: {shingle: n * inverse_frequency(holders[shingle], len(counts)) for shingle, n in own.items()}
+        text: {s: n * inverse_frequency(holders[s], len(counts)) for s, n in own.items()}
         for text, own in counts.items()
     }
     totals = {text: sum(own.values()) for text, own in weights.items()}
-    common = {text: {shingle for shingle in own if holders[shingle] > 1} for text, own in counts.items()}
+    common = {text: {s for s in own if holders[s] > 1} for text, own in counts.items()}
     groups = {text: {text} for text in weights}
     for a, b in combinations(weights, 2):
-        shared = sum(min(weights[a][shingle], weights[b][shingle]) for shingle in common[a] & common[b])
+        shared = sum(min(weights[a][s], weights[b][s]) for s in common[a] & common[b])
         if shared and shared >= 0.8 * (totals[a] + totals[b] - shared):
             merged = groups[a] | groups[b]
             groups.update(dict.fromkeys(merged, merged))
@@ -51,7 +51,7 @@ def edited(text: str, seed, n_edits: int) -> str:
 
 def test_words_are_hashed_without_case_and_punctuation_and_never_across_texts():
     texts = ["Été, a-b", "", "c", "c", "...", "éTÉ a\nB!"]
-    hashed = [np.frombuffer(own, np.uint32).tolist() for own in hash_words(pa.array(texts)).to_pylist()]
+    hashed = [np.frombuffer(own.as_py(), np.uint32).tolist() for own in hash_words(pa.array(texts))]
     assert list(map(len, hashed)) == [3, 0, 1, 1, 0, 3]
     assert hashed[0] == hashed[5] and hashed[2] == hashed[3] and len({*hashed[0], *hashed[2]}) == 4
 
@@ -74,7 +74,8 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity(spread):
     keys = rng.integers(0, 2**63, 300).astype(np.uint64)
     a = rng.lognormal(0, 1, 300).astype(np.float32)
     b = a * rng.lognormal(0, spread, 300).astype(np.float32)
-    agreement = (consistent_samples(keys, a, 8000) == consistent_samples(keys[::-1], b[::-1], 8000)).mean()
+    of_a, of_b = consistent_samples(keys, a, 8000), consistent_samples(keys[::-1], b[::-1], 8000)
+    agreement = (of_a == of_b).mean()
     assert agreement == pytest.approx(np.minimum(a, b).sum() / np.maximum(a, b).sum(), abs=0.02)
 
 
@@ -91,11 +92,13 @@ def test_no_link_is_lost_in_crowded_buckets_or_along_chains(spark):
 
 
 def test_odd_rows_get_classes_and_one_row_of_each_stays(spark):
-    rows = odd_rows() + [(7, edited(prose(4, 30_000), 1, 100), None), (8, prose(3, 55).upper(), "a")]
+    rows = odd_rows() + [(7, edited(prose(4, 30_000), 1, 100), None)]
+    rows += [(8, prose(3, 55).upper(), "a")]
     rows += [(9, "Two words", "a"), (10, "two, WORDS!", "a"), (11, "two", "a")]
     docs = documents(spark, rows)
     assert bag(near_duplicate_classes(docs)) == compare_all_pairs(rows)
-    kept = drop_near_duplicates(docs.join(spark.range(-9, -7).toDF("doc_id"), "doc_id", "left_anti"))
+    result_of_a_join = docs.join(spark.range(-9, -7).toDF("doc_id"), "doc_id", "left_anti")
+    kept = drop_near_duplicates(result_of_a_join)
     assert kept.columns == docs.columns
     assert sorted(row.doc_id for row in kept.collect()) == [-5, 1, 1, 2, 4, 7, 8, 9, 11]
 

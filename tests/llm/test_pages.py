@@ -18,7 +18,8 @@ PAGES = "page_id long, url string, html string"
 
 
 def article(n: int) -> list[str]:
-    return [prose(f"{n} {block}", 4 if block == 0 else 3 + 20 * (n % 3)) for block in range(2 + n % 4)]
+    sizes = [4] + [3 + 20 * (n % 3)] * (1 + n % 4)
+    return [prose(f"{n} {block}", size) for block, size in enumerate(sizes)]
 
 
 def unlabeled_page(n: int) -> str:
@@ -35,13 +36,15 @@ def unlabeled_page(n: int) -> str:
     ("html", "text"),
     [
         ("just  text", "just text"),
-        ("<p>a &amp;lt; b&nbsp;&#233;&#x1F600; 1 < 2<P>c<b>d</b>\n e<br>f", "a &lt; b é😀 1 < 2\ncd e\nf"),
+        ("<p>a &amp;lt; b&nbsp;&#233;&#x1F600; 1 < 2", "a &lt; b é😀 1 < 2"),
+        ("<p>b<P>c<b>d</b>\n e<br>f", "b\ncd e\nf"),
         ('<script>"</p>"</SCRIPT><!-- <p>x --><p title="a>b">y</div></p><style>p{}', "y"),
-        ("<nav>menu</nav><article><header><h1>T</h1></header><p>x<aside>y</aside></article>", "T\nx"),
+        ("<nav>m</nav><article><header><h1>T</h1></header><p>x<aside>y</aside></article>", "T\nx"),
         ("<div class='has-sidebar'><p>x<div id=comments><p>a much longer remark</div></div>", "x"),
         ("<form><main><p>x</p><p hidden>y</p><button>go</button></main></form>", "x"),
-        ("<h1>T</h1><div><p>the body of the text</p></div><div class=z>c</div>", "T\nthe body of the text"),
-        ("<article><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul><p>cut <a hre", "a\nb\nc\nd\ne\ncut"),
+        ("<h1>T</h1><div><p>the whole body</p></div><div class=z>c</div>", "T\nthe whole body"),
+        ("<article><table><tr><td>a<td>b<tr><td>c</table><ul><li>d<li>e</ul>", "a\nb\nc\nd\ne"),
+        ("<p>cut <a hre", "cut"),
         ("<nav>menu</nav><article></article><footer>c</footer>", ""),
         pytest.param("<div>" * 50_000 + "deep" + "<" * 3, "deep<<<", id="deep"),
     ],

@@ -42,7 +42,8 @@ def assert_sound_and_complete(docs, passages):
 
 def test_seeds_that_touch_on_a_diagonal_are_one_anchor():
     seeds = np.array([[10, 0, 50], [12, 2, 6], [60, 50, 6], [67, 57, 6], [0, 3, 6]])
-    assert sorted(merge_seeds(seeds)) == [Match(0, 6, 3, 9), Match(10, 66, 0, 56), Match(67, 73, 57, 63)]
+    expected = [Match(0, 6, 3, 9), Match(10, 66, 0, 56), Match(67, 73, 57, 63)]
+    assert sorted(merge_seeds(seeds)) == expected
 
 
 @pytest.mark.parametrize("seed", range(10))
@@ -57,7 +58,7 @@ def test_the_best_chain_scores_what_the_quadratic_program_finds(seed):
 
     best = []
     for anchor in anchors:
-        gains = (score - cost(earlier, anchor) for earlier, score in zip(anchors, best, strict=False))
+        gains = (score - cost(anchors[earlier], anchor) for earlier, score in enumerate(best))
         best.append(anchor.n_words + max([0, *gains]))
     chains = chain_anchors(anchors, 0.1)
     score = sum(anchor.n_words for anchor in chains[0]) - sum(map(cost, chains[0], chains[0][1:]))
@@ -69,7 +70,8 @@ def test_one_seed_is_extended_through_edits_to_both_ends():
     source = list(range(100))
     words = [500, 501, *source[5:20], 502, *source[21:60], *source[62:80], 503, *source[80:90], 504]
     texts = (np.array(text, np.uint32) for text in (words, source))
-    assert list(find_matches(*texts, np.array([[27, 30, 6]]), PassageRules())) == [Match(2, 86, 5, 90, 4)]
+    found = find_matches(*texts, np.array([[27, 30, 6]]), PassageRules())
+    assert list(found) == [Match(2, 86, 5, 90, 4)]
 
 
 def test_fuzzy_hot_periodic_and_patchwork_passages(spark):
@@ -80,7 +82,7 @@ def test_fuzzy_hot_periodic_and_patchwork_passages(spark):
     quilt = prose("quilt", 50).split()
     rows += [(10 + n, f"{prose(10 + n, 40)} {' '.join(quilt[20 * n :][:30])}") for n in range(2)]
     rows += [(20 + n, f"{prose(20 + n, n)} {' '.join(quilt)} {prose(-n, 7)}") for n in range(150)]
-    rows += [(200, "la di " * 60), (201, "di la " * 3000), (202, prose("self", 60) + " " + prose("self", 60))]
+    rows += [(200, "la di " * 60), (201, "di la " * 3000), (202, f"{prose('self', 60)} " * 2)]
     rows += [(300 + n, f"{prose(300 + n, 30)} {prose('short', 49)}") for n in range(2)]
     found = find_passages(documents(spark, [(*row, "a") for row in rows])).collect()
     assert_sound_and_complete(rows, found)
@@ -90,7 +92,8 @@ def test_fuzzy_hot_periodic_and_patchwork_passages(spark):
 
 
 def test_odd_rows_lose_their_later_passages(spark):
-    rows = odd_rows() + [(5, f"- Hi, é! {prose(1, 70).upper()}... bye.", None), (6, prose(2, 60), "a")]
+    rows = odd_rows() + [(5, f"- Hi, é! {prose(1, 70).upper()}... bye.", None)]
+    rows += [(6, prose(2, 60), "a")]
     rows += [(0, prose(3, 55), "a"), (7, f"{prose(4, 30_000)} end", "a")]
     docs = documents(spark, rows)
     passages = find_passages(docs)

@@ -14,8 +14,9 @@ from tests.support import frame
 
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     question = prose("question", 12)
-    rows = odd_rows() + [(10 + n, f"{prose(10 + n, 60)}\nAll rights reserved", "c") for n in range(6)]
-    rows += [(20, prose(20, 200), "a"), (21, prose(20, 201), "b"), (22, f"{prose(22, 60)} {question}", "a")]
+    rows = odd_rows() + [(n, f"{prose(n, 60)}\nAll rights reserved", "c") for n in range(10, 16)]
+    rows += [(20, prose(20, 200), "a"), (21, prose(20, 201), "b")]
+    rows += [(22, f"{prose(22, 60)} {question}", "a")]
     # The address is made up.
     rows += [(23, f"{prose(23, 60)} ann@example.org", None), (24, "la " * 99, "a")]
     docs = documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long"))
@@ -31,7 +32,9 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     results = [read_table(spark, out_dir, name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert [result.count() for result in results] == [15, 13, 12, 12]
     assert all(result.dtypes == docs.dtypes for result in results)
-    assert bag(results[-1], "doc_id", "text", "n_chars") == Counter((i, t, len(t)) for i, t in clean)
+    assert bag(results[-1], "doc_id", "text", "n_chars") == Counter(
+        (doc_id, text, len(text)) for doc_id, text in clean
+    )
 
     tokenizer, ids = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")), defaultdict(list)
     for piece in packed.where("NOT doc_id <=> 1").orderBy("piece").collect():
@@ -41,4 +44,5 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_a_stage_takes_an_empty_table(spark, small_folder, name):
-    assert dict(corpus_pipeline.STAGES)[name](spark, documents(spark, []), small_folder).count() == 0
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert stage(spark, documents(spark, []), small_folder).count() == 0

@@ -14,7 +14,7 @@ from tests.llm.corpora import bag, documents, odd_rows
 def assert_even_and_gapless(sharded, n_shards: int):
     places = bag(sharded, "shard", "slot")
     sizes = Counter(shard for shard, _ in places.elements())
-    assert places == Counter((shard, slot) for shard in range(n_shards) for slot in range(sizes[shard]))
+    assert places == Counter((n, slot) for n in range(n_shards) for slot in range(sizes[n]))
     assert max(sizes.values()) - min(sizes[shard] for shard in range(n_shards)) <= 1
 
 
@@ -58,6 +58,7 @@ def test_the_job_reads_back_every_document(spark, small_folder):
     docs = read_table(spark, small_folder, "documents").collect()
     shards = jobs.document_shards(spark, small_folder)
     assert bag(shards, "doc_id", "size", "text_crc32", "law", "grown_shard") == Counter(
-        (d.doc_id, len(d.text.encode()) + 1, zlib.crc32(d.text.encode()), "rows", None) for d in docs
+        (doc.doc_id, len(doc.text.encode()) + 1, zlib.crc32(doc.text.encode()), "rows", None)
+        for doc in docs
     )
     assert_even_and_gapless(shards, 16)

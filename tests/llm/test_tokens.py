@@ -29,7 +29,8 @@ FRAGMENTS = [*"ab Z1,.'\n\t\r!×é ́ \u0085Σ漢😀", "'s", "'ll", "  ", "<
 
 
 def plain_ids(path: str, texts, end_id: int) -> list[list[int]]:
-    encodings = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(path)
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [[*encoding.ids, end_id] for encoding in encodings]
 
 
@@ -121,7 +122,8 @@ def test_odd_documents_are_packed_whole_and_without_gaps(spark):
     for row, ids in zip(rows, plain_ids(BYTES, [row[1] for row in rows], 0), strict=True):
         for piece, end in enumerate(reversed(range(len(ids), 0, -256))):
             start = max(end - 256, 0)
-            expected[row[0], piece, start, end - start, np.array(ids[start:end], ID_TYPE).tobytes()] += 1
+            binary = np.array(ids[start:end], ID_TYPE).tobytes()
+            expected[row[0], piece, start, end - start, binary] += 1
     assert bag(packed, "doc_id", "piece", "start", "length", "ids") == expected
 
     by_sequence = defaultdict(list)
