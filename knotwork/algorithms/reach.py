@@ -42,7 +42,9 @@ def reach(graph: Graph, seeds: Seeds, depth: int = 1, direction: str = "both") -
         start = asked.selectExpr("seed_id", "seed_id AS id", "depth")
         deepest = [F.max("depth").alias("depth")]
         within = known if is_single else None
-        levels = breadth_first(start, links[way], ["seed_id"], deepest, "hop < depth", within=within)
+        levels = breadth_first(
+            start, links[way], ["seed_id"], deepest, go_on="hop < depth", within=within
+        )
         looping = links[way].where("id = neighbor_id")
         if is_single:
             looping = looping.join(known, "id", "left_semi")

@@ -51,7 +51,9 @@ def near_duplicate_texts(
     )
 
 
-def candidate_pairs(texts: DataFrame, threshold: float, recall: float, background: float) -> DataFrame:
+def candidate_pairs(
+    texts: DataFrame, threshold: float, recall: float, background: float
+) -> DataFrame:
     """The pairs `first` < `second` of `id`s whose `text`s agree in a band of MinHash values.
 
     Bands widen with the number of texts, so that a text has about one partner per band among

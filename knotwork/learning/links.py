@@ -80,13 +80,14 @@ def _ranked_pages(lists: DataFrame) -> DataFrame:
 
 
 def _read_heads(visits: DataFrame, pages: DataFrame) -> DataFrame:
-    """Continue each visit of a `seeker` to at least the first `need` entities of the node's list."""
+    """Continue each visit of a `seeker` to at least the first `need` entities in a node's list."""
     last_pages = pages.groupBy("id").agg(F.max("page").alias("last_page"))
     wanted = (
         skew_join(visits, last_pages, "id")
         .groupBy("seeker", "need", "id", "last_page")
         .agg(F.min("odds").alias("odds"))
-        .selectExpr("*", f"explode(sequence(0, least(last_page, (need - 1) div {_PAGE_SIZE}))) page")
+        .withColumn("last_page", F.expr(f"least(last_page, (need - 1) div {_PAGE_SIZE})"))
+        .withColumn("page", F.expr("explode(sequence(0, last_page))"))
     )
     # Most seekers want the same few pages, so they are spread out before the pages are unpacked.
     return (

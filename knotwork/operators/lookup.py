@@ -42,7 +42,7 @@ def lookup_nodes(nodes: DataFrame, refs: DataFrame, ref_column: str = "node_ref"
 
 
 def records_of(nodes: DataFrame, ids: DataFrame) -> DataFrame:
-    """The `node_records` of the ids in the column `id`. The join and the choice share one shuffle."""
+    """The `node_records` of the ids in the column `id`, with one shuffle of the nodes at most."""
     return node_records(nodes.join(ids.distinct(), "id", "left_semi"))
 
 

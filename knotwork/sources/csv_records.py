@@ -39,7 +39,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame | None:
         .agg(F.min("number").alias("first"), F.sum("toggles").alias("own"))
         .withColumn("before", F.coalesce(F.sum("own").over(earlier), F.lit(0)))
     )
-    placed = lines.join(splits, _SPLIT).withColumn("is_header", F.expr("split = 0 AND number = first"))
+    is_header = F.expr("split = 0 AND number = first")
+    placed = lines.join(splits, _SPLIT).withColumn("is_header", is_header)
     # In most splits every line is a record, and those need no sorting.
     is_plain = F.expr("own = 0 AND before % 2 = 0")
     records = placed.where(is_plain).select("line", "is_header")
@@ -62,6 +63,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     joined = (
         lines.where(~is_whole)
         .groupBy("file", F.expr("before div 2"))
-        .agg(F.array_join(in_order["line"], "\n").alias("line"), F.max("is_header").alias("is_header"))
+        .agg(F.array_join(in_order["line"], "\n").alias("line"), F.expr("any(is_header) is_header"))
+        .select("line", "is_header")
     )
-    return lines.where(is_whole).select("line", "is_header").union(joined.select("line", "is_header"))
+    return lines.where(is_whole).select(*joined.columns).union(joined)

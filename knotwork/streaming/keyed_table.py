@@ -87,11 +87,12 @@ class KeyedTable:
 
     def _open(self, path: str) -> DataFrame:
         paths = [path] if files.exists(self.spark, path) else []
-        return self.spark.read.schema(StructType([*self.schema]).add(_PART, "integer")).parquet(*paths)
+        schema = StructType([*self.schema]).add(_PART, "integer")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _keep_partitioning(self) -> None:
         marker = "_by-" + "".join(c if c.isalnum() else "-" for c in self.partition)
-        known = [name for name in files.child_names(self.spark, self.folder) if name.startswith("_by-")]
+        known = [n for n in files.child_names(self.spark, self.folder) if n.startswith("_by-")]
         if known and known != [marker]:
             raise ValueError(f"The table in {self.folder} is not partitioned by {self.partition}")
         files.touch(self.spark, files.join(self.folder, marker))

@@ -108,7 +108,9 @@ def detect_registration_bursts(
     bursts = KeyedTable(
         edges.sparkSession,
         files.join(folder, "bursts"),
-        StructType.fromDDL("address_id long, window_start date, source_count long, edge_count long"),
+        StructType.fromDDL(
+            "address_id bigint, window_start date, source_count bigint, edge_count bigint"
+        ),
         newest,
         period("window_start", _PERIOD_DAYS),
     )

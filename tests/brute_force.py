@@ -76,7 +76,8 @@ def betweenness(neighbors: Neighbors) -> dict[int, float]:
         paths[source], frontier, levels = 1, np.array([source]), []
         while len(frontier):
             sizes = degrees[frontier]
-            arcs = np.repeat(firsts[frontier] - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+            shifts = firsts[frontier] - (sizes.cumsum() - sizes)
+            arcs = np.repeat(shifts, sizes) + np.arange(sizes.sum())
             parents, children = np.repeat(frontier, sizes), far_ends[arcs]
             is_new = paths[children] == 0
             levels.append((parents[is_new], children[is_new]))

@@ -63,5 +63,6 @@ def test_a_repeated_id_is_answered_by_its_least_row(spark):
 
 def test_a_batch_takes_integer_ids_as_they_are_in_a_column_of_any_name(spark, awkward_graph):
     answers = lookup_nodes(awkward_graph.nodes, frame(spark, [(-8,), (9,)], "id int"), "id")
-    assert rows(answers, "id", "found", "display_name") == [(-8, True, "Negative"), (9, False, None)]
+    expected = [(-8, True, "Negative"), (9, False, None)]
+    assert rows(answers, "id", "found", "display_name") == expected
     assert rows(lookup_node(awkward_graph.nodes, -8), "display_name") == [("Negative",)]

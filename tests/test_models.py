@@ -122,7 +122,7 @@ def test_suggestions_follow_one_rule_at_every_degree(spark, hub_degree):
             for node, against in walks:
                 if node in entities and node != officer and (officer, node) not in posts:
                     odds[node] = min(against, odds.get(node, against))
-            walks = [(far, n * len(neighbors[node])) for node, n in walks for far in neighbors[node]]
+            walks = [(far, n * len(neighbors[at])) for at, n in walks for far in neighbors[at]]
         best = sorted(odds, key=lambda node: (odds[node], node))[:10]
         expected += [(officer, rank, node, 1 / odds[node]) for rank, node in enumerate(best, 1)]
     edges = graph_of(spark, posts, "officer_of").edges

@@ -162,7 +162,8 @@ def test_a_deep_page_stores_only_the_matches_around_it(spark, awkward_graph, off
     nodes = spark.range(0, 60_000, 1, 4).selectExpr(
         "if(id < 30, NULL, id * 7919 % 20000) AS id", "string(id) display_name", "'a' node_type"
     )
-    page = search_page(Graph(nodes, awkward_graph.edges), {"node_type": "a"}, limit=100, offset=offset)
+    graph = Graph(nodes, awkward_graph.edges)
+    page = search_page(graph, {"node_type": "a"}, limit=100, offset=offset)
     assert list(map(tuple, page.collect())) == rows(nodes)[offset : offset + 100]
     assert spark.read.parquet(*page.inputFiles()).count() < 500
 
@@ -170,7 +171,8 @@ def test_a_deep_page_stores_only_the_matches_around_it(spark, awkward_graph, off
 def test_a_fuzzy_batch_takes_any_limit_and_equal_patterns(spark):
     nodes = spark.range(2500).selectExpr("id", "concat('n', id) display_name", "'a' node_type")
     terms = frame(spark, [(1, "N"), (2, "%n%%"), (3, "n%%499")], TERMS)
-    assert rows(screen_fuzzy(nodes, terms, 2000), "term_id", "page_position", "id", "total_matches") == [
+    pages = screen_fuzzy(nodes, terms, 2000)
+    assert rows(pages, "term_id", "page_position", "id", "total_matches") == [
         *((term, n + 1, n, 2500) for term in (1, 2) for n in range(2000)),
         *((3, n + 1, 1000 * n + 499, 3) for n in range(3)),
     ]

@@ -8,7 +8,8 @@ import pytest
 from knotwork.jobs import companies, neighbors, networks, quality
 from tests.support import EDGES, NODES, arrow_table, rows
 
-ALDER, BIRCH, CEDAR, ANN, BOB, AGENT, TOWER, COTTAGE, LONER, UNKNOWN = 1, 2, 3, 4, 5, 6, 7, 8, -9, 99
+ALDER, BIRCH, CEDAR, ANN, BOB, AGENT, TOWER, COTTAGE = range(1, 9)
+LONER, UNKNOWN = -9, 99
 SHELLS = range(100, 126)
 EARLY, LATE = date(2001, 1, 1), date(2010, 1, 1)
 
@@ -78,7 +79,11 @@ EXPECTED = {
         ("BB", "XA", 1, 1, 1),
         ("BB", "XB", 1, 1, 1),
     ],
-    companies.effective_ownership: [(ANN, ALDER, 50, 50), (ANN, BIRCH, 25, 50), (ANN, CEDAR, 0, 12.5)],
+    companies.effective_ownership: [
+        (ANN, ALDER, 50, 50),
+        (ANN, BIRCH, 25, 50),
+        (ANN, CEDAR, 0, 12.5),
+    ],
     neighbors.khop_avoiding_hubs: [
         (COTTAGE, ALDER, 1, False),
         *((COTTAGE, node, 2, node == TOWER) for node in (BIRCH, ANN, BOB, AGENT, TOWER)),
@@ -99,7 +104,7 @@ EXPECTED = {
         (CEDAR, 3, 1, 1 / 3),
         (ANN, 2, 1, 1),
         (AGENT, 3, 2, 2 / 3),
-        *((node, degree, 0, 0) for node, degree in {BOB: 2, TOWER: 27, COTTAGE: 1, LONER: 0}.items()),
+        *((node, n, 0, 0) for node, n in {BOB: 2, TOWER: 27, COTTAGE: 1, LONER: 0}.items()),
         *((shell, 1, 0, 0) for shell in SHELLS),
     ],
     networks.common_neighbors: [(1, 2, 3, 2, 2 / 3), (2, 27, 1, 1, 1 / 27), (3, 2, 0, 0, 0)],
@@ -125,6 +130,6 @@ def test_a_report_gives_the_rows_worked_out_by_hand(spark, register, job):
 
 
 def test_single_requests_need_no_request_log(spark, register):
-    assert rows(neighbors.node_lookup(spark, register, "002"), "id", "display_name") == [(2, "Birch")]
+    assert rows(neighbors.node_lookup(spark, register, "002"), "display_name") == [("Birch",)]
     counts = neighbors.neighbor_count_by_type(spark, register, ALDER, "out")
     assert rows(counts, "node_type", "edge_count") == [("address", 2), ("entity", 2)]

@@ -43,7 +43,8 @@ def test_a_stream_resumes_after_a_crash(spark, rough_folder, tmp_path, name):
         (data_dir / fixed).write_bytes(Path(rough_folder, fixed).read_bytes())
     shuffled = pq.read_table(Path(rough_folder, streamed))
     most = len(shuffled) - 40
-    for number, part in enumerate([shuffled[: most // 2], shuffled[most // 2 : most], shuffled[most:]]):
+    parts = [shuffled[: most // 2], shuffled[most // 2 : most], shuffled[most:]]
+    for number, part in enumerate(parts):
         if number == 2:
             forget_last_batch(out_dir)
         pq.write_table(part, data_dir / streamed / f"{number}.parquet")
