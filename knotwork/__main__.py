@@ -5,14 +5,14 @@ import inspect
 import json
 from collections.abc import Sequence
 
-from knotwork.jobs.catalog import all_jobs
+from knotwork.jobs.catalog import Job, all_jobs
 from knotwork.session import get_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: dict[str, Job] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     if options.command == "list":
         lines = [f"{name:30}{inspect.getdoc(job).splitlines()[0]}\n" for name, job in jobs.items()]
         print("".join(lines), end="")

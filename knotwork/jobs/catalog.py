@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -36,10 +37,15 @@ _AREAS = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name, area by area."""
+    """Every graph job by name, area by area."""
+    return jobs_in(*_AREAS)
+
+
+def jobs_in(*areas: ModuleType) -> dict[str, Job]:
+    """The public functions that some modules define, by name."""
     return {
         name: job
-        for area in _AREAS
+        for area in areas
         for name, job in vars(area).items()
         if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
     }
