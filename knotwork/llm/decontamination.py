@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from knotwork.llm.documents import SEPARATORS, doc_key, let, matches, one_to, or_empty, whole_row
 from knotwork.plans.joins import broadcast_if_small, skew_join
-from knotwork.plans.partitions import on_all_cores
 from knotwork.plans.staging import staged
 
 _WORD = f"[^{SEPARATORS}]+"
@@ -85,7 +84,7 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int, gram: int)
         return F.concat(*(fingerprints(words, *scheme) for scheme in schemes))
 
     # Fingerprints travel without their words; only documents with a hit are split a second time.
-    prints = on_all_cores(texts).select("key", F.inline(let(_words(), by_all_schemes)))
+    prints = texts.select("key", F.inline(let(_words(), by_all_schemes)))
     known = broadcast_if_small(index.select("fingerprint"))
     hits = staged(
         skew_join(prints, known, "fingerprint", "left_semi")

@@ -1,18 +1,20 @@
 """The operators as jobs over a folder of Parquet tables, each with a result that can be audited.
 
-They read `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text) and
-`pages` (page_id, url, html). Jobs that store files take `out_dir`; without one they write to a new
-folder under `spark.checkpoint.dir`. Tokenizer files are in `tokenizer_dir` or $TOKENIZER_DIR.
+They read `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text), `pages`
+(page_id, url, html) and `conversations` (conv_id, turn, role, text). Jobs that store files take
+`out_dir`; without one they write to a new folder under `spark.checkpoint.dir`. Tokenizer files are
+in `tokenizer_dir` or $TOKENIZER_DIR.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.llm.chat import format_chats
 from knotwork.llm.decontamination import find_contamination
 from knotwork.llm.documents import or_empty
 from knotwork.llm.mentions import BASE_KINDS
 from knotwork.llm.near_duplicates import near_duplicate_classes
-from knotwork.llm.packing import Capacity, cut_pieces, pack_pieces
+from knotwork.llm.packing import pack_pieces, training_pieces
 from knotwork.llm.page_templates import extract_main_text
 from knotwork.llm.passages import find_passages
 from knotwork.llm.personal_data import find_personal_data, spans_by_document
@@ -41,6 +43,11 @@ def token_planes(
     )
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as a training text, with the spans that count towards the loss."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def line_frequency_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document, and say whether it is worth keeping without its boilerplate."""
     return assess_documents(read_table(spark, data_dir, "documents"))
@@ -100,13 +107,6 @@ def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return pack_pieces(pieces.drop("ids"))
 
 
-def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as byte-level token ids that end in id 0, cut to fit a sequence, with checksums."""
-    tokenizer = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
-    pieces = cut_pieces(docs, tokenizer, end_id=0, max_tokens=Capacity().tokens)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
-
-
 def document_shards(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_shards: int = 16
 ) -> DataFrame:

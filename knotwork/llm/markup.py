@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
 
-HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 # Elements that can hold a whole article.
 CONTAINERS = {"article", "main", "div", "td", "center"}
@@ -30,7 +30,7 @@ _FURNITURE_WORDS = set(
 # Block elements, and the open ones that each ends when it begins.
 _ENDS = {
     **dict.fromkeys(CONTAINERS | _FURNITURE_TAGS, {"p"}),
-    **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
+    **dict.fromkeys(_HEADINGS, _HEADINGS | {"p"}),
     **dict.fromkeys(
         """p section ul ol dl table blockquote pre figure figcaption address details summary
         fieldset hgroup caption""".split(),
@@ -71,6 +71,11 @@ class Element:
     is_furniture: bool = False
     in_article: bool = False
 
+    @property
+    def is_prose(self) -> bool:
+        """Headings and an article's paragraphs are the author's, however many pages have them."""
+        return self.tag in _HEADINGS or self.tag == "p" and self.parent.tag == "article"
+
 
 class Token(NamedTuple):
     """A tag, or with `text` a block, of which `link_chars` are inside links."""
@@ -158,7 +163,7 @@ def _decode(raw: str) -> str:
     if "&" not in raw:
         return raw
     # Python refuses to read a number of thousands of digits, which is no character anyway.
-    return unescape(re.sub(r"&#[0-9]{100,};?", "�", raw))
+    return unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", raw))
 
 
 def _hash(name: str, seed: int) -> int:

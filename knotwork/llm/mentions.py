@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.llm.documents import doc_key, let, matches, or_empty
-from knotwork.plans.partitions import on_all_cores
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 CANDIDATE = "identifier"
@@ -56,7 +55,7 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """
     # No pattern matches a text that has none of these.
     possible = F.col("text").rlike("[0-9@_]|A[KS]IA")
-    texts = on_all_cores(docs.select(doc_key(), or_empty("text").alias("text"))).where(possible)
+    texts = docs.select(doc_key(), or_empty("text").alias("text")).where(possible)
     found = F.concat(*(_matches_with_gaps(kind, pattern) for kind, pattern in PATTERNS.items()))
     # Repeated rows are merged first; what then meets in a window is bounded by one text's length.
     numbered = texts.select("key", F.inline(found)).distinct().repartition("key")

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from knotwork.llm.batches import Batches, bounds_of, cut_bytes, map_batches, slices
 from knotwork.llm.documents import doc_id, or_empty, whole_row
-from knotwork.llm.tokenizing import BYTES_PER_CALL, shared_encoder
+from knotwork.llm.tokenizing import BYTES_PER_CALL, shared_encoder, tokenizer_path
 from knotwork.plans.partitions import on_all_cores, task_count
 from knotwork.plans.staging import staged
 
@@ -79,6 +79,13 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: in
     return map_batches(texts, cut, _PIECES)
 
 
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """`cut_pieces` with the byte-level tokenizer, end id 0 and default length, and `ids_crc32`."""
+    tokenizer = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
+    pieces = cut_pieces(docs, tokenizer, end_id=0, max_tokens=Capacity().tokens)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def pack_pieces(
     pieces: DataFrame, capacity: Capacity = Capacity(), group_size: int = 8192
 ) -> DataFrame:

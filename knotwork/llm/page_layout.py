@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
-from knotwork.llm.markup import CONTAINERS, HEADINGS, Element, Token
+from knotwork.llm.markup import CONTAINERS, Element, Token
 
 # The main element is the innermost container with this share of the page's content.
 _MAIN_SHARE = 0.8
@@ -52,7 +52,7 @@ class Template:
         blocks, weights = [], []
         for block, place in self.fit(tokens).blocks:
             slot = self._slots.get(place)
-            is_stock = slot and slot["is_stock"] and block.element.tag not in HEADINGS
+            is_stock = slot and slot["is_stock"] and not block.element.is_prose
             if not block.element.is_furniture and not is_stock:
                 blocks.append(block)
                 weights.append(slot["weight"] if slot else len(block.text) - block.link_chars)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from knotwork.llm.batches import Batches, map_batches, rows_to_batches, slices
 from knotwork.llm.documents import or_empty
-from knotwork.llm.markup import HEADINGS, Token, page_tokens
+from knotwork.llm.markup import Token, page_tokens
 from knotwork.llm.page_layout import Template
 from knotwork.plans.joins import broadcast_if_small, skew_join
 from knotwork.plans.partitions import on_all_cores
@@ -193,16 +193,9 @@ def _content(tokens: list[Token]) -> int:
     return sum(keys) % 2**63
 
 
-def _may_be_template(token: Token) -> bool:
-    """Headings and an article's paragraphs are the author's words, however many pages have them."""
-    element = token.element
-    is_prose = element.tag in HEADINGS or element.tag == "p" and element.parent.tag == "article"
-    return not token.text or not is_prose
-
-
 def _count_tokens(batches: Batches) -> Batches:
     def counted(host: int, tokens: list[Token], _: Template) -> dict:
-        times = Counter(token.key for token in tokens if _may_be_template(token))
+        times = Counter(one.key for one in tokens if not (one.text and one.element.is_prose))
         texts = {token.key for token in tokens if token.text}
         return {
             "host": host,

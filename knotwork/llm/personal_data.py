@@ -7,6 +7,7 @@ Pennacchiotti, 2006). So identifiers in formats that no rule knows are discovere
 further patterns. Everything here is built from DataFrame functions.
 """
 
+from codecs import BOM_UTF32_BE
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +27,8 @@ class Bootstrap:
         min_confidence: The least score of a reliable pattern and of a discovered value.
         min_support: The distinct known values of one kind that a reliable pattern must have.
         doubt: So many unknown values are added to each pattern's, which holds back rare patterns.
+        min_context_share: The share of a value's own patterns that must be reliable, so that
+            a common token is not taken for one chance context among thousands.
         decay: The factor by which scores fall at each step away from the seeds.
         generations: The most steps. Later ones drift to other sorts of things.
     """
@@ -33,6 +36,7 @@ class Bootstrap:
     min_confidence: float = 0.5
     min_support: int = 3
     doubt: float = 2.0
+    min_context_share: float = 0.05
     decay: float = 0.95
     generations: int = 4
 
@@ -95,7 +99,7 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
         def kept(start: Column, end: Column) -> Column:
             piece = F.substring(wide, (4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
             # The decoder drops one leading byte order mark, so it is given one of its own.
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), piece), "UTF-32")
 
         def tagged(edit: Column) -> Column:
             tag = F.concat(F.lit("["), F.upper(edit["kind"]), F.lit("]"))
@@ -137,38 +141,39 @@ def _discover(edges: DataFrame, scores: DataFrame, bootstrap: Bootstrap) -> Data
         .selectExpr("pattern", "best.kind", "best.weight / trials AS confidence")
         .where(F.col("confidence") >= bootstrap.min_confidence)
     )
+    unknown = scored.where("kind IS NULL").select("value", "pattern")
     not_all_wrong = bootstrap.decay * (1 - F.product(1 - F.col("confidence")))
     return (
-        skew_join(scored.where("kind IS NULL").select("value", "pattern"), reliable, "pattern")
+        skew_join(unknown, reliable, "pattern", "left")
         .groupBy("value", "kind")
-        .agg(F.round(not_all_wrong, 6).alias("score"))
-        .where(F.col("score") >= bootstrap.min_confidence)
+        .agg(F.round(not_all_wrong, 6).alias("score"), F.count("*").alias("n"))
         .groupBy("value")
-        .agg(F.max(F.struct("score", "kind")).alias("best"))
+        .agg(F.max(F.struct("score", "kind", "n")).alias("best"), F.sum("n").alias("n"))
+        .where(F.col("best.score") >= bootstrap.min_confidence)
+        .where(F.col("best.n") >= bootstrap.min_context_share * F.col("n"))
         .select("value", "best.kind", "best.score")
     )
 
 
 def _patterns() -> Column:
     """A mention's contexts in its line: one or two words before, two after, or one on each side."""
+    word, gap, mention = r"\p{L}++", r"[^\p{L}\p{N}\n]*+", F.lit("\n")
 
-    def words(side: str, shape: str) -> Column:
+    def context(side: str, pattern: str) -> Column:
         plain = F.lower(F.regexp_replace(side, r"[ \t]+", " "))
-        return F.nullif(F.regexp_extract(plain, shape, 0), F.lit(""))
-
-    word, gap, blank = r"\p{L}++", r"[^\p{L}\p{N}\n]*+", F.lit("\n")
-    before, after = (
-        {n: words(side, shape % n) for n in (1, 2)}
-        for side, shape in [
-            ("before", rf"(?:{word}{gap}){{%d}}\z"),
-            ("after", rf"\A(?:{gap}{word}){{%d}}"),
-        ]
-    )
+        return F.nullif(F.regexp_extract(plain, pattern, 0), F.lit(""))
+
+    def before(n_words: int) -> Column:
+        return context("before", (word + gap) * n_words + r"\z")
+
+    def after(n_words: int) -> Column:
+        return context("after", r"\A" + (gap + word) * n_words)
+
     return F.array_compact(
         F.array(
-            F.concat(before[1], blank),
-            F.concat(before[2], blank),
-            F.concat(before[1], blank, after[1]),
-            F.concat(blank, after[2]),
+            F.concat(before(1), mention),
+            F.concat(before(2), mention),
+            F.concat(before(1), mention, after(1)),
+            F.concat(mention, after(2)),
         )
     )

@@ -21,7 +21,6 @@ from knotwork.llm.documents import (
     whole_row,
 )
 from knotwork.plans.joins import broadcast_if_small, skew_join
-from knotwork.plans.partitions import on_all_cores
 from knotwork.plans.staging import staged
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -81,7 +80,7 @@ def filter_documents(
 
 
 def _judge(docs: DataFrame, host: str, rules: QualityRules) -> DataFrame:
-    rows = on_all_cores(docs).select(
+    rows = docs.select(
         doc_key(),
         F.xxhash64(column(host)).alias("host"),
         or_empty("text").alias("text"),

@@ -1,13 +1,10 @@
-import hashlib
 import random
 import re
 from collections import Counter, defaultdict
 
 import pytest
 
-from knotwork.llm import jobs
 from knotwork.llm.decontamination import drop_contaminated, find_contamination
-from knotwork.sources.store import read_table
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 from tests.support import frame
 
@@ -73,17 +70,3 @@ def test_odd_documents_and_items(spark):
 def test_empty_tables(spark):
     assert found_by_winnowing(spark, [(1, "a b", "a")], []) == {(1, 2, (), ()): 1}
     assert not found_by_winnowing(spark, [], [(1, "a b")])
-
-
-def test_the_job_reports_the_hits_of_the_sample_corpus(spark, medium_folder):
-    def sha(ids) -> str:
-        return hashlib.sha256(",".join(ids).encode()).hexdigest()
-
-    docs = read_table(spark, medium_folder, "documents").collect()
-    items = read_table(spark, medium_folder, "benchmark").collect()
-    expected = Counter(
-        (doc_id, n, len(hit), len(ids), sha(ids), bool(hit))
-        for doc_id, n, hit, ids in compare_every_window(docs, items)
-    )
-    assert any(row[-1] for row in expected)
-    assert bag(jobs.benchmark_contamination(spark, medium_folder)) == expected

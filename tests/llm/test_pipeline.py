@@ -42,7 +42,16 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert {doc_id: tokenizer.decode(own[:-1]) for doc_id, own in ids.items()} == dict(clean[2:])
 
 
-@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_a_stage_takes_an_empty_table(spark, small_folder, name):
-    stage = dict(corpus_pipeline.STAGES)[name]
+@pytest.mark.parametrize(
+    ("name", "n_documents"),
+    {"quality_rules": 5, "near_dedup": 7, "decontamination": 10, "pii": 10, "packing": 10}.items(),
+)
+def test_a_stage_takes_odd_rows_and_an_empty_table(spark, small_folder, name, n_documents):
+    stage, docs = dict(corpus_pipeline.STAGES)[name], documents(spark, odd_rows())
+    result = stage(spark, docs, small_folder)
+    if name == "packing":
+        assert result.where("piece = 0").count() == n_documents
+    else:
+        kept = bag(result)
+        assert kept <= bag(docs) and kept.total() == n_documents
     assert stage(spark, documents(spark, []), small_folder).count() == 0

@@ -1,9 +1,7 @@
 import re
 from collections import Counter
 
-from knotwork.llm import jobs
 from knotwork.llm.quality import QualityRules, assess_documents, filter_documents
-from knotwork.sources.store import read_table
 from tests.llm.corpora import bag, documents, odd_rows, prose
 
 MEASURES = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
@@ -33,12 +31,6 @@ def test_measures_of_odd_rows(spark):
     assert found.where("kept = base_failed").count() == 0
 
 
-def test_measures_of_the_sample_corpus(spark, medium_folder):
-    docs = read_table(spark, medium_folder, "documents").collect()
-    found = jobs.line_frequency_quality(spark, medium_folder)
-    assert bag(found, *MEASURES) == Counter(measures(doc.doc_id, doc.text) for doc in docs)
-
-
 def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(spark):
     menu = prose("menu", 70)
     rows = [(n, f"{prose(n, 80)}\nCopyright {2000 + n}, US!\n\n{menu}", None) for n in range(5)]
