@@ -4,17 +4,16 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 `benchmark` tables, and works on all that the stage before it kept. All but the last return the
 columns of `docs`, whatever their names, and keep `n_chars` true where they change a text.
 
-Null, empty and short texts go in the first stage, and repeated rows in the second. A null in any
-other column is carried along. Texts of any length are processed whole, and no rows give no rows.
+In every stage, texts of any length are processed whole, a null in a column other than `text` is
+carried along, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.llm.decontamination import drop_contaminated
-from knotwork.llm.jobs import training_pieces
 from knotwork.llm.near_duplicates import drop_near_duplicates
-from knotwork.llm.packing import pack_pieces
+from knotwork.llm.packing import pack_pieces, training_pieces
 from knotwork.llm.personal_data import find_personal_data, redact
 from knotwork.llm.quality import filter_documents
 from knotwork.plans.staging import new_folder, scratch_scope
@@ -22,27 +21,42 @@ from knotwork.sources.store import read_table, table_path
 
 
 def keep_quality_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove each source's boilerplate lines, and the short, repetitive or depleted documents."""
+    """Remove each source's boilerplate lines, and the short, repetitive or depleted documents.
+
+    Null and empty texts go. Repeated rows share one verdict, and null sources are one source.
+    """
     return _recount(filter_documents(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and empty texts are one group. Null ids come last, and of tied or repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that hold ten consecutive words of a benchmark item."""
+    """Remove the documents that hold ten consecutive words of a benchmark item.
+
+    Null and empty texts stay. Each row is judged by its own text, also if its id is repeated.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace contact details, card numbers, secrets and discovered identifiers by tags."""
+    """Replace contact details, card numbers, secrets and discovered identifiers by tags.
+
+    Every row stays, repeated ones too, and null and empty texts are left as they are.
+    """
     return _recount(redact(docs, find_personal_data(docs)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token `ids`, its `sequence_id` and its `offset`."""
+    """One row per piece of a document: its token `ids`, its `sequence_id` and its `offset`.
+
+    A null or empty text is a piece with just the end id. Repeated rows are each packed.
+    """
     return pack_pieces(training_pieces(docs))
 
 
