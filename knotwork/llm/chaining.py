@@ -21,6 +21,7 @@ class PassageRules:
         min_identity: The least share of its words that need no edit.
         seed_words: The length of a seed.
         seed_run: One seed is kept of this many in a row.
+        min_common_seeds: Two texts whose shared seeds are all common need this many of them.
         max_gap: The most words between two anchors that are aligned as one passage.
         gap_cost: What a chain loses for each word that it skips in either text.
         max_idle_edits: A passage ends where this many edits do not improve its alignment.
@@ -30,6 +31,7 @@ class PassageRules:
     min_identity: float = 0.8
     seed_words: int = 6
     seed_run: int = 5
+    min_common_seeds: int = 5
     max_gap: int = 50
     gap_cost: float = 0.1
     max_idle_edits: int = 8
@@ -182,14 +184,26 @@ def _extend(text, source, match: Match, rules: PassageRules) -> Match:
 def _best_prefixes(a, b, rules: PassageRules) -> tuple[int, int, int]:
     """How far `a` and `b` are worth aligning from their starts, and with how many edits."""
     x = y = edits = 0
-    while True:
+    while _may_go_on(a[x:], b[y:], rules):
         for cost, front in enumerate(islice(_wavefronts(a[x:], b[y:]), rules.max_idle_edits + 1)):
             shorter, shift = max((min(far, far + shift), shift) for shift, far in front.items())
             if shorter and rules.score(shorter, cost) >= 0:
                 x, y, edits = x + front[shift], y + front[shift] + shift, edits + cost
                 break
         else:
-            return x, y, edits
+            break
+    return x, y, edits
+
+
+def _may_go_on(a, b, rules: PassageRules) -> bool:
+    """Edits pay off only if one of them is followed by a run of equal words, so look for one."""
+    if a[:1] == b[:1]:
+        return bool(a)
+    words_per_edit = 1 / (1 - rules.min_identity)
+    horizon = int(rules.max_idle_edits * (words_per_edit + 1)) + 1
+    starts = range(max(int(words_per_edit) - 1, 1))
+    ours, theirs = (zip(*(text[n:horizon] for n in starts), strict=False) for text in (a, b))
+    return not set(ours).isdisjoint(theirs)
 
 
 def _edit_distance(a, b) -> int:

@@ -31,6 +31,7 @@ _SEEDED_FIELDS = {
     "seed": pa.list_(pa.int64()),
     "place": pa.list_(pa.int32()),
     "length": pa.list_(pa.int32()),
+    "is_common": pa.list_(pa.bool_()),
 }
 _PASSAGES = pa.schema(
     {
@@ -58,18 +59,18 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     texts = staged(corpus.describe(partial(_seeds, rules), partial(_shared, rules), _SEEDED_FIELDS))
 
     def align(batches: Batches) -> Batches:
-        pairs = (pair for batch in batches for pair in batch.to_struct_array())
-        return rows_to_batches((row for pair in pairs for row in _aligned(pair, rules)), _PASSAGES)
+        arrived = (pair for batch in batches for pair in batch.to_struct_array())
+        return rows_to_batches((row for pair in arrived for row in _aligned(pair, rules)), _PASSAGES)
 
     words = texts.where("words IS NOT NULL").selectExpr("text_id AS id", "doc_id", "words")
-    between_texts = map_batches(attach(_anchors(texts), words, "text_id", "source_id"), align, _PASSAGES)
+    pairs = attach(staged(_anchors(texts, rules)), words, "source_id", "text_id")
     originals = texts.selectExpr("text_id", "doc_id AS original", "n_words")
     copies = (
         skew_join(corpus.members.distinct(), originals, "text_id")
         .where("NOT doc_id <=> original")
         .selectExpr("text_id", "doc_id", "original", "0L", "n_words", "0L", "n_words", "0L")
     )
-    return between_texts.union(copies)
+    return map_batches(pairs, align, _PASSAGES).union(copies)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -123,6 +124,7 @@ def _shared(rules: PassageRules, words: np.ndarray, seeds: Features, counts: np.
         "seed": np.append(keys[promising], long_keys).view(np.int64),
         "place": np.append(places[promising], stretches),
         "length": np.repeat([rules.seed_words, rules.min_words], [promising.sum(), len(stretches)]),
+        "is_common": np.append(counts[counts > 1][promising] > 2, np.zeros(len(stretches), bool)),
     }
 
 
@@ -146,9 +148,13 @@ def _common_stretches(rare_places: np.ndarray, n_words: int, rules: PassageRules
     return starts[np.searchsorted(rare_places, first) == np.searchsorted(rare_places, last, "right")]
 
 
-def _anchors(texts: DataFrame) -> DataFrame:
-    """Per `text_id` and earlier `source_id`, their `seeds`; at most two for each word of the text."""
-    seeds = texts.select("text_id", "doc_id", F.inline(F.arrays_zip("seed", "place", "length")))
+def _anchors(texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per `text_id` and earlier `source_id`, their `seeds`; at most two for each word of the text.
+
+    Texts that share no more than a stock phrase are no pair.
+    """
+    listed = F.arrays_zip("seed", "place", "length", "is_common")
+    seeds = texts.select("text_id", "doc_id", F.inline(listed))
     occurrence = F.struct(F.isnull("doc_id"), "doc_id", "text_id", "place")
     firsts = (
         seeds.groupBy("seed")
@@ -159,7 +165,11 @@ def _anchors(texts: DataFrame) -> DataFrame:
         skew_join(seeds.drop("doc_id"), firsts, "seed", "left")
         .where("NOT text_id <=> source_id")
         .groupBy("text_id", "source_id")
-        .agg(F.flatten(F.collect_list(F.array("place", "source_place", "length"))).alias("seeds"))
+        .agg(
+            F.flatten(F.collect_list(F.array("place", "source_place", "length"))).alias("seeds"),
+            (F.every("is_common") & (F.count("*") < rules.min_common_seeds)).alias("is_phrase"),
+        )
+        .where("NOT is_phrase")
     )
 
 
