@@ -1,7 +1,7 @@
 """Chaining the anchors of two texts and aligning the chains, for one pair of texts.
 
 An anchor is a run of words that both texts have. Chains are found by the sparse dynamic program of
-Abouelhoda and Ohlebusch (2005), and aligned along wavefronts of equal edit distance (Ukkonen, 1985).
+Abouelhoda and Ohlebusch (2005), and aligned along wavefronts of equal cost (Ukkonen, 1985).
 """
 
 from collections.abc import Iterator, Sequence

@@ -47,6 +47,16 @@ def one_to(last: Column) -> Column:
     return F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
 
 
+def without(items: Column, numbers: Column) -> Column:
+    """The array `items` less those at the positions `numbers`, counted from 1, in linear time."""
+
+    def remaining(every: Column) -> Column:
+        kept = F.array_except(one_to(F.size(every)), numbers)
+        return F.transform(kept, lambda number: every[number - 1])
+
+    return let(items, remaining)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """All leftmost matches of a regular expression that do not overlap."""
     return F.regexp_extract_all(text, F.lit(pattern), 0)

@@ -15,13 +15,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.llm.batches import Batches, map_batches, rows_to_batches
 from knotwork.llm.chaining import Match, PassageRules, find_matches
 from knotwork.llm.corpus_counts import Corpus, Features, gram_hashes, text_id
-from knotwork.llm.documents import SEPARATORS, doc_id, let, matches, one_to, rows_with_text, whole_row
+from knotwork.llm.documents import SEPARATORS, doc_id, matches, rows_with_text, whole_row, without
 from knotwork.plans.joins import attach, skew_join
 from knotwork.plans.staging import staged
 
@@ -60,7 +60,8 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
 
     def align(batches: Batches) -> Batches:
         arrived = (pair for batch in batches for pair in batch.to_struct_array())
-        return rows_to_batches((row for pair in arrived for row in _aligned(pair, rules)), _PASSAGES)
+        found = (row for pair in arrived for row in _aligned(pair, rules))
+        return rows_to_batches(found, _PASSAGES)
 
     words = texts.where("words IS NOT NULL").selectExpr("text_id AS id", "doc_id", "words")
     pairs = attach(staged(_anchors(texts, rules)), words, "source_id", "text_id")
@@ -79,18 +80,13 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     The first occurrence of a passage is not among those of `find_passages`, so it stays.
     """
     cuts = passages.groupBy(F.struct("doc_id", "text_id").alias("key")).agg(
-        F.collect_set(F.struct(F.expr("int(start) + 1 AS first"), F.expr("int(end) AS last"))).alias("cuts")
+        F.expr("collect_set(struct(int(start) + 1 AS first, int(end) AS last)) AS cuts")
     )
     text = F.col("row.text")
     removed = F.flatten(F.transform("cuts", lambda cut: F.sequence(cut["first"], cut["last"])))
-
-    def remaining(words: Column) -> Column:
-        numbers = F.array_except(one_to(F.size(words)), removed)
-        return F.array_join(F.transform(numbers, lambda number: words[number - 1]), "")
-
     shortened = F.concat(
         F.regexp_extract(text, f"^[{SEPARATORS}]*", 0),
-        let(matches(text, f"[^{SEPARATORS}]+[{SEPARATORS}]*"), remaining),
+        F.array_join(without(matches(text, f"[^{SEPARATORS}]+[{SEPARATORS}]*"), removed), ""),
     )
     rows = docs.select(F.struct(doc_id(), text_id()).alias("key"), whole_row())
     cleaned = F.when(F.isnull("cuts"), text).otherwise(shortened)
@@ -132,7 +128,8 @@ def _in_long_cluster(places: np.ndarray, rules: PassageRules) -> np.ndarray:
     """Which seeds lie among others that span half a passage; a shared phrase or line does not."""
     firsts = np.flatnonzero(np.append(True, np.diff(places) > rules.max_gap + rules.seed_words))
     sizes = np.diff(firsts, append=len(places))
-    spans = places[firsts + sizes - 1] - places[firsts] + rules.seed_words + 2 * (rules.seed_run - 1)
+    overhang = rules.seed_words + 2 * (rules.seed_run - 1)
+    spans = places[firsts + sizes - 1] - places[firsts] + overhang
     return np.repeat(2 * spans >= rules.min_words, sizes)
 
 
@@ -145,7 +142,8 @@ def _common_stretches(rare_places: np.ndarray, n_words: int, rules: PassageRules
     starts = np.arange(n_words - rules.min_words + 1)
     first = starts + rules.seed_run - 1
     last = starts + rules.min_words - rules.seed_words - rules.seed_run + 1
-    return starts[np.searchsorted(rare_places, first) == np.searchsorted(rare_places, last, "right")]
+    n_rare = np.searchsorted(rare_places, last, "right") - np.searchsorted(rare_places, first)
+    return starts[n_rare == 0]
 
 
 def _anchors(texts: DataFrame, rules: PassageRules) -> DataFrame:
@@ -174,7 +172,8 @@ def _anchors(texts: DataFrame, rules: PassageRules) -> DataFrame:
 
 
 def _aligned(pair: pa.StructScalar, rules: PassageRules) -> Iterator[dict]:
-    words, source = (np.frombuffer(pair[f"{s}_words"].as_py(), np.uint32) for s in ("text", "source"))
+    words = np.frombuffer(pair["text_words"].as_py(), np.uint32)
+    source = np.frombuffer(pair["source_words"].as_py(), np.uint32)
     names = {
         "text_id": pair["text_id"].as_py(),
         "doc_id": pair["text_doc_id"].as_py(),

@@ -19,6 +19,7 @@ from knotwork.llm.documents import (
     or_empty,
     rows_with_text,
     whole_row,
+    without,
 )
 from knotwork.plans.joins import broadcast_if_small, skew_join
 from knotwork.plans.staging import staged
@@ -69,13 +70,9 @@ def filter_documents(
     docs: DataFrame, host: str = "source", rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that `assess_documents` keeps, with all columns, less the boilerplate lines."""
-
-    def remaining(lines: Column) -> Column:
-        numbers = F.array_except(one_to(F.size(lines)), "removed_lines")
-        return F.array_join(F.transform(numbers, lambda number: lines[number - 1]), "\n")
-
-    text = F.col("row.text")
-    cleaned = F.when(F.isnull("removed_lines"), text).otherwise(let(F.split(text, "\n"), remaining))
+    text, removed = F.col("row.text"), F.col("removed_lines")
+    shortened = F.array_join(without(F.split(text, "\n"), removed), "\n")
+    cleaned = F.when(removed.isNull(), text).otherwise(shortened)
     return rows_with_text(_judge(docs, host, rules).where("kept"), cleaned)
 
 
