@@ -43,9 +43,10 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Move a file or folder to a path at which there is nothing yet."""
+    """Move a file or folder to a path at which there is nothing yet, making its parents."""
     file_system, location = _resolve(spark, path)
     _, new_location = _resolve(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
     if file_system.exists(new_location) or not file_system.rename(location, new_location):
         raise OSError(f"Cannot move {path} to {new_path}")
 

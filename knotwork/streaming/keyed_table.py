@@ -1,7 +1,8 @@
 """A plain Parquet table with one row per key, which micro-batches update exactly once."""
 
+import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +16,20 @@ DEFAULT_BUCKETS = 16
 
 _PART = "table_part"
 
-# Holds the new rows of the partitions that the latest batch touched, and a marker with its id.
-_LATEST = "_latest"
-_BATCH = "_batch-"
+# Hidden folders: the batches' drafts by batch id, and the files of earlier runs that they replaced.
+_DRAFTS = "_drafts"
+_REPLACED = "_replaced"
+_COMPLETE = "_COMPLETE"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A partitioned table in `folder`, which any Parquet reader can open.
 
-    A batch reads and rewrites only the partitions that it touches. Their new rows are stored aside
-    before they replace the old ones, so a batch that was stopped or is repeated copies the same
-    rows again instead of adding its changes twice.
+    A batch reads and rewrites only the partitions that it touches. Their new files are complete
+    before they replace the old ones, so a batch that was stopped or is repeated only finishes that
+    exchange. A replaced file is deleted if this run wrote it. Others are moved to `_replaced`,
+    which nothing reads and which may be cleared at any time.
 
     Attributes:
         combine: Reduces the rows of each key to one.
@@ -39,6 +42,8 @@ class KeyedTable:
     schema: StructType
     combine: Callable[[DataFrame], DataFrame]
     partition: str
+    _own_drafts: list[str] = field(default_factory=list, init=False)
+    _own_files: set[str] = field(default_factory=set, init=False)
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -69,17 +74,46 @@ class KeyedTable:
         changes = staged(make_changes())
         rows = self.combine(self.read_around(changes).unionByName(changes))
         parts = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-        _overwrite(parts, files.join(self.folder, _LATEST), "static")
-        files.touch(self.spark, files.join(self.folder, _LATEST, f"{_BATCH}{batch_id}"))
+        draft = files.join(self.folder, _DRAFTS, str(batch_id), uuid.uuid4().hex)
+        parts.write.parquet(draft, partitionBy=_PART)
+        files.touch(self.spark, files.join(draft, _COMPLETE))
+        # Only the latest batch can come again, so only its draft is needed to recognize it.
+        for earlier in self._own_drafts:
+            files.remove_own(self.spark, earlier)
+        self._own_drafts[:] = [draft]
         return self.redo(batch_id)
 
     def redo(self, batch_id: int) -> bool:
-        """Put a batch's rows in place if they are stored aside, and say whether they were."""
-        latest = files.join(self.folder, _LATEST)
-        is_stored = files.exists(self.spark, files.join(latest, f"{_BATCH}{batch_id}"))
-        if is_stored:
-            _overwrite(self._open(latest), self.folder, "dynamic")
-        return is_stored
+        """Put a batch's files in place if it has a complete draft, and say whether it has."""
+        attempts = files.join(self.folder, _DRAFTS, str(batch_id))
+        for attempt in files.child_names(self.spark, attempts):
+            draft = files.join(attempts, attempt)
+            names = files.child_names(self.spark, draft)
+            if _COMPLETE in names:
+                for part in (name for name in names if name.startswith(_PART)):
+                    self._exchange(draft, part, f"batch-{batch_id}-")
+                return True
+        return False
+
+    def _exchange(self, draft: str, part: str, prefix: str) -> None:
+        """Leave only the draft's files in a partition. Those that are there have the `prefix`."""
+        present = files.child_names(self.spark, files.join(self.folder, part))
+        for name in present:
+            if not name.startswith(prefix):
+                self._retire(files.join(self.folder, part, name))
+        for name in files.child_names(self.spark, files.join(draft, part)):
+            if prefix + name not in present:
+                path = files.join(self.folder, part, prefix + name)
+                files.rename(self.spark, files.join(draft, part, name), path)
+                if draft in self._own_drafts:
+                    self._own_files.add(path)
+
+    def _retire(self, path: str) -> None:
+        if path in self._own_files:
+            files.remove_own(self.spark, path)
+            self._own_files.remove(path)
+        else:
+            files.rename(self.spark, path, files.join(self.folder, _REPLACED, uuid.uuid4().hex))
 
     @property
     def _part(self) -> Column:
@@ -106,7 +140,3 @@ def hash_bucket(key: str, buckets: int) -> str:
 def period(date: str, days: int) -> str:
     """Partitions by stretches of `days` of a date column."""
     return f"floor(unix_date({date}) / {days:d})"
-
-
-def _overwrite(parts: DataFrame, path: str, mode: str) -> None:
-    parts.write.option("partitionOverwriteMode", mode).parquet(path, "overwrite", _PART)

@@ -54,32 +54,36 @@ def test_a_stream_resumes_after_a_crash(spark, rough_folder, tmp_path, name):
         assert rows(spark.read.parquet(str(out_dir)), *result.columns) == rows(result)
 
 
-def test_a_keyed_table_touches_only_a_batchs_partitions_and_repairs_a_stopped_one(spark, tmp_path):
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_keyed_table_touches_only_a_batchs_partitions_and_finishes_a_stopped_one(
+    spark, tmp_path, stopped_after_renames, renames
+):
     schema = "key int, total bigint"
 
-    def add_up(changes):
-        return changes.groupBy("key").agg(F.sum("total").alias("total"))
+    def open_table(partition: str = "key") -> KeyedTable:
+        def add_up(changes):
+            return changes.groupBy("key").agg(F.sum("total").alias("total"))
 
-    def files_of(key: int) -> list[Path]:
-        return list(tmp_path.glob(f"table_part={key}/part-*"))
+        return KeyedTable(spark, str(tmp_path), StructType.fromDDL(schema), add_up, partition)
 
-    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL(schema), add_up, "key")
-    assert rows(table.read()) == []
-    table.apply(lambda: frame(spark, [(1, 1), (2, 2), (None, 10)], schema), 0)
-    change, untouched = frame(spark, [(1, 5)], schema), files_of(2)
-    content = untouched[0].read_bytes()
+    assert rows(open_table().read()) == []
+    open_table().apply(lambda: frame(spark, [(1, 1), (2, 2), (None, 10)], schema), 0)
+    change = frame(spark, [(1, 5), (None, 5)], schema)
+    (untouched,) = tmp_path.glob("table_part=2/batch-*")
+    content = untouched.read_bytes()
     # This file is corrupted on purpose, so that reading it would fail.
-    untouched[0].write_bytes(b"unreadable")
-    assert table.apply(lambda: change, 1)
-    untouched[0].write_bytes(content)
-
-    files_of(1)[0].unlink()
-    assert not table.apply(lambda: change, 1)
-    assert table.apply(lambda: change.limit(0), 2)
-    assert rows(table.read()) == [(1, 6), (2, 2), (None, 10)]
-    assert files_of(2) == untouched
+    untouched.write_bytes(b"unreadable")
+    with stopped_after_renames(renames):
+        open_table().apply(lambda: change, 1)
+    table = open_table()
+    assert [table.apply(lambda: change, n) for n in (1, 2, 3, 3)] == [False, True, True, False]
+    assert table.apply(lambda: change.limit(0), 4)
+    untouched.write_bytes(content)
+
+    assert rows(table.read()) == [(1, 16), (2, 2), (None, 25)]
+    assert len(list(tmp_path.glob("_replaced/[0-9a-f]*"))) == 4
     with pytest.raises(ValueError, match="not partitioned by"):
-        KeyedTable(spark, str(tmp_path), table.schema, add_up, "key % 2").apply(lambda: change, 3)
+        open_table("key % 2").apply(lambda: change, 5)
 
 
 def test_an_append_table_reads_its_history_only_on_a_replay(spark, tmp_path):
