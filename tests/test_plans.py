@@ -119,7 +119,8 @@ def test_a_hot_group_is_numbered_across_partitions(large_scale, lopsided):
 def test_a_long_top_list_and_running_totals_span_partitions(large_scale, lopsided):
     grouped = lopsided.selectExpr("nullif(key, 0) AS key", "n")
     best = top_k(grouped, ["key"], [F.asc("n")], 2000, "rank").where("key IS NULL")
-    assert rows(best, "rank", "n") == list(enumerate([n for n in range(2667) if n % 4], start=1))
+    least = [n for n in range(12_000) if n % 4 or n == 0][:2000]
+    assert rows(best, "rank", "n") == list(enumerate(least, start=1))
     totals = total_before(grouped, [F.asc("n")], "n", "before")
     assert rows(totals, "n", "before") == [(n, n * (n - 1) // 2) for n in range(12_000)]
 
