@@ -37,7 +37,7 @@ PATTERNS = {
     # Groups of digits, or a word with a digit, an underscore or an at sign in it.
     CANDIDATE: (
         rf"(?<![{_ALNUM}_@./+-])"
-        r"(?:\+?\(?[0-9]++(?:(?:[ .-]|[ ]?\(|\)[ ]?)[0-9]++)++(?![\p{L}_@/])"
+        r"(?:\+?\(?[0-9]++(?:(?:[ .-]|[ ]?\(|\)[ ]?)[0-9]++(?![\p{L}_@/]))++"
         rf"|(?=[\p{{L}}./+-]*+[0-9_@])[{_ALNUM}_@]++(?:[./+-][{_ALNUM}_@]++)*+)"
     ),
 }

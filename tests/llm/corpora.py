@@ -40,7 +40,7 @@ def odd_rows() -> list[tuple]:
         (4, " \n\t\r\n", "a"),
         (None, prose(3, 55), "a"),
         (None, None, None),
-        (-5, "Été 😀 漢字  İi ΣΑΣ, é. It's <|endoftext|>  x\x00y\n\nEnd.\n", "b"),
+        (-5, "Été 😀 漢字\u00a0 İi ΣΑΣ, e\u0301. It's <|endoftext|>  x\x00y\n\nEnd.\n", "b"),
         (2**62, prose(4, 30_000), "b"),
     ]
 

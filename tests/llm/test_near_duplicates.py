@@ -87,7 +87,7 @@ def test_no_link_is_lost_in_crowded_buckets_or_along_chains(spark):
         rows.append((n, edited(rows[-1][1], n, 2), "a"))
     rows += [(200 + n, prose(n, 30), "a") for n in range(300)]
     expected = compare_all_pairs(rows)
-    assert {2, 30} <= {size for *_, size in expected}
+    assert {1, 3, 30} == {size for *_, size in expected}
     assert bag(near_duplicate_classes(documents(spark, rows), tile_shingles=5000)) == expected
 
 

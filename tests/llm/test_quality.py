@@ -24,7 +24,7 @@ def test_measures_of_odd_rows(spark):
     rows = odd_rows() + [
         (20, "a b c a b c d\n \n \nx\nx\nx \n#*$ <b>", "a"),
         (21, "la " * 20_000, "a"),
-        (22, "a\x0bb\x1cc d", "a"),
+        (22, "a\x0bb\x1cc\u2028d", "a"),
     ]
     found = assess_documents(documents(spark, rows))
     assert bag(found, *MEASURES) == Counter(measures(*row[:2]) for row in rows)

@@ -25,7 +25,7 @@ from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_col
 from tests.support import frame
 
 WORDS, BYTES = tokenizer_path("word_bpe_49k.json"), tokenizer_path("byte_bpe_50k.json")
-FRAGMENTS = [*"ab Z1,.'\n\t\r!×é ́ \u0085Σ漢😀", "'s", "'ll", "  ", "<|endoftext|>"]
+FRAGMENTS = [*"ab Z1,.'\n\t\r!×é\u00a0\u0301\u2003\u0085Σ漢😀", "'s", "'ll", "  ", "<|endoftext|>"]
 
 
 def plain_ids(path: str, texts, end_id: int) -> list[list[int]]:
