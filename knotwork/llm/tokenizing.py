@@ -21,7 +21,7 @@ from knotwork.llm.batches import bounds_of, cut_bytes, raw_bytes
 ID_TYPE = np.dtype("<u4")
 
 # Each call hashes the known words again, so it should bring about this much text.
-BYTES_PER_CALL = 12 * 2**20
+BYTES_PER_CALL = 4 * 2**20
 
 _MAX_KNOWN_BYTES = 80 * 2**20
 _AT_ONCE = 128
@@ -33,7 +33,7 @@ _PLAIN_WORD = r"^[ \n][A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _SPACE_SYMBOLS = "ĠĊ"
 
 # A text with every kind of cut, on which a tokenizer must give the same ids whole and in words.
-_PROBE = "It's one, two.  Of the 1,024.50...\n\nété, à\tB. c,\n d\u00a0 e \u0301f.g (h).\r\n'll x.\n"
+_PROBE = "It's a, two.  Of the 1,024.50...\n\nété, à\tB. c,\n d\u00a0 e \u0301f.g (h).\r\n'll x.\n"
 
 Encoded = tuple[np.ndarray, np.ndarray]
 
@@ -57,6 +57,7 @@ def shared_encoder(spark: SparkSession, path: str, end_id: int) -> Callable[[pa.
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["encoder"] = WordEncoder(state["definition"])
         ids, bounds = state["encoder"].encode(texts)
+        pa.default_memory_pool().release_unused()
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     return encode
