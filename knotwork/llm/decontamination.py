@@ -9,15 +9,17 @@ Words are runs of ASCII letters and digits and of all other than ASCII character
 lower case. A window is `window` consecutive words of an item, or all words of a shorter item.
 """
 
+import re
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.documents import SEPARATORS, doc_key, let, matches, one_to, or_empty, whole_row
-from knotwork.plans.joins import broadcast_if_small, skew_join
+from knotwork.llm.documents import SEPARATORS, doc_key, let, one_to, or_empty, whole_row
+from knotwork.plans.joins import broadcast_if_small, skew_join, union_all
 from knotwork.plans.staging import staged
 
-_WORD = f"[^{SEPARATORS}]+"
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_BETWEEN_WORDS = re.sub(f"[^{SEPARATORS}]", "", "".join(map(chr, range(128))))
 
 
 def find_contamination(
@@ -37,7 +39,7 @@ def find_contamination(
         .groupBy("key")
         .agg(F.collect_set("span").alias("spans"), F.collect_set("item_id").alias("item_ids"))
     )
-    n_words = F.regexp_count(or_empty("text"), F.lit(_WORD)).cast("long").alias("n_words")
+    n_words = F.size(_words()).cast("long").alias("n_words")
     places = F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["end"] - 1)))
     return skew_join(docs.select(doc_key(), n_words), hits, "key", "left").select(
         "key.doc_id",
@@ -55,22 +57,39 @@ def drop_contaminated(
     return skew_join(docs.select(doc_key(), whole_row()), hit, "key", "left_anti").select("row.*")
 
 
-def fingerprints(words: Column, gram: int, window: int) -> Column:
-    """The winnowed hashes of `gram` words, as structs of `fingerprint` and `place`, from 1."""
-    run = window - gram + 1
+def winnow(texts: DataFrame, gram: int, window: int) -> DataFrame:
+    """A row for each `fingerprint` of `gram` of the `words`, with its `place`, from 1.
+
+    Runs of hashes are rows and not array elements, so that Spark generates code for the loop over
+    them. Its expressions are kept short, because the JVM does not compile a very long method.
+    """
+    run, start = window - gram + 1, F.col("start")
+    runs = texts.withColumn("hashes", _gram_hashes(F.col("words"), gram)).withColumn(
+        "start", F.explode(one_to(F.size("hashes") - run + 1))
+    )
+    departed, *stayed, entered = (F.get("hashes", start + offset) for offset in range(-2, run - 1))
+    least = entered
+    if stayed:
+        # The pick changes only when it has left the run or a lesser hash has come in.
+        held = F.least(*stayed) if len(stayed) > 1 else stayed[0]
+        runs = runs.where((start == 1) | (departed <= held) | (entered < held))
+        least = F.least(held, entered)
+    offset = F.array_position(F.slice("hashes", start, run), least).cast("int") - 1
+    return runs.select(*texts.columns, least.alias("fingerprint"), (start + offset).alias("place"))
 
-    def winnow(hashes: Column) -> Column:
-        def least_from(start: Column) -> Column:
-            some = F.slice(hashes, start, run)
-            return start - 1 + F.array_position(some, F.array_min(some)).cast("int")
 
-        places = F.array_distinct(F.transform(one_to(F.size(hashes) - run + 1), least_from))
-        return F.transform(
-            places, lambda at: F.struct(hashes[at - 1].alias("fingerprint"), at.alias("place"))
-        )
+def _gram_hashes(words: Column, gram: int) -> Column:
+    """A hash of every `gram` consecutive words, made from those of their two halves."""
+    if gram == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+    shift = gram // 2
 
-    starts = one_to(F.size(words) - gram + 1)
-    return let(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, gram))), winnow)
+    def paired(halves: Column) -> Column:
+        count = F.greatest(F.size(halves) - shift, F.lit(0))
+        firsts, seconds = F.slice(halves, 1, count), F.slice(halves, shift + 1, count)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    return let(_gram_hashes(words, gram - shift), paired)
 
 
 def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> DataFrame:
@@ -79,12 +98,9 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int, gram: int)
         raise ValueError("A gram has at least one word and at most those of a window")
     index, schemes = _index_benchmark(benchmark, window, gram)
     texts = docs.select(doc_key(), "text")
-
-    def by_all_schemes(words: Column) -> Column:
-        return F.concat(*(fingerprints(words, *scheme) for scheme in schemes))
-
+    split = texts.select("key", _words().alias("words"))
     # Fingerprints travel without their words; only documents with a hit are split a second time.
-    prints = texts.select("key", F.inline(let(_words(), by_all_schemes)))
+    prints = union_all(winnow(split, *scheme).drop("words") for scheme in schemes)
     known = broadcast_if_small(index.select("fingerprint"))
     hits = staged(
         skew_join(prints, known, "fingerprint", "left_semi")
@@ -119,15 +135,17 @@ def _index_benchmark(benchmark: DataFrame, window: int, gram: int) -> tuple[Data
     ).where("window > 0")
     # At most `gram` rows.
     schemes = sorted(items.groupBy("gram").agg(F.min("window")).collect()) or [(gram, window)]
-    own = (F.when(F.col("gram") == k, fingerprints(F.col("words"), k, w)) for k, w in schemes)
-    index = items.select("*", F.inline(F.coalesce(*own))).select(
+    index = union_all(winnow(items.where(F.col("gram") == k), k, w) for k, w in schemes).select(
         "fingerprint", "item_id", "window", _surroundings(window, gram).alias("there")
     )
     return staged(index.distinct()), schemes
 
 
 def _words() -> Column:
-    return matches(F.translate(or_empty("text"), _UPPER_CASE, _UPPER_CASE.lower()), _WORD)
+    """Splitting at single spaces is faster than matching words, and the case is changed with it."""
+    plain = ascii_lowercase + " " * len(_BETWEEN_WORDS)
+    spaced = F.translate(or_empty("text"), ascii_uppercase + _BETWEEN_WORDS, plain)
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _surroundings(window: int, gram: int) -> Column:
