@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from knotwork.llm.documents import doc_key, let, rows_with_text, whole_row
 from knotwork.llm.mentions import CANDIDATE, PATTERNS, find_mentions
-from knotwork.plans.joins import skew_join
+from knotwork.plans.joins import broadcast_if_small, skew_join
 from knotwork.plans.staging import discard, staged
 
 
@@ -111,7 +111,7 @@ def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
     # In UTF-32 a position is found without counting from the start, which keeps many spans linear.
     redacted = F.when(F.isnull("edits"), text).otherwise(let(F.encode(text, "UTF-32"), rewritten))
     rows = docs.select(doc_key(), whole_row())
-    return rows_with_text(skew_join(rows, edits, "key", "left"), redacted)
+    return rows_with_text(skew_join(rows, broadcast_if_small(edits), "key", "left"), redacted)
 
 
 def _bootstrap(mentions: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> DataFrame:
