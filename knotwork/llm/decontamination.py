@@ -54,7 +54,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` finds no hit."""
     hit = staged(_shared_spans(docs, benchmark, window, gram).select("key").distinct())
-    return skew_join(docs.select(doc_key(), whole_row()), hit, "key", "left_anti").select("row.*")
+    rows = docs.select(doc_key(), whole_row())
+    return skew_join(rows, broadcast_if_small(hit), "key", "left_anti").select("row.*")
 
 
 def winnow(texts: DataFrame, gram: int, window: int) -> DataFrame:
@@ -108,7 +109,7 @@ def _shared_spans(docs: DataFrame, benchmark: DataFrame, window: int, gram: int)
         .agg(F.collect_set(F.struct("fingerprint", "place")).alias("hits"))
     )
     found = (
-        skew_join(texts, hits, "key")
+        skew_join(texts, broadcast_if_small(hits), "key")
         .select("key", "hits", _words().alias("words"))
         .select("key", "words", F.inline("hits"))
         .select("key", "fingerprint", "place", _surroundings(window, gram).alias("here"))
