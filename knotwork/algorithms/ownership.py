@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from knotwork.algorithms.components import name_groups, strong_component_labels
 from knotwork.algorithms.loops import breadth_first, weighted_walks
 from knotwork.operators.topology import complete_edges
-from knotwork.plans.joins import attach, skew_join, union_all
-from knotwork.plans.staging import staged, union_staged
+from knotwork.plans.joins import among, attach, flag_among, skew_join, union_all
+from knotwork.plans.staging import discard, staged, union_staged
 from knotwork.vocabulary import SHAREHOLDER_OF
 
+# Half of all shares, in the hundredths of a percent in which stakes are pooled.
+_HALF = 5000
+
 
 def ultimate_owners(edges: DataFrame) -> DataFrame:
     """Each held `entity_id` with every `owner_id` above it that nobody holds.
@@ -32,13 +35,7 @@ def effective_ownership(edges: DataFrame, max_layers: int = 10) -> DataFrame:
     The effective stake adds up, over all chains of at most `max_layers` holdings, the product of
     their shares. Of several edges between two ids with a share in (0, 100], the latest counts.
     """
-    links = staged(
-        _shareholdings(edges)
-        .where("share_pct > 0 AND share_pct <= 100")
-        .groupBy(F.col("source_id").alias("holder"), F.col("target_id").alias("neighbor_id"))
-        .agg(F.max_by("share_pct", "id").alias("share_pct"))
-        .selectExpr("holder AS id", "neighbor_id", "share_pct", "share_pct / 100 AS factor")
-    )
+    links = staged(_latest_shares(edges).withColumn("factor", F.col("share_pct") / 100))
     start = _top_owners(links).withColumn("weight", F.lit(100.0))
     stakes = (
         weighted_walks(start, links, ["owner_id"], max_layers)
@@ -51,6 +48,46 @@ def effective_ownership(edges: DataFrame, max_layers: int = 10) -> DataFrame:
     )
 
 
+def majority_control(edges: DataFrame) -> DataFrame:
+    """Each `controller_id` with every other `entity_id` in which it commands over half the shares.
+
+    Its own share, `direct_pct`, is pooled with those of all ids that it controls, through any
+    number of layers and rings, to give `controlled_pct`. Of several edges between two ids with a
+    share in (0, 100] the latest counts, rounded half up to two decimals. A controller
+    `is_ultimate` unless it is controlled by an id that it does not control in turn.
+    """
+    points = "bigint(100 * cast(share_pct AS decimal(5, 2))) AS points"
+    shares = staged(_latest_shares(edges).selectExpr("id", "neighbor_id", points))
+    own = shares.selectExpr(
+        "id AS controller_id",
+        "neighbor_id AS id",
+        "points AS direct",
+        "points AS pooled",
+        f"points > {_HALF} AS gained",
+    )
+    # All control begins with a majority that is held directly.
+    controllers = own.where("gained").select("controller_id").distinct()
+    passes = [staged(among(own, controllers, "controller_id"))]
+    while not (gained := passes[-1].where("gained")).isEmpty():
+        passes.append(staged(_raised_stakes(gained, shares, union_staged(passes))))
+    control = staged(
+        union_staged(passes)
+        .groupBy("controller_id", "id")
+        .agg(F.max("direct").alias("direct"), F.max("pooled").alias("pooled"))
+        .where(F.col("pooled") > _HALF)
+    )
+    discard(shares, *passes)
+    returned = control.selectExpr("id AS controller_id", "controller_id AS id")
+    subordinates = control.join(returned, returned.columns, "left_anti").select("id").distinct()
+    return flag_among(control, subordinates, is_subordinate="controller_id").selectExpr(
+        "controller_id",
+        "id AS entity_id",
+        "direct / 100 AS direct_pct",
+        "pooled / 100 AS controlled_pct",
+        "NOT is_subordinate AS is_ultimate",
+    )
+
+
 def ownership_depths(edges: DataFrame) -> DataFrame:
     """Each held `id` with the `layers` in the longest chain of holdings above it, however many.
 
@@ -91,6 +128,31 @@ def ownership_cycles(edges: DataFrame) -> DataFrame:
     )
 
 
+def _raised_stakes(gained: DataFrame, shares: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The stakes that grow by the `shares` of ids just `gained`, marked if that wins control.
+
+    The `earlier` stakes are narrowed to those first, so in late passes they are only scanned.
+    """
+    stake = ["controller_id", "id"]
+    added = (
+        skew_join(gained.select(*stake), shares, "id")
+        .where("neighbor_id != controller_id")
+        .groupBy("controller_id", F.col("neighbor_id").alias("id"))
+        .agg(F.sum("points").alias("added"))
+    )
+    return (
+        union_all([added, earlier.join(added, stake, "left_semi")])
+        .groupBy(*stake)
+        .agg(*(F.expr(f"nvl(max({name}), 0) AS {name}") for name in ("direct", "pooled", "added")))
+        .selectExpr(
+            *stake,
+            "direct",
+            "pooled + added AS pooled",
+            f"pooled <= {_HALF} AND pooled + added > {_HALF} AS gained",
+        )
+    )
+
+
 def _ring_members(holdings: DataFrame) -> DataFrame:
     labels = strong_component_labels(holdings)
     return staged(name_groups(labels, "ring_id", "ring_size").where("ring_size > 1"))
@@ -100,6 +162,16 @@ def _shareholdings(edges: DataFrame) -> DataFrame:
     return complete_edges(edges, SHAREHOLDER_OF).where("source_id != target_id")
 
 
+def _latest_shares(edges: DataFrame) -> DataFrame:
+    return (
+        _shareholdings(edges)
+        .where("share_pct > 0 AND share_pct <= 100")
+        .groupBy("source_id", "target_id")
+        .agg(F.max_by("share_pct", "id"))
+        .toDF("id", "neighbor_id", "share_pct")
+    )
+
+
 def _holdings(edges: DataFrame) -> DataFrame:
     return _shareholdings(edges).select("source_id", "target_id").distinct()
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from knotwork.algorithms import ownership
-from knotwork.operators import companies, officers, patterns, timeline
+from knotwork.operators import companies, officers, patterns, succession, timeline
 from knotwork.sources.store import open_graph, read_table
 
 
@@ -37,6 +37,11 @@ def identical_boards(spark: SparkSession, data_dir: str) -> DataFrame:
     return officers.identical_boards(read_table(spark, data_dir, "edges"))
 
 
+def successor_entities(spark: SparkSession, data_dir: str, max_gap_days: int = 365) -> DataFrame:
+    """Struck-off entities, and those that two or more of their officers opened soon afterwards."""
+    return succession.successor_entities(open_graph(spark, data_dir), max_gap_days)
+
+
 def cross_border_officers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which countries' officers run entities in which jurisdictions."""
     return officers.cross_border_officers(open_graph(spark, data_dir))
@@ -65,6 +70,11 @@ def effective_ownership(spark: SparkSession, data_dir: str, max_layers: int = 10
     return ownership.effective_ownership(read_table(spark, data_dir, "edges"), max_layers)
 
 
+def majority_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who commands most of each entity's shares, directly or through others that it controls."""
+    return ownership.majority_control(read_table(spark, data_dir, "edges"))
+
+
 def ownership_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of entities that all hold each other, directly or through layers."""
     return ownership.ownership_cycles(read_table(spark, data_dir, "edges"))

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.learning import duplicates, embeddings, links, node_types, outliers, roles, strike_off
+from knotwork.learning import (
+    duplicates,
+    embeddings,
+    links,
+    node_types,
+    outliers,
+    resolution,
+    roles,
+    strike_off,
+)
 from knotwork.operators.topology import SimpleGraph
 from knotwork.sources.store import open_graph, read_table
 
@@ -19,6 +28,12 @@ def match_duplicate_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.score_duplicate_pairs(open_graph(spark, data_dir), pairs)
 
 
+def resolve_officers(spark: SparkSession, data_dir: str, min_odds: float = 1.0) -> DataFrame:
+    """Give all officer records of one party the same id, despite misspellings and namesakes."""
+    verdicts = read_table(spark, data_dir, "node_pairs")
+    return resolution.resolve_officers(open_graph(spark, data_dir), verdicts, min_odds)
+
+
 def predict_officer_links(
     spark: SparkSession, data_dir: str, as_of: str = "2025-11-01", k: int = 10
 ) -> DataFrame:

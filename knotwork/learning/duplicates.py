@@ -35,20 +35,29 @@ def score_duplicate_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
 
     `same_as` edges, however spelled, are left out: they are the answer, not evidence for it.
     """
-    is_same_as = F.regexp_replace(F.lower("edge_type"), r"(?U)[\s_]", "").eqNullSafe("sameas")
-    evidence = graph.edges.where(~is_same_as)
-    compared = common_neighbors(Graph(graph.nodes, evidence), pairs)
+    examples = pairs.select(
+        "pair_id", "from_id", "to_id", is_held_out("pair_id").alias("held_out"), "same_party"
+    )
+    return score_pairs(graph, examples).drop("from_id", "to_id")
+
+
+def score_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
+    """Add a `score` to `from_id` and `to_id`, learned from each `same_party` not `held_out`."""
+    compared = common_neighbors(Graph(graph.nodes, without_same_as(graph.edges)), pairs)
     profiles = staged(_profiles(graph.nodes, pair_ends(pairs)))
     described = attach(compared, profiles, "from_id", "to_id")
     examples = described.withColumnsRenamed({"from_profile": "a", "to_profile": "b"}).select(
-        "pair_id",
-        is_held_out("pair_id").alias("held_out"),
-        "same_party",
-        *(F.expr(figure).alias(name) for name, figure in _FEATURES.items()),
+        *pairs.columns, *(F.expr(figure).alias(name) for name, figure in _FEATURES.items())
     )
     return score_examples(examples, "same_party", list(_FEATURES)).drop(*_FEATURES)
 
 
+def without_same_as(edges: DataFrame) -> DataFrame:
+    """The edges whose type is not `same_as` in any case or spacing."""
+    plain_type = F.regexp_replace(F.lower("edge_type"), r"(?U)[\s_]", "")
+    return edges.where(~plain_type.eqNullSafe("sameas"))
+
+
 def _profiles(nodes: DataFrame, ids: DataFrame) -> DataFrame:
     """What is compared about each of the `ids`. `namesakes` counts all rows with its name."""
     name = empty_to_null(name_key("display_name")).alias("name")

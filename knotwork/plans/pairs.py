@@ -1,5 +1,7 @@
 """Pairing the members of a group, for jobs whose result is those pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,3 +45,34 @@ def tiled_pairs(members: DataFrame, group: str, member: str, tile_side: int = 50
         .where("tile_row < tile_col OR a < b")
         .selectExpr(group, "least(a, b) AS first", "greatest(a, b) AS second")
     )
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], tile_side: int = 500
+) -> DataFrame:
+    """An inner equi-join for keys that may be hot on both sides.
+
+    Each side's rows of a key are cut into slices of about `tile_side`, and every two slices meet
+    under a join key of their own. Adaptive execution would not split such a key, because it is the
+    output that is large. Both sides are read twice, so pass stored or staged tables.
+    """
+
+    def slice_counts(side: DataFrame, axis: str) -> DataFrame:
+        return side.groupBy(*on).agg(F.ceil(F.count("*") / tile_side).alias(f"{axis}s"))
+
+    grids = slice_counts(left, "_row").join(slice_counts(right, "_column"), list(on))
+    tile = [*on, "_row", "_column"]
+
+    def in_tiles(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            skew_join(side, grids, on)
+            .select(
+                *side.columns,
+                F.pmod(F.xxhash64(*side.columns), f"{own}s").alias(own),
+                F.expr(f"explode(sequence(0L, {other}s - 1)) AS {other}"),
+            )
+            .repartition(task_count(side.sparkSession), *tile)
+        )
+
+    rows, columns = in_tiles(left, "_row", "_column"), in_tiles(right, "_column", "_row")
+    return rows.join(columns, tile).drop("_row", "_column")
