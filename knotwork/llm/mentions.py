@@ -11,6 +11,7 @@ from knotwork.llm.documents import doc_key, let, matches, or_empty
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 CANDIDATE = "identifier"
+RUN_ON = "numbers"
 
 # Words after which a configuration file or a message gives a credential.
 _CREDENTIAL_NAMES = "password|passwd|secret|token|api_key|apikey"
@@ -42,6 +43,12 @@ PATTERNS = {
     ),
 }
 
+KINDS = (*PATTERNS, RUN_ON)
+
+# A phone number that a space parts from more digits, and a card number in its usual four groups.
+_LEADING_PHONE = r"\A\+(?:[ ().-]*+[0-9]){9,15}\.?[ ]"
+_GROUPED_CARD = r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}"
+
 _MIN_CANDIDATE_CHARS = 6
 _CONTEXT_CHARS = 48
 
@@ -50,8 +57,9 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     """One row per span of each distinct `key`: `kind`, `start`, `end`, `value`, `before`, `after`.
 
     Each kind is matched on its own, leftmost first, and a match that fails its check is dropped
-    without a retry. Candidates that overlap a span of another kind are left out. Positions are
-    code points from 0, and `before` and `after` are the text next to the span.
+    without a retry. If it only failed because a phone or card number at its edge runs on into other
+    numbers, it is kept whole as `RUN_ON`. Candidates that overlap a span of another kind are left
+    out. Positions are code points from 0, and `before` and `after` are the text next to the span.
     """
     # No pattern matches a text that has none of these.
     possible = F.col("text").rlike("[0-9@_]|A[KS]IA")
@@ -63,7 +71,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     spans = (
         numbered.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(in_order))
         .withColumn("start", F.col("end") - F.length("value"))
-        .where(_passes_check())
+        .withColumn("kind", F.when(_passes_check(), F.col("kind")).when(_runs_on(), RUN_ON))
+        .where("kind IS NOT NULL")
     )
     is_candidate = F.col("kind") == CANDIDATE
     # A candidate is placed at its end, so that all spans which start before that precede it.
@@ -98,17 +107,34 @@ def _matches_with_gaps(kind: str, pattern: str) -> Column:
 
 
 def _passes_check() -> Column:
-    kind, digits = F.col("kind"), matches(F.col("value"), "[0-9]").cast("array<int>")
-    # Luhn: from the right, every second digit counts as the digit sum of its double.
-    luhn_terms = F.transform(
-        F.reverse(digits),
-        lambda d, place: F.when(place % 2 == 0, d).when(d < 5, 2 * d).otherwise(2 * d - 9),
-    )
-    luhn = F.aggregate(luhn_terms, F.lit(0), lambda total, term: total + term) % 10 == 0
+    kind, digits = F.col("kind"), _digits(F.col("value"))
     return (
         F.when(kind == "ip", F.forall(F.split("value", r"\."), lambda n: n.cast("double") <= 255))
-        .when(kind == "card", F.size(digits).between(12, 19) & luhn)
+        .when(kind == "card", _is_card(digits))
         .when(kind == "phone", F.size(digits).between(9, 15))
         .when(kind == CANDIDATE, F.length("value") >= _MIN_CANDIDATE_CHARS)
         .otherwise(True)
     )
+
+
+def _runs_on() -> Column:
+    kind, value = F.col("kind"), F.col("value")
+    leads, trails = (
+        _is_card(_digits(F.regexp_extract(value, edge, 0)))
+        for edge in (rf"\A{_GROUPED_CARD}[ ]", rf"[ ]{_GROUPED_CARD}\z")
+    )
+    return F.when(kind == "phone", value.rlike(_LEADING_PHONE)).when(kind == "card", leads | trails)
+
+
+def _digits(value: Column) -> Column:
+    return matches(value, "[0-9]").cast("array<int>")
+
+
+def _is_card(digits: Column) -> Column:
+    # Luhn: from the right, every second digit counts as the digit sum of its double.
+    terms = F.transform(
+        F.reverse(digits),
+        lambda d, place: F.when(place % 2 == 0, d).when(d < 5, 2 * d).otherwise(2 * d - 9),
+    )
+    luhn = F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10 == 0
+    return F.size(digits).between(12, 19) & luhn

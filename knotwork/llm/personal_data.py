@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knotwork.llm.documents import doc_key, let, rows_with_text, whole_row
-from knotwork.llm.mentions import CANDIDATE, PATTERNS, find_mentions
+from knotwork.llm.mentions import CANDIDATE, KINDS, find_mentions
 from knotwork.plans.joins import broadcast_if_small, skew_join
 from knotwork.plans.staging import discard, staged
 
@@ -46,7 +46,8 @@ def find_personal_data(
 ) -> DataFrame:
     """One row per span: its document's `key`, `kind`, `start`, `end`, `like` and `confidence`.
 
-    Rules give the kinds email, ip, card, phone and secret, with a confidence of 1. `seeds` may add
+    Rules give the kinds email, ip, card, phone and secret, with a confidence of 1, and the kind
+    numbers where a phone or card number runs on into other groups of digits. `seeds` may add
     known identifiers, as rows of `kind` and `value`. These and the discovered values have the kind
     identifier wherever they occur, and are `like` the kind of their seeds. Spans of different
     kinds may overlap. Positions are code points from 0, with the end exclusive.
@@ -71,7 +72,7 @@ def find_personal_data(
 
 def spans_by_document(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Each row's `doc_id` and its `spans` (start, kind, end) among `found`, by start and kind."""
-    rank = F.array_position(F.lit(list(PATTERNS)), F.col("kind")).alias("rank")
+    rank = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("rank")
     listed = F.sort_array(F.collect_list(F.struct("start", rank, "kind", "end")))
     in_order = F.transform(listed, lambda span: span.dropFields("rank"))
     spans = found.groupBy("key").agg(in_order.alias("spans"))
