@@ -74,8 +74,8 @@ def format_chats(turns: DataFrame, max_part_bytes: int = 8 * 2**20) -> DataFrame
     """Turn rows of `conv_id`, `turn`, `role`, `text` into `conv_id`, `part`, `text`, `loss_spans`.
 
     The spans are the code point ranges of the assistant's texts. A conversation is one row, with
-    `part` 0. One over `max_part_bytes` is cut between turns into rows with ascending `part`, which
-    many tasks format. A single turn is never cut.
+    `part` 0. One over `max_part_bytes` is cut between turns into rows whose `part` ascends from 1,
+    which many tasks format. A single turn is never cut.
 
     A null text or role is empty, and the rows with a null `conv_id` are one conversation. Turns
     are ordered by number, nulls last, then by role and text; repeated rows are all kept. Other
@@ -115,7 +115,8 @@ def unescape(text: str) -> str:
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of each conversation's turns and masked text, parsed back.
 
-    A digest cannot be computed in pieces, so the parts of a conversation stream through one task.
+    A conversation in one row is digested where it lies. Only the parts of the others are shuffled:
+    a digest cannot be computed in pieces, so they stream through one task in order.
     """
 
     def digest_all(batches: Batches) -> Batches:
@@ -123,8 +124,9 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
         chats = groupby(parts, itemgetter("conv_id"))
         return rows_to_batches((_digest(*chat) for chat in chats), _DIGESTS)
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return map_batches(ordered, digest_all, _DIGESTS)
+    cut = formatted.where("part > 0").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    whole = map_batches(formatted.where("part = 0"), digest_all, _DIGESTS)
+    return whole.union(map_batches(cut, digest_all, _DIGESTS))
 
 
 def _with_parts(entries: DataFrame, max_bytes: int) -> DataFrame:
@@ -138,7 +140,7 @@ def _with_parts(entries: DataFrame, max_bytes: int) -> DataFrame:
     placed = total_before(among(entries, long_chats, "chat"), order, "size", "before")
     starts = placed.groupBy("chat").agg(F.min("before").alias("start"))
     cut = skew_join(placed, starts, "chat", "left").selectExpr(
-        "chat", "entry", "size", f"(before - start) div {max_bytes} AS part"
+        "chat", "entry", "size", f"1 + (before - start) div {max_bytes} AS part"
     )
     return skew_join(whole, long_chats, "chat", "left_anti").unionByName(cut)
 

@@ -66,6 +66,7 @@ def test_only_a_huge_conversation_is_cut_and_its_parts_are_bounded(spark):
     rows = [(1, 0, "user", "again")] * 500 + [(2, 10**12, "user", "a"), (2, 0, "user", "b")]
     parts = format_chats(frame(spark, rows, TURNS), max_part_bytes=1000).collect()
     assert Counter(part.conv_id for part in parts) == {1: 21, 2: 1}
+    assert [part.conv_id for part in parts if part.part == 0] == [2]
     assert max(len(part.text) for part in parts) < 1000
 
 
