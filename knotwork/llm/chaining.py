@@ -21,7 +21,6 @@ class PassageRules:
         min_identity: The least share of its words that need no edit.
         seed_words: The length of a seed.
         seed_run: One seed is kept of this many in a row.
-        min_common_seeds: Two texts whose shared seeds are all common need this many of them.
         max_gap: The most words between two anchors that are aligned as one passage.
         gap_cost: What a chain loses for each word that it skips in either text.
         max_idle_edits: A passage ends where this many edits do not improve its alignment.
@@ -31,7 +30,6 @@ class PassageRules:
     min_identity: float = 0.8
     seed_words: int = 6
     seed_run: int = 5
-    min_common_seeds: int = 5
     max_gap: int = 50
     gap_cost: float = 0.1
     max_idle_edits: int = 8
@@ -40,6 +38,16 @@ class PassageRules:
         if not 0 < self.min_identity < 1 or self.seed_words + 3 * self.seed_run > self.min_words:
             raise ValueError("The identity is between 0 and 1, and a passage spans three seed runs")
 
+    @property
+    def reach(self) -> int:
+        """A longer passage can be halved, and one of its halves is a passage too."""
+        return 2 * self.min_words
+
+    @property
+    def max_edits(self) -> int:
+        """The most edits in a passage of `reach` words, whose source may be longer."""
+        return int(self.reach * (1 / self.min_identity - 1) + 1e-9)
+
     def score(self, n_words: int, n_edits: int) -> float:
         """The worth of an alignment; negative exactly if it is below `min_identity`."""
         return n_words - n_edits / (1 - self.min_identity) + 1e-9
@@ -106,6 +114,17 @@ def find_matches(
                     yield match
 
 
+def may_be_passages(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """For each row of words of a text and of its source: might a passage cross their middles?"""
+    fewest = _end_costs(ours, theirs, rules).min(axis=1)
+    lengths = np.arange(rules.reach + 1)
+    # Each edit may lengthen the source by a word, which counts towards the identity.
+    worth = np.where(fewest > rules.max_edits, -np.inf, rules.score(fewest, fewest))
+    ahead, behind = np.hsplit(worth + lengths[:, None], 2)
+    at_least = np.maximum.accumulate(ahead[::-1])[::-1]
+    return (behind + at_least[np.maximum(rules.min_words - lengths, 0)] >= 0).any(axis=0)
+
+
 def merge_seeds(seeds: np.ndarray) -> list[Match]:
     """Seeds that touch on one diagonal, as single anchors."""
     start, source_start, length = seeds.astype(np.int64).T
@@ -206,6 +225,31 @@ def _may_go_on(a, b, rules: PassageRules) -> bool:
     return not set(ours).isdisjoint(theirs)
 
 
+def _end_costs(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The edits from the rows' middles to each two equal words; elsewhere over `max_edits`.
+
+    The axes are our words, their words less ours plus `max_edits`, and the rows, first all read
+    forwards and then all backwards. A row has `reach` + `max_edits` words on either side.
+    """
+    band, middle = rules.max_edits, ours.shape[1] // 2
+    a, b = (np.vstack([x[:, middle:], x[:, middle - 1 :: -1]]).T.copy() for x in (ours, theirs))
+    b, width = np.pad(b, [(band, 0), (0, 0)]), 2 * band + 1
+    too_many = np.min_scalar_type(2 * width + rules.reach).type(band + 1)
+    costs = np.full((rules.reach + 1, width, a.shape[1]), too_many)
+    row, costs[0, band] = costs[0].copy(), 0
+    row[band:] = np.arange(band + 1)[:, None]
+    for done in range(rules.reach):
+        differ = (b[done : done + width] != a[done]).view(np.uint8)
+        skipped, row = row[1:] + 1, row + differ
+        np.maximum(row, differ * too_many, out=costs[done + 1])
+        np.minimum(row[:-1], skipped, out=row[:-1])
+        for step in (2**power for power in range(band.bit_length())):
+            np.minimum(row[step:], row[:-step] + step, out=row[step:])
+        if row.min(initial=too_many) > band:
+            break
+    return costs
+
+
 def _edit_distance(a, b) -> int:
     fronts = enumerate(_wavefronts(a, b))
     return next(cost for cost, front in fronts if front.get(len(b) - len(a)) == len(a))

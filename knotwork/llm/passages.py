@@ -2,7 +2,8 @@
 
 Each text keeps the least hash of every few word k-mers as a seed. A seed that occurs twice or more
 is joined to its first occurrence in the corpus only, so a passage in a million documents makes a
-million anchors and not their pairs. The anchors of two texts are then chained and aligned.
+million anchors and not their pairs. The words around the anchors are aligned first. Where they
+might be a passage, the whole texts meet, and the k-mers that they share are chained and aligned.
 
 The first holder of a common seed may share nothing else with a text. So where all seeds of a
 stretch are common, the whole stretch of `min_words` is a seed too. With that, every word of every
@@ -18,21 +19,26 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.batches import Batches, map_batches, rows_to_batches
-from knotwork.llm.chaining import Match, PassageRules, find_matches
+from knotwork.llm.batches import Batches, map_batches, raw_bytes, rows_to_batches
+from knotwork.llm.chaining import Match, PassageRules, find_matches, may_be_passages
 from knotwork.llm.corpus_counts import Corpus, Features, gram_hashes, text_id
 from knotwork.llm.documents import SEPARATORS, doc_id, matches, rows_with_text, whole_row, without
 from knotwork.plans.joins import attach, skew_join
-from knotwork.plans.staging import staged
+from knotwork.plans.staging import discard, staged
 
 _SEEDED_FIELDS = {
     "n_words": pa.int64(),
     "words": pa.binary(),
+    "sketch": pa.binary(),
     "seed": pa.list_(pa.int64()),
     "place": pa.list_(pa.int32()),
     "length": pa.list_(pa.int32()),
     "is_common": pa.list_(pa.bool_()),
 }
+_PAIR = ["text_id", "source_id"]
+_SEED = ["place", "source_place", "length"]
+_PROBES = pa.schema(dict.fromkeys(_PAIR, pa.binary()) | dict.fromkeys(_SEED, pa.int32()))
+_PROBES_AT_ONCE = 1000
 _PASSAGES = pa.schema(
     {
         "text_id": pa.binary(),
@@ -64,7 +70,10 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
         return rows_to_batches(found, _PASSAGES)
 
     words = texts.where("words IS NOT NULL").selectExpr("text_id AS id", "doc_id", "words")
-    pairs = attach(staged(_anchors(texts, rules)), words, "source_id", "text_id")
+    anchors = staged(_anchors(texts))
+    promising = staged(_promising(anchors, texts, rules))
+    discard(anchors)
+    pairs = attach(promising, words, "source_id", "text_id")
     originals = texts.selectExpr("text_id", "doc_id AS original", "n_words")
     copies = (
         skew_join(corpus.members.distinct(), originals, "text_id")
@@ -117,6 +126,7 @@ def _shared(rules: PassageRules, words: np.ndarray, seeds: Features, counts: np.
     return {
         "n_words": len(words),
         "words": words.tobytes(),
+        "sketch": (words % 254).astype(np.uint8).tobytes(),
         "seed": np.append(keys[promising], long_keys).view(np.int64),
         "place": np.append(places[promising], stretches),
         "length": np.repeat([rules.seed_words, rules.min_words], [promising.sum(), len(stretches)]),
@@ -146,29 +156,59 @@ def _common_stretches(rare_places: np.ndarray, n_words: int, rules: PassageRules
     return starts[n_rare == 0]
 
 
-def _anchors(texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per `text_id` and earlier `source_id`, their `seeds`; at most two for each word of the text.
-
-    Texts that share no more than a stock phrase are no pair.
-    """
+def _anchors(texts: DataFrame) -> DataFrame:
+    """Per `text_id` and earlier `source_id`, their `seeds`; at most two for each of its words."""
     listed = F.arrays_zip("seed", "place", "length", "is_common")
     seeds = texts.select("text_id", "doc_id", F.inline(listed))
-    occurrence = F.struct(F.isnull("doc_id"), "doc_id", "text_id", "place")
+    return (
+        _with_first_holder(seeds, "place")
+        .where("NOT text_id <=> source_id")
+        .groupBy(*_PAIR)
+        .agg(F.collect_list(F.struct(*_SEED)).alias("seeds"))
+    )
+
+
+def _with_first_holder(seeds: DataFrame, *facts: str) -> DataFrame:
+    """Add the `source_id` of each `seed`'s first occurrence, and its `facts` as `source_...`."""
+    occurrence = F.struct(F.isnull("doc_id"), "doc_id", F.col("text_id").alias("id"), *facts)
     firsts = (
         seeds.groupBy("seed")
         .agg(F.min(occurrence).alias("first"))
-        .selectExpr("seed", "first.text_id AS source_id", "first.place AS source_place")
-    )
-    return (
-        skew_join(seeds.drop("doc_id"), firsts, "seed", "left")
-        .where("NOT text_id <=> source_id")
-        .groupBy("text_id", "source_id")
-        .agg(
-            F.flatten(F.collect_list(F.array("place", "source_place", "length"))).alias("seeds"),
-            (F.every("is_common") & (F.count("*") < rules.min_common_seeds)).alias("is_phrase"),
-        )
-        .where("NOT is_phrase")
+        .selectExpr("seed", *(f"first.{name} AS source_{name}" for name in ("id", *facts)))
     )
+    return skew_join(seeds, firsts, "seed", "left")
+
+
+def _promising(anchors: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
+    """The pairs of texts that might share a passage, with the `seeds` that might be in it.
+
+    Most pairs with few seeds share only a phrase. To tell, it is enough to send a byte for each
+    word around a run of seeds: equal words have equal bytes, so those never need more edits.
+    """
+
+    def screen(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _PROBES_AT_ONCE):
+                some = batch.slice(start, _PROBES_AT_ONCE)
+                sides = (raw_bytes(some[name])[0] for name in ("text_sketch", "source_sketch"))
+                kept = may_be_passages(*(side.reshape(len(some), -1) for side in sides), rules)
+                yield some.select(_PROBES.names).filter(kept).cast(_PROBES)
+
+    has_few = F.size("seeds") < rules.min_words
+    moved = "struct(s.place + 1 AS place, s.source_place + 1 AS source_place, s.length AS length)"
+    run_starts = f"array_except(seeds, transform(seeds, s -> {moved}))"
+    probes = anchors.where(has_few).selectExpr(*_PAIR, f"inline({run_starts})")
+    sketches = texts.where("sketch IS NOT NULL").selectExpr("text_id AS id", "sketch")
+    n = rules.reach + rules.max_edits
+    # Beyond their ends, the texts are filled with two bytes that no word has.
+    for side, at, filler in (("source", "source_place", "x'fe'"), ("text", "place", "x'ff'")):
+        behind = f"substr({side}_sketch, greatest({at} - {n}, 0) + 1, least({at}, {n}))"
+        ahead = f"substr({side}_sketch, {at} + 1, {n})"
+        around = F.expr(f"concat(lpad({behind}, {n}, {filler}), rpad({ahead}, {n}, {filler}))")
+        probes = attach(probes, sketches, f"{side}_id").withColumn(f"{side}_sketch", around)
+    passed = map_batches(probes, screen, _PROBES).select(*_PAIR, F.array(F.struct(*_SEED)))
+    kept = anchors.where(~has_few).select(*_PAIR, "seeds").union(passed)
+    return kept.groupBy(*_PAIR).agg(F.flatten(F.collect_list("seeds")).alias("seeds"))
 
 
 def _aligned(pair: pa.StructScalar, rules: PassageRules) -> Iterator[dict]:
@@ -179,5 +219,15 @@ def _aligned(pair: pa.StructScalar, rules: PassageRules) -> Iterator[dict]:
         "doc_id": pair["text_doc_id"].as_py(),
         "source_doc_id": pair["source_doc_id"].as_py(),
     }
-    seeds = pair["seeds"].values.to_numpy().reshape(-1, 3)
+    known = np.column_stack(pair["seeds"].values.flatten())
+    seeds = np.vstack([known, _seeds_between(words, source, rules.seed_words)])
     return (names | match._asdict() for match in find_matches(words, source, seeds, rules))
+
+
+def _seeds_between(words: np.ndarray, source: np.ndarray, length: int) -> np.ndarray:
+    """Each k-mer of `words` with its first place in `source`, whichever text held it first."""
+    ours = gram_hashes(words, length)
+    theirs, firsts = np.unique(gram_hashes(source, length), return_index=True)
+    nearest = np.searchsorted(theirs, ours) % len(theirs)
+    places = np.flatnonzero(theirs[nearest] == ours)
+    return np.column_stack([places, firsts[nearest[places]], np.full(len(places), length)])

@@ -21,6 +21,11 @@ def edit_distance(a, b) -> int:
     return row[-1]
 
 
+def edited(words: list[str], places) -> str:
+    """The text with its words at `places` corrupted; the changes are made up for the tests."""
+    return " ".join(f"{word}x" if place in places else word for place, word in enumerate(words))
+
+
 def assert_sound_and_complete(docs, passages):
     """Each passage is as alike as it says, and each 50 words that came earlier are covered."""
     words = {doc[0]: words_of(doc[1]) for doc in docs}
@@ -91,6 +96,17 @@ def test_fuzzy_hot_periodic_and_patchwork_passages(spark):
     assert sum(20 < row.doc_id < 170 for row in found) < 2 * 150
 
 
+def test_edited_copies_of_passages_that_many_documents_hold(spark):
+    rows = []
+    for first in range(0, 400, 10):
+        passage = prose(f"quoted {first}", 60)
+        rows += [(first + n, f"{prose(first + n, 9)} {passage}") for n in range(9)]
+        rows += [(first + 9, edited(passage.split(), range(5, 60, 10)))]
+    found = find_passages(documents(spark, [(*row, "a") for row in rows])).collect()
+    assert_sound_and_complete(rows, found)
+    assert {row.doc_id for row in found} == {n for n in range(400) if n % 10}
+
+
 def test_odd_rows_lose_their_later_passages(spark):
     rows = odd_rows() + [(5, f"- Hi, é! {prose(1, 70).upper()}... bye.", None)]
     rows += [(6, prose(2, 60), "a")]
