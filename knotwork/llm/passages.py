@@ -7,7 +7,8 @@ might be a passage, the whole texts meet, and the k-mers that they share are cha
 
 The first holder of a common seed may share nothing else with a text. So where all seeds of a
 stretch are common, the whole stretch of `min_words` is a seed too. With that, every word of every
-exact repeat of `min_words` or more is found.
+exact repeat of `min_words` or more is found. For edited repeats, every two common seeds that lie
+well apart are joined to their own first holder, whatever the words between them.
 """
 
 from collections.abc import Iterator
@@ -39,6 +40,7 @@ _PAIR = ["text_id", "source_id"]
 _SEED = ["place", "source_place", "length"]
 _PROBES = pa.schema(dict.fromkeys(_PAIR, pa.binary()) | dict.fromkeys(_SEED, pa.int32()))
 _PROBES_AT_ONCE = 1000
+_LANDMARK_WORDS = 8
 _PASSAGES = pa.schema(
     {
         "text_id": pa.binary(),
@@ -71,8 +73,10 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
 
     words = texts.where("words IS NOT NULL").selectExpr("text_id AS id", "doc_id", "words")
     anchors = staged(_anchors(texts))
-    promising = staged(_promising(anchors, texts, rules))
-    discard(anchors)
+    bridges = staged(_bridges(anchors, rules))
+    candidates = anchors.where("text_id != source_id").select(*bridges.columns).union(bridges)
+    promising = staged(_promising(candidates, texts, rules))
+    discard(anchors, bridges)
     pairs = attach(promising, words, "source_id", "text_id")
     originals = texts.selectExpr("text_id", "doc_id AS original", "n_words")
     copies = (
@@ -157,14 +161,61 @@ def _common_stretches(rare_places: np.ndarray, n_words: int, rules: PassageRules
 
 
 def _anchors(texts: DataFrame) -> DataFrame:
-    """Per `text_id` and earlier `source_id`, their `seeds`; at most two for each of its words."""
+    """Per `text_id` and first holder `source_id`, maybe itself, their `seeds` and `landmarks`.
+
+    There are at most two seeds for each word of the text. A landmark stands for the common seeds
+    that first occur in one `tile` of the source and lie `shift` words further on in the text.
+    """
     listed = F.arrays_zip("seed", "place", "length", "is_common")
     seeds = texts.select("text_id", "doc_id", F.inline(listed))
+    tile = f"source_place - source_place % {_LANDMARK_WORDS}"
+    landmark = F.expr(f"struct({tile} AS tile, place - source_place AS shift)")
     return (
         _with_first_holder(seeds, "place")
+        .where("NOT (text_id <=> source_id AND place <=> source_place)")
+        .groupBy(*_PAIR, "doc_id")
+        .agg(
+            F.collect_list(F.struct(*_SEED)).alias("seeds"),
+            F.collect_set(F.when(F.col("is_common"), landmark)).alias("landmarks"),
+        )
+    )
+
+
+def _bridges(anchors: DataFrame, rules: PassageRules) -> DataFrame:
+    """Per `text_id` and the first `source_id` to repeat two of its landmarks, where those lie.
+
+    An excerpt lacks one of two distant landmarks, and an edit removes a landmark only if it
+    destroys all of its seeds. The `seeds` given here are places to align from, and may be edited.
+    """
+    marks = anchors.select(*_PAIR, "doc_id", F.inline("landmarks")).selectExpr(
+        "text_id", "doc_id", "tile + shift AS place", "xxhash64(source_id, tile) AS name"
+    )
+    # A periodic text repeats a landmark at every word; once for each of its own tiles is enough.
+    marked = (
+        marks.groupBy("text_id", "doc_id", "name", F.expr(f"place div {_LANDMARK_WORDS}"))
+        .agg(F.min("place").alias("place"))
+        .groupBy("text_id", "doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "name"))).alias("marks"))
+    )
+    least, most = rules.min_words // 3, int(rules.min_words / rules.min_identity) + _LANDMARK_WORDS
+    # A word has at most one landmark, which begins less than a tile before it.
+    following = f"slice(marks, n + 2, {most + _LANDMARK_WORDS})"
+    partners = f"filter({following}, b -> b.place - a.place BETWEEN {least} AND {most})"
+    key = "struct(xxhash64(a.name, b.name) AS seed, a.place AS near, b.place AS far)"
+    listed = f"flatten(transform(marks, (a, n) -> transform({partners}, b -> {key})))"
+    keys = marked.selectExpr("text_id", "doc_id", f"inline({listed})")
+    return (
+        _with_first_holder(keys, "near", "far")
         .where("NOT text_id <=> source_id")
+        .selectExpr(*_PAIR, "stack(2, near, source_near, far, source_far) AS (ours, theirs)")
+        .selectExpr(
+            *_PAIR,
+            "ours - least(ours, theirs, 0) AS place",
+            "theirs - least(ours, theirs, 0) AS source_place",
+            f"{rules.seed_words} AS length",
+        )
         .groupBy(*_PAIR)
-        .agg(F.collect_list(F.struct(*_SEED)).alias("seeds"))
+        .agg(F.collect_set(F.struct(*_SEED)).alias("seeds"))
     )
 
 
@@ -220,14 +271,28 @@ def _aligned(pair: pa.StructScalar, rules: PassageRules) -> Iterator[dict]:
         "source_doc_id": pair["source_doc_id"].as_py(),
     }
     known = np.column_stack(pair["seeds"].values.flatten())
-    seeds = np.vstack([known, _seeds_between(words, source, rules.seed_words)])
-    return (names | match._asdict() for match in find_matches(words, source, seeds, rules))
+    seeds = _seeds_between(words, source, known, rules.seed_words)
+    found = find_matches(words, source, seeds, rules) if len(seeds) else ()
+    return (names | match._asdict() for match in found)
+
 
+def _seeds_between(
+    words: np.ndarray, source: np.ndarray, known: np.ndarray, length: int
+) -> np.ndarray:
+    """Each k-mer of `words` with its first place in `source`, and the `known` seeds that hold.
 
-def _seeds_between(words: np.ndarray, source: np.ndarray, length: int) -> np.ndarray:
-    """Each k-mer of `words` with its first place in `source`, whichever text held it first."""
-    ours = gram_hashes(words, length)
-    theirs, firsts = np.unique(gram_hashes(source, length), return_index=True)
-    nearest = np.searchsorted(theirs, ours) % len(theirs)
-    places = np.flatnonzero(theirs[nearest] == ours)
-    return np.column_stack([places, firsts[nearest[places]], np.full(len(places), length)])
+    One that does not hold is a landmark's edited start, and gives way to the rest of its tile.
+    """
+    ours, theirs = gram_hashes(words, length), gram_hashes(source, length)
+
+    def holds(seeds: np.ndarray) -> np.ndarray:
+        at, there, _ = seeds.T
+        equal = ours.take(at, mode="clip") == theirs.take(there, mode="clip")
+        return equal & (at < len(ours)) & (there < len(theirs))
+
+    distinct, firsts = np.unique(theirs, return_index=True)
+    nearest = firsts.take(np.searchsorted(distinct, ours), mode="clip")
+    listed = np.column_stack([np.arange(len(ours)), nearest, np.full(len(ours), length)])
+    tiles = known[~holds(known), None] + np.outer(range(_LANDMARK_WORDS), [1, 1, 0])
+    seeds = np.vstack([known, listed, tiles.reshape(-1, 3)])
+    return seeds[holds(seeds)]

@@ -107,6 +107,20 @@ def test_edited_copies_of_passages_that_many_documents_hold(spark):
     assert {row.doc_id for row in found} == {n for n in range(400) if n % 10}
 
 
+def test_earlier_excerpts_do_not_hide_the_source_of_an_edited_copy(spark):
+    rows, copies = [], set()
+    shapes = [(50, 30, 20, [25]), (60, 40, 5, [30]), (70, 45, 5, range(5, 70, 10))]
+    for case, (n_words, excerpt, step, edits) in enumerate(shapes * 5):
+        quilt, first = prose(f"quilt {case}", n_words).split(), 100 * case
+        parts = [quilt[at : at + excerpt] for at in range(0, n_words - excerpt + 1, step)]
+        texts = [*map(" ".join, parts * 3 + [quilt] * 3), edited(quilt, edits)]
+        rows += [(n, f"{prose(n, 25 + n % 7)} {text}") for n, text in enumerate(texts, first)]
+        copies |= {(doc_id, n_words) for doc_id, _ in rows[-3:]}
+    found = find_passages(documents(spark, [(*row, "a") for row in rows])).collect()
+    assert_sound_and_complete(rows, found)
+    assert {(row.doc_id, row.end - row.start) for row in found} == copies
+
+
 def test_odd_rows_lose_their_later_passages(spark):
     rows = odd_rows() + [(5, f"- Hi, é! {prose(1, 70).upper()}... bye.", None)]
     rows += [(6, prose(2, 60), "a")]
