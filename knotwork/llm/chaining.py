@@ -6,6 +6,7 @@ Abouelhoda and Ohlebusch (2005), and aligned along wavefronts of equal cost (Ukk
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice
 from typing import NamedTuple
 
@@ -19,8 +20,6 @@ class PassageRules:
     Attributes:
         min_words: Its least length.
         min_identity: The least share of its words that need no edit.
-        seed_words: The length of a seed.
-        seed_run: One seed is kept of this many in a row.
         max_gap: The most words between two anchors that are aligned as one passage.
         gap_cost: What a chain loses for each word that it skips in either text.
         max_idle_edits: A passage ends where this many edits do not improve its alignment.
@@ -28,15 +27,23 @@ class PassageRules:
 
     min_words: int = 50
     min_identity: float = 0.8
-    seed_words: int = 6
-    seed_run: int = 5
     max_gap: int = 50
     gap_cost: float = 0.1
     max_idle_edits: int = 8
 
     def __post_init__(self):
-        if not 0 < self.min_identity < 1 or self.seed_words + 3 * self.seed_run > self.min_words:
-            raise ValueError("The identity is between 0 and 1, and a passage spans three seed runs")
+        if not 0 < self.min_identity < 1 or self.min_words < 1:
+            raise ValueError("The identity is between 0 and 1, and a passage has a word or more")
+
+    @cached_property
+    def seed_words(self) -> int:
+        """The length of a seed: the run of equal words that no placing of the edits can avoid."""
+        return min(n_words // (n_edits + 1) for n_words, n_edits in self._worst_cases())
+
+    @cached_property
+    def min_seeds(self) -> int:
+        """The seeds that every passage keeps, as an edit destroys at most `seed_words` of them."""
+        return min(n + 1 - (n_edits + 1) * self.seed_words for n, n_edits in self._worst_cases())
 
     @property
     def reach(self) -> int:
@@ -52,6 +59,10 @@ class PassageRules:
         """The worth of an alignment; negative exactly if it is below `min_identity`."""
         return n_words - n_edits / (1 - self.min_identity) + 1e-9
 
+    def _worst_cases(self) -> list[tuple[int, int]]:
+        lengths = range(self.min_words, self.reach + self.max_edits + 1)
+        return [(n_words, int(n_words * (1 - self.min_identity) + 1e-9)) for n_words in lengths]
+
 
 class Match(NamedTuple):
     """Word ranges of a text and its source, ends exclusive, and the edits between them."""
@@ -112,6 +123,14 @@ def find_matches(
                 if len(own) >= rules.min_words and not own.all():
                     own[:] = True
                     yield match
+    # Chains grow only by steps that pay for themselves, which misses some passages with many edits.
+    left_over = [anchor for anchor in anchors if not covered[anchor.start : anchor.end].all()]
+    for anchor in _among_enough_seeds(left_over, anchors, rules):
+        if not covered[anchor.start : anchor.end].all():
+            match = _best_passage_at(words, source, anchor, rules)
+            if match and not covered[match.start : match.end].all():
+                covered[match.start : match.end] = True
+                yield match
 
 
 def may_be_passages(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> np.ndarray:
@@ -225,6 +244,52 @@ def _may_go_on(a, b, rules: PassageRules) -> bool:
     return not set(ours).isdisjoint(theirs)
 
 
+def _among_enough_seeds(
+    chosen: list[Match], anchors: list[Match], rules: PassageRules
+) -> Iterator[Match]:
+    """Those of the `chosen` anchors around which a passage would find its `min_seeds`."""
+    start, end, source_start, *_ = np.array(anchors).reshape(-1, len(Match._fields)).T
+    shifts, n_seeds = source_start - start, end - start - rules.seed_words + 1
+    for anchor in chosen:
+        near = (end > anchor.start - rules.reach) & (start < anchor.end + rules.reach)
+        near &= abs(shifts - anchor.source_start + anchor.start) <= rules.max_edits
+        if n_seeds[near].sum() >= rules.min_seeds:
+            yield anchor
+
+
+def _best_passage_at(words, source, anchor: Match, rules: PassageRules) -> Match | None:
+    """The best of all passages through the start of `anchor` whose ends are within `reach`."""
+    side = rules.reach + rules.max_edits
+
+    def around(text: np.ndarray, middle: int, filler: int) -> np.ndarray:
+        row, part = np.full((1, 2 * side), filler), text[max(middle - side, 0) : middle + side]
+        row[0, max(side - middle, 0) :][: len(part)] = part
+        return row
+
+    at, there = anchor.start, anchor.source_start
+    ends = []
+    for costs in _end_costs(around(words, at, -1), around(source, there, -2), rules).T:
+        shift, far = np.nonzero(costs <= rules.max_edits)
+        ends.append(np.array([far, far + shift - rules.max_edits, costs[shift, far]]))
+    ahead, behind = (_worthiest(own, rules) for own in ends)
+    ours, theirs, n_edits = ahead[:, :, None] + behind[:, None]
+    scores = np.where(ours < rules.min_words, -1, rules.score(np.maximum(ours, theirs), n_edits))
+    last, first = np.unravel_index(scores.argmax(), scores.shape)
+    if scores[last, first] < 0:
+        return None
+    on, back = ahead[:, last].tolist(), behind[:, first].tolist()
+    return Match(at - back[0], at + on[0], there - back[1], there + on[1], back[2] + on[2])
+
+
+def _worthiest(ends: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """Of columns (our words, theirs, edits), the best by either length for each count of ours."""
+    kept = []
+    for n_words in ends[:2]:
+        order = np.argsort(-rules.score(n_words, ends[2]), kind="stable")
+        kept.append(order[np.unique(ends[0, order], return_index=True)[1]])
+    return ends[:, np.union1d(*kept)]
+
+
 def _end_costs(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> np.ndarray:
     """The edits from the rows' middles to each two equal words; elsewhere over `max_edits`.
 

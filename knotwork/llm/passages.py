@@ -1,6 +1,6 @@
 """Finding and removing passages that repeat, exactly or with edits, across documents.
 
-Each text keeps the least hash of every few word k-mers as a seed. A seed that occurs twice or more
+Every word k-mer is a seed, with k so small that no passage is without one. A seed that repeats
 is joined to its first occurrence in the corpus only, so a passage in a million documents makes a
 million anchors and not their pairs. The words around the anchors are aligned first. Where they
 might be a passage, the whole texts meet, and the k-mers that they share are chained and aligned.
@@ -16,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,10 +110,7 @@ def _seeds(rules: PassageRules, words: np.ndarray) -> Features:
     if len(words) < rules.min_words:
         return Features(np.empty(0, np.uint64), np.empty(0, np.int64))
     hashes = gram_hashes(words, rules.seed_words)
-    runs = sliding_window_view(hashes, rules.seed_run)
-    picks = runs.argmin(axis=1) + np.arange(len(runs))
-    places = picks[np.append(True, picks[1:] != picks[:-1])]
-    return Features(hashes[places], places)
+    return Features(hashes, np.arange(len(hashes)))
 
 
 def _shared(rules: PassageRules, words: np.ndarray, seeds: Features, counts: np.ndarray) -> dict:
@@ -122,8 +118,7 @@ def _shared(rules: PassageRules, words: np.ndarray, seeds: Features, counts: np.
     if len(words) < rules.min_words:
         return {}
     keys, places = seeds.keys[counts > 1], seeds.values[counts > 1]
-    promising = _in_long_cluster(places, rules) if len(places) else places
-    if not promising.any():
+    if not len(places):
         return {"n_words": len(words)}
     stretches = _common_stretches(seeds.values[counts <= 2], len(words), rules)
     long_keys = gram_hashes(words, rules.min_words)[stretches] if len(stretches) else keys[:0]
@@ -131,32 +126,18 @@ def _shared(rules: PassageRules, words: np.ndarray, seeds: Features, counts: np.
         "n_words": len(words),
         "words": words.tobytes(),
         "sketch": (words % 254).astype(np.uint8).tobytes(),
-        "seed": np.append(keys[promising], long_keys).view(np.int64),
-        "place": np.append(places[promising], stretches),
-        "length": np.repeat([rules.seed_words, rules.min_words], [promising.sum(), len(stretches)]),
-        "is_common": np.append(counts[counts > 1][promising] > 2, np.zeros(len(stretches), bool)),
+        "seed": np.append(keys, long_keys).view(np.int64),
+        "place": np.append(places, stretches),
+        "length": np.repeat([rules.seed_words, rules.min_words], [len(places), len(stretches)]),
+        "is_common": np.append(counts[counts > 1] > 2, np.zeros(len(stretches), bool)),
     }
 
 
-def _in_long_cluster(places: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """Which seeds lie among others that span half a passage; a shared phrase or line does not."""
-    firsts = np.flatnonzero(np.append(True, np.diff(places) > rules.max_gap + rules.seed_words))
-    sizes = np.diff(firsts, append=len(places))
-    overhang = rules.seed_words + 2 * (rules.seed_run - 1)
-    spans = places[firsts + sizes - 1] - places[firsts] + overhang
-    return np.repeat(2 * spans >= rules.min_words, sizes)
-
-
 def _common_stretches(rare_places: np.ndarray, n_words: int, rules: PassageRules) -> np.ndarray:
-    """The starts of the stretches of `min_words` without a rare seed.
-
-    Seeds near a stretch's ends depend on the words outside it, so they are left out: two texts
-    with the same stretch then always agree.
-    """
+    """The starts of the stretches of `min_words` without a rare seed."""
     starts = np.arange(n_words - rules.min_words + 1)
-    first = starts + rules.seed_run - 1
-    last = starts + rules.min_words - rules.seed_words - rules.seed_run + 1
-    n_rare = np.searchsorted(rare_places, last, "right") - np.searchsorted(rare_places, first)
+    last = starts + rules.min_words - rules.seed_words
+    n_rare = np.searchsorted(rare_places, last, "right") - np.searchsorted(rare_places, starts)
     return starts[n_rare == 0]
 
 

@@ -121,6 +121,21 @@ def test_earlier_excerpts_do_not_hide_the_source_of_an_edited_copy(spark):
     assert {(row.doc_id, row.end - row.start) for row in found} == copies
 
 
+def test_copies_at_the_least_identity_are_found(spark):
+    rng = random.Random(8)
+    shapes = [(100, range(3, 100, 7)), (100, range(2, 100, 5)), (50, range(3, 50, 5))]
+    shapes += [(n, rng.sample(range(1, n - 1), n // 5)) for n in [50, 60, 100] * 20]
+    rows = []
+    for case, (n_words, edits) in enumerate(shapes):
+        changed, longer = (prose(f"{kind} {case}", n_words).split() for kind in "ab")
+        shorter = " ".join(word for place, word in enumerate(longer) if place not in edits)
+        texts = [" ".join(changed), edited(changed, edits), shorter, " ".join(longer)]
+        rows += [(n, f"{prose(n, 10 + n % 5)} {text}") for n, text in enumerate(texts, 4 * case)]
+    found = find_passages(documents(spark, [(*row, "a") for row in rows])).collect()
+    assert_sound_and_complete(rows, found)
+    assert {row.doc_id for row in found} == set(range(1, len(rows), 2))
+
+
 def test_odd_rows_lose_their_later_passages(spark):
     rows = odd_rows() + [(5, f"- Hi, é! {prose(1, 70).upper()}... bye.", None)]
     rows += [(6, prose(2, 60), "a")]
