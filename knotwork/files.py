@@ -1,6 +1,8 @@
 """File operations through Hadoop, so that they work on every path that Spark can read."""
 
 import posixpath
+import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +32,21 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def first_line_end(spark: SparkSession, path: str) -> bytes:
+    """The LF, CR LF or CR after the first line of a file, which may be compressed; else empty."""
+    file_system, location = _resolve(spark, path)
+    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    codec = codecs(spark._jsc.hadoopConfiguration()).getCodec(location)
+    raw = file_system.open(location)
+    with closing(codec.createInputStream(raw) if codec else raw) as stream:
+        while chunk := stream.readNBytes(4096):
+            if chunk.endswith(b"\r"):
+                chunk += stream.readNBytes(1)
+            if found := re.search(rb"\r\n?|\n", chunk):
+                return bytes(found[0])
+    return b""
+
+
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """`path` as a URI with its scheme."""
     file_system, location = _resolve(spark, path)

@@ -2,8 +2,8 @@
 
 Each source is one file or a folder of part files with the same header. Files of any size are read
 by many tasks, and their text is unchanged. Pass `multiline=False` to save some work if every record
-is on one line. A source with a stray quote in an unquoted field has no sure record boundaries; it
-is left to Spark's forgiving reader, which takes a file per task and reads a quoted CR LF as LF.
+is on one line. A file with a stray quote in an unquoted field has no sure record boundaries; it
+alone is left to Spark's forgiving reader, which takes one task and reads a quoted CR LF as LF.
 """
 
 from collections.abc import Mapping, Sequence
@@ -108,8 +108,11 @@ def _read_fields(spark: SparkSession, path: str, names: list[str], multiline: bo
         return spark.range(0).select(*(F.lit(None).cast("string").alias(name) for name in names))
     options = {**CSV_DIALECT, "multiLine": multiline, "mode": "PERMISSIVE", "enforceSchema": False}
     table = spark.read.options(**options).csv(path)
-    if multiline and (records := read_records(spark, path)) is not None:
-        table = _parse(records, table.schema)
+    if multiline:
+        records, unsure = read_records(spark, path)
+        parsed = _parse(records, table.schema)
+        forgiven = table.where(table.metadataColumn("_metadata")["file_path"].isin(unsure))
+        table = parsed.union(forgiven) if unsure else parsed
     return table.select(*(empty_to_null(column(name)).alias(name) for name in names))
 
 

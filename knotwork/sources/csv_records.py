@@ -5,34 +5,28 @@ quoted line break, so the number of such lines before a line tells which record
 Each split counts its own, and a running total over the splits gives every line that number.
 """
 
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from knotwork import files
 from knotwork.functions.csv_fields import is_well_formed
-from knotwork.plans.staging import discard, staged
+from knotwork.plans.joins import union_all
+from knotwork.plans.staging import staged
 
 _SPLIT = ["file", "split"]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame | None:
+def read_records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """Each `record` of the files at `path`, without its line end, and whether it `is_header`.
 
-    Gives None if it cannot be told where records end: lines end in a bare CR, or a quote stands
-    alone in the middle of an unquoted field.
+    Where a quote stands alone in the middle of an unquoted field, it cannot be told where records
+    end. Such files give only their header, and their `_metadata.file_path`s are returned as well.
     """
-    text = spark.read.text(path, lineSep="\n")
-    headers = text.where("_metadata.file_block_start = 0")
-    if headers.select(F.col("value").rlike(r"\r.")).first() == (True,):
-        return None
-    lines = staged(
-        text.selectExpr(
-            "xxhash64(_metadata.file_path) AS file",
-            "_metadata.file_block_start AS split",
-            "monotonically_increasing_id() AS number",
-            "value AS line",
-            "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS toggles",
-        )
-    )
+    lines = staged(_lines(spark, path))
     earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = staged(
         lines.groupBy(*_SPLIT)
@@ -43,18 +37,41 @@ def read_records(spark: SparkSession, path: str) -> DataFrame | None:
     placed = lines.join(splits, _SPLIT).withColumn("is_header", is_header)
     # In most splits every line is a record, and those need no sorting.
     is_plain = F.expr("own = 0 AND before % 2 = 0")
-    records = placed.where(is_plain).select("line", "is_header")
+    records, unsure = placed.where(is_plain).select("line", "is_header"), []
     if not splits.where(~is_plain).isEmpty():
         in_split = Window.partitionBy(*_SPLIT).orderBy("number")
         toggles_before = F.col("before") + F.sum("toggles").over(in_split) - F.col("toggles")
         counted = staged(placed.where(~is_plain).withColumn("before", toggles_before))
         opening = counted.where("toggles = 1 AND before % 2 = 0")
-        if not opening.where(~is_well_formed(F.concat("line", F.lit('"')))).isEmpty():
-            discard(lines, splits, counted)
-            return None
-        records = records.union(_join_lines(counted))
+        stray = opening.where(~is_well_formed(F.concat("line", F.lit('"'))))
+        unsure = [row.file for row in stray.select("file").distinct().collect()]
+        is_sure = ~F.col("file").isin(unsure) | F.expr("is_header AND toggles = 0")
+        records = placed.where(is_plain & is_sure).select("line", "is_header")
+        records = records.union(_join_lines(counted.where(is_sure)))
     record = F.regexp_replace("line", r"\r\z", "").alias("record")
-    return records.select(record, "is_header").where("record != ''")
+    return records.select(record, "is_header").where("record != ''"), unsure
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of all files, each file being cut at the line `ending` of its header."""
+    by_ending = defaultdict(list)
+    for file in map(unquote, spark.read.text(path).inputFiles()):
+        ending = "\r" if files.first_line_end(spark, file) == b"\r" else "\n"
+        by_ending[ending].append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file))
+    if len(by_ending) < 2:
+        by_ending = {next(iter(by_ending), "\n"): [path]}
+    return union_all(
+        spark.read.text(paths, lineSep=ending)
+        .selectExpr(
+            "_metadata.file_path AS file",
+            "_metadata.file_block_start AS split",
+            "monotonically_increasing_id() AS number",
+            "value AS line",
+            "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS toggles",
+        )
+        .withColumn("ending", F.lit(ending))
+        for ending, paths in by_ending.items()
+    )
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
@@ -62,8 +79,8 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("split", "number", "line")))
     joined = (
         lines.where(~is_whole)
-        .groupBy("file", F.expr("before div 2"))
-        .agg(F.array_join(in_order["line"], "\n").alias("line"), F.expr("any(is_header) is_header"))
-        .select("line", "is_header")
+        .groupBy("file", "ending", F.expr("before div 2"))
+        .agg(in_order["line"].alias("lines"), F.expr("any(is_header) is_header"))
+        .selectExpr("array_join(lines, ending) AS line", "is_header")
     )
     return lines.where(is_whole).select(*joined.columns).union(joined)

@@ -111,6 +111,23 @@ def test_stray_quotes_do_not_join_records(spark, tmp_path, line_end):
     assert rows(nodes, "id", "display_name") == [(1, '5" Disks'), (2, "Elm"), (3, '6" Pipes')]
 
 
+def test_a_stray_quote_or_bare_cr_leaves_other_records_to_many_tasks(spark, tmp_path):
+    names = [f"name\r\n{n}" for n in range(3000)]
+    for first, line_end in enumerate(["\n", "\r", "\r\n"]):
+        lines = [f'{n},"{names[n]}"' for n in range(first, len(names), 3)]
+        text = line_end.join(["node_id,name", *lines])
+        (tmp_path / f"part {first}.csv").write_text(text, newline="")
+    # The stray quote is made up for the test.
+    (tmp_path / "part 3.csv").write_text('node_id,name\n3000,5" Disks\n3001,Elm\n')
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 4000)
+    try:
+        nodes = read_nodes_csv(spark, str(tmp_path), "officer")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(nodes.inputFiles()) > 10
+    assert rows(nodes, "id", "display_name") == list(enumerate([*names, '5" Disks', "Elm"]))
+
+
 def test_edge_fields_can_be_mapped_and_kept(spark, tmp_path):
     path = tmp_path / "links.csv"
     path.write_text("kind,to,from,note\nowns,1,2,b\nowns,1,2,a\n,x,,\n")
