@@ -1,20 +1,19 @@
 """Dividing all officers into parties, despite misspellings and namesakes.
 
-Records meet in blocks: those whose names are one typing error apart, and those with one name and a
-common neighbor. A member is compared with its block's first member, and with the first from its
-own country, so the pairs grow with the records however large a block is.
+Records meet in blocks: those whose names are one typing error apart, and those of them that have a
+common neighbor. Every two members of a block are compared, a large block's in bounded tiles.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import connected_components
-from knotwork.functions.text import country_list
 from knotwork.graph import Graph
 from knotwork.learning.classifier import is_held_out
 from knotwork.learning.duplicates import score_pairs, without_same_as
 from knotwork.operators.topology import SimpleGraph, both_ways, unordered_links
 from knotwork.plans.joins import skew_join, union_all
+from knotwork.plans.pairs import tiled_pairs
 from knotwork.plans.staging import discard, staged
 from knotwork.vocabulary import OFFICER
 
@@ -30,9 +29,9 @@ def resolve_officers(graph: Graph, verdicts: DataFrame, min_odds: float = 1.0) -
     Neither held-out verdicts nor `same_as` edges are used, so both can measure the result.
     """
     officers = graph.nodes.where(F.col("node_type") == OFFICER)
-    names = staged(_names(officers))
-    by_neighbor = _neighbor_blocks(names, without_same_as(graph.edges))
-    members = staged(_shared_blocks(_spelling_blocks(names).union(by_neighbor)))
+    by_spelling = staged(_shared_blocks(_spelling_blocks(_names(officers))))
+    by_neighbor = _neighbor_blocks(by_spelling, without_same_as(graph.edges))
+    members = staged(by_spelling.union(_shared_blocks(by_neighbor)))
     examples = verdicts.where(~is_held_out("pair_id")).select("from_id", "to_id", "same_party")
     pairs = staged(
         union_all([_candidates(members), examples.dropna()]).withColumn("held_out", F.lit(False))
@@ -40,19 +39,18 @@ def resolve_officers(graph: Graph, verdicts: DataFrame, min_odds: float = 1.0) -
     score = F.col("score")
     likely = score_pairs(graph, pairs).where(score >= min_odds * F.col("rivals") * (1 - score))
     links = staged(unordered_links(likely, "from_id", "to_id"))
-    discard(names, members, pairs)
+    discard(by_spelling, members, pairs)
     parties = connected_components(SimpleGraph(officers.select("id").distinct(), links))
     return parties.selectExpr("id", "component_id AS party_id", "component_size AS party_size")
 
 
 def _names(officers: DataFrame) -> DataFrame:
-    """Each `id`'s names as `letters` and as a hash of their `words` in any order, by `country`."""
+    """Each `id`'s names as `letters` and as a hash of their `words` in any order."""
     surname_last = F.regexp_replace(F.lower("display_name"), r"^([^,]*+),([^,]*+)$", "$2 $1")
     unmarked = F.regexp_replace(surname_last, r"\p{M}", "")
     words = F.regexp_extract_all(unmarked, F.lit(r"[\p{L}\p{N}]+"), 0)
     described = officers.select(
         "id",
-        F.get(country_list("country_codes"), 0).alias("country"),
         F.array_join(words, "").alias("letters"),
         F.xxhash64(F.sort_array(words)).alias("words"),
     )
@@ -63,33 +61,38 @@ def _spelling_blocks(names: DataFrame) -> DataFrame:
     """Names one typing error apart are equal once at most one letter is left out of each."""
     shortened = "xxhash64(concat(left(letters, gap), substr(letters, gap + 2)))"
     spellings = f"transform(sequence(0, length(letters)), gap -> {shortened})"
-    return names.selectExpr("id", "country", f"explode(array_append({spellings}, words)) AS block")
+    return names.selectExpr("id", f"explode(array_append({spellings}, words)) AS block")
 
 
-def _neighbor_blocks(names: DataFrame, edges: DataFrame) -> DataFrame:
+def _neighbor_blocks(by_spelling: DataFrame, edges: DataFrame) -> DataFrame:
     ends = edges.where("source_id != target_id").selectExpr("source_id AS low", "target_id AS high")
-    return skew_join(both_ways(ends), names.drop("letters"), "id").selectExpr(
-        "id", "country", "xxhash64(words, neighbor_id) AS block"
+    return skew_join(both_ways(ends), by_spelling, "id").selectExpr(
+        "id", "xxhash64(block, neighbor_id) AS block"
     )
 
 
 def _shared_blocks(entries: DataFrame) -> DataFrame:
-    """The members of the blocks with several ids, with their `rivals` and the `first` id."""
-    members = entries.groupBy("block", "id").agg(F.min("country").alias("country"))
-    blocks = members.groupBy("block").agg(
-        (F.count("*") - 1).alias("rivals"), F.min("id").alias("first")
+    """The members of the blocks with several ids, with their `rivals`.
+
+    Namesakes share all their spellings, so blocks with the same members are kept once.
+    """
+    members = entries.distinct()
+    blocks = (
+        members.groupBy("block")
+        .agg((F.count("*") - 1).alias("rivals"), F.bit_xor(F.xxhash64("id")).alias("ids"))
+        .where("rivals > 0")
+        .groupBy("rivals", "ids")
+        .agg(F.min("block").alias("block"))
     )
-    return skew_join(members, blocks.where("rivals > 0"), "block")
+    return skew_join(members, blocks.drop("ids"), "block")
 
 
 def _candidates(members: DataFrame) -> DataFrame:
     """The pairs to compare, each with the `rivals` in the smallest block that proposes it."""
-    members = members.withColumn("home", F.xxhash64("block", "country"))
-    homes = members.groupBy("home").agg(F.min("id").alias("first_at_home"))
+    sized = members.select(F.struct("block", "rivals").alias("sized"), "id")
     return (
-        skew_join(members, homes, "home", "left")
-        .selectExpr("explode(array(first, first_at_home)) AS from_id", "id AS to_id", "rivals")
-        .where("from_id != to_id")
+        tiled_pairs(sized, "sized", "id")
+        .selectExpr("first AS from_id", "second AS to_id", "sized.rivals")
         .groupBy("from_id", "to_id")
         .agg(F.min("rivals").alias("rivals"))
     )

@@ -108,6 +108,29 @@ def test_parties_agree_with_evidence_that_was_not_used(spark, medium_folder):
     assert sum(size * (size - 1) // 2 for size in sizes.values()) <= 4 * len(same)
 
 
+def test_namesakes_with_lesser_ids_do_not_keep_a_party_apart(spark):
+    # All names and typing errors are made up for the test.
+    names = ["Orvel Quandry"] * 2 + ["ORSEL QUANDRY"] + ["Ana Tilbor"] * 150 + ["Ana Tilbur"]
+    posts, judged = [(1, 9001), (2, 9001), (152, 9002), (153, 9002)], []
+    # Spelling, namesakes and degree vary among the judged pairs, but only a common post tells.
+    for case in range(48):
+        first, same = len(names), case % 2 == 0
+        name = f"Judged {case} {case} {case}"
+        names += [name, name + "e" * (case // 2 % 2)] + [name] * (case // 4 % 2 * 5)
+        posts += [(first + n, 7000 + first + n) for n in range(case // 8 % 2 * 2)]
+        posts += [(first, 5000 + case), (first + 1, (5000 if same else 6000) + case)]
+        judged.append((5 * case + 1, first, first + 1, same))
+    nodes = [(n, name, "officer", "XVM", "a") for n, name in enumerate(names)]
+    nodes += [(n, f"Firm {n}", "entity", "XVM", "a") for n in {entity for _, entity in posts}]
+    graph = Graph(
+        frame(spark, nodes, f"{NODES}, country_codes string, dataset string"),
+        frame(spark, [(n, *post, "officer_of") for n, post in enumerate(posts)], EDGES),
+    )
+    verdicts = frame(spark, judged, "pair_id long, from_id long, to_id long, same_party boolean")
+    joined = resolve_officers(graph, verdicts).where("id < 154 AND party_size > 1")
+    assert rows(joined) == [(1, 1, 2), (2, 1, 2), (152, 152, 2), (153, 152, 2)]
+
+
 def test_same_as_edges_and_held_out_verdicts_do_not_influence_parties(spark, rough_folder):
     graph, verdicts = open_graph(spark, rough_folder), read_table(spark, rough_folder, "node_pairs")
     misleading = graph.edges.withColumns({"edge_type": F.lit("SAME_AS "), "target_id": F.lit(1)})
