@@ -7,11 +7,14 @@ Abouelhoda and Ohlebusch (2005), and aligned along wavefronts of equal cost (Ukk
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import islice
+from itertools import batched, islice
 from typing import NamedTuple
 
 import numpy as np
 
+# Anchors that are aligned side by side. One alone takes nearly as long as all of them.
+_ANCHORS_AT_ONCE = 128
+
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -125,9 +128,11 @@ def find_matches(
                     yield match
     # Chains grow only by steps that pay for themselves, which misses some passages with many edits.
     left_over = [anchor for anchor in anchors if not covered[anchor.start : anchor.end].all()]
-    for anchor in _among_enough_seeds(left_over, anchors, rules):
+    hopeful = _among_enough_seeds(left_over, anchors, rules)
+    uncovered = (anchor for anchor in hopeful if not covered[anchor.start : anchor.end].all())
+    for anchor, costs in _with_end_costs(words, source, uncovered, rules):
         if not covered[anchor.start : anchor.end].all():
-            match = _best_passage_at(words, source, anchor, rules)
+            match = _best_passage_at(anchor, costs, rules)
             if match and not covered[match.start : match.end].all():
                 covered[match.start : match.end] = True
                 yield match
@@ -135,7 +140,11 @@ def find_matches(
 
 def may_be_passages(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> np.ndarray:
     """For each row of words of a text and of its source: might a passage cross their middles?"""
-    fewest = _end_costs(ours, theirs, rules).min(axis=1)
+    return _may_cross(_end_costs(ours, theirs, rules), rules)
+
+
+def _may_cross(end_costs: np.ndarray, rules: PassageRules) -> np.ndarray:
+    fewest = end_costs.min(axis=1)
     lengths = np.arange(rules.reach + 1)
     # Each edit may lengthen the source by a word, which counts towards the identity.
     worth = np.where(fewest > rules.max_edits, -np.inf, rules.score(fewest, fewest))
@@ -257,18 +266,29 @@ def _among_enough_seeds(
             yield anchor
 
 
-def _best_passage_at(words, source, anchor: Match, rules: PassageRules) -> Match | None:
-    """The best of all passages through the start of `anchor` whose ends are within `reach`."""
+def _with_end_costs(
+    words: np.ndarray, source: np.ndarray, anchors: Iterator[Match], rules: PassageRules
+) -> Iterator[tuple[Match, np.ndarray]]:
+    """The anchors whose starts a passage might cross, each with its `_end_costs`."""
     side = rules.reach + rules.max_edits
 
-    def around(text: np.ndarray, middle: int, filler: int) -> np.ndarray:
-        row, part = np.full((1, 2 * side), filler), text[max(middle - side, 0) : middle + side]
-        row[0, max(side - middle, 0) :][: len(part)] = part
-        return row
+    def around(text: np.ndarray, middles: np.ndarray, filler: int) -> np.ndarray:
+        places = middles[:, None] + np.arange(-side, side)
+        exists = (places >= 0) & (places < len(text))
+        return np.where(exists, text.take(places, mode="clip"), np.int64(filler))
 
+    for some in batched(anchors, _ANCHORS_AT_ONCE):
+        at, _, there, *_ = np.array(some).T
+        costs = _end_costs(around(words, at, -1), around(source, there, -2), rules)
+        for index in np.flatnonzero(_may_cross(costs, rules)):
+            yield some[index], costs[:, :, index :: len(some)]
+
+
+def _best_passage_at(anchor: Match, end_costs: np.ndarray, rules: PassageRules) -> Match | None:
+    """The best of all passages through the start of `anchor` whose ends are within `reach`."""
     at, there = anchor.start, anchor.source_start
     ends = []
-    for costs in _end_costs(around(words, at, -1), around(source, there, -2), rules).T:
+    for costs in end_costs.T:
         shift, far = np.nonzero(costs <= rules.max_edits)
         ends.append(np.array([far, far + shift - rules.max_edits, costs[shift, far]]))
     ahead, behind = (_worthiest(own, rules) for own in ends)

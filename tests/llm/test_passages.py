@@ -1,10 +1,11 @@
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from knotwork.llm import jobs
+from knotwork.llm import chaining, jobs
 from knotwork.llm.chaining import Match, PassageRules, chain_anchors, find_matches, merge_seeds
 from knotwork.llm.passages import find_passages, remove_passages
 from knotwork.sources.store import read_table
@@ -165,3 +166,16 @@ def test_no_documents_give_no_rows(spark):
 def test_the_job_covers_every_repeat_in_the_sample_corpus(spark, medium_folder):
     docs = read_table(spark, medium_folder, "documents").collect()
     assert_sound_and_complete(docs, jobs.repeated_passages(spark, medium_folder).collect())
+
+
+def test_scattered_phrases_are_ruled_out_together(monkeypatch):
+    source, words = np.arange(4000, dtype=np.uint32), np.arange(5000, 9000, dtype=np.uint32)
+    starts = range(0, 3800, 100)
+    for start in starts:
+        words[start : start + 12] = source[start : start + 12]
+    words[3900:3960] = source[3900:3960]
+    seeds = np.array([*([start, start, 12] for start in starts), [3900, 3900, 60]])
+    monkeypatch.setattr(chaining, "_end_costs", alignments := Mock(wraps=chaining._end_costs))
+    found = find_matches(words, source, seeds, PassageRules())
+    assert list(found) == [Match(3900, 3960, 3900, 3960)]
+    assert alignments.call_count == 1
