@@ -1,7 +1,7 @@
 """Holding out examples, and learning a yes-or-no label from the rest."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
@@ -26,17 +26,23 @@ def score_examples(examples: DataFrame, label: str, features: Sequence[str]) ->
     categories, and a null feature counts as absent. If the training rows do not show both
     outcomes, every score is their smoothed share of true labels.
     """
-    target = F.when(~F.col("held_out"), F.col(label).cast("double"))
-    stored = staged(examples.withColumn("_target", target))
-    labeled, true = stored.selectExpr("count(_target)", "count_if(_target = 1)").first()
+    stored = staged(examples)
+    return learn_score(stored, label, features)(stored)
+
+
+def learn_score(
+    examples: DataFrame, label: str, features: Sequence[str]
+) -> Callable[[DataFrame], DataFrame]:
+    """The model of `score_examples` for stored `examples`, which adds a `score` to any rows."""
+    known = examples.withColumn("_target", F.when(~F.col("held_out"), F.col(label).cast("double")))
+    labeled, true = known.selectExpr("count(_target)", "count_if(_target = 1)").first()
     if true in (0, labeled):
-        return stored.select(*examples.columns, F.lit((true + 1) / (labeled + 2)).alias("score"))
+        return lambda rows: rows.withColumn("score", F.lit((true + 1) / (labeled + 2)))
 
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=2**12)
-    encoded = hasher.transform(stored)
     learner = LogisticRegression(labelCol="_target", family="binomial", regParam=0.01, tol=1e-4)
-    model = learner.fit(encoded.where("_target IS NOT NULL"))
-    return encoded.select(*examples.columns, _probability(model).alias("score"))
+    score = _probability(learner.fit(hasher.transform(known).where("_target IS NOT NULL")))
+    return lambda rows: hasher.transform(rows).select(*rows.columns, score.alias("score"))
 
 
 def _probability(model: LogisticRegressionModel) -> Column:

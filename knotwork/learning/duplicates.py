@@ -1,16 +1,19 @@
 """Learning from analysts' verdicts which pairs of records are one party."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.text import country_list, name_key
 from knotwork.functions.values import empty_to_null
 from knotwork.graph import NODE_COLUMNS, Graph
-from knotwork.learning.classifier import is_held_out, score_examples
+from knotwork.learning.classifier import is_held_out, learn_score, score_examples
 from knotwork.operators.lookup import node_records
 from knotwork.operators.patterns import common_neighbors
 from knotwork.operators.topology import pair_ends
-from knotwork.plans.joins import among, attach, skew_join
+from knotwork.plans.joins import among, attach, skew_join, union_all
 from knotwork.plans.staging import staged
 
 # What is compared between the two records `a` and `b`. Each figure is the same in either order.
@@ -43,13 +46,30 @@ def score_duplicate_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
 
 def score_pairs(graph: Graph, pairs: DataFrame) -> DataFrame:
     """Add a `score` to `from_id` and `to_id`, learned from each `same_party` not `held_out`."""
-    compared = common_neighbors(Graph(graph.nodes, without_same_as(graph.edges)), pairs)
-    profiles = staged(_profiles(graph.nodes, pair_ends(pairs)))
-    described = attach(compared, profiles, "from_id", "to_id")
-    examples = described.withColumnsRenamed({"from_profile": "a", "to_profile": "b"}).select(
-        *pairs.columns, *(F.expr(figure).alias(name) for name, figure in _FEATURES.items())
+    return score_examples(_compared(graph, pairs), "same_party", list(_FEATURES)).drop(*_FEATURES)
+
+
+def with_best_odds(graph: Graph, verdicts: DataFrame, records: DataFrame) -> DataFrame:
+    """Add `best_odds`, which no pair of an `id` with at most `shared` common neighbors exceeds.
+
+    The odds are those of `score_pairs`, learned from all `verdicts`. Their logarithm is a sum over
+    the features, so it is greatest with each feature at the better end of what the record allows.
+    """
+    alone = records.selectExpr("id AS from_id", "id AS to_id", "true AS held_out").distinct()
+    pairs = union_all([verdicts.withColumn("held_out", F.lit(False)), alone])
+    examples = staged(_compared(graph, pairs))
+    base, weights = _weights(learn_score(examples, "same_party", list(_FEATURES)), examples)
+    ranges = dict.fromkeys(_FEATURES, ("0", "1")) | {
+        "name_commonness": ("coalesce(name_commonness, 0)", f"log1p({graph.nodes.count()})"),
+        "shared_neighbors": ("0", "log1p(shared)"),
+        "neighbor_overlap": ("0", "least(shared / greatest(expm1(lesser_degree), 1), 1)"),
+        "lesser_degree": ("0", "lesser_degree"),
+    }
+    best = sum(F.expr(ranges[name][weight > 0]) * weight for name, weight in weights.items())
+    own = examples.where("held_out").withColumnRenamed("from_id", "id")
+    return skew_join(records, own, "id", "left").select(
+        *records.columns, F.exp(base + best).alias("best_odds")
     )
-    return score_examples(examples, "same_party", list(_FEATURES)).drop(*_FEATURES)
 
 
 def without_same_as(edges: DataFrame) -> DataFrame:
@@ -58,6 +78,33 @@ def without_same_as(edges: DataFrame) -> DataFrame:
     return edges.where(~plain_type.eqNullSafe("sameas"))
 
 
+def _compared(graph: Graph, pairs: DataFrame) -> DataFrame:
+    """Add the features of each pair."""
+    compared = common_neighbors(Graph(graph.nodes, without_same_as(graph.edges)), pairs)
+    profiles = staged(_profiles(graph.nodes, pair_ends(pairs)))
+    described = attach(compared, profiles, "from_id", "to_id")
+    return described.withColumnsRenamed({"from_profile": "a", "to_profile": "b"}).select(
+        *pairs.columns, *(F.expr(figure).alias(name) for name, figure in _FEATURES.items())
+    )
+
+
+def _weights(
+    add_score: Callable[[DataFrame], DataFrame], examples: DataFrame
+) -> tuple[float, dict[str, float]]:
+    """The log odds without features, and what a unit of each adds, or its best category."""
+    kinds = dict(examples.dtypes)
+    values = {name: "category" if kinds[name] == "string" else "1D" for name in _FEATURES}
+    probes = (
+        examples.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(F.lit(["", *_FEATURES])).alias("only"))
+        .selectExpr("only", "explode(array('true', 'false')) AS category")
+        .selectExpr("only", *(f"if(only = '{n}', {v}, NULL) AS {n}" for n, v in values.items()))
+    )
+    scores = add_score(probes).groupBy("only").max("score").collect()
+    log_odds = {name: math.log(score / (1 - score)) for name, score in scores}
+    return log_odds[""], {name: log_odds[name] - log_odds[""] for name in _FEATURES}
+
+
 def _profiles(nodes: DataFrame, ids: DataFrame) -> DataFrame:
     """What is compared about each of the `ids`. `namesakes` counts all rows with its name."""
     name = empty_to_null(name_key("display_name")).alias("name")
