@@ -6,14 +6,20 @@ from pyspark.sql import functions as F
 from knotwork.functions.columns import ascending
 from knotwork.operators.officers import appointments
 from knotwork.operators.topology import both_ways, unordered_links
-from knotwork.plans.joins import among, attach, skew_join
+from knotwork.plans.joins import among, attach, skew_join, union_all
 from knotwork.plans.partitions import task_count
 from knotwork.plans.ranking import number_within, top_k
-from knotwork.plans.staging import staged
+from knotwork.plans.staging import discard, staged
 
 # A node's ranked entities are handed on in lists of this many.
 _PAGE_SIZE = 16
 
+# A shortlist has this many entries beyond the wanted ones, for those that an officer passes over.
+_SPARE = 6
+
+# A node with more neighbors than this merges their shortlists in several parts.
+_MAX_MERGED = 1000
+
 
 def suggest_appointments(edges: DataFrame, k: int = 10, hub_degree: int = 50) -> DataFrame:
     """Each officer's `k` likeliest further entities, with `score` and `suggestion_rank`.
@@ -22,48 +28,188 @@ def suggest_appointments(edges: DataFrame, k: int = 10, hub_degree: int = 50) ->
     likeliest path of up to three steps to the entity. Its `odds` are the product of the degrees of
     the nodes in between. The `k` best are found exactly, at any degree.
 
-    `hub_degree` only chooses the plan. Officers walk through smaller nodes themselves, whereas a
+    Every node hands its neighbors a shortlist of its likeliest entities, so the work follows the
+    links and not the paths. The few officers for whom that leaves a doubt read the full lists.
+
+    `hub_degree` only chooses their plan. They walk through smaller nodes themselves, whereas a
     larger one ranks what lies beyond it once, and each of its officers reads the head of that list.
     """
     posts = staged(appointments(edges))
     adjacency = both_ways(staged(unordered_links(edges)))
-    degrees = staged(adjacency.groupBy("id").agg(F.expr("double(count(1)) AS degree")))
-    links = staged(attach(adjacency, degrees, "id", "neighbor_id"))
-    entities = posts.select("entity_id").distinct()
-    one_step = among(links, entities, "neighbor_id")
-    beside = _ranked_pages(one_step.selectExpr("id", "neighbor_id entity_id", "id_degree odds"))
+    nodes = staged(_roles(adjacency, posts))
+    shortlisted = staged(_from_shortlists(adjacency, nodes, posts, k))
+    seekers = staged(among(nodes, shortlisted.where("NOT is_sure").select("id"), "id"))
+    found = (
+        shortlisted.where("is_sure")
+        .selectExpr("*", "posexplode(entities) AS (place, entity_id)")
+        .selectExpr(
+            "id AS officer_id",
+            "place + 1 AS suggestion_rank",
+            "entity_id",
+            "1 / (degree * odds[place]) AS score",
+        )
+    )
+    if seekers.isEmpty():
+        discard(posts, nodes, seekers)
+        return found
+    return found.union(_from_full_lists(seekers, adjacency, nodes, posts, k, hub_degree))
+
+
+def _roles(adjacency: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each linked `id`'s `degree`, its number of `posts` and whether it `is_entity`."""
+    ends = posts.selectExpr("stack(2, officer_id, true, entity_id, false) AS (id, serves)")
+    return (
+        union_all([adjacency.select("id"), ends])
+        .groupBy("id")
+        .agg(
+            F.expr("double(count_if(serves IS NULL)) AS degree"),
+            F.expr("count_if(serves) AS posts"),
+            F.expr("count_if(NOT serves) > 0 AS is_entity"),
+        )
+        .where("degree > 0")
+    )
+
+
+def _from_shortlists(adjacency: DataFrame, nodes: DataFrame, posts: DataFrame, k: int) -> DataFrame:
+    """The best `k` new `entities` and their `odds` on the shortlists of each officer's neighbors.
+
+    Whatever a full shortlist leaves out comes after its last entry. So the choice `is_sure` if it
+    ends no later than any of them. An officer with too many lists for one merge ranks them as rows.
+    """
+    size = k + _SPARE
+    officers, is_busy = nodes.where("posts > 0"), F.col("degree") > _MAX_MERGED
+    busy, others = staged(officers.where(is_busy).select("id")), officers.where(~is_busy)
+    lists = _shortlists(adjacency, nodes, size)
+    many, few = (
+        skew_join(among(adjacency, ids, "id"), lists, "neighbor_id", "left")
+        for ids in (busy, others.select("id"))
+    )
+
+    def entry(place: int) -> str:
+        return f"struct(get(odds, {place - 1}) AS odds, get(entities, {place - 1}) AS entity_id)"
+
+    last = f"if(size(entities) = {size}, {entry(size)}, NULL)"
+    reached = many.selectExpr("id seeker", "inline(arrays_zip(entities, odds)) (entity_id, odds)")
+    best = _best_new(reached, among(posts, busy, "officer_id"), k)
+    heard = [
+        few.selectExpr("id", "entities", "odds", "1L AS links"),
+        best.selectExpr("officer_id AS id", "array(entity_id) AS entities", "array(odds) AS odds"),
+        many.groupBy("id").agg(F.expr("count(1) AS links"), F.expr(f"min({last}) AS horizon")),
+        skew_join(posts.selectExpr("officer_id AS id", "entity_id own"), busy, "id", "left_anti"),
+    ]
+    merged = _merged(
+        union_all(heard),
+        ["id"],
+        degree="sum(links)",
+        known="array_append(collect_list(own), id)",
+        horizon=f"min(coalesce(horizon, {last}))",
+    )
+    is_sure = f"horizon IS NULL OR (size(entities) = {k} AND {entry(k)} <= horizon) AS is_sure"
+    chosen = _narrowed(merged, "array_except(entities, known)", k)
+    return chosen.selectExpr("id", "degree", "entities", "odds", is_sure)
+
+
+def _shortlists(adjacency: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+    """The `size` likeliest `entities` within two steps of each `neighbor_id`, and their `odds`."""
+    hubs = staged(nodes.where(F.col("degree") > _MAX_MERGED).select("id", "degree"))
+    to_others = skew_join(adjacency, hubs.select("id"), "id", "left_anti")
+    to_hubs = skew_join(adjacency, hubs, "id").selectExpr(
+        "id", "neighbor_id", "pmod(xxhash64(neighbor_id), ceil(sqrt(degree))) AS part"
+    )
+    lists = nodes.where("is_entity").selectExpr(
+        "id AS neighbor_id", "array(id) AS entities", "array(1D) AS odds"
+    )
+    for _ in range(2):
+        parts = _merged(skew_join(to_hubs, lists, "neighbor_id"), ["id", "part"])
+        parts = _narrowed(parts, "array_distinct(entities)", size)
+        heard = _merged(union_all([skew_join(to_others, lists, "neighbor_id"), parts]), ["id"])
+        onward = _narrowed(heard, "array_except(entities, array(id))", size)
+        extended = nodes.join(onward, "id", "left").selectExpr(
+            "id AS neighbor_id",
+            "is_entity",
+            "coalesce(entities, array()) AS entities",
+            "coalesce(transform(odds, further -> degree * further), array()) AS odds",
+        )
+        lists = extended.selectExpr(
+            "neighbor_id",
+            *(
+                f"slice(if(is_entity, array_prepend({name}, {itself}), {name}), 1, {size}) {name}"
+                for name, itself in (("entities", "neighbor_id"), ("odds", "1D"))
+            ),
+        )
+    return lists
+
+
+def _merged(lists: DataFrame, by: list[str], **facts: str) -> DataFrame:
+    """Each group's `entities` and `odds`, likeliest and then least first, and other aggregates."""
+    ranked = "sort_array(flatten(collect_list(arrays_zip(odds, entities))))"
+    # As a generator's output, the two lists are not extracted again for each of their entries.
+    unzipped = "inline(array(struct(ranked.entities AS entities, ranked.odds AS odds)))"
+    return (
+        lists.repartition(task_count(lists.sparkSession), *by)
+        .groupBy(*by)
+        .agg(*(F.expr(figure).alias(name) for name, figure in {"ranked": ranked, **facts}.items()))
+        .selectExpr(*by, *facts, unzipped)
+    )
+
+
+def _narrowed(lists: DataFrame, wanted: str, size: int) -> DataFrame:
+    """Keep the first `size` of the `wanted` entities of each list, each with its least odds."""
+    least = F.expr("transform(kept, e -> element_at(odds, int(array_position(entities, e))))")
+    kept = lists.withColumn("kept", F.slice(F.expr(wanted), 1, size))
+    return kept.withColumns({"entities": F.col("kept"), "odds": least}).drop("kept")
+
 
+def _from_full_lists(
+    seekers: DataFrame,
+    adjacency: DataFrame,
+    nodes: DataFrame,
+    posts: DataFrame,
+    k: int,
+    hub_degree: int,
+) -> DataFrame:
+    """The suggestions for the `seekers`, who read as far into each list as they may need."""
+    degrees, entities = nodes.select("id", "degree"), nodes.where("is_entity").select("id")
     # An officer may have to pass over itself and all the entities that it already has.
-    needs = posts.groupBy(F.col("officer_id").alias("id")).agg((F.count("*") + k + 1).alias("need"))
+    needs = seekers.selectExpr("id", f"posts + {k:d} + 1 AS need")
     first = staged(
-        skew_join(links, needs, "id").selectExpr(
+        attach(skew_join(adjacency, needs, "id"), degrees, "neighbor_id").selectExpr(
             "id AS seeker", "need", "neighbor_id AS id", "1D AS odds", "neighbor_degree AS degree"
         )
     )
     at_hub = F.col("degree") > hub_degree
-    hubs = first.where(at_hub).groupBy("id").agg(F.max("need").alias("need"))
-
-    def step_on(visits: DataFrame) -> DataFrame:
-        onward = skew_join(visits, links, "id")
-        return onward.selectExpr("seeker", "need", "neighbor_id AS id", "id_degree AS odds")
-
-    past_hubs = _read_heads(step_on(hubs.withColumn("seeker", F.col("id"))), beside)
+    hubs = first.where(at_hub).groupBy("id", "degree").agg(F.max("need").alias("need"))
+    walkers = union_all([first.where(~at_hub), hubs.withColumn("seeker", F.col("id"))])
+    second = staged(
+        skew_join(walkers, adjacency, "id").selectExpr(
+            "seeker", "need", "neighbor_id AS id", "degree AS odds", "degree"
+        )
+    )
+    visited = staged(among(degrees, first.union(second).select("id").distinct(), "id"))
+    one_step = among(skew_join(adjacency, visited, "id"), entities, "neighbor_id")
+    beside = _ranked_pages(one_step.selectExpr("id", "neighbor_id entity_id", "degree odds"))
+    past_hubs = _read_heads(second.where(at_hub), beside)
     beyond = _ranked_pages(_least_odds(past_hubs).withColumnRenamed("seeker", "id"))
     reached = (
         among(first.selectExpr("seeker", "id AS entity_id", "odds"), entities, "entity_id")
-        .union(_read_heads(first.drop("degree").union(step_on(first.where(~at_hub))), beside))
+        .union(_read_heads(first.union(second.where(~at_hub)), beside))
         .union(_read_heads(first.where(at_hub), beyond))
     )
+    best = _best_new(reached, among(posts, seekers.select("id"), "officer_id"), k)
+    return attach(best, seekers, "officer_id").selectExpr(
+        "officer_id", "suggestion_rank", "entity_id", "1 / (officer_degree * odds) AS score"
+    )
+
+
+def _best_new(reached: DataFrame, posts: DataFrame, k: int) -> DataFrame:
+    """The `k` likeliest of the entities that each `seeker` has reached and does not serve in."""
     candidates = (
         _least_odds(reached)
         .withColumnRenamed("seeker", "officer_id")
         .join(posts, ["officer_id", "entity_id"], "left_anti")
         .where("officer_id != entity_id")
     )
-    best = top_k(candidates, ["officer_id"], ascending("odds", "entity_id"), k, "suggestion_rank")
-    return attach(best, degrees, "officer_id").selectExpr(
-        "officer_id", "suggestion_rank", "entity_id", "1 / (officer_degree * odds) AS score"
-    )
+    return top_k(candidates, ["officer_id"], ascending("odds", "entity_id"), k, "suggestion_rank")
 
 
 def _least_odds(paths: DataFrame) -> DataFrame:
