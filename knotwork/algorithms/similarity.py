@@ -2,20 +2,29 @@
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.joins import attach
 from knotwork.plans.pairs import tiled_pairs
-from knotwork.plans.staging import staged
+from knotwork.plans.partitions import task_count
+from knotwork.plans.staging import discard, staged
 
 # Send the helpers to executors as code, so that they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Band keys are compared in hash ranges of about this many, within which 32 bits tell them apart.
+_KEYS_PER_RANGE = 2**21
+
+# The keys of a range for texts whose numbers differ only in their `last` 16 bits.
+_PARCELS = "range bigint, base bigint, last binary, keys binary"
+
 
 def near_duplicate_texts(
     texts: DataFrame, threshold: float = 0.8, recall: float = 0.99, background: float = 0.45
@@ -59,16 +68,67 @@ def candidate_pairs(
     Bands widen with the number of texts, so that a text has about one partner per band among
     those that are only as similar as `background`, however many there are. There are enough bands
     to find a pair right at the threshold with probability `recall`.
+
+    Nearly every band key is held by one text alone. So keys travel packed, in six bytes each, and
+    only those that repeat become rows.
     """
-    band_width = math.ceil(math.log(max(texts.count(), 2), 1 / background))
+    n_texts, spark = max(texts.count(), 2), texts.sparkSession
+    band_width = math.ceil(math.log(n_texts, 1 / background))
     miss = 1 - threshold**band_width
     bands = math.ceil(math.log(1 - recall) / math.log(miss)) if miss else 1
-    band_keys = F.pandas_udf(lambda batch: _band_keys(batch, bands, band_width), "array<bigint>")
-    buckets = staged(texts.select("id", F.explode_outer(band_keys("text")).alias("bucket")))
+    n_ranges = math.ceil(n_texts * bands / _KEYS_PER_RANGE)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _band_keys(batch["text"].to_pandas(), bands, band_width)
+            yield from _parcels(batch["number"].to_numpy(), keys, n_ranges)
+
+    # A task's work and output follow its keys, which far outweigh its texts.
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_ranges // 4)
+    spread = texts.select("id", "text").repartition(n_tasks, "id")
+    numbered = staged(spread.withColumn("number", F.monotonically_increasing_id()))
+    repeated = (
+        numbered.mapInArrow(pack, _PARCELS)
+        .repartition(task_count(spark), "range")
+        .groupBy("range")
+        .applyInArrow(_repeated_keys, "number bigint, bucket bigint")
+    )
+    buckets = staged(repeated.join(numbered, "number").select("id", "bucket"))
+    discard(numbered)
     return tiled_pairs(buckets, "bucket", "id").select("first", "second").distinct()
 
 
-def _band_keys(texts: pd.Series, bands: int, band_width: int) -> pd.Series:
+def _parcels(numbers: np.ndarray, keys: np.ndarray, n_ranges: int) -> Iterator[pa.RecordBatch]:
+    """The rows of `keys`, one for each of the texts' `numbers`, packed by hash range."""
+    bases = numbers >> 16 << 16
+    for base in np.unique(bases):
+        mixed = pd.util.hash_array(keys[bases == base].ravel())
+        last = np.repeat(numbers[bases == base].astype(np.uint16), keys.shape[1])
+        places = ((mixed >> 32) * n_ranges >> 32).astype(np.min_scalar_type(n_ranges))
+        order, sizes = np.argsort(places, kind="stable"), np.bincount(places)
+        ranges = np.flatnonzero(sizes)
+        packed = [
+            [part.tobytes() for part in np.split(values[order], sizes[ranges].cumsum()[:-1])]
+            for values in (last, mixed.astype(np.uint32))
+        ]
+        columns = [ranges, np.full(len(ranges), base), *packed]
+        yield pa.record_batch(columns, names=["range", "base", "last", "keys"])
+
+
+def _repeated_keys(parcels: pa.Table) -> pa.Table:
+    """The `bucket` and its texts' `number`s for each key that occurs twice or more in a range."""
+    packed = parcels["keys"].to_pylist()
+    keys = np.frombuffer(b"".join(packed), np.uint32)
+    last = np.frombuffer(b"".join(parcels["last"].to_pylist()), np.uint16)
+    bases = np.repeat(parcels["base"].to_numpy(), [len(part) // keys.itemsize for part in packed])
+    order = np.argsort(keys)
+    as_next = np.flatnonzero(np.diff(keys[order]) == 0)
+    kept = order[np.union1d(as_next, as_next + 1)]
+    buckets = parcels["range"][0].as_py() << 32 | keys[kept].astype(np.int64)
+    return pa.table({"number": bases[kept] + last[kept], "bucket": buckets})
+
+
+def _band_keys(texts: pd.Series, bands: int, band_width: int) -> np.ndarray:
     """A hash of each band of each text. With hundreds of minima, numpy beats SQL aggregates."""
     points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
     ends = texts.str.len().cumsum().to_numpy()[:-1]
@@ -81,4 +141,4 @@ def _band_keys(texts: pd.Series, bands: int, band_width: int) -> pd.Series:
     for index, multiplier in enumerate(multipliers):
         band = index // band_width
         keys[band] = (keys[band] ^ np.minimum.reduceat(hashes * multiplier, starts)) * multiplier
-    return pd.Series(list(keys.T.astype(np.int64)))
+    return keys.T
