@@ -19,7 +19,9 @@ from knotwork.graph import NODE_COLUMNS, Graph
 from knotwork.operators.lookup import node_records
 from knotwork.operators.shapes import edge_fields, pack_properties
 from knotwork.plans.joins import among, skew_join
+from knotwork.plans.partitions import small_tasks
 from knotwork.plans.ranking import number_within
+from knotwork.plans.staging import staged
 
 
 class _AllSeeds(Enum):
@@ -123,7 +125,7 @@ def neighbor_summary(graph: Graph, seeds: Seeds, direction: str = "both") -> Dat
 def degree_by_type(graph: Graph) -> DataFrame:
     """The `neighbor_counts` of every id for all three directions, side by side."""
     steps = incidences(graph.edges).where("seed_id IS NOT NULL")
-    return (
+    counts = (
         skew_join(steps, far_end_types(graph.nodes), "neighbor_id", "left")
         .groupBy("seed_id", "node_type")
         .agg(
@@ -133,6 +135,8 @@ def degree_by_type(graph: Graph) -> DataFrame:
         )
         .where("both_count > 0")
     )
+    with small_tasks(graph.spark):
+        return staged(counts)
 
 
 def incidences(edges: DataFrame, *properties: str) -> DataFrame:

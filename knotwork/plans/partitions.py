@@ -1,12 +1,22 @@
-"""Keeping all cores busy when a step's input size alone would not."""
+"""Keeping all cores busy, and tasks small, when a step's input size alone would not."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from knotwork.session import default_setting
+
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 8 * 2**20,
+}
+
 
 def task_count(spark: SparkSession) -> int:
     """The session's shuffle width, and at least one task for each core."""
@@ -20,9 +30,34 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Bound the input of the tasks that run inside the block, and split hot join keys early.
+
+    Spark sizes tasks by compressed bytes. Rows of ids take some fifteen times as much once they are
+    sorted and grouped, so a task of the usual size needs a gigabyte, and that of a hub several.
+    Sizes that the session has set lower still apply.
+    """
+    with ExitStack() as undo:
+        factor = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+        undo.enter_context(default_setting(spark, factor, "2"))
+        for name, most in _SMALL_TASKS.items():
+            undo.enter_context(default_setting(spark, name, str(most)))
+            if _byte_count(own := spark.conf.get(name)) > most:
+                undo.callback(spark.conf.set, name, own)
+                spark.conf.set(name, most)
+        yield
+
+
 def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
     """`work(item)` for each item, with their Spark jobs running at the same time."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         started = [pool.submit(copy_context().run, inherit(work), item) for item in items]
     return [finished.result() for finished in started]
+
+
+def _byte_count(size: str) -> int:
+    """A size as Spark's settings give it, such as '64m'."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
