@@ -1,6 +1,7 @@
 """Core numbers: how deep inside a densely linked group each node sits."""
 
 import sys
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,17 +12,20 @@ from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import component_labels
 from knotwork.functions.columns import ascending
-from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import among, attach, skew_join, union_all
+from knotwork.operators.topology import SimpleGraph, both_ways
+from knotwork.plans.joins import among, attach, skew_join
 from knotwork.plans.ranking import number_rows
-from knotwork.plans.staging import discard, restaged, staged
+from knotwork.plans.staging import discard, restaged, staged, union_staged
 
-# Send `_peel_block` to executors as code, so that they need not have this package installed.
+# Send the helpers to executors as code, so that they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Ids with more neighbors than this go into smaller blocks, which bounds the links within a block.
 _BUSY_DEGREE = 128
 
+_PACKED = "block bigint, ids binary, ends binary"
+_PEELED = "id bigint, peeled bigint"
+
 
 def core_numbers(simple: SimpleGraph, block_size: int = 16_384) -> DataFrame:
     """Each id's `core_number`: the greatest k such that it is in a set where all have k neighbors.
@@ -48,34 +52,54 @@ def _settle(graph: SimpleGraph, block_size: int) -> DataFrame:
 
     Estimates start at the degrees and only fall (Montresor et al., 2013). Ids are cut into
     blocks of `block_size`, and a block is peeled as far as the estimates of its outside neighbors
-    allow, again only when one of those has fallen. They arrive as counts per estimate, so a hub
-    takes up few rows, and a long run of removals within a block costs one pass.
+    allow, again only when one of those has fallen below that of an id it supported. They arrive as
+    counts per estimate, so a hub takes up few rows, and a long run of removals within a block costs
+    one pass. The links within a block are packed once, so a pass does not shuffle them as rows.
     """
-    blocks = _assign_blocks(graph.degrees, block_size)
-    placed = staged(
-        attach(graph.adjacency, blocks.select("id", "block"), "id", "neighbor_id").selectExpr(
-            "id_block AS block", "id", "neighbor_id", "id_block = neighbor_block AS inside"
-        )
-    )
-    estimates, active = staged(blocks.selectExpr("id", "degree AS core_number")), placed
+    blocks = _assign_blocks(staged(graph.degrees), block_size)
+    placed = staged(attach(graph.links, blocks.select("id", "block"), "low", "high"))
+    within = placed.where("low_block = high_block").selectExpr("low_block AS block", "low", "high")
+    inside = staged(within.groupBy("block").applyInArrow(_pack_links, _PACKED))
+    outside = staged(both_ways(placed.where("low_block != high_block")))
+    discard(placed)
+    estimates = staged(blocks.selectExpr("id", "block", "degree AS core_number"))
+    heard = attach(outside, estimates.drop("block"), "neighbor_id")
+    levels = heard.selectExpr("id", "neighbor_core_number AS level", "1L AS neighbors")
+    support = [_support(levels, estimates, 0)]
+    active = staged(estimates.select("block").distinct())
     while True:
-        support = (
-            attach(active.where("NOT inside"), estimates, "neighbor_id")
-            .groupBy("block", "id", F.col("neighbor_core_number").alias("level"))
-            .agg(F.count("*").alias("neighbors"))
-        )
-        by_block = union_all([active.where("inside").drop("inside"), support]).groupBy("block")
-        peeled = by_block.applyInArrow(_peel_block, "id bigint, peeled bigint")
+        links, levels = (among(rows, active, "block") for rows in (inside, union_staged(support)))
+        by_block = links.groupBy("block").cogroup(levels.groupBy("block"))
+        peeled = staged(by_block.applyInArrow(partial(_lowered, len(support) - 1), _PEELED))
         lowered = estimates.join(peeled, "id", "left").selectExpr(
-            "id", "least(core_number, peeled) AS core_number", "peeled < core_number AS fell"
+            "id", "block", "least(core_number, peeled) AS core_number", "core_number AS before"
         )
         estimates = restaged(estimates, lowered)
-        fallen = estimates.where("fell").select("id")
-        if fallen.isEmpty():
-            discard(placed)
-            return estimates.drop("fell")
-        disturbed = among(placed.where("NOT inside"), fallen, "neighbor_id").select("block")
-        active = among(placed, disturbed.distinct(), "block")
+        fallen = staged(estimates.where("core_number < before").drop("block"))
+        moves = attach(outside, fallen, "neighbor_id", how="inner").selectExpr(
+            "id", "stack(2, neighbor_before, -1L, neighbor_core_number, 1L) AS (level, neighbors)"
+        )
+        support.append(_support(moves, estimates, len(support)))
+        discard(peeled, active, fallen)
+        if support[-1].isEmpty():
+            discard(inside, outside, *support)
+            return estimates.select("id", "core_number")
+        active = staged(support[-1].select("block").distinct())
+
+
+def _support(levels: DataFrame, estimates: DataFrame, turn: int) -> DataFrame:
+    """The `neighbors` that each `id` gains or loses per `level` in a `turn`, up to its estimate."""
+    total = F.sum("neighbors").alias("neighbors")
+    counts = staged(levels.groupBy("id", "level").agg(total))
+    changes = (
+        skew_join(counts, estimates, "id")
+        .groupBy("block", "id", F.least("level", "core_number").alias("level"))
+        .agg(total)
+        .where("neighbors != 0")
+    )
+    stored = staged(changes.withColumn("turn", F.lit(turn)))
+    discard(counts)
+    return stored
 
 
 def _assign_blocks(degrees: DataFrame, block_size: int) -> DataFrame:
@@ -87,15 +111,34 @@ def _assign_blocks(degrees: DataFrame, block_size: int) -> DataFrame:
     return numbered.selectExpr("id", "degree", block)
 
 
-def _peel_block(rows: pa.Table) -> pa.Table:
-    """Core numbers within one block, where outside `neighbors` hold out up to their `level`."""
-    ids = np.unique(rows["id"].to_numpy())
-    links = rows.filter(pc.is_valid(rows["neighbor_id"])).sort_by("id")
-    first_link = np.searchsorted(links["id"].to_numpy(), ids)
-    link_count = np.diff(first_link, append=len(links))
-    far_end = np.searchsorted(ids, links["neighbor_id"].to_numpy())
+def _pack_links(links: pa.Table) -> pa.Table:
+    """A block's links as one row: their distinct `ids`, and the `ends` as places among those."""
+    ends = np.column_stack([links["low"].to_numpy(), links["high"].to_numpy()])
+    ids, places = np.unique(ends[np.argsort(ends[:, 0])].astype(np.int64), return_inverse=True)
+    packed = places.astype(np.min_scalar_type(len(ids))).tobytes()
+    return pa.table({"block": links["block"][:1], "ids": [ids.tobytes()], "ends": [packed]})
+
+
+def _lowered(turn: int, inside: pa.Table, outside: pa.Table) -> pa.Table:
+    """The ids of a block whose estimates fall through the changes of this `turn`; at first, all."""
+    now = _peel_block(inside, outside)
+    if not turn:
+        return now
+    before = _peel_block(inside, outside.filter(pc.less(outside["turn"], turn)))
+    return now.filter(pc.less(now["peeled"], before["peeled"]))
 
-    support = rows.filter(pc.is_valid(rows["level"])).sort_by("level")
+
+def _peel_block(inside: pa.Table, outside: pa.Table) -> pa.Table:
+    """Core numbers within one block, where outside `neighbors` hold out up to their `level`."""
+    linked = np.frombuffer(b"".join(inside["ids"].to_pylist()), np.int64)
+    places = np.frombuffer(b"".join(inside["ends"].to_pylist()), np.min_scalar_type(len(linked)))
+    ids = np.union1d(linked, outside["id"].to_numpy())
+    ends = np.searchsorted(ids, linked)[places]
+    link_count = np.bincount(ends, minlength=len(ids))
+    first_link = link_count.cumsum() - link_count
+    far_end = ends[np.argsort(ends) ^ 1]
+
+    support = outside.sort_by("level")
     supported = np.searchsorted(ids, support["id"].to_numpy())
     levels, neighbors = support["level"].to_numpy(), support["neighbors"].to_numpy()
 
