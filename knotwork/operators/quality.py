@@ -11,7 +11,7 @@ from knotwork.graph import LINK_COLUMNS, NODE_COLUMNS, Graph
 from knotwork.operators.degrees import end_counts
 from knotwork.operators.lookup import flag_known_ends, node_ids, record_order
 from knotwork.operators.topology import complete_edges
-from knotwork.plans.joins import union_all
+from knotwork.plans.joins import flag_among, staged_ids, union_all
 from knotwork.plans.partitions import on_all_cores
 from knotwork.plans.ranking import first_per
 from knotwork.plans.staging import staged
@@ -60,8 +60,17 @@ def validate_graph(graph: Graph) -> DataFrame:
 
 def clean_graph(graph: Graph) -> Cleaned:
     """Keep one typed row per node id, and the typed edges between those ids."""
+    typed = F.count("node_type")
+    tally = staged(
+        graph.nodes.groupBy("id").agg((typed > 0).alias("is_kept"), (typed > 1).alias("repeats"))
+    )
+    # Faults are rare, so they are found among the ids alone, and whole rows stay where they are.
+    repeated = staged_ids(tally.where("repeats").select("id"))
+    nodes = flag_among(graph.nodes, repeated, _repeats="id")
+    is_plain = F.expr("id IS NOT NULL AND node_type IS NOT NULL AND NOT _repeats")
+    plain, doubtful = (nodes.where(test).drop("_repeats") for test in (is_plain, ~is_plain))
     # Exact copies can be told apart only by a row number, which is stable once it is stored.
-    rows = staged(graph.nodes.withColumn("_row", F.monotonically_increasing_id()))
+    rows = staged(doubtful.withColumn("_row", F.monotonically_increasing_id()))
     kept = staged(first_per(rows.where("node_type IS NOT NULL"), ["id"], record_order(rows)))
     node_reason = first_label({"null_type": F.isnull("node_type")}, otherwise="repeated_id")
     other_nodes = rows.join(kept, "_row", "left_anti").withColumn("reason", node_reason)
@@ -69,14 +78,16 @@ def clean_graph(graph: Graph) -> Cleaned:
     edge_faults = {
         "null_type": F.isnull("edge_type"),
         "null_end": F.isnull("source_id") | F.isnull("target_id"),
-        "missing_source": ~F.col("_source_known"),
-        "missing_target": ~F.col("_target_known"),
+        "missing_source": F.col("_no_source"),
+        "missing_target": F.col("_no_target"),
     }
-    edges = flag_known_ends(graph.edges, kept.select("id")).select(
+    ends, kept_ids = end_counts(graph.edges).select("id"), tally.where("is_kept").select("id")
+    missing = staged_ids(ends.join(kept_ids, "id", "left_anti"))
+    edges = flag_among(graph.edges, missing, _no_source="source_id", _no_target="target_id").select(
         *map(column, graph.edges.columns), first_label(edge_faults).alias("reason")
     )
     return Cleaned(
-        Graph(kept.drop("_row"), edges.where("reason IS NULL").drop("reason")),
+        Graph(plain.union(kept.drop("_row")), edges.where("reason IS NULL").drop("reason")),
         Graph(other_nodes.drop("_row"), edges.where("reason IS NOT NULL")),
     )
 

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.plans.staging import staged
+
 _INTEGER_TYPES = {"tinyint", "smallint", "int", "bigint"}
 
 
@@ -81,6 +83,15 @@ def broadcast_if_small(frame: DataFrame, max_bytes: int = 32 * 2**20) -> DataFra
     return F.broadcast(frame) if (size or 0) <= max_bytes else frame
 
 
+def staged_ids(ids: DataFrame, max_ids: int = 4_000_000) -> DataFrame:
+    """A column of ids, staged, and marked for broadcast if they are at most `max_ids` integers.
+
+    That pays well beyond Spark's threshold where it saves shuffling a table of whole rows.
+    """
+    stored, ((_, kind),) = staged(ids), ids.dtypes
+    return F.broadcast(stored) if kind in _INTEGER_TYPES and stored.count() <= max_ids else stored
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
