@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from knotwork import files
+from knotwork.plans.partitions import small_tasks
 from knotwork.plans.staging import staged
 from knotwork.streaming.runner import run_batches
 
@@ -71,11 +72,15 @@ class KeyedTable:
         if self.redo(batch_id):
             return False
         self._keep_partitioning()
-        changes = staged(make_changes())
+        changes = make_changes()
+        # A batch belongs to the stream's own copy of the session.
+        with small_tasks(changes.sparkSession):
+            changes = staged(changes)
         rows = self.combine(self.read_around(changes).unionByName(changes))
         parts = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
         draft = files.join(self.folder, _DRAFTS, str(batch_id), uuid.uuid4().hex)
-        parts.write.parquet(draft, partitionBy=_PART)
+        with small_tasks(self.spark):
+            parts.write.parquet(draft, partitionBy=_PART)
         files.touch(self.spark, files.join(draft, _COMPLETE))
         # Only the latest batch can come again, so only its draft is needed to recognize it.
         for earlier in self._own_drafts:
