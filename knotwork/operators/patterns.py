@@ -70,12 +70,16 @@ def officer_address_paths(graph: Graph) -> DataFrame:
     seats = links_of_type(graph.edges, REGISTERED_ADDRESS, "entity_id", "address_id")
     posts = links_of_type(graph.edges, OFFICER_OF, "officer_id", "entity_id")
     homes = seats.toDF("officer_id", "address_id").withColumn("officer_at_address", F.lit(True))
+    labels = node_labels(graph.nodes)
+    # Names are looked up before the paths multiply, while a busy address has only rows of two ids.
+    seats = with_names(seats, labels, address_name="address_id", entity_name="entity_id")
+    posts = with_names(posts, labels, officer_name="officer_id")
     paths = skew_join(posts, seats, "entity_id")
-    flagged = skew_join(paths, homes, ["officer_id", "address_id"], "left")
-    names = {f"{role}_name": f"{role}_id" for role in ("officer", "entity", "address")}
+    roles = ("officer", "entity", "address")
+    columns = [f"{role}_{part}" for part in ("id", "name") for role in roles]
     return (
-        with_names(flagged, node_labels(graph.nodes), **names)
-        .select(*names.values(), *names, "officer_at_address")
+        skew_join(paths, homes, ["officer_id", "address_id"], "left")
+        .select(*columns, "officer_at_address")
         .fillna({"officer_at_address": False})
     )
 
