@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from knotwork.algorithms.components import compose_labels, follow_picks, name_groups
 from knotwork.operators.topology import SimpleGraph, both_ways
 from knotwork.plans.joins import attach, skew_join
+from knotwork.plans.partitions import small_tasks
 from knotwork.plans.staging import discard, restaged, staged
 
 
@@ -28,19 +29,20 @@ def find_communities(simple: SimpleGraph, min_gain: float = 0.02) -> DataFrame:
     """
     links = simple.links.withColumn("weight", F.lit(1))
     merges = [simple.ids.selectExpr("id", "id AS label")]
-    level = _measure(links)
-    while level.total_volume:
-        merge = _choose_partners(level)
-        collapsed = _collapse(links, merge)
-        links = restaged(links, collapsed) if len(merges) > 1 else staged(collapsed)
-        previous, level = level, _measure(links)
-        discard(previous.communities)
-        gain = level.modularity - previous.modularity
-        if gain > 0:
-            merges.append(merge)
-        if gain <= min_gain:
-            break
-    return name_groups(compose_labels(merges), "community_id", "community_size")
+    with small_tasks(links.sparkSession):
+        level = _measure(links)
+        while level.total_volume:
+            merge = _choose_partners(level)
+            collapsed = _collapse(links, merge)
+            links = restaged(links, collapsed) if len(merges) > 1 else staged(collapsed)
+            previous, level = level, _measure(links)
+            discard(previous.communities)
+            gain = level.modularity - previous.modularity
+            if gain > 0:
+                merges.append(merge)
+            if gain <= min_gain:
+                break
+        return name_groups(compose_labels(merges), "community_id", "community_size")
 
 
 def _measure(links: DataFrame) -> _Level:
