@@ -15,6 +15,7 @@ from knotwork.operators.neighbors import followed_edges
 from knotwork.operators.search import Criteria, meets
 from knotwork.operators.topology import complete_edges
 from knotwork.plans.joins import among, attach, flag_among, missing_from, union_all
+from knotwork.plans.partitions import small_tasks
 from knotwork.plans.ranking import first_per
 from knotwork.plans.staging import staged
 from knotwork.sources.delivery import Ingested, assign_edge_ids
@@ -92,7 +93,8 @@ def retract_dataset(graph: Graph, dataset: str) -> Cut:
     """
     retracted = F.col("dataset").eqNullSafe(dataset)
     fates = graph.nodes.groupBy("id").agg(F.bool_and(retracted).alias("gone"))
-    gone = staged(fates.where("gone").select("id"))
+    with small_tasks(graph.spark):
+        gone = staged(fates.where("gone").select("id"))
     edges = flag_among(graph.edges, gone, _source_gone="source_id", _target_gone="target_id")
     reason = first_label({"dataset": retracted, "lost_end": F.expr("_source_gone OR _target_gone")})
     remaining = Graph(
@@ -103,7 +105,8 @@ def retract_dataset(graph: Graph, dataset: str) -> Cut:
         gone.withColumn("reason", F.lit("dataset")),
         edges.select("id", reason.alias("reason")).where("reason IS NOT NULL"),
     )
-    return Cut(remaining, removed.per_table(lambda _, rows: rows))
+    with small_tasks(graph.spark):
+        return Cut(remaining, staged(removed.per_table(lambda _, rows: rows)))
 
 
 def extract_subgraph(graph: Graph, core: Criteria) -> Cut:

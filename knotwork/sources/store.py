@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from knotwork import files
 from knotwork.graph import TYPE_COLUMN, Graph
-from knotwork.plans.partitions import side_by_side
+from knotwork.plans.partitions import side_by_side, small_tasks
 from knotwork.plans.ranking import sort_in_ranges
 
 # Begins the name of a subfolder in which new tables are being written.
@@ -99,7 +99,8 @@ def write_graph(
     """
     if lay_out:
         graph = Graph(lay_out_nodes(graph.nodes), lay_out_edges(graph.edges))
-    write_tables(folder, {**graph.tables, **(side_tables or {})}, overwrite)
+    with small_tasks(graph.spark):
+        write_tables(folder, {**graph.tables, **(side_tables or {})}, overwrite)
     return open_graph(graph.spark, folder)
 
 
