@@ -6,13 +6,17 @@ they go on, so the work follows the number of nodes reached and not the number o
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import batched, count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.plans.joins import skew_join, union_all
-from knotwork.plans.staging import discard, staged, union_staged
+from knotwork.plans.staging import discard, staged, staged_in_buckets, union_staged
+from knotwork.session import default_setting
+
+LINKS_PER_BUCKET = 500_000
 
 # Steps of a walk that run as one query, sharing a single shuffle or broadcast of the links.
 _STEPS_PER_QUERY = 4
@@ -20,10 +24,49 @@ _STEPS_PER_QUERY = 4
 # More visited levels are merged into one table, so that a deep search does not keep slowing down.
 _MAX_VISITED_TABLES = 16
 
+# Unless this is off, Spark shuffles tables that are in buckets by only one of a join's keys.
+_ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+
+
+@dataclass(frozen=True)
+class BucketedLinks:
+    """Links that are stored by `id` once, for searches that would shuffle them all at every hop.
+
+    Those of the `hubs` are kept apart, so that many tasks can share them.
+    """
+
+    ordinary: DataFrame
+    of_hubs: DataFrame
+    hubs: list[int]
+    n_buckets: int
+
+    @classmethod
+    def of(cls, links: DataFrame, hubs: list[int], n_buckets: int | None = None) -> "BucketedLinks":
+        """Stage `links`, which are read more than once. By default, buckets have a bounded size."""
+        cores = links.sparkSession.sparkContext.defaultParallelism
+        n_buckets = n_buckets or max(links.count() // LINKS_PER_BUCKET, cores)
+        from_hub = F.col("id").isin(hubs)
+        ordinary = staged_in_buckets([links.where(~from_hub)], "id", n_buckets)
+        return cls(ordinary, staged(links.where(from_hub)), hubs, n_buckets)
+
+    def beside(self, *parts: DataFrame) -> DataFrame:
+        """Stage the rows of `parts` in the buckets of their `id`."""
+        with default_setting(self.ordinary.sparkSession, _ALL_KEYS, "false"):
+            return staged_in_buckets(parts, "id", self.n_buckets)
+
+    def joined_to(self, rows: DataFrame) -> DataFrame:
+        """Each of the `rows`, which are staged `beside` the links, with each link of its `id`."""
+        at_hubs = skew_join(rows.where(F.col("id").isin(self.hubs)), self.of_hubs, "id")
+        return self.ordinary.join(rows, "id").unionByName(at_hubs)
+
+    def discard(self) -> None:
+        """Free the stored links."""
+        discard(self.ordinary, self.of_hubs)
+
 
 def breadth_first(
     start: DataFrame,
-    links: DataFrame,
+    links: DataFrame | BucketedLinks,
     search: Sequence[str],
     merge: Sequence[Column] = (),
     go_on: str = "true",
@@ -44,21 +87,28 @@ def breadth_first(
     """
     place = [*search, "id"]
     arrival = [*search, F.col("neighbor_id").alias("id")]
+    in_buckets = isinstance(links, BucketedLinks)
+    store = links.beside if in_buckets else staged
     levels, visited, reached = [], [], start
     for hop in count():
-        levels.append(staged(reached.withColumn("hop", F.lit(hop))))
+        levels.append(store(reached.withColumn("hop", F.lit(hop))))
         frontier = levels[-1].where(go_on)
         merged_levels = [table for table in visited if table not in levels]
         if frontier.isEmpty():
             discard(*merged_levels)
             return levels
-        steps = skew_join(frontier, links, "id").where(follow)
+        steps = links.joined_to(frontier) if in_buckets else skew_join(frontier, links, "id")
+        steps = steps.where(follow)
+        if in_buckets and merge:
+            steps = steps.repartition(links.n_buckets, "neighbor_id")
         merged = steps.groupBy(*arrival).agg(*merge) if merge else steps.select(*arrival).distinct()
         visited = levels[-2:] if symmetric else [*visited, levels[-1]]
         if len(visited) > _MAX_VISITED_TABLES:
-            visited = [staged(union_staged(visited))]
+            visited = [store(union_staged(visited))]
             discard(*merged_levels)
-        reached = merged.join(union_staged(visited), place, "left_anti")
+        reached = merged
+        for table in visited if in_buckets else [union_staged(visited)]:
+            reached = reached.join(table, place, "left_anti")
         if within is not None:
             reached = skew_join(reached, within, "id")
 

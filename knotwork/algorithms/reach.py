@@ -1,16 +1,22 @@
 """What lies within several hops of a node."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.loops import breadth_first
+from knotwork.algorithms.loops import BucketedLinks, breadth_first
 from knotwork.graph import Graph
 from knotwork.operators.lookup import flag_known_ends, node_ids
 from knotwork.operators.neighbors import DIRECTIONS, Seeds, seed_table
 from knotwork.operators.topology import SimpleGraph
-from knotwork.plans.joins import attach, flag_among, union_all
-from knotwork.plans.partitions import side_by_side
-from knotwork.plans.staging import staged, union_staged
+from knotwork.plans.joins import flag_among, union_all
+from knotwork.plans.partitions import side_by_side, small_tasks
+from knotwork.plans.staging import discard, staged, union_staged
+
+# The hubs whose sketches are shared, one for each bit of a bigint. Others pass theirs along links.
+_SHARED_HUBS = 63
+
+# The largest of those are tried for whether they cover a sketch.
+_COVERING_HUBS = 3
 
 
 def reach(graph: Graph, seeds: Seeds, depth: int = 1, direction: str = "both") -> DataFrame:
@@ -91,24 +97,75 @@ def estimate_reach_sizes(simple: SimpleGraph, max_hops: int = 3, precision: int
     """The number of ids `within_1` (exact) to `within_<max_hops>` hops of each id, itself included.
 
     Each id passes a HyperLogLog sketch of its ball to its neighbors (Boldi et al., HyperANF,
-    2011). Sketches have at most 2 ** `precision` bytes, for a standard error of 3% by default,
-    so a hub's ball costs no more than any other.
+    2011). Sketches have at most 2 ** `precision` bytes, for a standard error of 3% by default.
+
+    A hub would fill the sketch of every id around it. So the largest hubs' sketches are shared
+    with all tasks, and an id passes on only a bit for each hub `near` it and a sketch of the
+    `rest`. The last hop leaves out a rest that changes nothing in a hub's sketch which the
+    receiver has already. Either way, the sketch that is measured is that of the whole ball.
     """
     closed = simple.adjacency.union(simple.ids.selectExpr("id", "id"))
-    balls = closed.groupBy("id").agg(
-        F.count("*").alias("within_1"), F.hll_sketch_agg("neighbor_id", precision).alias("ball")
-    )
-    for hops in range(2, max_hops + 1):
-        # An id receives its own row too, which carries along the sizes found so far.
-        own_sizes = [
-            F.expr(f"max(if(id = neighbor_id, neighbor_within_{fewer}, NULL)) AS within_{fewer}")
-            for fewer in range(1, hops)
+    with small_tasks(simple.ids.sparkSession):
+        hubs = simple.hubs(2**precision, _SHARED_HUBS)
+        bits = (F.lit(value) for bit, hub in enumerate(hubs) for value in (hub, 2**bit))
+        hub_bit = F.try_element_at(F.create_map(*bits), "neighbor_id") if hubs else F.lit(None)
+        first = [
+            F.count("*").alias("within_1"),
+            F.bit_or(F.coalesce(hub_bit, F.expr("0L"))).alias("near_1"),
+            F.hll_sketch_agg("neighbor_id", precision).alias("rest"),
         ]
-        size = F.greatest(F.hll_sketch_estimate("ball"), f"within_{hops - 1}")
-        balls = (
-            attach(closed, staged(balls), "neighbor_id")
-            .groupBy("id")
-            .agg(*own_sizes, F.hll_union_agg("neighbor_ball").alias("ball"))
-            .withColumn(f"within_{hops}", size)
-        )
-    return balls.drop("ball")
+        links = BucketedLinks.of(closed, hubs)
+        parts = (part.groupBy("id").agg(*first) for part in (links.ordinary, links.of_hubs))
+        balls, shared = links.beside(*parts), []
+        for hops in range(2, max_hops + 1):
+            whole = balls.where(F.col("id").isin(hubs)).select("id", _whole_ball(shared))
+            sketches = dict(whole.collect())
+            shared.append([sketches[hub] for hub in hubs])
+            grown = _grown_balls(links, balls, shared, is_last=hops == max_hops)
+            size = F.greatest(F.hll_sketch_estimate(_whole_ball(shared)), f"within_{hops - 1}")
+            grown, smaller = grown.withColumn(f"within_{hops}", size), balls
+            balls = links.beside(grown.drop("rest") if hops == max_hops else grown)
+            discard(smaller)
+    links.discard()
+    return balls.select("id", *(name for name in balls.columns if name.startswith("within_")))
+
+
+def _whole_ball(shared: list[list[bytes]]) -> Column:
+    """The sketch of an id's `rest` and of the hubs near it. `shared` has theirs, hop by hop."""
+    balls = [
+        F.when(F.col(f"near_{distance}").bitwiseAND(2**bit) != 0, F.lit(sketch))
+        for distance, sketches in enumerate(reversed(shared), start=1)
+        for bit, sketch in enumerate(sketches)
+    ]
+    present = F.array_compact(F.array("rest", *balls))
+    nothing = F.lit(None).cast("binary")
+    return F.aggregate(present, nothing, lambda a, b: F.coalesce(F.hll_union(a, b, True), b))
+
+
+def _grown_balls(
+    links: BucketedLinks, balls: DataFrame, shared: list[list[bytes]], is_last: bool
+) -> DataFrame:
+    """`balls` with the `rest` of one hop more and, unless it `is_last`, the hubs that near."""
+    rest = F.when(~F.col("id").isin(links.hubs), F.col("rest")).alias("rest")
+    offers = balls.select("id", F.col(f"near_{len(shared)}").alias("near"), rest)
+    merged = [F.when(F.count("rest") > 0, F.hll_union_agg("rest")).alias("rest")]
+    if is_last:
+        sent = _needed_rests(links, offers, shared[0])
+    else:
+        sent = links.joined_to(offers).selectExpr("neighbor_id AS id", "near", "rest")
+        merged.append(F.bit_or("near").alias(f"near_{len(shared) + 1}"))
+    return balls.drop("rest").join(sent.groupBy("id").agg(*merged), "id", "left")
+
+
+def _needed_rests(links: BucketedLinks, offers: DataFrame, hub_sketches: list[bytes]) -> DataFrame:
+    """Each `id` with the `rest` of those neighbors that add something to the hubs `near` it."""
+    covers = F.expr("0L")
+    for bit, sketch in enumerate(map(F.lit, hub_sketches[:_COVERING_HUBS])):
+        # After a union of two full sketches, the estimate rises exactly if a register does.
+        hub = F.hll_union(sketch, sketch)
+        same = F.hll_sketch_estimate(F.hll_union(hub, "rest")) == F.hll_sketch_estimate(hub)
+        covers += F.when(same, 2**bit).otherwise(0)
+    senders = offers.where("rest IS NOT NULL").select("id", "rest", covers.alias("covers"))
+    wanted = links.joined_to(offers.drop("rest")).where(~F.col("neighbor_id").isin(links.hubs))
+    asked = wanted.selectExpr("neighbor_id AS id", "id AS receiver", "near")
+    return senders.join(asked, "id").where("near & covers = 0").selectExpr("receiver AS id", "rest")

@@ -43,6 +43,11 @@ class SimpleGraph:
         """The number of neighbors, `degree`, of each `id` that has any."""
         return self.adjacency.groupBy("id").agg(F.count("*").alias("degree"))
 
+    def hubs(self, min_degree: int, limit: int) -> list[int]:
+        """The first `limit` ids with at least `min_degree` neighbors, the largest first."""
+        large = self.degrees.where(F.col("degree") >= min_degree)
+        return [row.id for row in large.orderBy(F.desc("degree"), "id").take(limit)]
+
 
 def adjacency_of(graph: Graph, ids: DataFrame) -> DataFrame:
     """The rows of `SimpleGraph.adjacency` for some distinct `ids`, without deriving all others."""

@@ -7,7 +7,7 @@ Spark its size on disk, so the next join is not planned on estimates that compou
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
@@ -20,6 +20,8 @@ from knotwork.session import default_setting
 # Has Spark drop a query's shuffle files when it ends, and not at some later garbage collection.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 _STAGED_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _SCOPE: ContextVar[list[DataFrame]] = ContextVar("staged in the innermost scratch_scope")
 
@@ -36,6 +38,27 @@ def staged(frame: DataFrame) -> DataFrame:
     return stored
 
 
+def staged_in_buckets(parts: Sequence[DataFrame], key: str, n_buckets: int) -> DataFrame:
+    """Stage all rows of `parts`, so that joins on `key` with as many buckets need no shuffle.
+
+    A part that was just grouped or joined by `key` is written where it is. Spark keeps buckets
+    only for tables of its catalog, so an external one is entered there while it is written.
+    """
+    spark, name = parts[0].sparkSession, f"knotwork_{uuid.uuid4().hex}"
+    path = files.absolute_uri(spark, files.join(_scratch_folder(spark, shared_folder(spark)), name))
+    with default_setting(spark, _FREE_SHUFFLES, "true"), ExitStack() as undo:
+        undo.callback(spark.sql, f"DROP TABLE IF EXISTS {name}")
+        undo.callback(spark.conf.set, _SHUFFLE_WIDTH, spark.conf.get(_SHUFFLE_WIDTH))
+        spark.conf.set(_SHUFFLE_WIDTH, n_buckets)
+        for part in parts:
+            writer = part.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+            writer.saveAsTable(name, "parquet", "append", path=path)
+        stored = spark.table(name).select(*parts[0].columns)
+    _STAGED_PATHS[stored] = path
+    _SCOPE.get([]).append(stored)
+    return stored
+
+
 def restaged(old: DataFrame, new: DataFrame) -> DataFrame:
     """Stage `new`, which may be computed from the staged table `old`, and then discard `old`."""
     stored = staged(new)
