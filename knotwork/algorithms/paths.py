@@ -5,11 +5,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.loops import breadth_first
+from knotwork.algorithms.loops import LINKS_PER_BUCKET, BucketedLinks, breadth_first
 from knotwork.operators.topology import SimpleGraph, pair_ends
-from knotwork.plans.joins import among, attach, skew_join
+from knotwork.plans.joins import among, skew_join
+from knotwork.plans.partitions import small_tasks
 from knotwork.plans.staging import discard, staged, union_staged
 
+# The most hubs whose links are kept out of the buckets; each would fill a good part of one.
+_MAX_HUBS = 1000
+
 
 def shortest_paths(simple: SimpleGraph, pairs: DataFrame, max_hops: int = 4) -> DataFrame:
     """Add `hops` and `path`, the ids along one shortest path, to rows of `from_id` and `to_id`.
@@ -25,7 +29,8 @@ def shortest_paths(simple: SimpleGraph, pairs: DataFrame, max_hops: int = 4) ->
     """
     ends = ["from_id", "to_id"]
     asked = staged(among(pairs.select(*ends).distinct(), simple.ids, *ends))
-    climbs = _climbs(simple, asked, max_hops)
+    with small_tasks(pairs.sparkSession):
+        climbs = _climbs(simple, asked, max_hops)
 
     ascents = climbs.selectExpr("id AS from_id", "summit", "path AS ascent")
     descents = climbs.selectExpr("id AS to_id", "summit", "reverse(path) AS descent")
@@ -39,29 +44,43 @@ def shortest_paths(simple: SimpleGraph, pairs: DataFrame, max_hops: int = 4) ->
     return skew_join(pairs, best, ends, "left").select(*pairs.columns, "best.hops", "best.path")
 
 
-def _corridor(simple: SimpleGraph, asked: DataFrame, max_hops: int) -> DataFrame:
+def _corridor(links: BucketedLinks, asked: DataFrame, max_hops: int) -> DataFrame:
     """Each `id` that can lie on a path from some start to some goal, and its `gap` to the nearest.
 
     All starts share one search, and all goals another, so no node is expanded more than twice.
     """
     start = asked.selectExpr("stack(2, true, from_id, false, to_id) AS (forward, id)").distinct()
     go_on = f"hop < {max_hops - 1:d}"
-    levels = breadth_first(start, simple.adjacency, ["forward"], go_on=go_on, symmetric=True)
+    levels = breadth_first(start, links, ["forward"], go_on=go_on, symmetric=True)
     # A node that one search has not reached is at least `max_hops` away.
     shortest = F.expr(f"sum(hop) + (2 - count(1)) * {max_hops:d} AS shortest")
     nodes = union_staged(levels).groupBy("id").agg(F.min("hop").alias("gap"), shortest)
-    corridor = staged(nodes.where(F.col("shortest") <= max_hops).drop("shortest"))
+    corridor = links.beside(nodes.where(F.col("shortest") <= max_hops).drop("shortest"))
     discard(*levels)
     return corridor
 
 
+def _corridor_graph(
+    simple: SimpleGraph, asked: DataFrame, max_hops: int
+) -> tuple[DataFrame, BucketedLinks]:
+    """The corridor's nodes with their `gap` and their `degree` in it, and the links to them."""
+    whole = BucketedLinks.of(simple.adjacency, simple.hubs(LINKS_PER_BUCKET // 4, _MAX_HUBS))
+    corridor = _corridor(whole, asked, max_hops)
+    # Links run both ways, so those from a node, turned around, are the links to it.
+    degrees = whole.joined_to(corridor).groupBy(F.col("neighbor_id").alias("id")).count()
+    nodes = whole.beside(corridor.join(degrees.toDF("id", "degree"), "id"))
+    inward = whole.joined_to(nodes).selectExpr(
+        "neighbor_id AS id", "id AS neighbor_id", "degree AS neighbor_degree", "gap AS neighbor_gap"
+    )
+    links = BucketedLinks.of(inward, whole.hubs, whole.n_buckets)
+    whole.discard()
+    discard(corridor)
+    return nodes, links
+
+
 def _climbs(simple: SimpleGraph, asked: DataFrame, max_hops: int) -> DataFrame:
     """For each end `id`, a shortest `path` up to every `summit` that tops all nodes on the way."""
-    end_ids, corridor = pair_ends(asked), _corridor(simple, asked, max_hops)
-    ids = corridor.select("id")
-    inner = SimpleGraph(ids, staged(among(simple.links, ids, "low", "high")))
-    nodes = staged(inner.degrees.join(corridor, "id"))
-    links = staged(attach(inner.adjacency, nodes, "neighbor_id"))
+    end_ids, (nodes, links) = pair_ends(asked), _corridor_graph(simple, asked, max_hops)
     # The way back to the summit is held in plain columns, which aggregate faster than an array.
     way_back = [f"back_{step}" for step in range(1, max_hops + 1)]
     start = nodes.selectExpr(
@@ -84,5 +103,6 @@ def _climbs(simple: SimpleGraph, asked: DataFrame, max_hops: int) -> DataFrame:
         "id", "summit", f"array_compact(array({', '.join(['id', *way_back])})) AS path"
     )
     climbs = staged(climbing.union(end_ids.selectExpr("id", "id", "array(id)")))
-    discard(corridor, inner.links, nodes, links, *levels)
+    links.discard()
+    discard(nodes, *levels)
     return climbs
