@@ -4,16 +4,32 @@ An anchor is a run of words that both texts have. Chains are found by the sparse
 Abouelhoda and Ohlebusch (2005), and aligned along wavefronts of equal cost (Ukkonen, 1985).
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import batched, islice
+from functools import cache, cached_property, lru_cache
+from itertools import batched, compress, count, filterfalse, islice, pairwise
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 # Anchors that are aligned side by side. One alone takes nearly as long as all of them.
 _ANCHORS_AT_ONCE = 128
+_COMPARISONS_AT_ONCE = 2**16
+
+# A text that repeats itself has an anchor at each repeat, all amid the same words. So this many
+# short alignments are remembered by their words.
+_REMEMBERED = 4096
+
+# Up to this many rows side by side, one running minimum is faster than its doubling steps.
+_FEW_ROWS = 32
+
+# Words that are compared in one step, as one integer.
+_STRIDE = 32
+
+_ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
@@ -48,16 +64,21 @@ class PassageRules:
         """The seeds that every passage keeps, as an edit destroys at most `seed_words` of them."""
         return min(n + 1 - (n_edits + 1) * self.seed_words for n, n_edits in self._worst_cases())
 
-    @property
+    @cached_property
     def reach(self) -> int:
         """A longer passage can be halved, and one of its halves is a passage too."""
         return 2 * self.min_words
 
-    @property
+    @cached_property
     def max_edits(self) -> int:
         """The most edits in a passage of `reach` words, whose source may be longer."""
         return int(self.reach * (1 / self.min_identity - 1) + 1e-9)
 
+    @cached_property
+    def horizon(self) -> int:
+        """The words within which `max_idle_edits` either improve an alignment or do not."""
+        return int(self.max_idle_edits * (1 / (1 - self.min_identity) + 1)) + 1
+
     def score(self, n_words: int, n_edits: int) -> float:
         """The worth of an alignment; negative exactly if it is below `min_identity`."""
         return n_words - n_edits / (1 - self.min_identity) + 1e-9
@@ -81,6 +102,15 @@ class Match(NamedTuple):
         return max(self.end - self.start, self.source_end - self.source_start)
 
 
+class _Reading(NamedTuple):
+    """Two texts, forwards or backwards, with a byte at each word for the run that begins there."""
+
+    text: memoryview
+    source: memoryview
+    text_runs: bytes
+    source_runs: bytes
+
+
 class MaxTree:
     """A Fenwick tree that gives the greatest value stored at or before a position, from 1."""
 
@@ -88,14 +118,15 @@ class MaxTree:
         self._nodes, self._least = [least] * (size + 1), least
 
     def store(self, position: int, value) -> None:
-        while position < len(self._nodes):
-            self._nodes[position] = max(self._nodes[position], value)
+        while position < len(self._nodes) and self._nodes[position] < value:
+            self._nodes[position] = value
             position += position & -position
 
     def greatest(self, position: int):
         best = self._least
         while position:
-            best = max(best, self._nodes[position])
+            if self._nodes[position] > best:
+                best = self._nodes[position]
             position &= position - 1
         return best
 
@@ -103,54 +134,125 @@ class MaxTree:
 def find_matches(
     words: np.ndarray, source: np.ndarray, seeds: np.ndarray, rules: PassageRules
 ) -> Iterator[Match]:
-    """The passages of `words` that are in `source`, from rows of (start, source start, length).
+    """The passages of uint32 `words` in `source`, from rows of (start, source start, length).
 
     Better chains are aligned first, and a passage is returned only if it covers a new word.
     """
-    text, origin = memoryview(words), memoryview(source)
+    text, origin = words.tobytes(), source.tobytes()
     anchors = [
-        anchor
-        for anchor in merge_seeds(seeds)
-        if text[anchor.start : anchor.end] == origin[anchor.source_start : anchor.source_end]
+        run
+        for run in merge_seeds(seeds)
+        if text[4 * run.start : 4 * run.end] == origin[4 * run.source_start : 4 * run.source_end]
     ]
-    waiting, covered = chain_anchors(anchors, rules.gap_cost), np.zeros(len(words), bool)
+    viable = _amid_shared_words(words, source, anchors, rules)
+    if not viable:
+        return
+    waiting = list(filterfalse(set(viable).isdisjoint, chain_anchors(anchors, rules.gap_cost)))
+    covered = bytearray(len(words))
+    forwards, backwards = _readings(words, source, rules)
+
+    def is_new(match: Match) -> bool:
+        return covered.find(0, match.start, match.end) >= 0
+
+    def cover(match: Match) -> Match:
+        covered[match.start : match.end] = b"\1" * (match.end - match.start)
+        return match
+
     # A chain inside a known passage gets a second chance if it might reach past that passage.
     for margin in (0, rules.min_words):
         chains, waiting = waiting, []
         for chain in chains:
-            if covered[max(chain[0].start - margin, 0) : chain[-1].end + margin].all():
+            if covered.find(0, max(chain[0].start - margin, 0), chain[-1].end + margin) < 0:
                 waiting.append(chain)
                 continue
-            for match in _align(text, origin, chain, rules):
-                own = covered[match.start : match.end]
-                if len(own) >= rules.min_words and not own.all():
-                    own[:] = True
-                    yield match
+            for piece in _align(forwards.text, forwards.source, chain, rules):
+                if (match := _extend(forwards, backwards, piece, rules)) and is_new(match):
+                    yield cover(match)
     # Chains grow only by steps that pay for themselves, which misses some passages with many edits.
-    left_over = [anchor for anchor in anchors if not covered[anchor.start : anchor.end].all()]
-    hopeful = _among_enough_seeds(left_over, anchors, rules)
-    uncovered = (anchor for anchor in hopeful if not covered[anchor.start : anchor.end].all())
-    for anchor, costs in _with_end_costs(words, source, uncovered, rules):
-        if not covered[anchor.start : anchor.end].all():
-            match = _best_passage_at(anchor, costs, rules)
-            if match and not covered[match.start : match.end].all():
-                covered[match.start : match.end] = True
-                yield match
+    hopeful = _among_enough_seeds(list(filter(is_new, anchors)), anchors, rules)
+    for anchor, match in _with_best_passages(words, source, filter(is_new, hopeful), rules):
+        if is_new(anchor) and is_new(match):
+            yield cover(match)
+
+
+def _amid_shared_words(
+    words: np.ndarray, source: np.ndarray, anchors: list[Match], rules: PassageRules
+) -> list[Match]:
+    """The anchors around which either text has enough words of the other for a passage."""
+    if all(anchor.end - anchor.start >= rules.min_words for anchor in anchors):
+        return anchors
+    ours = _in_dense_stretch(_may_occur(words, source), rules)
+    theirs = _in_dense_stretch(_may_occur(source, words), rules)
+    return [anchor for anchor in anchors if ours[anchor.start] and theirs[anchor.source_start]]
+
+
+def _may_occur(hashes: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """True for the `hashes` that are among the `others`, and a few that share their low bits."""
+    known = np.zeros(2**16, bool)
+    known.put(others.astype(np.uint16), True)
+    return known.take(hashes.astype(np.uint16))
+
+
+def _in_dense_stretch(is_shared: np.ndarray, rules: PassageRules) -> memoryview:
+    """The shared words that would be in a passage if only the other words needed an edit."""
+    places, found = is_shared.nonzero()[0], np.zeros(len(is_shared), bool)
+    worth = rules.score(places, places - np.arange(len(places)))
+    # `worth` is that of the text before a word, and a stretch includes its last word.
+    best_end = np.maximum.accumulate(worth[::-1])[::-1] + (1 + _ROUNDING)
+    far_end = best_end[max(int(rules.min_words * rules.min_identity) - 1, 0) :]
+    worth[len(far_end) :] = np.inf
+    np.putmask(worth[: len(far_end)], worth[: len(far_end)] > far_end, np.inf)
+    found[places] = np.minimum.accumulate(worth) <= best_end
+    return memoryview(found)
 
 
 def may_be_passages(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> np.ndarray:
     """For each row of words of a text and of its source: might a passage cross their middles?"""
-    return _may_cross(_end_costs(ours, theirs, rules), rules)
+    a, b = _from_middles(ours, theirs, rules)
+    kept = _may_cross(_missing_words(a, b, rules), rules)
+    both = np.tile(kept, 2)
+    edits = _replaced_words(a.compress(both, axis=1), b.compress(both, axis=1), rules)
+    unsure = np.flatnonzero(kept)[~_may_cross(edits, rules)]
+    kept[unsure] = _may_cross(_end_costs(ours[unsure], theirs[unsure], rules).min(axis=1), rules)
+    return kept
+
+
+def _missing_words(a: np.ndarray, b: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """A cheap bound under the fewest edits: a word that the source has nowhere near needs one."""
+    missing = np.ones(a.shape, bool)
+    for shift in range(2 * rules.max_edits + 1):
+        missing &= a != b[shift : shift + rules.reach]
+    return _counts_so_far(missing)
 
 
-def _may_cross(end_costs: np.ndarray, rules: PassageRules) -> np.ndarray:
-    fewest = end_costs.min(axis=1)
-    lengths = np.arange(rules.reach + 1)
+def _replaced_words(a: np.ndarray, b: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """A cheap bound over the fewest edits: those of the alignment that skips no word."""
+    differ = a != b[rules.max_edits : rules.max_edits + rules.reach]
+    edits = _counts_so_far(differ)
+    np.maximum(edits[1:], differ * edits.dtype.type(rules.max_edits + 1), out=edits[1:])
+    return edits
+
+
+def _counts_so_far(flags: np.ndarray) -> np.ndarray:
+    counts = np.zeros((len(flags) + 1, flags.shape[1]), np.int32)
+    for done, row in enumerate(flags):
+        np.add(counts[done], row, out=counts[done + 1])
+    return counts
+
+
+def _may_cross(fewest: np.ndarray, rules: PassageRules) -> np.ndarray:
+    """The rows whose `fewest` edits, by our words ahead and then behind, allow for a passage."""
+    lengths, edits = np.arange(rules.reach + 1), np.arange(rules.max_edits + 1)
     # Each edit may lengthen the source by a word, which counts towards the identity.
-    worth = np.where(fewest > rules.max_edits, -np.inf, rules.score(fewest, fewest))
-    ahead, behind = np.hsplit(worth + lengths[:, None], 2)
-    at_least = np.maximum.accumulate(ahead[::-1])[::-1]
-    return (behind + at_least[np.maximum(rules.min_words - lengths, 0)] >= 0).any(axis=0)
+    worth = np.append(rules.score(edits, edits), -np.inf).take(fewest, mode="clip")
+    worth += lengths[:, None].astype(float)
+    ahead, behind = np.hsplit(worth, 2)
+    at_least = ahead[rules.min_words :].max(axis=0)
+    best = at_least + behind[0]
+    for length in reversed(range(rules.min_words)):
+        at_least = np.maximum(at_least, ahead[length])
+        best = np.maximum(best, at_least + behind[rules.min_words - length])
+    return np.maximum(best, at_least + behind[rules.min_words :].max(axis=0)) >= 0
 
 
 def merge_seeds(seeds: np.ndarray) -> list[Match]:
@@ -158,12 +260,13 @@ def merge_seeds(seeds: np.ndarray) -> list[Match]:
     start, source_start, length = seeds.astype(np.int64).T
     # Diagonals are laid end to end on one line, so that one running maximum serves them all.
     place = (source_start - start) * 2**31 + start
-    order = np.argsort(place)
+    order = place.argsort(kind="stable")
     reach = np.maximum.accumulate((place + length)[order])
-    firsts = np.flatnonzero(np.append(True, place[order][1:] > reach[:-1]))
-    sizes = reach[np.append(firsts[1:], 0) - 1] - place[order[firsts]]
-    runs = np.column_stack([start[order[firsts]], source_start[order[firsts]], sizes])
-    return [Match(at, at + size, there, there + size) for at, there, size in runs.tolist()]
+    is_gap = place[order[1:]] > reach[:-1]
+    firsts = order[np.concatenate([[True], is_gap])]
+    sizes = reach[np.concatenate([is_gap, [True]])] - place[firsts]
+    at, there = start[firsts], source_start[firsts]
+    return list(map(Match, *(ends.tolist() for ends in (at, at + sizes, there, there + sizes))))
 
 
 def chain_anchors(anchors: Sequence[Match], gap_cost: float) -> list[list[Match]]:
@@ -172,23 +275,23 @@ def chain_anchors(anchors: Sequence[Match], gap_cost: float) -> list[list[Match]
     A chain scores its anchors' words less `gap_cost` for each skipped word. That cost splits into a
     term for either anchor, so the best predecessor is a prefix maximum over the source ends.
     """
-    source_ends = np.unique([anchor.source_end for anchor in anchors])
-    own_slot = np.searchsorted(source_ends, [a.source_end for a in anchors], "right").tolist()
-    last_slot = np.searchsorted(source_ends, [a.source_start for a in anchors], "right").tolist()
+    if len(anchors) == 1:
+        return [list(anchors)]
+    source_ends = sorted({anchor.source_end for anchor in anchors})
     tree = MaxTree(len(source_ends), (-np.inf, -1))
     scores, previous = {}, {}
-    ends = [(anchor.end, False, index) for index, anchor in enumerate(anchors)]
-    starts = [(anchor.start, True, index) for index, anchor in enumerate(anchors)]
-    for _, is_start, index in sorted(ends + starts):
-        anchor = anchors[index]
+    places = [anchor.end for anchor in anchors] + [anchor.start for anchor in anchors]
+    for event in sorted(range(len(places)), key=places.__getitem__):
+        is_start, index = divmod(event, len(anchors))
+        start, end, source_start, source_end, _ = anchors[index]
         if is_start:
-            best, before = tree.greatest(last_slot[index])
-            gain = best - gap_cost * (anchor.start + anchor.source_start)
-            scores[index] = anchor.n_words + max(gain, 0)
+            best, before = tree.greatest(bisect_right(source_ends, source_start))
+            gain = best - gap_cost * (start + source_start)
+            scores[index] = end - start + gain if gain > 0 else end - start
             previous[index] = before if gain > 0 else None
         else:
-            value = scores[index] + gap_cost * (anchor.end + anchor.source_end)
-            tree.store(own_slot[index], (value, index))
+            value = scores[index] + gap_cost * (end + source_end)
+            tree.store(bisect_right(source_ends, source_end), (value, index))
     chains = []
     for index in sorted(scores, key=scores.get, reverse=True):
         chain = []
@@ -201,75 +304,122 @@ def chain_anchors(anchors: Sequence[Match], gap_cost: float) -> list[list[Match]
 
 
 def _align(text, source, chain: list[Match], rules: PassageRules) -> Iterator[Match]:
-    """Close the gaps of a chain, cutting it where one is too costly, and extend every end."""
+    """Close the gaps of a chain, cutting it where one is too costly."""
     current, *later = chain
     for anchor in later:
         gaps = text[current.end : anchor.start], source[current.source_end : anchor.source_start]
         if max(map(len, gaps)) <= rules.max_gap:
-            n_edits = current.n_edits + _edit_distance(*gaps)
-            joined = current._replace(end=anchor.end, source_end=anchor.source_end, n_edits=n_edits)
-            if rules.score(joined.n_words, n_edits) >= 0:
+            cost = current.n_edits + _edit_distance(*map(bytes, gaps))
+            joined = Match(current.start, anchor.end, current.source_start, anchor.source_end, cost)
+            if rules.score(joined.n_words, cost) >= 0:
                 current = joined
                 continue
-        yield _extend(text, source, current, rules)
+        yield current
         current = anchor
-    yield _extend(text, source, current, rules)
-
-
-def _extend(text, source, match: Match, rules: PassageRules) -> Match:
-    ahead = _best_prefixes(text[match.end :], source[match.source_end :], rules)
-    behind = _best_prefixes(text[: match.start][::-1], source[: match.source_start][::-1], rules)
-    return Match(
-        match.start - behind[0],
-        match.end + ahead[0],
-        match.source_start - behind[1],
-        match.source_end + ahead[1],
-        match.n_edits + behind[2] + ahead[2],
-    )
-
-
-def _best_prefixes(a, b, rules: PassageRules) -> tuple[int, int, int]:
-    """How far `a` and `b` are worth aligning from their starts, and with how many edits."""
-    x = y = edits = 0
-    while _may_go_on(a[x:], b[y:], rules):
-        for cost, front in enumerate(islice(_wavefronts(a[x:], b[y:]), rules.max_idle_edits + 1)):
-            shorter, shift = max((min(far, far + shift), shift) for shift, far in front.items())
-            if shorter and rules.score(shorter, cost) >= 0:
-                x, y, edits = x + front[shift], y + front[shift] + shift, edits + cost
-                break
-        else:
+    yield current
+
+
+def _readings(words: np.ndarray, source: np.ndarray, rules: PassageRules) -> Iterator[_Reading]:
+    """Both directions, with runs as long as the equal words that pay for an edit."""
+    size = max(int(1 / (1 - rules.min_identity)) - 1, 1)
+
+    def hashed(text: np.ndarray) -> np.ndarray:
+        hashes = text[size - 1 :]
+        for offset in range(size - 1):
+            hashes = hashes * np.uint32(0x9E3779B1) + text[offset : offset + len(hashes)]
+        return hashes
+
+    a, b = hashed(words), hashed(source)
+    # Runs that only one text has get a byte that the other has nowhere.
+    ours = np.where(_may_occur(a, b), (a % 254).astype(np.uint8), np.uint8(254)).tobytes()
+    theirs = np.where(_may_occur(b, a), (b % 254).astype(np.uint8), np.uint8(255)).tobytes()
+    for step in (1, -1):
+        texts = (memoryview(text[::step].copy()) for text in (words, source))
+        yield _Reading(*texts, ours[::step], theirs[::step])
+
+
+def _extend(ahead: _Reading, behind: _Reading, match: Match, rules: PassageRules) -> Match | None:
+    """`match` with both ends extended, if that makes it long enough for a passage."""
+    n, m = len(ahead.text), len(ahead.source)
+    end, source_end, later = _best_ends(ahead, match.end, match.source_end, rules)
+    back, source_back, earlier = _best_ends(behind, n - match.start, m - match.source_start, rules)
+    if end - (n - back) < rules.min_words:
+        return None
+    return Match(n - back, end, m - source_back, source_end, earlier + match.n_edits + later)
+
+
+def _best_ends(reading: _Reading, x: int, y: int, rules: PassageRules) -> tuple[int, int, int]:
+    """Up to where the texts are worth aligning from `x` and `y`, and with how many edits."""
+    a, b, our_runs, their_runs = reading
+    edits, horizon = 0, rules.horizon
+    while x < len(a) and y < len(b):
+        if a[x] == b[y]:
+            n_equal = _equal_words(a, b, x, y)
+            x, y = x + n_equal, y + n_equal
+        # Edits pay off only if one of them is followed by a run of equal words, so look for one.
+        runs = our_runs[x : x + horizon]
+        if runs.translate(None, their_runs[y : y + horizon]) == runs:
+            break
+        step = _near_step(a[x : x + horizon].tobytes(), b[y : y + horizon].tobytes(), rules)
+        if not step:
             break
+        if min(step[:2]) + rules.max_idle_edits >= horizon:
+            step = _step(a[x:], b[y:], rules)
+        x, y, edits = x + step[0], y + step[1], edits + step[2]
     return x, y, edits
 
 
-def _may_go_on(a, b, rules: PassageRules) -> bool:
-    """Edits pay off only if one of them is followed by a run of equal words, so look for one."""
-    if a[:1] == b[:1]:
-        return bool(a)
-    words_per_edit = 1 / (1 - rules.min_identity)
-    horizon = int(rules.max_idle_edits * (words_per_edit + 1)) + 1
-    starts = range(max(int(words_per_edit) - 1, 1))
-    ours, theirs = (zip(*(text[n:horizon] for n in starts), strict=False) for text in (a, b))
-    return not set(ours).isdisjoint(theirs)
+def _equal_words(a, b, x: int, y: int) -> int:
+    """How many words are equal from `x` in `a` and `y` in `b` on."""
+    most = min(len(a) - x, len(b) - y)
+    for done in range(0, most, _STRIDE):
+        ours, theirs = a[x + done : x + done + _STRIDE], b[y + done : y + done + _STRIDE]
+        if bits := int.from_bytes(ours, "little") ^ int.from_bytes(theirs, "little"):
+            return min(done + ((bits & -bits).bit_length() - 1) // 32, most)
+    return most
+
+
+@lru_cache(_REMEMBERED)
+def _near_step(ours: bytes, theirs: bytes, rules: PassageRules) -> tuple[int, int, int] | None:
+    """`_step` for the words within the horizon. One that ends close to it may have been cut."""
+    return _step(_as_words(ours), _as_words(theirs), rules)
+
+
+def _step(a, b, rules: PassageRules) -> tuple[int, int, int] | None:
+    """The words of `a` and `b` that the fewest edits to pay off will align, and those edits."""
+    for cost, (least, front) in enumerate(islice(_wavefronts(a, b), rules.max_idle_edits + 1)):
+        if rules.score(max(front), cost) >= 0:
+            shorter, shift = max((min(far, far + by), by) for by, far in enumerate(front, least))
+            if shorter and rules.score(shorter, cost) >= 0:
+                return front[shift - least], front[shift - least] + shift, cost
+    return None
 
 
 def _among_enough_seeds(
     chosen: list[Match], anchors: list[Match], rules: PassageRules
 ) -> Iterator[Match]:
     """Those of the `chosen` anchors around which a passage would find its `min_seeds`."""
-    start, end, source_start, *_ = np.array(anchors).reshape(-1, len(Match._fields)).T
+    if not chosen:
+        return
+    start, end, source_start, *_ = map(np.array, zip(*anchors, strict=True))
     shifts, n_seeds = source_start - start, end - start - rules.seed_words + 1
-    for anchor in chosen:
-        near = (end > anchor.start - rules.reach) & (start < anchor.end + rules.reach)
-        near &= abs(shifts - anchor.source_start + anchor.start) <= rules.max_edits
-        if n_seeds[near].sum() >= rules.min_seeds:
-            yield anchor
+    for some in batched(chosen, _COMPARISONS_AT_ONCE // len(anchors) + 1):
+        first, last, there, *_ = map(np.array, zip(*some, strict=True))
+        found = last - first - rules.seed_words + 1
+        short = np.flatnonzero(found < rules.min_seeds)[:, None]
+        near = (end > first[short] - rules.reach) & (start < last[short] + rules.reach)
+        near &= abs(shifts - (there - first)[short]) <= rules.max_edits
+        found[short] = near @ n_seeds[:, None]
+        yield from compress(some, found >= rules.min_seeds)
 
 
-def _with_end_costs(
+def _with_best_passages(
     words: np.ndarray, source: np.ndarray, anchors: Iterator[Match], rules: PassageRules
-) -> Iterator[tuple[Match, np.ndarray]]:
-    """The anchors whose starts a passage might cross, each with its `_end_costs`."""
+) -> Iterator[tuple[Match, Match]]:
+    """The anchors whose starts a passage crosses, each with the best that ends within `reach`.
+
+    Anchors amid the same words share one alignment.
+    """
     side = rules.reach + rules.max_edits
 
     def around(text: np.ndarray, middles: np.ndarray, filler: int) -> np.ndarray:
@@ -277,37 +427,60 @@ def _with_end_costs(
         exists = (places >= 0) & (places < len(text))
         return np.where(exists, text.take(places, mode="clip"), np.int64(filler))
 
+    def context(text: np.ndarray, middle: int) -> tuple[int, bytes]:
+        return min(middle, side), text[max(middle - side, 0) : middle + side].tobytes()
+
     for some in batched(anchors, _ANCHORS_AT_ONCE):
-        at, _, there, *_ = np.array(some).T
+        contexts = [context(words, own.start) + context(source, own.source_start) for own in some]
+        distinct = dict(zip(contexts, some, strict=True))
+        at, _, there, *_ = map(np.array, zip(*distinct.values(), strict=True))
         costs = _end_costs(around(words, at, -1), around(source, there, -2), rules)
-        for index in np.flatnonzero(_may_cross(costs, rules)):
-            yield some[index], costs[:, :, index :: len(some)]
-
-
-def _best_passage_at(anchor: Match, end_costs: np.ndarray, rules: PassageRules) -> Match | None:
-    """The best of all passages through the start of `anchor` whose ends are within `reach`."""
-    at, there = anchor.start, anchor.source_start
-    ends = []
-    for costs in end_costs.T:
-        shift, far = np.nonzero(costs <= rules.max_edits)
-        ends.append(np.array([far, far + shift - rules.max_edits, costs[shift, far]]))
-    ahead, behind = (_worthiest(own, rules) for own in ends)
+        crossed = _may_cross(costs.min(axis=1), rules)
+        if not crossed.any():
+            continue
+        ends = _worthiest(costs.compress(np.tile(crossed, 2), axis=2), rules)
+        sides = zip(compress(distinct, crossed), ends, ends[len(ends) // 2 :], strict=False)
+        best = {key: _best_passage(ahead, behind, rules) for key, ahead, behind in sides}
+        for own, key in zip(some, contexts, strict=True):
+            if match := best.get(key):
+                middles = own.start, own.start, own.source_start, own.source_start, 0
+                yield own, Match(*map(add, match, middles))
+
+
+def _best_passage(ahead: np.ndarray, behind: np.ndarray, rules: PassageRules) -> Match | None:
+    """The best passage between ends `ahead` of a place and `behind` it, counted from there."""
     ours, theirs, n_edits = ahead[:, :, None] + behind[:, None]
     scores = np.where(ours < rules.min_words, -1, rules.score(np.maximum(ours, theirs), n_edits))
-    last, first = np.unravel_index(scores.argmax(), scores.shape)
+    last, first = divmod(scores.argmax(), scores.shape[1])
     if scores[last, first] < 0:
         return None
     on, back = ahead[:, last].tolist(), behind[:, first].tolist()
-    return Match(at - back[0], at + on[0], there - back[1], there + on[1], back[2] + on[2])
-
-
-def _worthiest(ends: np.ndarray, rules: PassageRules) -> np.ndarray:
-    """Of columns (our words, theirs, edits), the best by either length for each count of ours."""
-    kept = []
-    for n_words in ends[:2]:
-        order = np.argsort(-rules.score(n_words, ends[2]), kind="stable")
-        kept.append(order[np.unique(ends[0, order], return_index=True)[1]])
-    return ends[:, np.union1d(*kept)]
+    return Match(-back[0], on[0], -back[1], on[1], back[2] + on[2])
+
+
+def _worthiest(end_costs: np.ndarray, rules: PassageRules) -> list[np.ndarray]:
+    """Per row, columns (our words, theirs, edits): the best by either length per count of ours."""
+    row, ours = np.nonzero(end_costs.min(axis=1).T <= rules.max_edits)
+    costs = np.minimum(end_costs[ours, :, row], rules.max_edits + 1)
+    ranks, cells = _end_ranks(rules)
+    shifts = [costs.argmin(axis=1), ranks.take(cells[ours] + costs).argmax(axis=1)]
+    kept = np.zeros(end_costs.T.shape, bool)
+    kept[row, shifts, ours] = True
+    row, shift, ours = np.unravel_index(np.flatnonzero(kept), kept.shape)
+    ends = np.array([ours, ours + shift - rules.max_edits, end_costs[ours, shift, row]], np.int32)
+    return [ends[:, a:b] for a, b in pairwise(np.searchsorted(row, range(len(kept) + 1)))]
+
+
+@cache
+def _end_ranks(rules: PassageRules) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks of all scores by their words and edits, and where those of each end begin."""
+    theirs = np.arange(-rules.max_edits, rules.reach + rules.max_edits + 1)
+    scores = rules.score(theirs[:, None], np.arange(rules.max_edits + 2))
+    scores[:, -1] = -np.inf
+    ranks = np.unique(scores, return_inverse=True)[1].ravel()
+    cells = np.add.outer(np.arange(rules.reach + 1), np.arange(2 * rules.max_edits + 1))
+    number = np.min_scalar_type(scores.size)
+    return ranks.astype(number), (cells * scores.shape[1]).astype(number)
 
 
 def _end_costs(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> np.ndarray:
@@ -316,42 +489,71 @@ def _end_costs(ours: np.ndarray, theirs: np.ndarray, rules: PassageRules) -> np.
     The axes are our words, their words less ours plus `max_edits`, and the rows, first all read
     forwards and then all backwards. A row has `reach` + `max_edits` words on either side.
     """
-    band, middle = rules.max_edits, ours.shape[1] // 2
-    a, b = (np.vstack([x[:, middle:], x[:, middle - 1 :: -1]]).T.copy() for x in (ours, theirs))
-    b, width = np.pad(b, [(band, 0), (0, 0)]), 2 * band + 1
-    too_many = np.min_scalar_type(2 * width + rules.reach).type(band + 1)
-    costs = np.full((rules.reach + 1, width, a.shape[1]), too_many)
-    row, costs[0, band] = costs[0].copy(), 0
-    row[band:] = np.arange(band + 1)[:, None]
-    for done in range(rules.reach):
-        differ = (b[done : done + width] != a[done]).view(np.uint8)
-        skipped, row = row[1:] + 1, row + differ
-        np.maximum(row, differ * too_many, out=costs[done + 1])
-        np.minimum(row[:-1], skipped, out=row[:-1])
-        for step in (2**power for power in range(band.bit_length())):
-            np.minimum(row[step:], row[:-step] + step, out=row[step:])
-        if row.min(initial=too_many) > band:
+    a, b = _from_middles(ours, theirs, rules)
+    band, width = rules.max_edits, 2 * rules.max_edits + 1
+    number = np.min_scalar_type(2 * width + rules.reach).type
+    differ = (sliding_window_view(b, width, axis=0).swapaxes(1, 2) != a[:, None]).view(np.uint8)
+    # With this added to the costs, skipping their words is free, and so a running minimum.
+    slope = np.arange(width, dtype=number)[::-1, None].repeat(a.shape[1], axis=1)
+    costs = np.full((rules.reach + 1, width, a.shape[1]), number(band + width))
+    costs[0, band:] = band
+    skip = np.full_like(slope[1:], 2)
+    for done, (before, row) in enumerate(pairwise(costs)):
+        np.add(before, differ[done], out=row)
+        np.minimum(row[:-1], before[1:] + skip, out=row[:-1])
+        if a.shape[1] <= _FEW_ROWS:
+            np.minimum.accumulate(row, out=row)
+        else:
+            for step in (2**power for power in range(band.bit_length())):
+                row[step:] = np.minimum(row[step:], row[:-step])
+        if done % 8 == 0 and (row - slope > band).all():
             break
+    np.maximum(costs[:-1] - slope, differ * number(band + 1), out=costs[1:])
+    costs[0], costs[0, band] = band + 1, 0
     return costs
 
 
-def _edit_distance(a, b) -> int:
-    fronts = enumerate(_wavefronts(a, b))
-    return next(cost for cost, front in fronts if front.get(len(b) - len(a)) == len(a))
-
-
-def _wavefronts(a, b) -> Iterator[dict[int, int]]:
-    """For 0, 1, 2, ... edits: how far into `a` they reach, by how much further they are in `b`."""
-    front = {0: 0}
-    while True:
-        for shift, far in front.items():
-            limit = min(len(a), len(b) - shift)
-            while far < limit and a[far] == b[far + shift]:
-                far += 1
-            front[shift] = min(far, limit)
-        yield front
-        reach = front.get
-        front = {
-            shift: max(reach(shift, -1) + 1, reach(shift + 1, -1) + 1, reach(shift - 1, 0))
-            for shift in range(max(min(front) - 1, -len(a)), min(max(front) + 1, len(b)) + 1)
-        }
+def _from_middles(
+    ours: np.ndarray, theirs: np.ndarray, rules: PassageRules
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows as columns that read forwards, then backwards; theirs begin `max_edits` later."""
+    middle = ours.shape[1] // 2
+    a, b = (np.vstack([x[:, middle:], x[:, middle - 1 :: -1]]).T.copy() for x in (ours, theirs))
+    return a[: rules.reach], np.vstack([np.zeros((rules.max_edits, b.shape[1]), b.dtype), b])
+
+
+@lru_cache(_REMEMBERED)
+def _edit_distance(ours: bytes, theirs: bytes) -> int:
+    a, b = _as_words(ours), _as_words(theirs)
+    if set(a).isdisjoint(b):
+        return max(len(a), len(b))
+    shift = len(b) - len(a)
+    fronts = islice(enumerate(_wavefronts(a, b)), abs(shift), None)
+    return next(cost for cost, (least, front) in fronts if front[shift - least] == len(a))
+
+
+def _as_words(words: bytes) -> memoryview:
+    return memoryview(words).cast("I")
+
+
+def _wavefronts(a, b) -> Iterator[tuple[int, list[int]]]:
+    """For 0, 1, 2, ... edits: how far into `a` they reach, by how much further they are in `b`.
+
+    Each list comes with the least of those shifts, to which its first entry belongs.
+    """
+    n_ours, n_theirs, least, front = len(a), len(b), 0, [-1]
+    for cost in count():
+        shifts = range(max(-cost, -n_ours), min(cost, n_theirs) + 1)
+        before = iter([-1, -1, *front, -1, -1][shifts.start - least + 1 :])
+        less, same, least, front = next(before), next(before), shifts.start, []
+        for shift, more in zip(shifts, before, strict=False):
+            far = same + 1 if same > more else more + 1
+            far = less if less > far else far
+            limit = n_ours if n_ours + shift < n_theirs else n_theirs - shift
+            if far >= limit:
+                far = limit
+            elif a[far] == b[far + shift]:
+                far += _equal_words(a, b, far, far + shift)
+            front.append(far)
+            less, same = same, more
+        yield least, front

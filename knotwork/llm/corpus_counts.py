@@ -24,7 +24,7 @@ from knotwork.functions.columns import ascending
 from knotwork.llm.batches import Batches, bounds_of, cut_bytes, map_batches, raw_bytes, slices
 from knotwork.llm.documents import SEPARATORS, doc_id, or_empty
 from knotwork.plans.partitions import task_count
-from knotwork.plans.ranking import first_per
+from knotwork.plans.ranking import first_per, number_rows
 from knotwork.plans.staging import staged
 
 _IN_WORD = np.array([not re.match(f"[{SEPARATORS}]", chr(byte)) for byte in range(256)])
@@ -33,7 +33,7 @@ _IN_WORD = np.array([not re.match(f"[{SEPARATORS}]", chr(byte)) for byte in rang
 _TEXT_BYTES = 256
 
 _TEXTS = pa.schema({"text_id": pa.binary(), "doc_id": pa.int64(), "words": pa.binary()})
-_TOTALS = pa.schema({"block": pa.int64(), "range": pa.int64(), "counts": pa.binary()})
+_TOTALS = pa.schema({"block": pa.int64(), "range": pa.int64(), "values": pa.binary()})
 _REQUESTS = _TOTALS.append(pa.field("keys", pa.binary()))
 
 
@@ -69,12 +69,19 @@ class Corpus:
         copies_together = rows.sortWithinPartitions(*ascending("text_id", "doc_id"))
         blocks = (
             map_batches(copies_together, _distinct_word_lists, _TEXTS)
-            .withColumn("block", F.pmod(F.xxhash64("text_id"), F.lit(n_blocks)))
+            .withColumn("block", _block(n_blocks))
             .repartition(task_count(docs.sparkSession), "block")
         )
         texts = first_per(blocks, ["block", "text_id"], ascending("doc_id"))
         return cls(members.drop("bytes"), texts, n_blocks)
 
+    def numbered(self) -> DataFrame:
+        """The `texts` with a `number` that counts from 0 in the order of `doc_id` and `text_id`."""
+        firsts = self.members.groupBy("text_id").agg(F.min("doc_id").alias("doc_id"))
+        numbers = number_rows(firsts, ascending("doc_id", "text_id"), "number", 0).drop("doc_id")
+        in_blocks = numbers.withColumn("block", _block(self.n_blocks))
+        return self.texts.join(in_blocks, ["block", "text_id"], "left")
+
     def describe(
         self,
         features: Callable[[np.ndarray], Features],
@@ -86,36 +93,50 @@ class Corpus:
         `features` gets a text's words. `summary` gets them too, with those features and the
         number of times that each key was listed by all texts together.
         """
-        n_ranges = self.n_blocks
         schema = pa.schema({"text_id": pa.binary(), "doc_id": pa.int64(), **fields})
 
-        def ask(block: pa.Table) -> pa.Table:
+        def ask(block: pa.Table) -> Features:
             listed = np.concatenate([features(words).keys for words in _word_lists(block)])
-            keys, counts = np.unique(listed, return_counts=True)
-            ranges, starts = np.unique((keys >> 32) * n_ranges >> 32, return_index=True)
-            bounds = np.append(starts, len(keys))
-            sender = pa.repeat(block["block"][0], len(ranges))
-            packed = [cut_bytes(counts, bounds), cut_bytes(keys, bounds)]
-            return pa.table([sender, ranges, *packed], schema=_REQUESTS)
-
-        def finish(block: pa.Table, replies: pa.Table) -> pa.Table:
+            return Features(*np.unique(listed, return_counts=True))
+
+        def finish(block: pa.Table, totals: np.ndarray) -> pa.Table:
             word_lists = _word_lists(block)
             found = [features(words) for words in word_lists]
             _, places = np.unique(np.concatenate([own.keys for own in found]), return_inverse=True)
-            totals = _unpack(replies.sort_by("range")["counts"], np.int64)[0][places]
-            counts = np.split(totals, bounds_of([len(own.keys) for own in found])[1:-1])
+            counts = np.split(totals[places], bounds_of([len(own.keys) for own in found])[1:-1])
             names = block.select(["text_id", "doc_id"]).to_pylist()
             rows = zip(names, map(summary, word_lists, found, counts), strict=True)
             return pa.Table.from_pylist([name | row for name, row in rows if row], schema)
 
-        requests = self.texts.groupBy("block").applyInArrow(ask, from_arrow_schema(_REQUESTS))
-        replies = (
-            requests.repartition(task_count(requests.sparkSession), "range")
-            .groupBy("range")
-            .applyInArrow(_add_up, from_arrow_schema(_TOTALS))
-        )
-        paired = self.texts.groupBy("block").cogroup(replies.groupBy("block"))
-        return paired.applyInArrow(finish, from_arrow_schema(schema))
+        return _exchange(self.texts, self.n_blocks, ask, np.add, finish, schema, 2**63 - 1)
+
+
+def combine_by_key(
+    blocks: DataFrame,
+    n_blocks: int,
+    features: Callable[[pa.Table], Features],
+    combine: np.ufunc,
+    summary: Callable[[pa.Table, Features, np.ndarray], pa.Table],
+    schema: pa.Schema,
+    most: int,
+) -> DataFrame:
+    """The rows that `summary` returns for each `block` of `blocks`, which is partitioned by it.
+
+    `summary` gets a block, its `features`, and for each of them what `combine`, such as a sum or a
+    minimum, makes of its key's values in all blocks. Values are not negative. A result over `most`
+    is given as `most`, and travels in no more bytes than that needs.
+    """
+
+    def ask(block: pa.Table) -> Features:
+        keys, values = features(block)
+        order, is_new = _sorted_hashes(keys)
+        return Features(keys[order[is_new]], combine.reduceat(values[order], is_new.nonzero()[0]))
+
+    def finish(block: pa.Table, totals: np.ndarray) -> pa.Table:
+        own = features(block)
+        return summary(block, own, _spread(totals, *_sorted_hashes(own.keys)))
+
+    return _exchange(blocks, n_blocks, ask, combine, finish, schema, most)
 
 
 def text_id() -> Column:
@@ -156,6 +177,16 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def unpack(binaries: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that `binaries` hold, end to end, and each binary's bounds among them."""
+    data, bounds = raw_bytes(binaries.combine_chunks())
+    return data.view(dtype), bounds // np.dtype(dtype).itemsize
+
+
+def _block(n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64("text_id"), F.lit(n_blocks))
+
+
 def _distinct_word_lists(batches: Batches) -> Batches:
     """Hash the first of each run of equal texts, so that a task sends no copy to the shuffle."""
     previous = pa.array([b""])
@@ -168,18 +199,80 @@ def _distinct_word_lists(batches: Batches) -> Batches:
 
 
 def _word_lists(block: pa.Table) -> list[np.ndarray]:
-    words, bounds = _unpack(block["words"], np.uint32)
+    words, bounds = unpack(block["words"], np.uint32)
     return np.split(words, bounds[1:-1])
 
 
-def _unpack(binaries: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    data, bounds = raw_bytes(binaries.combine_chunks())
-    return data.view(dtype), bounds // np.dtype(dtype).itemsize
-
-
-def _add_up(requests: pa.Table) -> pa.Table:
-    keys, bounds = _unpack(requests["keys"], np.uint64)
-    _, places = np.unique(keys, return_inverse=True)
-    totals = np.bincount(places, _unpack(requests["counts"], np.int64)[0]).astype(np.int64)
-    columns = [requests["block"], requests["range"], cut_bytes(totals[places], bounds)]
-    return pa.table(columns, schema=_TOTALS)
+def _exchange(
+    blocks: DataFrame,
+    n_ranges: int,
+    ask: Callable[[pa.Table], Features],
+    combine: np.ufunc,
+    finish: Callable[[pa.Table, np.ndarray], pa.Table],
+    schema: pa.Schema,
+    most: int,
+) -> DataFrame:
+    """Each block sends the ascending keys of `ask`, and `finish` gets their combined values."""
+    width = math.ceil(most.bit_length() / 8)
+
+    def packed(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+        digits = np.minimum(values, most).astype("<i8").view(np.uint8).reshape(-1, 8)
+        return cut_bytes(digits[:, :width].flatten(), bounds * width)
+
+    def values_of(messages: pa.Table) -> np.ndarray:
+        digits = unpack(messages["values"], np.uint8)[0].reshape(-1, width)
+        whole = np.zeros((len(digits), 8), np.uint8)
+        whole[:, :width] = digits
+        return whole.view("<i8").ravel()
+
+    def send(block: pa.Table) -> pa.Table:
+        keys, values = ask(block)
+        ranges, starts = np.unique((keys >> 32) * n_ranges >> 32, return_index=True)
+        bounds = np.append(starts, len(keys))
+        sender = pa.repeat(block["block"][0], len(ranges))
+        columns = [sender, ranges, packed(values, bounds), cut_bytes(keys, bounds)]
+        return pa.table(columns, schema=_REQUESTS)
+
+    def answer(requests: pa.Table) -> pa.Table:
+        keys, bounds = unpack(requests["keys"], np.uint64)
+        order, is_new = _sorted_hashes(keys)
+        totals = combine.reduceat(values_of(requests)[order], is_new.nonzero()[0])
+        values = packed(_spread(totals, order, is_new), bounds)
+        columns = [requests["block"], requests["range"], values]
+        return pa.table(columns, schema=_TOTALS)
+
+    def receive(block: pa.Table, replies: pa.Table) -> pa.Table:
+        return finish(block, values_of(replies.sort_by("range")))
+
+    requests = blocks.groupBy("block").applyInArrow(send, from_arrow_schema(_REQUESTS))
+    replies = (
+        requests.repartition(task_count(requests.sparkSession), "range")
+        .groupBy("range")
+        .applyInArrow(answer, from_arrow_schema(_TOTALS))
+    )
+    paired = blocks.groupBy("block").cogroup(replies.groupBy("block"))
+    return paired.applyInArrow(receive, from_arrow_schema(schema))
+
+
+def _sorted_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of uint64 hashes, and in that order whether each differs from the one before.
+
+    Sorting values is much faster than sorting positions. So the positions ride in the low bits,
+    which leaves next to nothing out of order for the exact sort.
+    """
+    bits = len(keys).bit_length()
+    tagged = np.sort(keys >> bits << bits | np.arange(len(keys), dtype=np.uint64))
+    order = tagged.view(np.int64) & 2**bits - 1
+    in_order, is_new = keys[order], np.ones(len(keys), bool)
+    if (in_order[1:] < in_order[:-1]).any():
+        order = order[in_order.argsort(kind="stable")]
+        in_order = keys[order]
+    is_new[1:] = in_order[1:] != in_order[:-1]
+    return order, is_new
+
+
+def _spread(totals: np.ndarray, order: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    """The `totals` of the distinct `_sorted_hashes`, for each of the hashes as they were listed."""
+    spread = np.empty(len(order), totals.dtype)
+    spread[order] = totals[np.cumsum(is_new) - 1]
+    return spread

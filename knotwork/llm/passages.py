@@ -12,34 +12,23 @@ well apart are joined to their own first holder, whatever the words between them
 """
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.batches import Batches, map_batches, raw_bytes, rows_to_batches
+from knotwork.llm.anchors import LANDMARK_WORDS, PAIR, SEED, SEEDS, SeededTexts, find_anchors
+from knotwork.llm.batches import Batches, cut_bytes, map_batches, raw_bytes, rows_to_batches, slices
 from knotwork.llm.chaining import Match, PassageRules, find_matches, may_be_passages
-from knotwork.llm.corpus_counts import Corpus, Features, gram_hashes, text_id
+from knotwork.llm.corpus_counts import Corpus, gram_hashes, text_id
 from knotwork.llm.documents import SEPARATORS, doc_id, matches, rows_with_text, whole_row, without
-from knotwork.plans.joins import attach, skew_join
-from knotwork.plans.staging import discard, staged
-
-_SEEDED_FIELDS = {
-    "n_words": pa.int64(),
-    "words": pa.binary(),
-    "sketch": pa.binary(),
-    "seed": pa.list_(pa.int64()),
-    "place": pa.list_(pa.int32()),
-    "length": pa.list_(pa.int32()),
-    "is_common": pa.list_(pa.bool_()),
-}
-_PAIR = ["text_id", "source_id"]
-_SEED = ["place", "source_place", "length"]
-_PROBES = pa.schema(dict.fromkeys(_PAIR, pa.binary()) | dict.fromkeys(_SEED, pa.int32()))
+from knotwork.plans.joins import attach, skew_join, union_all
+from knotwork.plans.staging import discard, staged, union_staged
+
+_SKETCHES = pa.schema({"id": pa.int64(), "sketch": pa.binary()})
 _PROBES_AT_ONCE = 1000
-_LANDMARK_WORDS = 8
 _PASSAGES = pa.schema(
     {
         "text_id": pa.binary(),
@@ -63,21 +52,18 @@ def find_passages(docs: DataFrame, rules: PassageRules = PassageRules()) -> Data
     no rows.
     """
     corpus = Corpus.of(docs)
-    texts = staged(corpus.describe(partial(_seeds, rules), partial(_shared, rules), _SEEDED_FIELDS))
+    texts = SeededTexts.of(corpus, rules)
 
     def align(batches: Batches) -> Batches:
-        arrived = (pair for batch in batches for pair in batch.to_struct_array())
-        found = (row for pair in arrived for row in _aligned(pair, rules))
+        found = (row for batch in batches for row in _aligned(batch, rules))
         return rows_to_batches(found, _PASSAGES)
 
-    words = texts.where("words IS NOT NULL").selectExpr("text_id AS id", "doc_id", "words")
-    anchors = staged(_anchors(texts))
-    bridges = staged(_bridges(anchors, rules))
-    candidates = anchors.where("text_id != source_id").select(*bridges.columns).union(bridges)
-    promising = staged(_promising(candidates, texts, rules))
-    discard(anchors, bridges)
-    pairs = attach(promising, words, "source_id", "text_id")
-    originals = texts.selectExpr("text_id", "doc_id AS original", "n_words")
+    words = texts.table.selectExpr("number AS id", "text_id AS digest", "doc_id", "words")
+    anchors = find_anchors(texts, rules)
+    promising = _promising(union_all(anchors).select(*PAIR, *SEED, "has_few"), texts, rules)
+    discard(*anchors)
+    pairs = attach(promising, words, "source", "text")
+    originals = texts.table.selectExpr("text_id", "doc_id AS original", "n_words")
     copies = (
         skew_join(corpus.members.distinct(), originals, "text_id")
         .where("NOT doc_id <=> original")
@@ -105,118 +91,32 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return rows_with_text(skew_join(rows, cuts, "key", "left"), cleaned)
 
 
-def _seeds(rules: PassageRules, words: np.ndarray) -> Features:
-    """The hashes and places of a text's seeds."""
-    if len(words) < rules.min_words:
-        return Features(np.empty(0, np.uint64), np.empty(0, np.int64))
-    hashes = gram_hashes(words, rules.seed_words)
-    return Features(hashes, np.arange(len(hashes)))
-
-
-def _shared(rules: PassageRules, words: np.ndarray, seeds: Features, counts: np.ndarray) -> dict:
-    """The seeds of a text that may belong to a repeated passage, and its words if there are any."""
-    if len(words) < rules.min_words:
-        return {}
-    keys, places = seeds.keys[counts > 1], seeds.values[counts > 1]
-    if not len(places):
-        return {"n_words": len(words)}
-    stretches = _common_stretches(seeds.values[counts <= 2], len(words), rules)
-    long_keys = gram_hashes(words, rules.min_words)[stretches] if len(stretches) else keys[:0]
-    return {
-        "n_words": len(words),
-        "words": words.tobytes(),
-        "sketch": (words % 254).astype(np.uint8).tobytes(),
-        "seed": np.append(keys, long_keys).view(np.int64),
-        "place": np.append(places, stretches),
-        "length": np.repeat([rules.seed_words, rules.min_words], [len(places), len(stretches)]),
-        "is_common": np.append(counts[counts > 1] > 2, np.zeros(len(stretches), bool)),
-    }
-
-
-def _common_stretches(rare_places: np.ndarray, n_words: int, rules: PassageRules) -> np.ndarray:
-    """The starts of the stretches of `min_words` without a rare seed."""
-    starts = np.arange(n_words - rules.min_words + 1)
-    last = starts + rules.min_words - rules.seed_words
-    n_rare = np.searchsorted(rare_places, last, "right") - np.searchsorted(rare_places, starts)
-    return starts[n_rare == 0]
+def _promising(anchors: DataFrame, texts: SeededTexts, rules: PassageRules) -> DataFrame:
+    """Stage the pairs of texts that might share a passage, with the `seeds` that might be in it.
 
-
-def _anchors(texts: DataFrame) -> DataFrame:
-    """Per `text_id` and first holder `source_id`, maybe itself, their `seeds` and `landmarks`.
-
-    There are at most two seeds for each word of the text. A landmark stands for the common seeds
-    that first occur in one `tile` of the source and lie `shift` words further on in the text.
+    Most pairs with few seeds share only a phrase. To tell, it is enough to send a byte for each
+    word around a run of seeds: equal words have equal bytes, so those never need more edits.
     """
-    listed = F.arrays_zip("seed", "place", "length", "is_common")
-    seeds = texts.select("text_id", "doc_id", F.inline(listed))
-    tile = f"source_place - source_place % {_LANDMARK_WORDS}"
-    landmark = F.expr(f"struct({tile} AS tile, place - source_place AS shift)")
-    return (
-        _with_first_holder(seeds, "place")
-        .where("NOT (text_id <=> source_id AND place <=> source_place)")
-        .groupBy(*_PAIR, "doc_id")
-        .agg(
-            F.collect_list(F.struct(*_SEED)).alias("seeds"),
-            F.collect_set(F.when(F.col("is_common"), landmark)).alias("landmarks"),
-        )
-    )
+    sketches = staged(map_batches(texts.table.select("number", "words"), _sketches, _SKETCHES))
+    probes = anchors.where("has_few").drop("has_few")
+    n_passes = texts.n_passes(probes.count() * 2 * (rules.reach + rules.max_edits))
+    turn = F.pmod(F.xxhash64("source", "source_place"), F.lit(n_passes))
+    passed = [staged(_screened(probes.where(turn == n), sketches, rules)) for n in range(n_passes)]
+    kept = anchors.where("NOT has_few").drop("has_few").union(union_staged(passed))
+    pairs = staged(kept.groupBy(*PAIR).agg(F.collect_list(F.struct(*SEED)).alias("seeds")))
+    discard(sketches, *passed)
+    return pairs
 
 
-def _bridges(anchors: DataFrame, rules: PassageRules) -> DataFrame:
-    """Per `text_id` and the first `source_id` to repeat two of its landmarks, where those lie.
+def _sketches(batches: Batches) -> Batches:
+    for batch in slices(batches, "words"):
+        data, bounds = raw_bytes(batch["words"])
+        sketches = cut_bytes((data.view(np.uint32) % 254).astype(np.uint8), bounds // 4)
+        yield pa.record_batch([batch["number"], sketches], schema=_SKETCHES)
 
-    An excerpt lacks one of two distant landmarks, and an edit removes a landmark only if it
-    destroys all of its seeds. The `seeds` given here are places to align from, and may be edited.
-    """
-    marks = anchors.select(*_PAIR, "doc_id", F.inline("landmarks")).selectExpr(
-        "text_id", "doc_id", "tile + shift AS place", "xxhash64(source_id, tile) AS name"
-    )
-    # A periodic text repeats a landmark at every word; once for each of its own tiles is enough.
-    marked = (
-        marks.groupBy("text_id", "doc_id", "name", F.expr(f"place div {_LANDMARK_WORDS}"))
-        .agg(F.min("place").alias("place"))
-        .groupBy("text_id", "doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "name"))).alias("marks"))
-    )
-    least, most = rules.min_words // 3, int(rules.min_words / rules.min_identity) + _LANDMARK_WORDS
-    # A word has at most one landmark, which begins less than a tile before it.
-    following = f"slice(marks, n + 2, {most + _LANDMARK_WORDS})"
-    partners = f"filter({following}, b -> b.place - a.place BETWEEN {least} AND {most})"
-    key = "struct(xxhash64(a.name, b.name) AS seed, a.place AS near, b.place AS far)"
-    listed = f"flatten(transform(marks, (a, n) -> transform({partners}, b -> {key})))"
-    keys = marked.selectExpr("text_id", "doc_id", f"inline({listed})")
-    return (
-        _with_first_holder(keys, "near", "far")
-        .where("NOT text_id <=> source_id")
-        .selectExpr(*_PAIR, "stack(2, near, source_near, far, source_far) AS (ours, theirs)")
-        .selectExpr(
-            *_PAIR,
-            "ours - least(ours, theirs, 0) AS place",
-            "theirs - least(ours, theirs, 0) AS source_place",
-            f"{rules.seed_words} AS length",
-        )
-        .groupBy(*_PAIR)
-        .agg(F.collect_set(F.struct(*_SEED)).alias("seeds"))
-    )
 
-
-def _with_first_holder(seeds: DataFrame, *facts: str) -> DataFrame:
-    """Add the `source_id` of each `seed`'s first occurrence, and its `facts` as `source_...`."""
-    occurrence = F.struct(F.isnull("doc_id"), "doc_id", F.col("text_id").alias("id"), *facts)
-    firsts = (
-        seeds.groupBy("seed")
-        .agg(F.min(occurrence).alias("first"))
-        .selectExpr("seed", *(f"first.{name} AS source_{name}" for name in ("id", *facts)))
-    )
-    return skew_join(seeds, firsts, "seed", "left")
-
-
-def _promising(anchors: DataFrame, texts: DataFrame, rules: PassageRules) -> DataFrame:
-    """The pairs of texts that might share a passage, with the `seeds` that might be in it.
-
-    Most pairs with few seeds share only a phrase. To tell, it is enough to send a byte for each
-    word around a run of seeds: equal words have equal bytes, so those never need more edits.
-    """
+def _screened(probes: DataFrame, sketches: DataFrame, rules: PassageRules) -> DataFrame:
+    """Those of the seeds in `probes` that a passage might cross, going by the texts' `sketches`."""
 
     def screen(batches: Batches) -> Batches:
         for batch in batches:
@@ -224,37 +124,31 @@ def _promising(anchors: DataFrame, texts: DataFrame, rules: PassageRules) -> Dat
                 some = batch.slice(start, _PROBES_AT_ONCE)
                 sides = (raw_bytes(some[name])[0] for name in ("text_sketch", "source_sketch"))
                 kept = may_be_passages(*(side.reshape(len(some), -1) for side in sides), rules)
-                yield some.select(_PROBES.names).filter(kept).cast(_PROBES)
+                yield some.select(SEEDS.names).filter(kept).cast(SEEDS)
 
-    has_few = F.size("seeds") < rules.min_words
-    moved = "struct(s.place + 1 AS place, s.source_place + 1 AS source_place, s.length AS length)"
-    run_starts = f"array_except(seeds, transform(seeds, s -> {moved}))"
-    probes = anchors.where(has_few).selectExpr(*_PAIR, f"inline({run_starts})")
-    sketches = texts.where("sketch IS NOT NULL").selectExpr("text_id AS id", "sketch")
     n = rules.reach + rules.max_edits
     # Beyond their ends, the texts are filled with two bytes that no word has.
     for side, at, filler in (("source", "source_place", "x'fe'"), ("text", "place", "x'ff'")):
         behind = f"substr({side}_sketch, greatest({at} - {n}, 0) + 1, least({at}, {n}))"
         ahead = f"substr({side}_sketch, {at} + 1, {n})"
         around = F.expr(f"concat(lpad({behind}, {n}, {filler}), rpad({ahead}, {n}, {filler}))")
-        probes = attach(probes, sketches, f"{side}_id").withColumn(f"{side}_sketch", around)
-    passed = map_batches(probes, screen, _PROBES).select(*_PAIR, F.array(F.struct(*_SEED)))
-    kept = anchors.where(~has_few).select(*_PAIR, "seeds").union(passed)
-    return kept.groupBy(*_PAIR).agg(F.flatten(F.collect_list("seeds")).alias("seeds"))
-
-
-def _aligned(pair: pa.StructScalar, rules: PassageRules) -> Iterator[dict]:
-    words = np.frombuffer(pair["text_words"].as_py(), np.uint32)
-    source = np.frombuffer(pair["source_words"].as_py(), np.uint32)
-    names = {
-        "text_id": pair["text_id"].as_py(),
-        "doc_id": pair["text_doc_id"].as_py(),
-        "source_doc_id": pair["source_doc_id"].as_py(),
-    }
-    known = np.column_stack(pair["seeds"].values.flatten())
-    seeds = _seeds_between(words, source, known, rules.seed_words)
-    found = find_matches(words, source, seeds, rules) if len(seeds) else ()
-    return (names | match._asdict() for match in found)
+        probes = attach(probes, sketches, side).withColumn(f"{side}_sketch", around)
+    return map_batches(probes, screen, SEEDS)
+
+
+def _aligned(pairs: pa.RecordBatch, rules: PassageRules) -> Iterator[dict]:
+    def word_lists(side: str) -> list[np.ndarray]:
+        data, bounds = raw_bytes(pairs[f"{side}_words"])
+        return np.split(data.view(np.uint32), bounds[1:-1] // 4)
+
+    ids = pairs.select(["text_digest", "text_doc_id", "source_doc_id"])
+    names = ids.rename_columns(["text_id", "doc_id", "source_doc_id"]).to_pylist()
+    listed = np.column_stack([field.to_numpy() for field in pairs["seeds"].flatten().flatten()])
+    lists = np.split(listed, pairs["seeds"].value_lengths().to_numpy().cumsum())
+    for name, known, words, source in zip(names, lists, *map(word_lists, PAIR), strict=False):
+        seeds = _seeds_between(words, source, known, rules.seed_words)
+        found = find_matches(words, source, seeds, rules) if len(seeds) else ()
+        yield from (name | match._asdict() for match in found)
 
 
 def _seeds_between(
@@ -264,16 +158,19 @@ def _seeds_between(
 
     One that does not hold is a landmark's edited start, and gives way to the rest of its tile.
     """
-    ours, theirs = gram_hashes(words, length), gram_hashes(source, length)
+    hashes = gram_hashes(np.concatenate([words, source]), length)
+    ours, theirs = hashes[: len(words) - length + 1], hashes[len(words) :]
 
     def holds(seeds: np.ndarray) -> np.ndarray:
         at, there, _ = seeds.T
         equal = ours.take(at, mode="clip") == theirs.take(there, mode="clip")
         return equal & (at < len(ours)) & (there < len(theirs))
 
-    distinct, firsts = np.unique(theirs, return_index=True)
-    nearest = firsts.take(np.searchsorted(distinct, ours), mode="clip")
-    listed = np.column_stack([np.arange(len(ours)), nearest, np.full(len(ours), length)])
-    tiles = known[~holds(known), None] + np.outer(range(_LANDMARK_WORDS), [1, 1, 0])
-    seeds = np.vstack([known, listed, tiles.reshape(-1, 3)])
-    return seeds[holds(seeds)]
+    firsts = pc.index_in(pa.array(ours), pa.array(theirs)).to_numpy(zero_copy_only=False)
+    shared, holding = (firsts >= 0).nonzero()[0], holds(known)
+    listed = np.full((len(shared), 3), length)
+    listed[:, 0], listed[:, 1] = shared, firsts[shared]
+    if not holding.all():
+        tiles = (known[~holding, None] + np.outer(range(LANDMARK_WORDS), [1, 1, 0])).reshape(-1, 3)
+        known = np.concatenate([known[holding], tiles[holds(tiles)]])
+    return np.concatenate([known, listed])
