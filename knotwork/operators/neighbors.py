@@ -10,7 +10,7 @@ followed twice under 'both', and a far end with several rows repeats the edge fo
 
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.columns import any_of, ascending
@@ -72,15 +72,24 @@ def neighborhood(
     A response is cut into pieces of `piece_size` neighbors, ascending by id and numbered from 0,
     so that a hub's fits in rows too. One without neighbors is a piece 0 with two empty lists.
     """
+
+    def with_ends(edge: Column) -> Column:
+        source, target = _stored_ends(graph.edges, edge["outgoing"], F.col("seed_id"), F.col("id"))
+        return edge.withField("source", source).withField("target", target).dropFields("outgoing")
+
+    # An edge's ends are the seed and the neighbor, so they are left out until the joins are done.
+    edge = F.struct(*edge_fields("edge_id"), F.expr("side = 'out' AS outgoing"))
     reached = (
         neighbors(graph, seeds, direction)
         .groupBy(*_RESPONSE, F.col("neighbor_id").alias("id"))
-        .agg(F.collect_list(F.struct(*edge_fields("edge_id"))).alias("edges"))
+        .agg(F.collect_list(edge.dropFields("source", "target")).alias("edges"))
+    )
+    placed = number_within(reached, _RESPONSE, ascending("id"), "rank").selectExpr(
+        *_RESPONSE, f"(rank - 1) div {piece_size:d} AS piece", "id", "edges"
     )
-    ranked = number_within(reached, _RESPONSE, ascending("id"), "rank")
-    records = _packed_records(graph.nodes, ranked).select("id", F.struct("*").alias("node"))
-    entries = skew_join(ranked, records, "id", "left").selectExpr(
-        *_RESPONSE, f"(rank - 1) div {piece_size:d} AS piece", "node", "edges"
+    records = _packed_records(graph.nodes, placed).select("id", F.struct("*").alias("node"))
+    entries = skew_join(placed, records, "id", "left").select(
+        *_RESPONSE, "piece", "node", F.transform("edges", with_ends).alias("edges")
     )
     first_pieces = _responses(graph, seeds, direction).selectExpr("*", "0L AS piece")
     return (
@@ -159,7 +168,21 @@ def followed_edges(graph: Graph, seeds: Seeds, direction: str = "both") -> DataF
     """The `incidences` that the seeds ask for, each with the `direction` that asked."""
     edges = graph.edges
     if isinstance(seeds, DataFrame):
-        steps = skew_join(incidences(edges), _responses(graph, seeds, direction), "seed_id")
+        # Every edge is shuffled from both ends, so these rows hold each of its ids only once.
+        ends = incidences(edges).selectExpr(
+            "edge_id", "seed_id", "neighbor_id", "side = 'out' AS outgoing", "edge_type"
+        )
+        source, target = _stored_ends(edges, *map(F.col, ("outgoing", "seed_id", "neighbor_id")))
+        steps = skew_join(ends, _responses(graph, seeds, direction), "seed_id").select(
+            "edge_id",
+            "edge_type",
+            source.alias("source_id"),
+            target.alias("target_id"),
+            F.expr("if(outgoing, 'out', 'in') AS side"),
+            "seed_id",
+            "neighbor_id",
+            "direction",
+        )
         return steps.where("direction IN (side, 'both')")
     is_seed = F.col("seed_id").isNotNull()
     if seeds is not EVERY_NODE:
@@ -192,6 +215,16 @@ def far_end_types(nodes: DataFrame) -> DataFrame:
     )
 
 
+def _stored_ends(
+    edges: DataFrame, outgoing: Column, seed: Column, neighbor: Column
+) -> tuple[Column, Column]:
+    """The source and the target of a followed edge, in the types that `edges` has for them."""
+    return (
+        F.when(outgoing, seed).otherwise(neighbor).cast(edges.schema["source_id"].dataType),
+        F.when(outgoing, neighbor).otherwise(seed).cast(edges.schema["target_id"].dataType),
+    )
+
+
 def _far_nodes(graph: Graph, seeds: Seeds, steps: DataFrame) -> DataFrame:
     """The nodes to join `steps` to. For one ordinary seed, only its neighbors' row groups."""
     if isinstance(seeds, DataFrame) or seeds is EVERY_NODE:

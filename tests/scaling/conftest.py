@@ -1,4 +1,7 @@
+import re
+
 import pytest
+from pyspark.sql import DataFrame
 
 from knotwork.plans import partitions
 from knotwork.session import default_setting
@@ -16,3 +19,17 @@ def large_star(spark, monkeypatch):
             spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"
         ):
             yield graph_of(spark, [(0, client) for client in range(1, 2001)])
+
+
+@pytest.fixture
+def shuffled_columns(spark, capsys):
+    """The column names in each shuffle of a result, when no table is small enough to broadcast."""
+
+    def of(result: DataFrame) -> list[set[str]]:
+        result.explain("formatted")
+        inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+        assert inputs
+        return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+    with default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield of
