@@ -7,7 +7,7 @@ from knotwork.graph import Graph
 from knotwork.operators.lookup import node_labels, with_names
 from knotwork.operators.search import Criteria, meets
 from knotwork.operators.topology import SimpleGraph, adjacency_of, links_of_type, pair_ends
-from knotwork.plans.joins import attach, skew_join
+from knotwork.plans.joins import among, attach, skew_join
 from knotwork.plans.staging import staged
 from knotwork.vocabulary import OFFICER_OF, REGISTERED_ADDRESS
 
@@ -70,6 +70,8 @@ def officer_address_paths(graph: Graph) -> DataFrame:
     seats = links_of_type(graph.edges, REGISTERED_ADDRESS, "entity_id", "address_id")
     posts = links_of_type(graph.edges, OFFICER_OF, "officer_id", "entity_id")
     homes = seats.toDF("officer_id", "address_id").withColumn("officer_at_address", F.lit(True))
+    # Any party may have an address, but only one with officers is in the middle of a path.
+    seats = among(seats, posts.select("entity_id").distinct(), "entity_id")
     labels = node_labels(graph.nodes)
     # Names are looked up before the paths multiply, while a busy address has only rows of two ids.
     seats = with_names(seats, labels, address_name="address_id", entity_name="entity_id")

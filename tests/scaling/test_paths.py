@@ -15,3 +15,36 @@ def test_paths_to_a_busy_address_are_not_gathered_to_name_it(spark, monkeypatch)
     monkeypatch.setattr(patterns, "with_names", name_few)
     expected = [(n, 30, 31, f"N{n}", "N30", "N31", n == 4) for n in range(30)]
     assert rows(patterns.officer_address_paths(Graph(nodes, edges))) == expected
+
+
+def test_addresses_of_parties_without_officers_are_not_named(spark, monkeypatch):
+    def name_seats_on_paths(table, labels, **names):
+        assert "address_name" not in names or rows(table) == [(1, 2)]
+        return lookup.with_names(table, labels, **names)
+
+    ties = [(0, 1, "officer_of"), *((party, 2, "registered_address") for party in (0, 1, 3))]
+    nodes = frame(spark, [(n, f"N{n}", "entity") for n in range(4)], NODES)
+    edges = frame(spark, [(n, *tie) for n, tie in enumerate(ties)], EDGES)
+    monkeypatch.setattr(patterns, "with_names", name_seats_on_paths)
+    paths = patterns.officer_address_paths(Graph(nodes, edges))
+    assert rows(paths) == [(0, 1, 2, "N0", "N1", "N2", True)]
+
+
+def test_paths_ignore_repeats_and_unknown_ends_but_keep_null_names(spark):
+    nodes = [(1, "Zoe", "officer"), (1, "Abe", None), (1, None, "officer"), (2, None, None)]
+    nodes += [(3, "Firm", "entity"), (3, "Firm", "entity"), (4, "Quay", "address"), (5, "", None)]
+    posts = [(1, 3), (1, 3), (2, 3), (3, 3), (9, 3), (None, 3), (1, None), (1, 8)]
+    seats = [(3, 4), (3, 4), (3, 5), (3, 7), (3, None), (None, 4), (8, 4), (1, 5), (1, 7)]
+    ties = [(*post, "officer_of") for post in posts] + [(4, 3, "OFFICER_OF"), (2, 4, None)]
+    ties += [(*seat, "registered_address") for seat in seats]
+    edges = frame(spark, [(n, *tie) for n, tie in enumerate(ties)], EDGES)
+    graph = Graph(frame(spark, nodes, NODES), edges)
+    assert rows(patterns.officer_address_paths(graph)) == [
+        (1, 3, 4, "Zoe", "Firm", "Quay", False),
+        (1, 3, 5, "Zoe", "Firm", "", True),
+        (2, 3, 4, None, "Firm", "Quay", False),
+        (2, 3, 5, None, "Firm", "", False),
+        (3, 3, 4, "Firm", "Firm", "Quay", True),
+        (3, 3, 5, "Firm", "Firm", "", True),
+    ]
+    assert rows(patterns.officer_address_paths(Graph(graph.nodes, edges.limit(0)))) == []
