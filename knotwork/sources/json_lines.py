json_records: stop parsing each written line to get its id

Symptom: Returning the exported lines cost more CPU than reading, encoding and writing both tables.
Evidence: The stage that reads the export back took 12 of 18 JVM CPU seconds on 3.9 million rows, parsing every whole JSON object only to recover its id.
Fix: Take the id from the start of the line, where both record shapes put it.
Effect: at 1 GB of input CPU 390 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.43 -> 6.43 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1663 -> 1005 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 39.12 -> 39.12 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 415 -> 288 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.41 -> 6.41 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -29,8 +29,10 @@ def write_json_lines(graph: Graph, folder: str, overwrite: bool = False) -> Data
         "edges": to_json_records(edge_records(graph.edges)),
     }
     publish(folder, records, "text", overwrite)
+    # Both shapes begin with the id, so the rest of a line need not be parsed to get it back.
+    id_text = F.substr(F.substring_index("value", ",", 1), F.lit(len('{"id":') + 1))
     return graph.per_table(
         lambda name, _: graph.spark.read.text(files.join(folder, name)).select(
-            F.from_json("value", "id bigint")["id"].alias("id"), F.col("value").alias("json_text")
+            id_text.try_cast("bigint").alias("id"), F.col("value").alias("json_text")
         )
     )
